@@ -1,0 +1,54 @@
+"""The few folder operations that Spark's Python API lacks, on whatever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as Spark resolves it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders in `path`. Meant for tables, versions and partitions, not for data files."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether Spark wrote any part file directly into `path`."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if entries.next().getPath().getName().startswith("part-"):
+            return True
+    return False
+
+
+class OwnedFolder:
+    """A folder that did not exist before this run, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._location = _resolve(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+        self.path = path
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,76 @@
+"""Intermediate results that outlive a lost executor, kept in the folder that spark.checkpoint.dir names."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.folders import OwnedFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a single-machine session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts until the application ends."""
+    folder = _new_folder(spark)
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into Parquet. Later joins then see its measured size instead of an estimate."""
+    return _round_trip(df, scratch_folder(df.sparkSession), df.sparkSession)
+
+
+@contextmanager
+def staged(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, optionally handing the rows over to another session."""
+    spark = spark or df.sparkSession
+    folder = _new_folder(spark)
+    try:
+        yield _round_trip(df, folder.path, spark)
+    finally:
+        folder.remove()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Freeze `df` with its partitions and their order, which a Parquet round trip would not keep."""
+    context = df.sparkSession.sparkContext
+    folder = shared_folder(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Share one computation of `df` between the writes in a block; lost blocks are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> OwnedFolder:
+    return OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/tallyhouse-{uuid.uuid4().hex}")
+
+
+def _round_trip(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")

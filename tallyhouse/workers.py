@@ -1,0 +1,45 @@
+"""Support for the few steps that run Python on the executors."""
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+BATCH_ROWS = 10_000
+BATCH_BYTES = 32 << 20
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with each task, so that executors need not have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_with_tasks(__name__)
+
+
+def expand_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each row by the rows that `function` yields for its values, in Arrow batches of bounded size."""
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([list(values) for values in zip(*rows)], schema=arrow_schema)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for arguments in zip(*batch.to_pydict().values()):
+                for row in function(*arguments):
+                    rows.append(row)
+                    size += sum(len(value) for value in row if isinstance(value, str | bytes))
+                    if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+                        yield to_batch(rows)
+                        rows, size = [], 0
+        if rows:
+            yield to_batch(rows)
+
+    return df.mapInArrow(expand, spark_schema)
