@@ -1,5 +1,9 @@
 """Ratios with the blank rules of a report: what cannot be computed is null, never an error or NaN."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +17,13 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def add_present(terms: Sequence[Column]) -> Column:
+    """The sum of the terms that are not null; null if all are."""
+    if len(terms) == 1:
+        return terms[0]
+    return F.when(F.coalesce(*terms).isNotNull(), reduce(add, [F.coalesce(term, F.lit(0)) for term in terms]))
+
+
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Unrounded quotient; null for a null operand or a zero divisor."""
     return F.try_divide(column(dividend).cast("double"), column(divisor).cast("double"))

@@ -1,7 +1,7 @@
 """Process capability: the spread of measurements beside their specification limits.
 
 Null, NaN and infinite numbers are missing. Groups are reduced by partial aggregates and never gathered.
-Where rows meet their group's statistics again, adaptive execution splits a hot group over several tasks.
+Where rows meet their group's statistics again, those are broadcast or a hot group is salted.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, column, columns, named
+from tallyhouse.functions.columns import columns, named
 from tallyhouse.functions.numbers import finite
+from tallyhouse.operators.joins import Partners
+from tallyhouse.sources.scratch import checkpoint
 
 # The "within" spread counts the values at most this many population standard deviations from the mean.
 WITHIN_SIGMAS = 1.3
@@ -103,29 +105,12 @@ def capability_percentiles(df: DataFrame, value: str, by: Sequence[str] = ()) ->
     return df.where(number.isNotNull()).groupBy(*columns(by)).agg(F.count("*").alias("value_count"), *points)
 
 
-def with_group_values(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join each row to the single row that `groups` has for its group, null being a group too."""
-    keys = [f"_group{index}" for index in range(len(by))]
-    if not by:
-        return _with_single_row(df, groups, how)
-    same_group = all_of(column(name).eqNullSafe(F.col(key)) for name, key in zip(by, keys))
-    return df.join(groups.withColumnsRenamed(dict(zip(by, keys))), same_group, how).drop(*keys)
-
-
-def _with_single_row(df: DataFrame, row: DataFrame, how: str) -> DataFrame:
-    only = row.select(F.struct(*columns(row.columns))).scalar()
-    if how == "anti":
-        return df.where(only.isNull())
-    return df.where(only.isNotNull()).withColumns({name: only[name] for name in row.columns})
-
-
 def _with_deviation(df: DataFrame, value: str, by: Sequence[str], k: float) -> DataFrame:
+    stats = checkpoint(overall_stats(df, value, by).select(*columns(by), "mean", "population_sd"))
     reach = F.col("population_sd") * (k * BOUNDARY_ALLOWANCE)
-    groups = overall_stats(df, value, by).select(*columns(by), F.col("mean").alias("_centre"), reach.alias("_reach"))
+    groups = Partners(stats, by, carry=[F.col("mean").alias("_centre"), reach.alias("_reach")])
     deviation = finite(value) - F.col("_centre")
-    return with_group_values(df, groups, by).withColumns(
-        {"_deviation": deviation, "_kept": F.abs(deviation) <= F.col("_reach")}
-    )
+    return groups.join(df).withColumns({"_deviation": deviation, "_kept": F.abs(deviation) <= F.col("_reach")})
 
 
 def _within_aggregates() -> dict[str, Column]:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import columns, named
 from tallyhouse.functions.numbers import finite
-from tallyhouse.operators.capability import BOUNDARY_ALLOWANCE, overall_stats, spread_aggregates, with_group_values
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.capability import BOUNDARY_ALLOWANCE, overall_stats, spread_aggregates
+from tallyhouse.operators.joins import Partners
+from tallyhouse.sources.scratch import checkpoint, materialize
 from tallyhouse.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,12 +37,11 @@ def sigma_clip(
     if k < 1:
         raise ValueError(f"k must be at least 1, or a pass could drop every value; got {k}")
     values = df.select(*columns(by), finite(value).alias("_value")).where(F.col("_value").isNotNull())
-    large = materialize(overall_stats(values, "_value", by).where(F.col("value_count") > task_values))
+    large = checkpoint(overall_stats(values, "_value", by).where(F.col("value_count") > task_values))
     if large.isEmpty():
         return _clip_in_tasks(values, by, k)
-    counts = large.select(*columns(by), "value_count")
-    small_values = with_group_values(values, counts, by, "anti")
-    large_values = materialize(with_group_values(values, counts, by).drop("value_count"))
+    large_groups = Partners(large, by)
+    small_values, large_values = large_groups.join(values, "anti"), materialize(large_groups.join(values, "semi"))
     return _clip_in_tasks(small_values, by, k).unionByName(_clip_across_tasks(large_values, large, by, k))
 
 
@@ -103,7 +103,8 @@ def _clip_across_tasks(values: DataFrame, groups: DataFrame, by: Sequence[str],
     results = []
     while not intervals.isEmpty():
         measured = materialize(
-            with_group_values(values, intervals, by)
+            Partners(intervals, by, carry=state[len(by) :])
+            .join(values)
             .where(value.between(F.col("_low"), F.col("_high")))
             .groupBy(*state)
             .agg(*named(spread_aggregates(value - centre) | {"_lowest": F.min(value), "_highest": F.max(value)}))

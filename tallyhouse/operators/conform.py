@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.columns import column
 
@@ -20,12 +20,20 @@ def conform_to_schema(
 
     `audit_column` is stamped with `loaded_at`, or with the current time without one.
     """
-    values = {name: column(name) for name in df.columns if name in schema.names}
-    if audit_column:
-        if audit_column not in schema.names:
-            raise ValueError(f"the schema has no column {audit_column!r}")
-        values[audit_column] = F.lit(loaded_at.isoformat()) if loaded_at else F.current_timestamp()
-    return df.select(*[values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema])
+    if audit_column and audit_column not in schema.names:
+        raise ValueError(f"the schema has no column {audit_column!r}")
+    present = {field.name: field.dataType for field in df.schema}
+
+    def value(field: StructField) -> Column:
+        if field.name == audit_column:
+            source = F.lit(loaded_at.isoformat()) if loaded_at else F.current_timestamp()
+        elif present.get(field.name) == field.dataType:
+            return column(field.name)
+        else:
+            source = column(field.name) if field.name in present else F.lit(None)
+        return source.cast(field.dataType).alias(field.name)
+
+    return df.select(*map(value, schema))
 
 
 def length_limits(schema: StructType) -> dict[str, int]:

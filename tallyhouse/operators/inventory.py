@@ -59,7 +59,7 @@ def prior_backward_doh(fact: DataFrame, stock: Stock, m: Measure, days: int = LO
     """
     figures = _figures(
         _with_year_ago(_ledger(_sales(fact, m), stock, m), "_sales", m),
-        m,
+        replace(m, is_daily=True),
         inventory=Total(Period(back=12), "_stock"),
         daily_sales=DailyMean(TrailingDays(days, back=12)),
         average_as_written=DailyMean(TrailingDays(days, back=12), "_year_ago"),
@@ -74,7 +74,7 @@ def forward_doh(fact: DataFrame, stock: Stock, m: Measure) -> DataFrame:
     """
     figures = _figures(
         _ledger(_grown_sales(fact, m), stock, m),
-        m,
+        replace(m, is_daily=True),
         inventory=Total(Period(), "_stock"),
         daily_sales=DailyMean(TrailingMonths(12), "_grown"),
         growth_factor=DailyMean(TrailingMonths(12), "_factor"),
@@ -89,7 +89,7 @@ def prior_forward_doh(fact: DataFrame, stock: Stock, m: Measure) -> DataFrame:
     grown = _grown_sales(fact, m).where(F.col("_grown").isNotNull())
     figures = _figures(
         _with_year_ago(_ledger(grown, stock, m), "_grown", m),
-        m,
+        replace(m, is_daily=True),
         inventory=Total(Period(back=12), "_stock"),
         daily_sales=DailyMean(TrailingMonths(12, back=12), "_grown"),
         daily_sales_as_written=DailyMean(TrailingMonths(12, back=12), "_year_ago"),

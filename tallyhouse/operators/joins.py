@@ -1,17 +1,22 @@
-"""Joins of a fact to its dimensions, broadcasting only what has been measured to be small."""
+"""Many-to-one joins that broadcast only what has been measured to be small, and withstand hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import ColumnOrName, column, columns, quoted
+from tallyhouse.operators.partitioning import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-_FIELD_BYTES = 16
+# A key is salted if it has more than one in this many rows. Adaptive execution splits the milder skew.
+HOT_SHARE = 100
+_SAMPLED_SHARE = 0.01
+
+_ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -19,14 +24,9 @@ def fits_broadcast(df: DataFrame) -> bool:
 
     This runs `df`: Spark's own estimate is blind to compression and to rows that `explode` adds.
     """
-    row_bytes = F.lit(_FIELD_BYTES * len(df.columns)).cast("long")
-    for field in df.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(column(field.name)), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            row_bytes += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
+    sizes = [size for field in df.schema for size in _sizes(quoted(field.name), field.dataType)]
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (df.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(sizes)})").first()[0] or 0) <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -45,3 +45,53 @@ def look_up(fact: DataFrame, dimension: DataFrame, key: str, sums: Sequence[str]
     grain = [name for name in fact.columns if name not in sums]
     totals = fact.groupBy(*columns(grain)).agg(*[F.sum(column(name)).alias(name) for name in sums])
     return totals.join(dimension.hint("merge"), key, "left").drop(key)
+
+
+def composite_key(parts: Sequence[ColumnOrName]) -> Column:
+    """Several key columns as one value, in which null equals null."""
+    return F.struct(*[column(part).alias(f"part{index}") for index, part in enumerate(parts)])
+
+
+class Partners:
+    """A table with at most one row per key, to be joined to rows that cannot be aggregated first.
+
+    Null equals null in keys. The table is measured once, so it should be stored or cheap to compute.
+    """
+
+    def __init__(self, table: DataFrame, key: Sequence[ColumnOrName], carry: Sequence[ColumnOrName] = ()):
+        self._key = composite_key(key)
+        self._table = table.select(self._key.alias("_key"), *columns(carry))
+        self.is_small = fits_broadcast(self._table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with their partner's `carry` columns. `how` is 'inner', 'left', 'semi' or 'anti'.
+
+        If the partners are too many to broadcast, the rows of a hot key are dealt over all partitions and
+        its one partner is copied to each.
+        """
+        keyed = rows.withColumn("_key", self._key)
+        if self.is_small:
+            return keyed.join(F.broadcast(self._table), "_key", how).drop("_key")
+        is_hot = F.xxhash64("_key").isin(_hot_hashes(keyed))
+        salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+        # Unlike a random number, the input partition gives a row the same salt when its task is retried.
+        salted = keyed.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
+
+
+def _hot_hashes(keyed: DataFrame) -> list[int]:
+    """The sample decides only where rows go, never which rows are joined."""
+    sample = keyed.select(F.xxhash64("_key").alias("hash")).sample(_SAMPLED_SHARE, seed=0)
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(HOT_SHARE + 1))
+    sampled = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * HOT_SHARE > sampled]
+
+
+def _sizes(path: str, data_type: DataType) -> Iterator[str]:
+    yield str(_FIELD_BYTES)
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _sizes(f"{path}.{quoted(field.name)}", field.dataType)
+    elif isinstance(data_type, StringType | BinaryType) or not isinstance(data_type, AtomicType):
+        yield f"coalesce(octet_length(CAST({path} AS STRING)), 0)"

@@ -6,9 +6,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, any_of, column, columns, named
+from tallyhouse.functions.columns import all_of, column, columns
 from tallyhouse.operators.cleaning import exclude_values, exclusion_sql
 from tallyhouse.operators.duplicates import duplicate_keys
+from tallyhouse.operators.joins import Partners, composite_key
+from tallyhouse.operators.partitioning import spread
 
 Exclusions = Mapping[str, Sequence[Any]]
 
@@ -31,34 +33,39 @@ def upsert(
     is inserted only if that version of it is not there yet. The merge can then be repeated, in any order.
     """
     identity = _identity(keys, () if null_is_key else version)
-    same_row = _same_row(identity, nulls_match=null_is_key or bool(version))
+    can_match = F.lit(True) if null_is_key or version else _is_complete(keys)
+    changes = Partners(source.where(can_match), identity, carry=[F.struct(*columns(target.columns)).alias("_new")])
 
-    # Two one-sided joins rather than a full outer one, which Spark can neither broadcast nor split for skew.
+    # Two one-sided joins rather than a full outer one, which can be neither broadcast nor split for skew.
     new = F.col("_new")
-    incoming = source.select(*named(identity), F.struct(*columns(target.columns)).alias("_new"))
     replaces = new.isNotNull()
     if version:
-        replaces &= F.struct(*[new[name].alias(name) for name in version]) > F.struct(*columns(version))
-    updated = target.join(incoming, same_row, "left").select(
-        *[
-            column(name) if name in preserve else F.when(replaces, new[name]).otherwise(column(name)).alias(name)
-            for name in target.columns
-        ]
+        replaces &= composite_key([new[name] for name in version]) > composite_key(version)
+    taken = [name for name in target.columns if name not in (*keys, *preserve)]
+    updated = changes.join(target, "left").withColumns(
+        {name: F.when(replaces, new[name]).otherwise(column(name)) for name in taken}
     )
-    inserted = source.join(target.select(*named(identity)).distinct(), same_row, "anti")
-    return updated.unionByName(inserted)
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.where(can_match).withColumn("_identity", composite_key(identity))
 
-def rows_at_stake(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """The target rows that an `upsert` of `source` would match; it leaves all the others as they are."""
-    identity = _identity(keys, version)
-    return target.join(source.select(*named(identity)), _same_row(identity, nulls_match=bool(version)), "semi")
+    if changes.is_small:
+        known = F.broadcast(keyed(changes.join(target, "semi")).select("_identity").distinct())
+        unknown = keyed(source).join(known, "_identity", "anti")
+    else:
+        known = keyed(target).select("_identity").distinct().hint("merge")
+        unknown = spread(keyed(source), ["_identity"]).join(known, "_identity", "anti")
+    return updated.drop("_new").unionByName(unknown.drop("_identity")).unionByName(source.where(~can_match))
+
+
+def rows_at_stake(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The target rows that a versioned `upsert` of `source` would match; it leaves all the others as they are."""
+    return Partners(source, _identity(keys, version)).join(target, "semi")
 
 
 def repeated_keys(source: DataFrame, keys: Sequence[str], null_is_key: bool = False) -> DataFrame:
     """The keys with which several source rows would compete for the same target rows."""
-    matchable = source if null_is_key else source.where(all_of(column(key).isNotNull() for key in keys))
-    return duplicate_keys(matchable, keys, "_copies").drop("_copies")
+    return duplicate_keys(source if null_is_key else source.where(_is_complete(keys)), keys, "_copies").drop("_copies")
 
 
 def key_block(key: str, keys_per_block: int = 1 << 20, blocks: int = 1024) -> Column:
@@ -75,7 +82,7 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version: Sequence[str],
     `flag` names a column to add that tells whether the key came in more than one version.
     """
     order = F.struct(*columns(version))
-    winners = df.groupBy(*named(_identity(keys, version))).agg(
+    winners = df.groupBy(*_identity(keys, version)).agg(
         F.max_by(F.struct(*columns(df.columns)), order).alias("_row"), (F.min(order) != F.max(order)).alias("_several")
     )
     return winners.select("_row.*", *([F.col("_several").alias(flag)] if flag else []))
@@ -99,13 +106,10 @@ def union_history_sql(
         {select} FROM {history} WHERE {exclusion_sql(exclusions)} AND {exclusion_sql(history_exclusions)}"""
 
 
-def _identity(keys: Sequence[str], version: Sequence[str]) -> dict[str, Column]:
+def _identity(keys: Sequence[str], version: Sequence[str]) -> list[Column]:
     """What tells rows apart: the key and, where a null part makes it match nothing, the version."""
-    incomplete = any_of(column(key).isNull() for key in keys)
-    parts = columns(keys) + [F.when(incomplete, column(name)) for name in version]
-    return {f"_key{index}": part for index, part in enumerate(parts)}
+    return columns(keys) + [F.when(~_is_complete(keys), column(name)) for name in version]
 
 
-def _same_row(identity: Mapping[str, Column], nulls_match: bool) -> Column:
-    """Joins rows to a side that has selected its own identity by name."""
-    return all_of(part.eqNullSafe(F.col(name)) if nulls_match else part == F.col(name) for name, part in identity.items())
+def _is_complete(keys: Sequence[str]) -> Column:
+    return all_of(column(key).isNotNull() for key in keys)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import columns
 
@@ -17,5 +17,8 @@ def spread(work: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The explicit number stops adaptive execution from merging partitions that it sees as a few bytes.
     """
-    partitions = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return work.repartition(partitions, *columns(by or work.columns))
+    return work.repartition(shuffle_partitions(work.sparkSession), *columns(by or work.columns))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,16 +10,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date as Date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns, named
 from tallyhouse.functions.dates import date_literal, month_from_number, month_number
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import add_present, ratio
 from tallyhouse.operators.calendar import as_date, date_bounds
 from tallyhouse.operators.partitioning import together
 from tallyhouse.operators.series import fill_gaps
-from tallyhouse.operators.spans import Period, Span
+from tallyhouse.operators.spans import Frame, Period, Span, Timeline
 
 _DAY, _PERIOD, _REPORTED = "_day", "_period", "_reported"
 
@@ -36,6 +36,7 @@ class Measure:
         whole months between them. History outside still feeds the spans.
     as_of: show only the period holding this date, cut off there, for the groups that have rows by then.
     periods_with: instead of the calendar, show the periods in which a group has a row that meets this.
+    is_daily: promises that averaged columns have one value per group and day already, which saves a step.
     """
 
     date: str
@@ -45,6 +46,7 @@ class Measure:
     calendar: DataFrame | None = None
     as_of: Date | None = None
     periods_with: Column | None = None
+    is_daily: bool = False
 
     def __post_init__(self):
         if self.grain not in ("month", "day"):
@@ -88,7 +90,8 @@ def period_figures(fact: DataFrame, m: Measure, figures: Figures) -> DataFrame:
         return _at_one_date(rows, m, figures)
     if m.calendar is None and m.periods_with is None:
         m = replace(m, calendar=date_bounds(rows, _DAY))
-    frames = {figure.span: figure.span.frame(columns(m.by), F.col(_PERIOD), m.grain) for figure in figures.values()}
+    timeline = Timeline(columns(m.by), F.col(_DAY), F.col(_PERIOD), m.grain)
+    frames = {figure.span: figure.span.frames(timeline) for figure in figures.values()}
     if all(frames.values()):
         periods = _over_frames(rows, m, figures, frames)
     else:
@@ -102,7 +105,7 @@ def _at_one_date(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
     day, anchor = F.col(_DAY), date_literal(m.as_of)
     start, _ = Period().days(anchor, m.grain)
     rows = rows.where(day <= anchor)
-    if _needs_days(figures):
+    if _needs_days(m, figures):
         rows = _daily_totals(rows, m, figures)
 
     def aggregate(figure: Total | DailyMean) -> Column:
@@ -118,26 +121,28 @@ def _at_one_date(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
     return groups.select(*columns(m.by), start.alias("period_start"), anchor.alias("anchor"), *columns(figures))
 
 
-def _over_frames(rows: DataFrame, m: Measure, figures: Figures, frames: Mapping[Span, WindowSpec]) -> DataFrame:
-    """Spans of whole periods are window frames over the period totals."""
-    if _needs_days(figures):
+def _over_frames(rows: DataFrame, m: Measure, figures: Figures, frames: Mapping[Span, list[Frame]]) -> DataFrame:
+    """Aggregate to periods, then add those up in each span's window frames."""
+    per_period, windowed = {_REPORTED: F.max(_REPORTED)}, {}
+    for name, figure in figures.items():
+        totals, day_counts = [], []
+        for window, only_days in frames[figure.span]:
+            part, value = figure.value, F.col(figure.value)
+            if only_days is not None:
+                part, value = f"_part{len(per_period)}", F.when(only_days, value)
+            per_period[part] = F.sum(value)
+            totals.append(F.col(part) if figure.span == Period() else F.sum(part).over(window))
+            if isinstance(figure, DailyMean):
+                per_period[f"{part}_days"] = F.count(value)
+                day_counts.append(F.sum(f"{part}_days").over(window))
+        windowed[name] = ratio(add_present(totals), add_present(day_counts)) if day_counts else add_present(totals)
+
+    if _needs_days(m, figures):
         rows = together(_daily_totals(rows, m, figures), m.by)
-    totals = rows.groupBy(*columns(m.by), _period_number(F.col(_DAY), m).alias(_PERIOD)).agg(
-        F.max(_REPORTED).alias(_REPORTED),
-        *[F.sum(value).alias(value) for value in _values(figures)],
-        *[F.count(value).alias(f"{value}_days") for value in _values(figures)],
-    )
+    periods = rows.groupBy(*columns(m.by), _period_number(F.col(_DAY), m).alias(_PERIOD)).agg(*named(per_period))
     if m.periods_with is None:
-        totals = _with_every_period(totals, m)
-
-    def over(name: str, span: Span) -> Column:
-        return F.col(name) if span == Period() else F.sum(name).over(frames[span])
-
-    def windowed(figure: Total | DailyMean) -> Column:
-        total = over(figure.value, figure.span)
-        return total if isinstance(figure, Total) else ratio(total, over(f"{figure.value}_days", figure.span))
-
-    return totals.withColumns({name: windowed(figure) for name, figure in figures.items()}).where(_REPORTED)
+        periods = _with_every_period(periods, m)
+    return periods.withColumns(windowed).where(_REPORTED)
 
 
 def _from_running_totals(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
@@ -163,14 +168,14 @@ def _from_running_totals(rows: DataFrame, m: Measure, figures: Figures) -> DataF
         ends[span] = (len(stops), 1 if last is anchor else len(stops) + 1)
         stops += [first - 1] if last is anchor else [first - 1, last]
     own_stops = F.when(F.col(_REPORTED), F.array(*stops)).otherwise(F.array(_DAY))
-    timeline = days.select(*keys, _PERIOD, *_values(figures), F.posexplode(own_stops).alias("_stop", "_date"))
+    visits = days.select(*keys, _PERIOD, *_values(figures), F.posexplode(own_stops).alias("_stop", "_date"))
 
     stop, so_far = F.col("_stop"), Window.partitionBy(*keys).orderBy("_date")
     running = {}
     for value in _values(figures):
         own = F.when(stop == 0, F.col(value))
         running |= {f"{value}_total": F.sum(own).over(so_far), f"{value}_days": F.count(own).over(so_far)}
-    markers = timeline.where(F.col("_date").isNotNull()).withColumns(running).where(stop > 0)
+    markers = visits.where(F.col("_date").isNotNull()).withColumns(running).where(stop > 0)
 
     def difference(name: str, span: Span) -> Column:
         before, through = ends[span]
@@ -216,5 +221,5 @@ def _values(figures: Figures) -> list[str]:
     return list(dict.fromkeys(figure.value for figure in figures.values()))
 
 
-def _needs_days(figures: Figures) -> bool:
-    return any(isinstance(figure, DailyMean) for figure in figures.values())
+def _needs_days(m: Measure, figures: Figures) -> bool:
+    return not m.is_daily and any(isinstance(figure, DailyMean) for figure in figures.values())

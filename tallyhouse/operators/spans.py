@@ -7,6 +7,7 @@ when a report is cut off in mid-month. `back` moves a span that many months into
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,19 +15,33 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_from_number, month_number, shift_months
 
 
+class Frame(NamedTuple):
+    """A window over numbered periods and, unless all of their days count, the test for those that do."""
+
+    window: WindowSpec
+    only_days: Column | None = None
+
+
+class Timeline(NamedTuple):
+    """The columns that frames are built from: the groups, the day of a row and the number of its period."""
+
+    keys: Sequence[Column]
+    day: Column
+    period: Column
+    grain: str
+
+    def between(self, first: int, last: int) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(self.period).rangeBetween(first, last)
+
+
 class Span(ABC):
     @abstractmethod
     def days(self, anchor: Column, grain: str) -> tuple[Column, Column]:
         """The span's first and last day, both included."""
 
-    def offsets(self, grain: str) -> tuple[int, int] | None:
-        """The first and last period of the span, counted from the report period, if they are fixed."""
-        return None
-
-    def frame(self, keys: Sequence[Column], period: Column, grain: str) -> WindowSpec | None:
-        """The span as a window over numbered periods, if it consists of whole ones."""
-        offsets = self.offsets(grain)
-        return offsets and Window.partitionBy(*keys).orderBy(period).rangeBetween(*offsets)
+    def frames(self, timeline: Timeline) -> list[Frame]:
+        """Window frames that together make up the span, which is the cheap way to total it; none if it has none."""
+        return []
 
 
 @dataclass(frozen=True)
@@ -39,8 +54,10 @@ class Period(Span):
         last = shift_months(anchor, -self.back)
         return (F.trunc(last, "month") if grain == "month" else last), last
 
-    def offsets(self, grain):
-        return (-self.back, -self.back) if grain == "month" or self.back == 0 else None
+    def frames(self, timeline):
+        if timeline.grain == "day" and self.back:
+            return []
+        return [Frame(timeline.between(-self.back, -self.back))]
 
 
 @dataclass(frozen=True)
@@ -54,8 +71,10 @@ class TrailingMonths(Span):
         last = shift_months(anchor, -self.back)
         return shift_months(last, -self.months) + 1, last
 
-    def offsets(self, grain):
-        return (1 - self.months - self.back, -self.back) if grain == "month" else None
+    def frames(self, timeline):
+        if timeline.grain == "day":
+            return []
+        return [Frame(timeline.between(1 - self.months - self.back, -self.back))]
 
 
 @dataclass(frozen=True)
@@ -77,8 +96,16 @@ class TrailingDays(Span):
         last = shift_months(anchor, -self.back)
         return last - (self.length - 1), last
 
-    def offsets(self, grain):
-        return (1 - self.length, 0) if grain == "day" and self.back == 0 else None
+    def frames(self, timeline):
+        if timeline.grain == "day":
+            return [] if self.back else [Frame(timeline.between(1 - self.length, 0))]
+        # The latest months lie inside however long they are; of the one or two before them, only the end does.
+        whole, day = self.length // 31, timeline.day
+        frames = TrailingMonths(whole, self.back).frames(timeline) if whole else []
+        for lag in range(whole, (self.length - 1) // 28 + 1):
+            reached = F.datediff(F.last_day(F.add_months(day, lag)), day) < self.length
+            frames.append(Frame(timeline.between(-lag - self.back, -lag - self.back), reached))
+        return frames
 
 
 @dataclass(frozen=True)
@@ -96,14 +123,14 @@ class ToDate(Span):
         month = month_number(anchor - self.late_days)
         return month_from_number(self._cycle_start(month)) + self.late_days, anchor
 
-    def frame(self, keys, period, grain):
-        if grain == "day":
-            cycle, _ = self.days(F.date_from_unix_date(period), grain)
+    def frames(self, timeline):
+        if timeline.grain == "day":
+            cycle, _ = self.days(F.date_from_unix_date(timeline.period), timeline.grain)
         elif self.late_days == 0:
-            cycle = self._cycle_start(period)
+            cycle = self._cycle_start(timeline.period)
         else:
-            return None
-        return Window.partitionBy(*keys, cycle).orderBy(period)
+            return []
+        return [Frame(Window.partitionBy(*timeline.keys, cycle).orderBy(timeline.period))]
 
     def _cycle_start(self, month: Column) -> Column:
         return month - F.pmod(month - (self.start_month - 1), self.months)

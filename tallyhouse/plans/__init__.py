@@ -4,11 +4,25 @@ Every job takes a session and an input folder and returns a DataFrame. A job tha
 `output_dir`; without one it works in a scratch folder that lasts until the application ends.
 """
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
-from pathlib import Path
+from importlib import resources
 
 
-def equivalent_sql(job: Callable) -> str:
-    """The plain DuckDB statement of what a job returns, which lies beside it as `<job name>.sql`."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").read_text(encoding="utf-8")
+def find_jobs() -> dict[str, Callable]:
+    """All jobs by name: the public functions of these packages whose first argument is the session."""
+    jobs = {}
+    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+            takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
+            if function.__module__ == found.name and takes_session and not name.startswith("_"):
+                jobs[name] = function
+    return jobs
+
+
+def equivalent_sql(job: Callable) -> str | None:
+    """A plain DuckDB statement of what a job returns by default, if one lies beside it as `<job name>.sql`."""
+    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import date_bounds, dim_date_full, join_date_dim
+from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.measures import fiscal_year_span
 from tallyhouse.operators.merge import latest_versions, rows_at_stake, upsert
 from tallyhouse.operators.periods import Measure, Total, period_figures
@@ -29,7 +30,7 @@ def silver_merge(
     database = open_database(spark, output_dir)
     sales, ambiguous = SalesTable(spark, data_dir, database), F.col("ambiguous")
     with staged(latest_versions(feed, LINE_KEY, CHANGE_NUMBER, flag="ambiguous")) as lines:
-        save_table(feed.join(lines.where(ambiguous), LINE_KEY, "semi"), f"{database}.rejected_feed")
+        save_table(Partners(lines.where(ambiguous), LINE_KEY).join(feed, "semi"), f"{database}.rejected_feed")
         return merge_into(spark, sales.name, sales.conformed(lines.where(~ambiguous), loaded_at), LINE_KEY)
 
 

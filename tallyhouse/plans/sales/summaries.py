@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
-from tallyhouse.operators.calendar import days_between
+from tallyhouse.operators.calendar import days_between, dim_date_fixed, join_date_dim
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.series import daily_series
 from tallyhouse.plans.conventions import FISCAL_START, REPORT_DATE, report
@@ -47,6 +47,19 @@ def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def posting_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and sales by the year and weekday of posting. Date keys that the calendar lacks count under null."""
+    lines = read_dataset(spark, data_dir, "invoice_lines")
+    per_key = lines.groupBy("date_key").agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    weekdays = dim_date_fixed(spark).select("date_key", "year", "day_of_week", "day_abbr")
+    totals = (
+        join_date_dim(per_key, weekdays, on="date_key", key="date_key")
+        .groupBy("year", "day_of_week", "day_abbr")
+        .agg(F.sum("lines").alias("line_count"), F.sum("amount").alias("sales"))
+    )
+    return report(totals, *totals.columns)
+
+
 def relative_period_sales(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Each account's sales in periods that are named by their distance from today."""
     periods = {

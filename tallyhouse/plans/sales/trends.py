@@ -46,6 +46,25 @@ def account_scorecard_as_of(spark: SparkSession, data_dir: str, as_of: date = SC
     return report(card, "account_id", mtd_sales="total", **_SCORECARD_COLUMNS, mom_growth="mom_growth")
 
 
+def branch_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard of every branch for every day, so that a report can look any anchor date up."""
+    card = measures.scorecard(_lines(spark, data_dir), _sales_by("branch_id", grain="day"))
+    return report(card, "branch_id", date="anchor", sales="total", **_SCORECARD_COLUMNS)
+
+
+def branch_labelled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's sales under every period label at every month end: the table behind a period slicer."""
+    totals = measures.select_period(_lines(spark, data_dir), _sales_by("branch_id"), list(measures.labelled_spans()))
+    return report(totals, "branch_id", month_end="anchor", period_label="label", sales="total")
+
+
+def key_window_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which three months by key arithmetic misstate a branch's sales, beside the right figure."""
+    totals = measures.key_window_3m(_lines(spark, data_dir), _sales_by("branch_id", grain="day"))
+    misstated = totals.where(~F.col("total").eqNullSafe(F.col("total_as_written")))
+    return report(misstated, "branch_id", date="anchor", sales_3m="total", sales_3m_as_written="total_as_written")
+
+
 def order_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online sales beside the own total of each order type that a branch sold in a month."""
     sold = _sales_by("branch_id", "order_type", periods_with=F.lit(True))

@@ -9,21 +9,25 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.json import is_json_object, json_field
 from tallyhouse.operators import payloads
+from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import key_block, latest_versions
 from tallyhouse.plans.conventions import report
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import append_once, ensure_table, merge_into, open_database, save_table
 
-# The fields of a vendor record, by the tags that the service gives them.
-VENDOR_FIELDS = "RECORDNO bigint, VENDORID string, NAME string"
+# The fields that are read of each kind of record, by the tags that the service gives them.
+RECORD_FIELDS = {
+    "vendor": "RECORDNO bigint, VENDORID string, NAME string",
+    "customer": "RECORDNO bigint, CUSTOMERID string, NAME string",
+}
 
 
 def session_id_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session id in each answer to a login call, and whether that answer is well-formed."""
-    logins = read_dataset(spark, data_dir, "api_calls").where(F.col("kind") == "login")
+    logins = Partners(read_dataset(spark, data_dir, "api_calls").where(F.col("kind") == "login"), ["call_id"])
     answers = read_dataset(spark, data_dir, "api_responses").select("response_id", "call_id", "body")
-    parsed = payloads.xml_first_text(answers.join(logins, "call_id", "semi"), "body", "sessionid")
+    parsed = payloads.xml_first_text(logins.join(answers, "semi"), "body", "sessionid")
     return report(parsed, "response_id", "call_id", well_formed=F.col(payloads.XML_ERROR).isNull(), session_id="text")
 
 
@@ -54,9 +58,12 @@ def xml_element_tags(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def vendor_records_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every vendor record in the XML answers into `vendor_records`."""
-    database = open_database(spark, output_dir)
-    with _items(_records(spark, data_dir, "vendor", VENDOR_FIELDS), database) as vendors:
-        return save_table(vendors.drop("received_at"), f"{database}.vendor_records")
+    return _load_records(spark, data_dir, output_dir, "vendor")
+
+
+def customer_records_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every customer record in the XML answers into `customer_records`."""
+    return _load_records(spark, data_dir, output_dir, "customer")
 
 
 def vendor_master_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +73,7 @@ def vendor_master_sync(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     database, key, origin = open_database(spark, output_dir), ["recordno"], ["received_at", "response_id", "position"]
     master, numbered = f"{database}.vendor_master", F.col("recordno").isNotNull()
-    with _items(_records(spark, data_dir, "vendor", VENDOR_FIELDS), database) as vendors:
+    with _items(_records(spark, data_dir, "vendor"), database) as vendors:
         append_once(vendors.where(~numbered), f"{database}.unnumbered_vendors", ["response_id"])
         latest = latest_versions(vendors.where(numbered), key, origin).withColumn("record_block", key_block("recordno"))
         ensure_table(latest.limit(0), master, partition_by="record_block")
@@ -82,8 +89,14 @@ def _xml_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answers(spark, data_dir, "application/xml").select("response_id", "received_at", "body")
 
 
-def _records(spark: SparkSession, data_dir: str, row_tag: str, fields: str) -> DataFrame:
-    return payloads.xml_records(_xml_answers(spark, data_dir), "body", row_tag, StructType.fromDDL(fields))
+def _records(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return payloads.xml_records(_xml_answers(spark, data_dir), "body", kind, StructType.fromDDL(RECORD_FIELDS[kind]))
+
+
+def _load_records(spark: SparkSession, data_dir: str, output_dir: str | None, kind: str) -> DataFrame:
+    database = open_database(spark, output_dir)
+    with _items(_records(spark, data_dir, kind), database) as records:
+        return save_table(records.drop("received_at"), f"{database}.{kind}_records")
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import column, quoted, sql_literal
 from tallyhouse.operators.conform import conform_to_schema, enforce_lengths
+from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import repeated_keys, upsert
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import scratch_folder, staged
@@ -121,7 +122,7 @@ def append_table(df: DataFrame, name: str) -> DataFrame:
 def append_once(df: DataFrame, name: str, origin: Sequence[str]) -> DataFrame:
     """Append the rows whose `origin`, such as a file name, is new to a table that starts out empty."""
     loaded = ensure_table(df.limit(0), name).select(*map(column, origin)).distinct()
-    return append_table(df.join(loaded, list(origin), "anti"), name)
+    return append_table(Partners(loaded, origin).join(df, "anti"), name)
 
 
 def merge_into(

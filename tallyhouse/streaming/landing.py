@@ -29,7 +29,8 @@ def announce_files(files: DataFrame, arrivals: str) -> None:
         files = files.join(spark.read.schema(ARRIVAL).parquet(arrivals), list(FILE), "anti")
     dated = files.withColumn("load_date", date_key("modified"))
     bundles = dated.groupBy("load_date").agg(F.ceil(F.sum(F.col("length") + _OPEN_BYTES) / BUNDLE_BYTES).alias("bundles"))
-    bundled = dated.join(bundles, "load_date").withColumn("bundle", F.pmod(F.xxhash64(*FILE), F.col("bundles")))
+    # One row per calendar day bounds this broadcast.
+    bundled = dated.join(F.broadcast(bundles), "load_date").withColumn("bundle", F.pmod(F.xxhash64(*FILE), F.col("bundles")))
     bundled.select(*StructType.fromDDL(ARRIVAL).names).write.mode("append").parquet(arrivals)
 
 

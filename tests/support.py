@@ -1,21 +1,69 @@
-"""Comparing results as multisets of rows, and looking into plans."""
+"""Building small inputs, comparing results as multisets of rows, and looking into plans."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 
+# Settings under which every table counts as too large to broadcast.
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: Iterable) -> list:
+    """An expression of the column `x` for each of the values, in order."""
+    return [row[0] for row in rows_of(frame(spark, f"x {data_type}", zip(values)).select(expression))]
+
+
+def write_dataset(folder: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
+    """Add one file to a dataset, as a new delivery would."""
+    path = Path(dataset_path(str(folder), name))
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[name], rows), path / f"part-{len(list(path.iterdir()))}.parquet")
+
+
+def dataset_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(dataset_path(folder, name)).to_pylist()
+
+
+def sql_rows(folder: str | Path, statement: str) -> list[tuple]:
+    return duckdb_over(folder).execute(statement).fetchall()
+
+
+def duckdb_over(folder: str | Path):
+    """A connection in which each dataset of the folder is a view."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        path = Path(dataset_path(str(folder), name))
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return connection
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows equally often, in any order. Floats may differ by rounding; nothing else may differ."""
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_order)
@@ -26,16 +74,6 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection in which each dataset of the folder is a view."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(dataset_path(data_dir, name))
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
-
-
 def executed_plan(df: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
     execution = df._jdf.queryExecution()
@@ -43,17 +81,23 @@ def executed_plan(df: DataFrame) -> str:
     return execution.executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def forget_catalog(spark: SparkSession, database: str) -> None:
+    """Leave the catalog as a new process without a metastore would find it. The files stay."""
+    for table in spark.sql(f"SHOW TABLES IN {database}").collect():
+        spark.sql(f"DROP TABLE {database}.{table.tableName}")
+
+
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding in a float cannot change which rows are paired."""
-    exact = [(index, _text(value)) for index, value in enumerate(row) if value is not None and not isinstance(value, float)]
-    floats = [(index, math.isnan(value), 0 if math.isnan(value) else value) for index, value in enumerate(row) if isinstance(value, float)]
+    exact, floats = [], []
+    for index, value in enumerate(row):
+        if isinstance(value, float):
+            floats.append((index, math.isnan(value), 0 if math.isnan(value) else value))
+        elif value is not None:
+            exact.append((index, f"{Decimal(value):.6f}" if isinstance(value, int | Decimal) else repr(value)))
     return exact, floats
 
 
-def _text(value: object) -> str:
-    return f"{Decimal(value):.6f}" if isinstance(value, int | Decimal) else repr(value)
-
-
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
