@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, VarcharType
 
 from tallyhouse.functions.columns import column
 
@@ -43,6 +43,13 @@ def length_limits(schema: StructType) -> dict[str, int]:
     return {name: int(limit[1]) for name, limit in limits.items() if limit}
 
 
+def schema_ddl(schema: StructType) -> str:
+    """The column list of a CREATE TABLE statement, with the length limits that `toDDL` alone would lose."""
+    limits = length_limits(schema)
+    types = {field.name: field.dataType for field in schema} | {name: VarcharType(limit) for name, limit in limits.items()}
+    return StructType([StructField(name, data_type) for name, data_type in types.items()]).toDDL()
+
+
 def overlong_columns(schema: StructType) -> Column:
     """Per row, the names of the columns whose text exceeds its limit in `schema`."""
     names = [F.when(F.length(column(name)) > limit, name) for name, limit in length_limits(schema).items()]
@@ -54,5 +61,5 @@ def enforce_lengths(df: DataFrame, schema: StructType) -> DataFrame:
     for name, limit in length_limits(schema).items():
         refusal = F.raise_error(f"{name} takes at most {limit} characters")
         checked = F.when(F.length(column(name)) > limit, refusal).otherwise(column(name))
-        df = df.withColumn(name, checked).withMetadata(name, schema[name].metadata)
+        df = df.withColumn(name, checked)
     return df

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's Python API lacks, on whatever file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,14 +24,19 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether Spark wrote any part file directly into `path`."""
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if entries.next().getPath().getName().startswith("part-"):
-            return True
-    return False
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    (file_system, location), (_, unfinished) = _resolve(spark, path), _resolve(spark, f"{path}.unfinished")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"could not create {path}")
 
 
 class OwnedFolder:

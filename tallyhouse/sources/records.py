@@ -4,14 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.json import STRICT, is_json_object, is_json_records, json_record, json_records, typed_members
 from tallyhouse.functions.text import base64_text, strip_white_space
+from tallyhouse.operators.inference import flatten_variants
 from tallyhouse.operators.payloads import item_rows, xml_records
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.files import FileArea, read_files, read_lines
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize
 
 FILE = ("folder", "name")
 
@@ -47,25 +48,13 @@ def document_records(documents: DataFrame, schema: StructType) -> DataFrame:
 
 
 def inferred_records(texts: DataFrame) -> DataFrame:
-    """The file and every member found in the readable rows of `json_lines` and `json_documents`.
-
-    The schema is inferred from all records. Nested members become structs and arrays, and a member of mixed
-    types becomes text. Names that differ only in case, or clash with the file columns, get a number.
-    """
-    spark, text = texts.sparkSession, F.translate(strip_white_space("text"), "\r\n", "  ")
-    records = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    envelope = F.concat(F.lit('{"file":'), F.to_json(F.struct(*FILE)), F.lit(',"records":'), records, F.lit("}"))
-    path = f"{scratch_folder(spark)}/envelopes"
-    texts.where("readable").select(envelope).write.text(path)
-
-    with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        envelopes = read_json(spark, path)
-        members = envelopes.schema["records"].dataType.elementType if "records" in envelopes.columns else None
-        if not isinstance(members, StructType):
-            return document_records(texts, StructType())
-        rows = envelopes.select(*[f"file.{name}" for name in FILE], F.inline("records"))
-        schema = _with_distinct_names(rows.schema)
-        return materialize(rows.toDF(*schema.names).select(F.struct("*").cast(schema).alias("row")).select("row.*"))
+    """The file and a column for every member found in the readable rows of `json_lines` and `json_documents`."""
+    value = F.parse_json("text")
+    records = F.when(strip_white_space("text").startswith("["), value.cast("array<variant>")).otherwise(F.array(value))
+    # Without this setting one record that repeats a member would fail the load.
+    with temporary_settings(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        parsed = materialize(texts.where("readable").select(*FILE, F.explode(records).alias("record")))
+    return flatten_variants(parsed, "record")
 
 
 def read_xml_records(
@@ -87,19 +76,3 @@ def _decoded(df: DataFrame, content: str, valid: Column) -> DataFrame:
     text = F.col(content).cast("string")
     decoded = df.withColumn("text", F.make_valid_utf8(text))
     return decoded.withColumn("readable", F.is_valid_utf8(text) & valid).drop(content)
-
-
-def _with_distinct_names(data_type: DataType) -> DataType:
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_with_distinct_names(data_type.elementType))
-    if not isinstance(data_type, StructType):
-        return data_type
-    fields, taken = [], set()
-    for field in data_type:
-        name, number = field.name, 1
-        while not name or name.lower() in taken:
-            number += 1
-            name = f"{field.name}_{number}"
-        taken.add(name.lower())
-        fields.append(StructField(name, _with_distinct_names(field.dataType)))
-    return StructType(fields)

@@ -1,31 +1,27 @@
 """Parquet tables in the Spark catalog that can be rewritten while they are being read.
 
 Spark cannot update a Parquet table or overwrite one that the query reads. Every rewrite therefore goes to a
-new folder, `<database>/<table>.versions/v000002`, and the catalog is pointed at it once the write has
-succeeded. A failed write leaves the table as it was. A table partitioned by one integer column can have
-single partitions replaced in the same way, from a folder such as `v000003.patch`.
+new folder, and the catalog is pointed at it once the write has succeeded. A failed write leaves the table as
+it was. A table partitioned by one integer column can have single partitions replaced in the same way.
 
 Nothing here deletes files; `superseded_folders` tells a retention job what it may drop. One writer per
 table is assumed.
 """
 
 import hashlib
-import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import column, quoted, sql_literal
-from tallyhouse.operators.conform import conform_to_schema, enforce_lengths
+from tallyhouse.operators.conform import conform_to_schema, enforce_lengths, schema_ddl
 from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import repeated_keys, upsert
-from tallyhouse.sources import folders
+from tallyhouse.sources import folders, versions
 from tallyhouse.sources.scratch import scratch_folder, staged
-
-_VERSIONS = ".versions"
-_PATCH = ".patch"
-_VERSION_NAME = re.compile(r"v(\d+)(\.patch)?")
+from tallyhouse.sources.versions import Definition
 
 
 def open_database(spark: SparkSession, folder: str | None = None) -> str:
@@ -38,8 +34,8 @@ def open_database(spark: SparkSession, folder: str | None = None) -> str:
     database = _database_name("tallyhouse", location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(location)}")
     for entry in folders.subfolders(spark, location):
-        name = f"{database}.{entry.removesuffix(_VERSIONS)}"
-        if entry.endswith(_VERSIONS) and not spark.catalog.tableExists(name):
+        name = f"{database}.{entry.removesuffix(versions.SUFFIX)}"
+        if entry.endswith(versions.SUFFIX) and not spark.catalog.tableExists(name):
             _register_again(spark, name)
     return database
 
@@ -50,7 +46,7 @@ def attach_database(spark: SparkSession, folder: str, paths: Mapping[str, str])
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(scratch_folder(spark))}")
     for table, path in paths.items():
-        drop_table(spark, f"{database}.{table}")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
         location = sql_literal(folders.qualified(spark, path))
         spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION {location}")
     return database
@@ -74,16 +70,7 @@ def save_table(df: DataFrame, name: str, partition_by: str | None = None) -> Dat
 
     `partition_by` names an integer column without nulls.
     """
-    spark = df.sparkSession
-    folder = _write_version(df, name, partition_by)
-    if not spark.catalog.tableExists(name):
-        _create(spark, name, df.schema, folder, partition_by)
-    elif partition_by or partition_column(spark, name) or spark.table(name).schema != df.schema.toNullable():
-        drop_table(spark, name)
-        _create(spark, name, df.schema, folder, partition_by)
-    else:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
-    return spark.table(name)
+    return _replace(df, name, Definition(df.schema.toNullable(), partition_by))
 
 
 def ensure_table(initial: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -97,10 +84,10 @@ def reload_table(df: DataFrame, name: str, replace_schema: bool = False) -> Data
 
     The table keeps its columns unless `replace_schema` is set; then it is dropped and created anew.
     """
-    spark = df.sparkSession
     if replace_schema:
         return save_table(df, name)
-    return save_table(_fitted(df, name), name, partition_column(spark, name))
+    definition = describe_table(df.sparkSession, name)
+    return _replace(_fitted(df, definition.schema), name, definition)
 
 
 def clear_table(spark: SparkSession, name: str) -> DataFrame:
@@ -110,13 +97,15 @@ def clear_table(spark: SparkSession, name: str) -> DataFrame:
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Take a table out of the catalog. The files of a table written by this module stay."""
+    versions.redefine(spark, name, Definition(StructType()))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def append_table(df: DataFrame, name: str) -> DataFrame:
     """Add rows to an existing table, matching columns by name. A failure raises and adds nothing."""
-    _fitted(df, name).write.insertInto(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    _fitted(df, spark.table(name).schema).write.insertInto(name)
+    return spark.table(name)
 
 
 def append_once(df: DataFrame, name: str, origin: Sequence[str]) -> DataFrame:
@@ -139,7 +128,7 @@ def merge_into(
     Of a partitioned table only the partitions that the source has rows for are read and rewritten. Its
     partition column must therefore follow from the key, as a `key_block` does.
     """
-    target, partition_by = spark.table(name), partition_column(spark, name)
+    target, partition_by = spark.table(name), describe_table(spark, name).partition_by
     with staged(source, spark) as changes:
         if not repeated_keys(changes, keys, null_is_key).isEmpty():
             raise ValueError(f"the source has several rows for one {tuple(keys)} of {name}")
@@ -153,8 +142,10 @@ def merge_into(
 def replace_partitions(df: DataFrame, name: str) -> DataFrame:
     """Replace the partitions for which `df` has rows; the others are neither read nor written."""
     spark = df.sparkSession
-    folder = _write_version(_fitted(df, name), name, partition_column(spark, name), _PATCH)
-    _point_partitions(spark, name, folder)
+    definition = describe_table(spark, name)
+    if not definition.partition_by:
+        raise ValueError(f"{name} has no partitions")
+    _point_partitions(spark, name, versions.write(_fitted(df, definition.schema), name, definition, patch=True))
     return spark.table(name)
 
 
@@ -164,92 +155,80 @@ def add_columns(spark: SparkSession, name: str, types: Mapping[str, str]) -> Non
     missing = [f"{quoted(added)} {data_type}" for added, data_type in types.items() if added not in present]
     if missing:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(missing)})")
+        versions.redefine(spark, name, describe_table(spark, name))
 
 
 def backfill_columns(spark: SparkSession, name: str, expressions: Mapping[str, Column]) -> DataFrame:
-    """Set new or existing columns on every row of a table, in one rewrite."""
-    return save_table(spark.table(name).withColumns(dict(expressions)), name, partition_column(spark, name))
+    """Set columns on every row of a table in one rewrite. Existing columns keep their types and limits."""
+    stored, partition_by = describe_table(spark, name)
+    filled = spark.table(name).withColumns(dict(expressions))
+    schema = StructType([*stored, *filled.schema.toNullable().fields[len(stored) :]])
+    return _replace(_fitted(filled, schema), name, Definition(schema, partition_by))
 
 
-def partition_column(spark: SparkSession, name: str) -> str | None:
-    """The column by which a table is partitioned, if any."""
+def describe_table(spark: SparkSession, name: str) -> Definition:
+    """A table's columns, and the one by which it is partitioned, if any."""
     listed = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
-    partitioning = listed[listed.index("# col_name") + 1 :] if "# col_name" in listed else [None]
+    partitioning = listed[listed.index("# col_name") + 1 :] if "# col_name" in listed else []
     if len(partitioning) > 1:
         raise ValueError(f"{name} is partitioned by several columns; only one is supported")
-    return partitioning[0]
+    return Definition(spark.table(name).schema, *partitioning)
 
 
 def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     """Folders of a table that later writes have replaced, for a retention job to drop once readers are done."""
-    home, live = _home(spark, name), _live_versions(spark, name)
-    if not live:
-        return []
-    versions = [f"{home}/{version}" for version in _versions(spark, home).values()]
-    superseded = versions[: versions.index(live[0])]
-    replaced = set()
+    every, live = list(versions.numbered(spark, name).values()), versions.live(spark, name)
+    superseded, replaced = every[: every.index(live[0])] if live else [], set()
     for folder in reversed(live):
-        partitions = folders.subfolders(spark, folder)
+        partitions = versions.partitions(spark, folder)
         superseded += [f"{folder}/{partition}" for partition in partitions if partition in replaced]
         replaced.update(partitions)
-    return sorted(superseded)
+    # A run that stopped between writing and publishing leaves the catalog pointing at older folders.
+    files = spark.table(name).inputFiles() if spark.catalog.tableExists(name) else []
+    in_use = [f"{folders.qualified(spark, unquote(parent))}/" for parent in {file.rpartition("/")[0] for file in files}]
+    return sorted(folder for folder in superseded if not any(used.startswith(f"{folder}/") for used in in_use))
 
 
 def _database_name(prefix: str, location: str) -> str:
     return f"{prefix}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
 
 
-def _fitted(df: DataFrame, name: str) -> DataFrame:
-    schema = df.sparkSession.table(name).schema
+def _fitted(df: DataFrame, schema: StructType) -> DataFrame:
     if set(df.columns) != set(schema.names):
-        raise ValueError(f"{name} has the columns {schema.names}, not {df.columns}")
+        raise ValueError(f"the table has the columns {schema.names}, not {df.columns}")
     return enforce_lengths(conform_to_schema(df, schema), schema)
 
 
-def _home(spark: SparkSession, name: str) -> str:
-    database, _, table = name.rpartition(".")
-    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{location}/{table.lower()}{_VERSIONS}"
-
-
-def _versions(spark: SparkSession, home: str) -> dict[int, str]:
-    found = filter(None, map(_VERSION_NAME.fullmatch, folders.subfolders(spark, home)))
-    return dict(sorted((int(version[1]), version[0]) for version in found))
-
-
-def _live_versions(spark: SparkSession, name: str) -> list[str]:
-    """The last whole version that was written to the end, then the finished patches that follow it."""
-    home, live = _home(spark, name), []
-    for version in reversed(_versions(spark, home).values()):
-        if folders.exists(spark, f"{home}/{version}/_SUCCESS"):
-            live.insert(0, f"{home}/{version}")
-            if not version.endswith(_PATCH):
-                return live
-    return []
+def _replace(df: DataFrame, name: str, definition: Definition) -> DataFrame:
+    spark = df.sparkSession
+    folder = versions.write(df, name, definition)
+    if not definition.partition_by and spark.catalog.tableExists(name) and describe_table(spark, name) == definition:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _create(spark, name, definition, [folder])
+    return spark.table(name)
 
 
-def _write_version(df: DataFrame, name: str, partition_by: str | None, suffix: str = "") -> str:
-    home = _home(df.sparkSession, name)
-    folder = f"{home}/v{max(_versions(df.sparkSession, home), default=0) + 1:06d}{suffix}"
-    # Rebalancing gives each partition a few large files and still splits a hot one over many tasks.
-    writer = df.hint("rebalance", column(partition_by)).write.partitionBy(partition_by) if partition_by else df.write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-    return folder
+def _register_again(spark: SparkSession, name: str) -> None:
+    live = versions.live(spark, name)
+    if live and (definition := versions.read_definition(spark, live[-1])).schema:
+        _create(spark, name, definition, live)
 
 
-def _create(spark: SparkSession, name: str, schema: StructType, folder: str, partition_by: str | None) -> None:
-    partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning} LOCATION {sql_literal(folder)}"
-    )
+def _create(spark: SparkSession, name: str, definition: Definition, live: Sequence[str]) -> None:
+    schema, partition_by = definition
+    layout = f"USING parquet PARTITIONED BY ({quoted(partition_by)})" if partition_by else "USING parquet"
+    spark.sql(f"CREATE TABLE {name} ({schema_ddl(schema)}) {layout} LOCATION {sql_literal(live[0])}")
     if partition_by:
-        _point_partitions(spark, name, folder)
+        _point_partitions(spark, name, *live)
 
 
-def _point_partitions(spark: SparkSession, name: str, folder: str) -> None:
+def _point_partitions(spark: SparkSession, name: str, *written: str) -> None:
     known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    newest = {partition: folder for folder in written for partition in versions.partitions(spark, folder)}
     additions = []
-    for partition in folders.subfolders(spark, folder):
+    for partition, folder in newest.items():
         key, _, value = partition.partition("=")
         clause, location = f"PARTITION ({quoted(key)} = {int(value)})", sql_literal(f"{folder}/{partition}")
         if partition in known:
@@ -258,15 +237,3 @@ def _point_partitions(spark: SparkSession, name: str, folder: str) -> None:
             additions.append(f"{clause} LOCATION {location}")
     if additions:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
-
-
-def _register_again(spark: SparkSession, name: str) -> None:
-    live = _live_versions(spark, name)
-    for folder in reversed(live):
-        partitions = folders.subfolders(spark, folder)
-        if partitions or folders.has_data_files(spark, folder):
-            partition_by = partitions[0].partition("=")[0] if partitions else None
-            _create(spark, name, spark.read.option("mergeSchema", "true").parquet(folder).schema, live[0], partition_by)
-            for patch in live[1:]:
-                _point_partitions(spark, name, patch)
-            return

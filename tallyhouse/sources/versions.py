@@ -1,0 +1,88 @@
+"""The numbered folders that hold a table's Parquet files: `<database>/<table>.versions/v000001` and so on.
+
+A version replaces the whole table; a `.patch` replaces only the partitions that it holds. A folder counts
+once its `_table.json`, which is written last, says what the table's columns are.
+"""
+
+import json
+import re
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.columns import column
+from tallyhouse.sources import folders
+
+SUFFIX = ".versions"
+
+_PATCH = ".patch"
+_DEFINITION = "_table.json"
+_VERSION_NAME = re.compile(r"v(\d+)(\.patch)?")
+
+
+class Definition(NamedTuple):
+    """A table's columns and its partition column. A dropped table has no columns."""
+
+    schema: StructType
+    partition_by: str | None = None
+
+
+def write(df: DataFrame, name: str, definition: Definition, patch: bool = False) -> str:
+    """Write the rows to the table's next folder and return that."""
+    folder, partition_by = _next_folder(df.sparkSession, name, patch), definition.partition_by
+    # Rebalancing gives each partition a few large files and still splits a hot one over many tasks.
+    writer = df.hint("rebalance", column(partition_by)).write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(folder)
+    _complete(df.sparkSession, folder, definition)
+    return folder
+
+
+def redefine(spark: SparkSession, name: str, definition: Definition) -> None:
+    """Record a change of columns that writes no rows, if the table is kept in version folders."""
+    if live(spark, name):
+        _complete(spark, _next_folder(spark, name, patch=bool(definition.schema)), definition)
+
+
+def read_definition(spark: SparkSession, folder: str) -> Definition:
+    stored = json.loads(folders.read_text(spark, f"{folder}/{_DEFINITION}"))
+    return Definition(StructType.fromJson(stored["schema"]), stored["partition_by"])
+
+
+def live(spark: SparkSession, name: str) -> list[str]:
+    """The last complete version, then the complete patches that follow it."""
+    found = []
+    for folder in reversed(numbered(spark, name).values()):
+        if folders.exists(spark, f"{folder}/{_DEFINITION}"):
+            found.insert(0, folder)
+            if not folder.endswith(_PATCH):
+                return found
+    return []
+
+
+def numbered(spark: SparkSession, name: str) -> dict[int, str]:
+    """All of a table's folders, complete or not, oldest first."""
+    home = _home(spark, name)
+    matches = filter(None, map(_VERSION_NAME.fullmatch, folders.subfolders(spark, home)))
+    return dict(sorted((int(match[1]), f"{home}/{match[0]}") for match in matches))
+
+
+def partitions(spark: SparkSession, folder: str) -> list[str]:
+    """The partitions that a folder holds, as `column=value`."""
+    return [entry for entry in folders.subfolders(spark, folder) if "=" in entry]
+
+
+def _home(spark: SparkSession, name: str) -> str:
+    database, _, table = name.rpartition(".")
+    location = unquote(spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri)
+    return f"{location}/{table.lower()}{SUFFIX}"
+
+
+def _next_folder(spark: SparkSession, name: str, patch: bool) -> str:
+    return f"{_home(spark, name)}/v{max(numbered(spark, name), default=0) + 1:06d}{_PATCH if patch else ''}"
+
+
+def _complete(spark: SparkSession, folder: str, definition: Definition) -> None:
+    stored = {"schema": definition.schema.jsonValue(), "partition_by": definition.partition_by}
+    folders.write_text(spark, f"{folder}/{_DEFINITION}", json.dumps(stored))
