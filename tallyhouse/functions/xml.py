@@ -17,7 +17,7 @@ DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 _MARKUP_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _VALUE_ESCAPES = {'"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 # Characters that XML 1.0 cannot hold in any spelling.
-_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def xml_document(root: str, layout: Layout, declaration: bool = True) -> Column:

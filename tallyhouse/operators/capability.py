@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import columns, named
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.joins import Partners
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import materialize
 
 # The "within" spread counts the values at most this many population standard deviations from the mean.
 WITHIN_SIGMAS = 1.3
@@ -106,7 +106,7 @@ def capability_percentiles(df: DataFrame, value: str, by: Sequence[str] = ()) ->
 
 
 def _with_deviation(df: DataFrame, value: str, by: Sequence[str], k: float) -> DataFrame:
-    stats = checkpoint(overall_stats(df, value, by).select(*columns(by), "mean", "population_sd"))
+    stats = materialize(overall_stats(df, value, by).select(*columns(by), "mean", "population_sd"))
     reach = F.col("population_sd") * (k * BOUNDARY_ALLOWANCE)
     groups = Partners(stats, by, carry=[F.col("mean").alias("_centre"), reach.alias("_reach")])
     deviation = finite(value) - F.col("_centre")

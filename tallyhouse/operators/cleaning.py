@@ -68,7 +68,9 @@ def exclude_values(df: DataFrame, exclusions: Mapping[str, Sequence[Any]]) -> Da
 def exclusion_sql(exclusions: Mapping[str, Sequence[Any]]) -> str:
     """The condition of `exclude_values` as SQL text, the form in which a view stores it."""
     tests = [
-        f"{quoted(name)} NOT IN ({', '.join(map(sql_literal, values))})" for name, values in exclusions.items() if values
+        f"{quoted(name)} NOT IN ({', '.join(map(sql_literal, values))})"
+        for name, values in exclusions.items()
+        if values
     ]
     return " AND ".join(tests) or "true"
 

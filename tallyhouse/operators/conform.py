@@ -46,7 +46,8 @@ def length_limits(schema: StructType) -> dict[str, int]:
 def schema_ddl(schema: StructType) -> str:
     """The column list of a CREATE TABLE statement, with the length limits that `toDDL` alone would lose."""
     limits = length_limits(schema)
-    types = {field.name: field.dataType for field in schema} | {name: VarcharType(limit) for name, limit in limits.items()}
+    types = {field.name: field.dataType for field in schema}
+    types |= {name: VarcharType(limit) for name, limit in limits.items()}
     return StructType([StructField(name, data_type) for name, data_type in types.items()]).toDDL()
 
 

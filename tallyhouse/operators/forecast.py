@@ -41,7 +41,8 @@ def forecast_backtest(fact: DataFrame, date: str, value: str, by: Sequence[str]
     )
     overall = dict(monthly.groupBy(month).agg(F.sum("actual").cast("double")).collect())
     first_test = max(overall, default=0) - HORIZON
-    seasons, shared_growth = _shared_pattern({number: total for number, total in overall.items() if number < first_test})
+    history = {number: total for number, total in overall.items() if number < first_test}
+    seasons, shared_growth = _shared_pattern(history)
 
     last_test = F.lit(first_test + HORIZON - 1)
     series = (

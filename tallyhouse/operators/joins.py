@@ -69,14 +69,17 @@ class Partners:
         If the partners are too many to broadcast, the rows of a hot key are dealt over all partitions and
         its one partner is copied to each.
         """
-        keyed = rows.withColumn("_key", self._key)
+        # Equal keys hash alike only if they have the same type on both sides.
+        key_type = rows.select(self._key).union(self._table.select("_key")).schema[0].dataType
+        keyed = rows.withColumn("_key", self._key.cast(key_type))
+        partners = self._table.withColumn("_key", F.col("_key").cast(key_type))
         if self.is_small:
-            return keyed.join(F.broadcast(self._table), "_key", how).drop("_key")
+            return keyed.join(F.broadcast(partners), "_key", how).drop("_key")
         is_hot = F.xxhash64("_key").isin(_hot_hashes(keyed))
         salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
         # Unlike a random number, the input partition gives a row the same salt when its task is retried.
         salted = keyed.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 
 

@@ -168,7 +168,10 @@ def select_period(
     """A row per group, period and `label`, with the `total` that the label picks; null for an unknown one."""
     spans = labelled_spans(year_end)
     choices = [
-        F.struct(F.lit(label).cast("string").alias("label"), (column(label) if label in spans else F.lit(None)).alias("total"))
+        F.struct(
+            F.lit(label).cast("string").alias("label"),
+            (column(label) if label in spans else F.lit(None)).alias("total"),
+        )
         for label in labels
     ]
     return span_totals(fact, m, **spans).select(*columns(m.by), "period_start", "anchor", F.inline(F.array(*choices)))

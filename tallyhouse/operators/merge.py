@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import all_of, column, columns
 from tallyhouse.operators.cleaning import exclude_values, exclusion_sql
 from tallyhouse.operators.duplicates import duplicate_keys
 from tallyhouse.operators.joins import Partners, composite_key
-from tallyhouse.operators.partitioning import spread
+from tallyhouse.operators.partitioning import clustered, spread
 
 Exclusions = Mapping[str, Sequence[Any]]
 
@@ -22,6 +22,7 @@ def upsert(
     preserve: Sequence[str] = (),
     version: Sequence[str] = (),
     null_is_key: bool = False,
+    clustered_by: str | None = None,
 ) -> DataFrame:
     """The target after a merge. `source` has the target's columns and at most one row per key.
 
@@ -31,6 +32,9 @@ def upsert(
 
     With `version` columns a row is replaced only by a higher version, and a source row with a null key part
     is inserted only if that version of it is not there yet. The merge can then be repeated, in any order.
+
+    If the target's files are `clustered_by` a column, so is the result. While the source is small enough to
+    broadcast, that needs no shuffle of the target at all.
     """
     identity = _identity(keys, () if null_is_key else version)
     can_match = F.lit(True) if null_is_key or version else _is_complete(keys)
@@ -42,9 +46,8 @@ def upsert(
     if version:
         replaces &= composite_key([new[name] for name in version]) > composite_key(version)
     taken = [name for name in target.columns if name not in (*keys, *preserve)]
-    updated = changes.join(target, "left").withColumns(
-        {name: F.when(replaces, new[name]).otherwise(column(name)) for name in taken}
-    )
+    values = {name: F.when(replaces, new[name]).otherwise(column(name)) for name in taken}
+    updated = changes.join(target, "left").withColumns(values).drop("_new")
 
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.where(can_match).withColumn("_identity", composite_key(identity))
@@ -55,7 +58,9 @@ def upsert(
     else:
         known = keyed(target).select("_identity").distinct().hint("merge")
         unknown = spread(keyed(source), ["_identity"]).join(known, "_identity", "anti")
-    return updated.drop("_new").unionByName(unknown.drop("_identity")).unionByName(source.where(~can_match))
+        updated = clustered(updated, clustered_by)
+    inserted = unknown.drop("_identity").unionByName(source.where(~can_match))
+    return updated.unionByName(clustered(inserted, clustered_by))
 
 
 def rows_at_stake(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

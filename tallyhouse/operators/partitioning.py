@@ -1,10 +1,10 @@
-"""The two ways in which operators place rows themselves instead of leaving it to Spark."""
+"""The ways in which operators place rows themselves instead of leaving it to Spark."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.columns import columns
+from tallyhouse.functions.columns import column, columns
 
 
 def together(totals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -12,12 +12,17 @@ def together(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.repartition(*columns(by)) if by else totals
 
 
-def spread(work: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def spread(work: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Deal out rows that each stand for much work, by some or all of their columns.
 
-    The explicit number stops adaptive execution from merging partitions that it sees as a few bytes.
+    An explicit number of tasks stops adaptive execution from merging partitions that it sees as a few bytes.
     """
-    return work.repartition(shuffle_partitions(work.sparkSession), *columns(by or work.columns))
+    return work.repartition(tasks or shuffle_partitions(work.sparkSession), *columns(by or work.columns))
+
+
+def clustered(df: DataFrame, by: str | None) -> DataFrame:
+    """Arrange rows for a write partitioned `by` a column: few large files, with a hot value split over many tasks."""
+    return df.hint("rebalance", column(by)) if by else df
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from tallyhouse.functions.columns import ColumnOrName, column, columns
+from tallyhouse.functions.columns import ColumnOrName, columns
 from tallyhouse.functions.text import matches, parse_text, strip_white_space
 from tallyhouse.functions.xml import Layout, xml_document
 from tallyhouse.workers import ship_with_tasks
@@ -37,7 +37,11 @@ def xml_first_text(df: DataFrame, body: str, tag: str, name: str = "text") -> Da
 
 def xml_tags(df: DataFrame, body: str) -> DataFrame:
     """`items`: the `tag` of every element, the root included, in the order in which they open."""
-    return _parse(df, body, lambda root: [(element.tag,) for element in root.iter()], "items", "array<struct<tag: string>>")
+
+    def tags(root: Element) -> list[tuple]:
+        return [(element.tag,) for element in root.iter()]
+
+    return _parse(df, body, tags, "items", "array<struct<tag: string>>")
 
 
 def xml_children(df: DataFrame, body: str) -> DataFrame:

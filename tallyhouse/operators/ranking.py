@@ -25,7 +25,7 @@ def descending(value: ColumnOrName) -> Column:
 
 def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort across partitions. Rows that tie are split between tasks too, however many they are."""
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    tied = df.withColumn("_tie", F.spark_partition_id())
     return tied.orderBy(*order, "_tie").drop("_tie")
 
 

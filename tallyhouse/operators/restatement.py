@@ -15,7 +15,9 @@ FIGURES = ("row_count", "value_count", "total")
 def group_totals(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The `FIGURES` of each group: the form in which totals are stored."""
     return df.groupBy(*columns(by)).agg(
-        F.count("*").alias("row_count"), F.count(column(value)).alias("value_count"), F.sum(column(value)).alias("total")
+        F.count("*").alias("row_count"),
+        F.count(column(value)).alias("value_count"),
+        F.sum(column(value)).alias("total"),
     )
 
 

@@ -1,6 +1,8 @@
 -- The keyed calendar with fiscal columns, over the valid date keys of the sales table.
 WITH posted AS (
-    SELECT try_strptime(date_key::VARCHAR, '%Y%m%d') AS day FROM invoice_lines WHERE date_key BETWEEN 10000000 AND 99999999
+    SELECT try_strptime(date_key::VARCHAR, '%Y%m%d') AS day
+    FROM invoice_lines
+    WHERE date_key BETWEEN 10000000 AND 99999999
 ),
 days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS date FROM posted)
 SELECT strftime(date, '%Y%m%d')::INT AS date_key,

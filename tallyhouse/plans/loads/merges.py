@@ -13,10 +13,10 @@ from tallyhouse.operators.periods import Measure, Total, period_figures
 from tallyhouse.operators.restatement import group_totals, restate, restatements
 from tallyhouse.operators.spans import Period
 from tallyhouse.plans.conventions import FISCAL_START, LOAD_TIME, report
-from tallyhouse.plans.loads.sales_table import CHANGE_NUMBER, LINE_KEY, SalesTable, TrackedSalesTable
+from tallyhouse.plans.loads.sales_table import CHANGE_NUMBER, LINE_KEY, TrackedSalesTable
 from tallyhouse.sources.datasets import attach_datasets, check_schema, checked_dataset
 from tallyhouse.sources.scratch import cached, staged
-from tallyhouse.sources.tables import ensure_table, merge_into, open_database, read_table, reload_table, save_table
+from tallyhouse.sources.tables import ensure_table, open_database, read_table, reload_table, save_table
 
 _PRODUCT_MONTH = ["product_id", "month_start"]
 
@@ -28,10 +28,10 @@ def silver_merge(
     feed = read_table(spark, f"{attach_datasets(spark, data_dir, ['invoice_feed'])}.invoice_feed")
     check_schema(feed, "invoice_feed")
     database = open_database(spark, output_dir)
-    sales, ambiguous = SalesTable(spark, data_dir, database), F.col("ambiguous")
+    sales, ambiguous = TrackedSalesTable(spark, data_dir, database), F.col("ambiguous")
     with staged(latest_versions(feed, LINE_KEY, CHANGE_NUMBER, flag="ambiguous")) as lines:
         save_table(Partners(lines.where(ambiguous), LINE_KEY).join(feed, "semi"), f"{database}.rejected_feed")
-        return merge_into(spark, sales.name, sales.conformed(lines.where(~ambiguous), loaded_at), LINE_KEY)
+        return sales.merge(sales.conformed(lines.where(~ambiguous), loaded_at))
 
 
 def silver_merge_preserve(
@@ -39,10 +39,9 @@ def silver_merge_preserve(
 ) -> DataFrame:
     """Upsert the latest version of each line, keeping the stored creation time and whatever else the feed lacks."""
     feed = checked_dataset(spark, data_dir, "invoice_feed")
-    sales = SalesTable(spark, data_dir, open_database(spark, output_dir))
-    changes = sales.conformed(latest_versions(feed, LINE_KEY, CHANGE_NUMBER), loaded_at)
-    not_in_feed = [name for name in changes.columns if name not in feed.columns]
-    return merge_into(spark, sales.name, changes, LINE_KEY, preserve=not_in_feed)
+    sales = TrackedSalesTable(spark, data_dir, open_database(spark, output_dir))
+    not_in_feed = [name for name in sales.lines().columns if name not in feed.columns]
+    return sales.merge(sales.changes(feed, loaded_at), preserve=not_in_feed)
 
 
 def nightly_refresh(
@@ -90,7 +89,8 @@ def restated_month_totals(
     feed = checked_dataset(spark, data_dir, "invoice_feed")
     database = open_database(spark, output_dir)
     sales = TrackedSalesTable(spark, data_dir, database)
-    totals_name, corrections_name = f"{database}.monthly_product_totals", f"{database}.restated_{loaded_at:%Y%m%d_%H%M%S}"
+    totals_name = f"{database}.monthly_product_totals"
+    corrections_name = f"{database}.restated_{loaded_at:%Y%m%d_%H%M%S}"
     totals = ensure_table(group_totals(_by_month(sales.lines()), _PRODUCT_MONTH, "amount"), totals_name)
 
     with staged(sales.changes(feed, loaded_at)) as changes:

@@ -13,11 +13,13 @@ merged AS (
     SELECT * FROM changes ANTI JOIN invoice_lines USING (invoice_id, line_no)
 ),
 months AS (
-    SELECT branch_id, date_trunc('month', sale_date)::DATE AS month_start, year(sale_date + INTERVAL 3 MONTH)::INT AS fiscal_year,
+    SELECT branch_id, date_trunc('month', sale_date)::DATE AS month_start,
+           year(sale_date + INTERVAL 3 MONTH)::INT AS fiscal_year,
            count(*) AS line_count, sum(amount)::DECIMAL(28, 2) AS sales
     FROM merged
     WHERE sale_date IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, (sum(sales) OVER (PARTITION BY branch_id, fiscal_year ORDER BY month_start))::DECIMAL(28, 2) AS fiscal_ytd_sales
+SELECT *,
+       (sum(sales) OVER (PARTITION BY branch_id, fiscal_year ORDER BY month_start))::DECIMAL(28, 2) AS fiscal_ytd_sales
 FROM months

@@ -1,5 +1,6 @@
-"""The stored sales table, which the load jobs share. On first use it is filled from the sales history."""
+"""The stored sales tables that the load jobs share. On first use each is filled from the sales history."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ CHANGE_NUMBER = ["feed_id"]
 
 
 class SalesTable:
-    """The sales lines with exactly the columns of the history."""
+    """The table `invoice_lines`, with exactly the columns of the history, for appends and whole-table changes."""
 
     def __init__(self, spark: SparkSession, data_dir: str, database: str):
         self.spark, self.name = spark, f"{database}.invoice_lines"
@@ -27,7 +28,7 @@ class SalesTable:
 
 
 class TrackedSalesTable:
-    """The sales lines as the recurring loads keep them.
+    """The sales lines as the merges keep them, in `current_lines`.
 
     Each line remembers the `feed_id` that last changed it, so a change that comes again or late is ignored
     and any load can be rerun. Lines are partitioned by blocks of invoices, so a load rewrites only the
@@ -47,10 +48,16 @@ class TrackedSalesTable:
         """The current rows, without the bookkeeping columns."""
         return self.spark.table(self.name).select(*self._line_columns)
 
+    def conformed(self, feed: DataFrame, loaded_at: datetime) -> DataFrame:
+        """Feed rows in the table's columns, stamped with the load time."""
+        placed = feed.withColumn(self._BLOCK, key_block("invoice_id"))
+        return conform_to_schema(placed, self.spark.table(self.name).schema, "created_on", loaded_at)
+
     def changes(self, feed: DataFrame, loaded_at: datetime) -> DataFrame:
         """The latest version of each line in the feed, in the table's columns."""
-        latest = latest_versions(feed, LINE_KEY, CHANGE_NUMBER).withColumn(self._BLOCK, key_block("invoice_id"))
-        return conform_to_schema(latest, self.spark.table(self.name).schema, "created_on", loaded_at)
+        return self.conformed(latest_versions(feed, LINE_KEY, CHANGE_NUMBER), loaded_at)
 
-    def merge(self, changes: DataFrame) -> None:
-        merge_into(self.spark, self.name, changes, LINE_KEY, version=CHANGE_NUMBER)
+    def merge(self, changes: DataFrame, preserve: Sequence[str] = ()) -> DataFrame:
+        """Apply the result of `changes` or `conformed`, and return the `lines` afterwards."""
+        merge_into(self.spark, self.name, changes, LINE_KEY, preserve, CHANGE_NUMBER)
+        return self.lines()

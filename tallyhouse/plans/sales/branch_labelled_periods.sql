@@ -3,12 +3,14 @@ WITH lines AS (
     SELECT branch_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL
 ),
 days AS (
-    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), last_day(max(sale_date)), INTERVAL 1 DAY))::DATE AS date
+    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), last_day(max(sale_date)), INTERVAL 1 DAY))::DATE
+               AS date
     FROM lines
 ),
 periods AS (
     SELECT date AS month_end,
-           unnest(['Last Month', 'Last 3 Months', 'Last 12 Months', 'QTD', 'Calendar YTD', 'Fiscal YTD']) AS period_label,
+           unnest(['Last Month', 'Last 3 Months', 'Last 12 Months', 'QTD', 'Calendar YTD', 'Fiscal YTD'])
+               AS period_label,
            unnest([1, 3, 12, (month(date) - 1) % 3 + 1, month(date), (month(date) + 2) % 12 + 1]) AS months
     FROM days
     WHERE date = last_day(date)

@@ -1,7 +1,8 @@
 -- Each product's fiscal year so far.
 WITH lines AS (SELECT * FROM invoice_lines WHERE sale_date IS NOT NULL),
 months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), max(sale_date), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), max(sale_date), INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM lines
 ),
 aged AS (SELECT *, date_diff('month', sale_date, month_start) AS age FROM lines, months)

@@ -8,9 +8,11 @@ WITH anchors AS (
     WHERE to_date IS NOT NULL
 )
 SELECT pick_id, branch_id, anchor_key,
-       (sum(amount) FILTER (date_key >= anchor_key - 300 AND date_key < anchor_key))::DECIMAL(28, 2) AS sales_3m_as_written,
+       (sum(amount) FILTER (date_key >= anchor_key - 300 AND date_key < anchor_key))::DECIMAL(28, 2)
+           AS sales_3m_as_written,
        (sum(amount) FILTER (date_key >= key_3m AND date_key < anchor_key))::DECIMAL(28, 2) AS sales_3m,
-       (sum(amount) FILTER (date_key >= anchor_key - 100 AND date_key < anchor_key))::DECIMAL(28, 2) AS sales_1m_as_written,
+       (sum(amount) FILTER (date_key >= anchor_key - 100 AND date_key < anchor_key))::DECIMAL(28, 2)
+           AS sales_1m_as_written,
        (sum(amount) FILTER (date_key >= key_1m AND date_key < anchor_key))::DECIMAL(28, 2) AS sales_1m
 FROM anchors, invoice_lines
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH lines AS (
     SELECT product_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL
 ),
 months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), max(sale_date), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), max(sale_date), INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM lines
 ),
 aged AS (SELECT *, date_diff('month', sale_date, month_start) AS age FROM lines, months)

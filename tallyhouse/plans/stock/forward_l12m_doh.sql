@@ -5,12 +5,17 @@ WITH stock AS (
     WHERE snapshot_date IS NOT NULL
     GROUP BY ALL
 ),
-daily AS (SELECT product_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL)
-SELECT stock.product_id, month_end, inventory_value,
-       (sum(amount) FILTER (date_diff('month', sale_date, month_end) BETWEEN 0 AND 11))::DECIMAL(28, 2) AS sales_12m,
-       inventory_value::DOUBLE * 365 / nullif(sales_12m, 0) / coalesce(
-           sales_12m::DOUBLE / nullif(sum(amount) FILTER (date_diff('month', sale_date, month_end) BETWEEN 12 AND 23), 0), 1
-       ) AS doh
-FROM stock
-LEFT JOIN daily ON daily.product_id IS NOT DISTINCT FROM stock.product_id
-GROUP BY stock.product_id, month_end, inventory_value
+daily AS (
+    SELECT product_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL
+),
+aged AS (
+    SELECT stock.*, amount, date_diff('month', sale_date, month_end) AS age
+    FROM stock
+    LEFT JOIN daily ON daily.product_id IS NOT DISTINCT FROM stock.product_id
+)
+SELECT product_id, month_end, inventory_value,
+       (sum(amount) FILTER (age BETWEEN 0 AND 11))::DECIMAL(28, 2) AS sales_12m,
+       inventory_value::DOUBLE * 365 / nullif(sales_12m, 0)
+           / coalesce(sales_12m::DOUBLE / nullif(sum(amount) FILTER (age BETWEEN 12 AND 23), 0), 1) AS doh
+FROM aged
+GROUP BY product_id, month_end, inventory_value

@@ -5,13 +5,16 @@ WITH stock AS (
     WHERE snapshot_date IS NOT NULL
     GROUP BY ALL
 ),
-daily AS (SELECT product_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL),
+daily AS (
+    SELECT product_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL
+),
 prior AS (
     SELECT stock.product_id, stock.month_end, last_day(stock.month_end - INTERVAL 1 YEAR) AS prior_end,
            earlier.inventory_value AS prior_inventory
     FROM stock
     LEFT JOIN stock earlier
-      ON earlier.product_id IS NOT DISTINCT FROM stock.product_id AND earlier.month_end = last_day(stock.month_end - INTERVAL 1 YEAR)
+      ON earlier.product_id IS NOT DISTINCT FROM stock.product_id
+     AND earlier.month_end = last_day(stock.month_end - INTERVAL 1 YEAR)
 ),
 days AS (SELECT *, unnest(generate_series(prior_end - 89, prior_end, INTERVAL 1 DAY))::DATE AS day FROM prior)
 SELECT days.product_id, month_end, prior_inventory,

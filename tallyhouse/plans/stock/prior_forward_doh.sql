@@ -5,23 +5,28 @@ WITH stock AS (
     WHERE snapshot_date IS NOT NULL
     GROUP BY ALL
 ),
-daily AS (SELECT branch_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL),
+daily AS (
+    SELECT branch_id, sale_date, sum(amount) AS amount FROM invoice_lines WHERE sale_date IS NOT NULL GROUP BY ALL
+),
 prior AS (
     SELECT stock.branch_id, stock.month_end, last_day(stock.month_end - INTERVAL 1 YEAR) AS prior_end,
            earlier.inventory_value AS prior_inventory
     FROM stock
     LEFT JOIN stock earlier
-      ON earlier.branch_id IS NOT DISTINCT FROM stock.branch_id AND earlier.month_end = last_day(stock.month_end - INTERVAL 1 YEAR)
+      ON earlier.branch_id IS NOT DISTINCT FROM stock.branch_id
+     AND earlier.month_end = last_day(stock.month_end - INTERVAL 1 YEAR)
 ),
 days AS (
-    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), last_day(max(sale_date)), INTERVAL 1 DAY))::DATE AS d
+    SELECT unnest(generate_series(date_trunc('month', min(sale_date)), last_day(max(sale_date)), INTERVAL 1 DAY))::DATE
+               AS d
     FROM daily
 ),
 windows AS (
     SELECT branch_id, d,
            CASE WHEN d = last_day(d) THEN last_day(d - INTERVAL 12 MONTH) ELSE (d - INTERVAL 12 MONTH)::DATE END AS d12,
            CASE WHEN d = last_day(d) THEN last_day(d - INTERVAL 24 MONTH) ELSE (d - INTERVAL 24 MONTH)::DATE END AS d24,
-           CASE WHEN d24 = last_day(d24) THEN last_day(d24 - INTERVAL 12 MONTH) ELSE (d24 - INTERVAL 12 MONTH)::DATE END AS d36
+           CASE WHEN d24 = last_day(d24) THEN last_day(d24 - INTERVAL 12 MONTH)
+                ELSE (d24 - INTERVAL 12 MONTH)::DATE END AS d36
     FROM days, (SELECT DISTINCT branch_id FROM stock)
 ),
 grown AS (

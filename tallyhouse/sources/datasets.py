@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.folders import is_file
 from tallyhouse.sources.tables import attach_database
 
 _LINE = (
@@ -95,5 +96,6 @@ def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern, so the path is made a pattern in case it is a single file.
-    return reader.parquet(dataset_path(folder, f"{{{name}}}"))
+    path = dataset_path(folder, name)
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
+    return reader.parquet(dataset_path(folder, f"{{{name}}}") if is_file(spark, path) else path)

@@ -14,7 +14,7 @@ from functools import reduce
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitioning import spread
@@ -24,13 +24,17 @@ from tallyhouse.workers import expand_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A task walks at most this many folders below each one it is given, and hands the rest to other tasks.
-FOLDERS_PER_WALK = 512
+# How many file look-ups a task spends below each directory it is given; entering one costs `_LISTING_COST`.
+WALK_BUDGET = 10_000
+_LISTING_COST = 10
 # A text file larger than this is read by several tasks.
 SPLIT_BYTES = 16 << 20
+# About this much is read per task, with opening a file counted as `OPEN_BYTES`.
+TASK_BYTES = 128 << 20
+OPEN_BYTES = 16 << 10
 
 _BLOCK_BYTES = 1 << 20
-_ENTRY = "folder string, name string, is_dir boolean, length bigint, modified timestamp_ntz, unvisited string"
+_ENTRY = "folder string, name string, is_dir boolean, length bigint, modified timestamp_ntz, pending boolean"
 
 
 @dataclass(frozen=True)
@@ -43,14 +47,22 @@ class FileArea:
     def path(self, *parts: str) -> str:
         return _joined(self.root, *parts)
 
-    def entries(self, folder: str) -> Iterator[fs.FileInfo]:
-        """What lies directly in a folder; nothing if the folder does not exist."""
+    def entries(self, folder: str) -> Iterator[tuple[str, bool, fs.FileInfo | None]]:
+        """The name of each entry of a folder, whether it is a directory, and its details if they come free."""
         path = self.path(folder)
         if not isinstance(self.file_system, fs.LocalFileSystem):
-            yield from self.file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            for info in self.file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                yield info.base_name, info.type == fs.FileType.Directory, info
         elif os.path.isdir(path):
             with os.scandir(path) as found:
-                yield from (self.file_system.get_file_info(entry.path) for entry in found)
+                for entry in found:
+                    if entry.is_dir(follow_symlinks=False) or entry.is_file():
+                        yield entry.name, entry.is_dir(), None
+
+    def size_and_time(self, folder: str, name: str, info: fs.FileInfo | None = None) -> tuple[int | None, int | None]:
+        """An entry's bytes, and the microseconds from 1970 to its last change."""
+        info = info or self.file_system.get_file_info(self.path(folder, name))
+        return info.size, None if info.mtime_ns is None else info.mtime_ns // 1000
 
 
 def open_area(spark: SparkSession, path: str) -> FileArea:
@@ -62,34 +74,36 @@ def open_area(spark: SparkSession, path: str) -> FileArea:
 
 
 def list_area(
-    spark: SparkSession,
-    area: FileArea,
-    folder: str = "",
-    recursive: bool = False,
-    folders_per_walk: int = FOLDERS_PER_WALK,
+    spark: SparkSession, area: FileArea, folder: str = "", recursive: bool = False, walk_budget: int = WALK_BUDGET
 ) -> DataFrame:
-    """A snapshot of the files and directories in a folder: `folder`, `name`, `is_dir`, `length`, `modified` (UTC)."""
+    """A snapshot of the files and directories in a folder: `folder`, `name`, `is_dir`, `length`, `modified` (UTC).
+
+    Only reading the names of one directory cannot be divided. Once a task has spent its budget it just
+    passes names on, and further tasks enter those directories and look those files up.
+    """
 
-    def walk(start: str) -> Iterator[tuple]:
-        queue, budget = deque([start]), folders_per_walk - 1
+    def visit(parent: str, name: str, is_dir: bool) -> Iterator[tuple]:
+        if not is_dir:
+            yield parent, name, False, *area.size_and_time(parent, name), False
+            return
+        queue, budget = deque([_joined(parent, name)]), walk_budget
         while queue:
             parent = queue.popleft()
-            for entry in area.entries(parent):
-                is_dir, unvisited = entry.type == fs.FileType.Directory, None
-                if is_dir and recursive and budget:
-                    queue.append(_joined(parent, entry.base_name))
-                    budget -= 1
-                elif is_dir and recursive:
-                    unvisited = _joined(parent, entry.base_name)
-                if is_dir or entry.is_file:
-                    microseconds = None if entry.mtime_ns is None else entry.mtime_ns // 1000
-                    yield parent, entry.base_name, is_dir, entry.size, microseconds, unvisited
-
-    starts = spark.range(1, numPartitions=1).select(F.lit(folder))
-    listings = [materialize(expand_rows(starts, walk, _ENTRY))]
-    while recursive and not (starts := listings[-1].select("unvisited").dropna()).isEmpty():
-        listings.append(materialize(expand_rows(spread(starts), walk, _ENTRY)))
-    return reduce(DataFrame.union, listings).drop("unvisited")
+            for name, is_dir, info in area.entries(parent):
+                cost = (_LISTING_COST if recursive else 0) if is_dir else int(info is None)
+                pending = cost > budget
+                if not pending:
+                    budget -= cost
+                    if is_dir and recursive:
+                        queue.append(_joined(parent, name))
+                details = (None, None) if is_dir or pending else area.size_and_time(parent, name, info)
+                yield parent, name, is_dir, *details, pending
+
+    work = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"), F.lit(folder).alias("name"), F.lit(True))
+    listings = [materialize(expand_rows(work, visit, _ENTRY))]
+    while not (work := listings[-1].where("pending").select("folder", "name", "is_dir")).isEmpty():
+        listings.append(materialize(expand_rows(spread(work), visit, _ENTRY)))
+    return reduce(DataFrame.union, listings).where("is_dir OR length IS NOT NULL").drop("pending")
 
 
 def file_manifest(spark: SparkSession, area: FileArea, folder: str = "", recursive: bool = False) -> DataFrame:
@@ -104,7 +118,8 @@ def read_files(files: DataFrame, area: FileArea) -> DataFrame:
         with area.file_system.open_input_file(area.path(folder, name)) as file:
             yield folder, name, file.read()
 
-    return expand_rows(spread(files.select("folder", "name")), read, "folder string, name string, content binary")
+    work = spread(files.select("folder", "name"), tasks=_tasks_for(files))
+    return expand_rows(work, read, "folder string, name string, content binary")
 
 
 def read_lines(
@@ -126,8 +141,9 @@ def read_lines(
                 yield *listed, handle.read_at(end - first, first)
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    parts = spread(files.where(F.col("length") > 0).withColumn("_start", F.explode(starts)), [*bundle_by, "_start"])
-    blocks = expand_rows(parts, read, f"{files.schema.toNullable().toDDL()}, _block binary")
+    parts = files.where(F.col("length") > 0).withColumn("_start", F.explode(starts))
+    work = spread(parts, [*bundle_by, "_start"], None if files.isStreaming else _tasks_for(files))
+    blocks = expand_rows(work, read, f"{files.schema.toNullable().toDDL()}, _block binary")
     # Latin-1 maps bytes to characters one to one, so a line with broken UTF-8 cannot spoil its neighbours.
     lines = F.split(F.regexp_replace(F.decode("_block", "ISO-8859-1"), r"\n\z", ""), "\n")
     return blocks.withColumn("line", F.explode(lines)).select(*names, F.encode("line", "ISO-8859-1").alias("line"))
@@ -154,7 +170,17 @@ def copy_files(files: DataFrame, area: FileArea, target_folder: str, staging_fol
 
     for folder in (target_folder, staging_folder):
         area.file_system.create_dir(area.path(folder))
-    return expand_rows(spread(files), copy, f"{files.schema.toNullable().toDDL()}, copied_length bigint, sha256 string")
+    work = spread(files, tasks=_tasks_for(files))
+    return expand_rows(work, copy, f"{files.schema.toNullable().toDDL()}, copied_length bigint, sha256 string")
+
+
+def tasks_needed() -> Column:
+    """An aggregate over a manifest: how many tasks reading those files is worth."""
+    return F.ceil(F.sum(F.col("length") + OPEN_BYTES) / TASK_BYTES)
+
+
+def _tasks_for(files: DataFrame) -> int:
+    return max(files.select(tasks_needed()).first()[0] or 0, files.sparkSession.sparkContext.defaultParallelism)
 
 
 def _line_start(handle, offset: int, length: int) -> int:

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders in `path`. Meant for tables, versions and partitions, not for data files."""
     file_system, location = _resolve(spark, path)

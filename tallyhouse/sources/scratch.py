@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into Parquet. Later joins then see its measured size instead of an estimate."""
-    return _round_trip(df, scratch_folder(df.sparkSession), df.sparkSession)
+    return _written(df, scratch_folder(df.sparkSession), df.sparkSession)
 
 
 @contextmanager
@@ -43,13 +43,13 @@ def staged(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFra
     spark = spark or df.sparkSession
     folder = _new_folder(spark)
     try:
-        yield _round_trip(df, folder.path, spark)
+        yield _written(df, folder.path, spark)
     finally:
         folder.remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Freeze `df` with its partitions and their order, which a Parquet round trip would not keep."""
+    """Freeze `df` with its partitions and their order, which `materialize` does not keep."""
     context = df.sparkSession.sparkContext
     folder = shared_folder(df.sparkSession)
     if not context.getCheckpointDir():
@@ -71,6 +71,6 @@ def _new_folder(spark: SparkSession) -> OwnedFolder:
     return OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/tallyhouse-{uuid.uuid4().hex}")
 
 
-def _round_trip(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+def _written(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")

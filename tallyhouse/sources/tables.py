@@ -19,6 +19,7 @@ from tallyhouse.functions.columns import column, quoted, sql_literal
 from tallyhouse.operators.conform import conform_to_schema, enforce_lengths, schema_ddl
 from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import repeated_keys, upsert
+from tallyhouse.operators.partitioning import clustered
 from tallyhouse.sources import folders, versions
 from tallyhouse.sources.scratch import scratch_folder, staged
 from tallyhouse.sources.versions import Definition
@@ -70,7 +71,7 @@ def save_table(df: DataFrame, name: str, partition_by: str | None = None) -> Dat
 
     `partition_by` names an integer column without nulls.
     """
-    return _replace(df, name, Definition(df.schema.toNullable(), partition_by))
+    return _replace(clustered(df, partition_by), name, Definition(df.schema.toNullable(), partition_by))
 
 
 def ensure_table(initial: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def reload_table(df: DataFrame, name: str, replace_schema: bool = False) -> Data
     if replace_schema:
         return save_table(df, name)
     definition = describe_table(df.sparkSession, name)
-    return _replace(_fitted(df, definition.schema), name, definition)
+    return _replace(clustered(_fitted(df, definition.schema), definition.partition_by), name, definition)
 
 
 def clear_table(spark: SparkSession, name: str) -> DataFrame:
@@ -129,18 +130,18 @@ def merge_into(
     partition column must therefore follow from the key, as a `key_block` does.
     """
     target, partition_by = spark.table(name), describe_table(spark, name).partition_by
-    with staged(source, spark) as changes:
+    with staged(_fitted(source, target.schema), spark) as changes:
         if not repeated_keys(changes, keys, null_is_key).isEmpty():
             raise ValueError(f"the source has several rows for one {tuple(keys)} of {name}")
         if partition_by:
             touched = [row[0] for row in changes.select(column(partition_by)).distinct().collect()]
             target = target.where(column(partition_by).isin(touched))
-        merged = upsert(target, changes, keys, preserve, version, null_is_key)
+        merged = upsert(target, changes, keys, preserve, version, null_is_key, clustered_by=partition_by)
         return replace_partitions(merged, name) if partition_by else reload_table(merged, name)
 
 
 def replace_partitions(df: DataFrame, name: str) -> DataFrame:
-    """Replace the partitions for which `df` has rows; the others are neither read nor written."""
+    """Replace the partitions for which `df`, which should be `clustered`, has rows. The others are not touched."""
     spark = df.sparkSession
     definition = describe_table(spark, name)
     if not definition.partition_by:

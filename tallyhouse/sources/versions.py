@@ -12,7 +12,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import column
 from tallyhouse.sources import folders
 
 SUFFIX = ".versions"
@@ -31,10 +30,11 @@ class Definition(NamedTuple):
 
 def write(df: DataFrame, name: str, definition: Definition, patch: bool = False) -> str:
     """Write the rows to the table's next folder and return that."""
-    folder, partition_by = _next_folder(df.sparkSession, name, patch), definition.partition_by
-    # Rebalancing gives each partition a few large files and still splits a hot one over many tasks.
-    writer = df.hint("rebalance", column(partition_by)).write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(folder)
+    folder = _next_folder(df.sparkSession, name, patch)
+    df.write.parquet(folder, partitionBy=definition.partition_by)
+    for partition in partitions(df.sparkSession, folder):
+        if not re.search(r"=-?\d+$", partition):
+            raise ValueError(f"{name} can be partitioned only by non-null integers, not as {partition}")
     _complete(df.sparkSession, folder, definition)
     return folder
 

@@ -10,27 +10,26 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.sources import folders
-from tallyhouse.sources.files import FileArea
+from tallyhouse.sources.files import FileArea, tasks_needed
 from tallyhouse.sources.records import FILE, json_lines, line_records
 from tallyhouse.streaming.sinks import catch_up
 
 ARRIVAL = "folder string, name string, length bigint, load_date int, bundle bigint"
 
-# Files of one load date are read in bundles of about this size, so that each writes one good-sized output
-# file without a shuffle. Opening a file is counted as reading `_OPEN_BYTES`.
-BUNDLE_BYTES = 128 << 20
-_OPEN_BYTES = 64 << 10
-
 
 def announce_files(files: DataFrame, arrivals: str) -> None:
-    """Add the files of a manifest that were not announced before to the folder `arrivals`."""
+    """Add the files of a manifest that were not announced before to the folder `arrivals`.
+
+    The files of one load date are dealt into task-sized bundles, so that each bundle becomes one good-sized
+    output file without a shuffle of the records.
+    """
     spark = files.sparkSession
     if folders.exists(spark, arrivals):
         files = files.join(spark.read.schema(ARRIVAL).parquet(arrivals), list(FILE), "anti")
     dated = files.withColumn("load_date", date_key("modified"))
-    bundles = dated.groupBy("load_date").agg(F.ceil(F.sum(F.col("length") + _OPEN_BYTES) / BUNDLE_BYTES).alias("bundles"))
     # One row per calendar day bounds this broadcast.
-    bundled = dated.join(F.broadcast(bundles), "load_date").withColumn("bundle", F.pmod(F.xxhash64(*FILE), F.col("bundles")))
+    per_day = F.broadcast(dated.groupBy("load_date").agg(tasks_needed().alias("bundles")))
+    bundled = dated.join(per_day, "load_date").withColumn("bundle", F.pmod(F.xxhash64(*FILE), F.col("bundles")))
     bundled.select(*StructType.fromDDL(ARRIVAL).names).write.mode("append").parquet(arrivals)
 
 
@@ -48,5 +47,6 @@ def ingest_json_lines(
         {"outcome": F.when(readable, "loaded").otherwise("quarantined"), "bad_line": F.when(~readable, F.col("text"))}
     )
     rows = line_records(lines, schema, keep=(*FILE, "outcome", "load_date", "bad_line"))
-    catch_up(spark, rows.writeStream.format("parquet").partitionBy("outcome", "load_date").option("path", target), checkpoint)
+    writer = rows.writeStream.format("parquet").partitionBy("outcome", "load_date").option("path", target)
+    catch_up(spark, writer, checkpoint)
     return spark.read.schema(rows.schema).parquet(target)

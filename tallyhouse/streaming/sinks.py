@@ -32,7 +32,9 @@ def apply_batches(stream: DataFrame, apply: Callable[[DataFrame], object], check
     catch_up(stream.sparkSession, writer, checkpoint)
 
 
-def maintain_table(aggregate: DataFrame, name: str, keys: Sequence[str], partition_by: str, checkpoint: str) -> DataFrame:
+def maintain_table(
+    aggregate: DataFrame, name: str, keys: Sequence[str], partition_by: str, checkpoint: str
+) -> DataFrame:
     """Mirror a streaming aggregate in a stored table, and return that table.
 
     A batch carries the full new figures of the groups that it changed, so writing it twice counts nothing

@@ -41,7 +41,8 @@ XML_BODIES = [
     "<r><vendor><RECORDNO> 007 </RECORDNO><CONTACT><NAME>inner</NAME></CONTACT><NAME>\n A &amp; B\t</NAME></vendor>"
     "<vendor><RECORDNO>7</RECORDNO><VENDORID/><VENDORID>second</VENDORID><name>case</name></vendor></r>",
     "<vendor><RECORDNO>-1</RECORDNO><vendor><RECORDNO>9223372036854775807</RECORDNO></vendor></vendor>",
-    "<r><vendor><RECORDNO>9223372036854775808</RECORDNO></vendor><vendor><RECORDNO>７</RECORDNO></vendor><vendor/></r>",
+    "<r><vendor><RECORDNO>9223372036854775808</RECORDNO></vendor></r>",
+    "<r><vendor><RECORDNO>７</RECORDNO></vendor><vendor/></r>",
     "<r><vendor><RECORDNO>7</RECORDNO><NAME>older answer</NAME></vendor></r>",
     "<r><vendor><RECORDNO>8</RECORDNO></vendor>",
     "<r>a & b</r>",
@@ -84,7 +85,7 @@ JSON_LINES = [
     b'{"invoice_id": 9223372036854775807, "sale_date": 20240101, "order_type": {"a": 1}, "amount": 1e2}',
     b'{"invoice_id": 9223372036854775808, "sale_date": " 2024-01-01", "amount": 9999999999999999.99}',
     b'{"line_no": 3.0, "amount": 99999999999999999, "Amount": 1, "tender": {"amount": 7}, "tags": ["a"]}',
-    '{"order_type": "d\\u00e9pôt  ",\r"amount": 5, "amount": 6}'.encode(),
+    '{"order_type": "d\\u00e9pôt \N{LINE SEPARATOR}",\r"amount": 5, "amount": 6}'.encode(),
     b'{"order_type": "\xff"}',
     RECORD[:-9],
     RECORD + RECORD,
@@ -132,7 +133,8 @@ def awkward_datasets(seed: int = 0) -> dict[str, list[tuple]]:
         for number in range(400)
     ]
     labels = [None, "", "qtd", "Last Month", "Last 3 Months", "Last 12 Months", "QTD", "Calendar YTD", "Fiscal YTD"]
-    anchors = [None, date(2024, 2, 29), date(2025, 2, 28), date(2024, 1, 1), date(2024, 5, 30), *rng.sample(EDGE_DAYS, 5)]
+    anchors = [None, date(2024, 2, 29), date(2025, 2, 28), date(2024, 1, 1), date(2024, 5, 30)]
+    anchors += rng.sample(EDGE_DAYS, 5)
     words = [None, "", " ", "A", "a", "D", "D ", "Retail", "retail"]
     typed = product(TYPED_DATES, TYPED_UNITS, TYPED_AMOUNTS)
     times = [moment, moment.replace(microsecond=120000), moment.replace(microsecond=1), datetime(2024, 3, 10, 2, 30)]

@@ -65,7 +65,8 @@ def test_a_tiny_spread_of_huge_values(spark):
     rng = random.Random(3)
     values = [1e12 + rng.gauss(0, 0.01) for _ in range(500)]
     table = frame(spark, "value double", zip(values))
-    assert capability.capability_stats(table, "value", "value", "value").first().sample_sd == pytest.approx(statistics.stdev(values), rel=1e-10)
+    stats = capability.capability_stats(table, "value", "value", "value").first()
+    assert stats.sample_sd == pytest.approx(statistics.stdev(values), rel=1e-10)
     for task_values in (1, 1000):
         assert_same_rows(sigma_clip(table, "value", task_values=task_values), [by_hand.sigma_clip(values)])
 

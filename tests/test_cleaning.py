@@ -1,5 +1,4 @@
 import base64
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -24,7 +23,8 @@ def sheet(spark):
 def test_names_may_hold_dots_spaces_and_backticks(sheet):
     picked = cleaning.copy_by_position(cleaning.select_by_position(sheet, 1, 0), 1, "the.copy")
     assert picked.columns == ["net amount", ".LSL", "the.copy"] and picked.first() == ("2.50", 1, 1)
-    assert cleaning.cast_columns(sheet, {"net amount": "decimal(4,2)", ".LSL": "string"}).first() == ("1", Decimal("2.5"), 1)
+    typed = cleaning.cast_columns(sheet, {"net amount": "decimal(4,2)", ".LSL": "string"})
+    assert typed.first() == ("1", Decimal("2.5"), 1)
     assert [cleaning.drop_missing(sheet, [name]).count() for name in sheet.columns] == [2, 1, 1]
 
 
@@ -40,7 +40,8 @@ def test_derived_columns_build_on_each_other(spark):
 
 
 @pytest.mark.parametrize(
-    ("value", "target"), [("NULL", "double"), ("30d", "double"), ("1.005", "decimal(9,2)"), ("2024-1", "date"), ("", "int")]
+    ("value", "target"),
+    [("NULL", "double"), ("30d", "double"), ("1.005", "decimal(9,2)"), ("2024-1", "date"), ("", "int")],
 )
 def test_a_bad_value_fails_a_cast_and_is_null_in_a_try_cast(spark, value, target):
     typed = frame(spark, "entry string", [(value,)])
@@ -73,7 +74,9 @@ def test_superseded_dates_leave_only_the_history(spark):
     assert_same_rows(both, [("a", 1), ("a", None), ("h", 2), ("h", 2)])
 
 
-@pytest.mark.parametrize(("closed", "kept"), [("both", [1, 2, 3]), ("left", [1, 2]), ("right", [2, 3]), ("neither", [2])])
+@pytest.mark.parametrize(
+    ("closed", "kept"), [("both", [1, 2, 3]), ("left", [1, 2]), ("right", [2, 3]), ("neither", [2])]
+)
 def test_range_ends(spark, closed, kept):
     assert_same_rows(cleaning.filter_range(spark.range(5), "id", 1, 3, closed), zip(kept))
 
@@ -86,7 +89,8 @@ def test_splitting_is_literal(spark, values, separator):
 
 def test_base64_has_no_line_breaks(spark):
     contents = [b"", b"a", bytes(range(256))]
-    assert evaluate(spark, text.base64_text("x"), "binary", contents) == [base64.b64encode(c).decode() for c in contents]
+    encoded = evaluate(spark, text.base64_text("x"), "binary", contents)
+    assert encoded == [base64.b64encode(content).decode() for content in contents]
 
 
 def test_recoding(spark):

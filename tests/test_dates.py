@@ -62,7 +62,8 @@ def test_the_calendar_views_agree_with_the_column_functions(spark):
         **dates.week_parts("date", "sunday", base=1),
         **dates.fiscal_parts("date", 7),
     }
-    built = viewed.select("date").withColumns(attributes).withColumns(dates.fiscal_labels("fiscal_year", "fiscal_quarter"))
+    labels = dates.fiscal_labels("fiscal_year", "fiscal_quarter")
+    built = viewed.select("date").withColumns(attributes).withColumns(labels)
     assert rows_of(viewed) == rows_of(built.select(*viewed.columns))
     fixed = rows_of(calendar.dim_date_fixed(spark))
     assert len(fixed) == 14975 and fixed == [row[:12] for row in rows_of(viewed)]
@@ -92,7 +93,8 @@ def test_full_calendar_settings(spark):
 
 def test_a_spine_skips_missing_and_backward_bounds(spark):
     first, last = date(2024, 2, 28), date(2024, 3, 1)
-    bounds = frame(spark, "id int, first_date date, last_date date", [(1, first, last), (2, last, first), (3, None, last)])
+    ranges = [(1, first, last), (2, last, first), (3, None, last)]
+    bounds = frame(spark, "id int, first_date date, last_date date", ranges)
     assert_same_rows(calendar.date_spine(bounds, ["id"]), [(1, day) for day in days(first, last)])
 
 

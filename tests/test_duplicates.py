@@ -35,15 +35,18 @@ def test_the_count_column_never_hides_a_data_column(spark):
 
 def test_the_audit_discovers_any_database(spark, database):
     long = b"x" * 100
-    save_table(frame(spark, "content binary", zip([long, long, long, long + b"y", b"", None, None])), f"{database}.blobs")
+    contents = [long, long, long, long + b"y", b"", None, None]
+    save_table(frame(spark, "content binary", zip(contents)), f"{database}.blobs")
     save_table(spark.range(0), f"{database}.nothing")
-    assert_same_rows(repeats.duplicate_audit(spark, "", database), [("blobs", 1, 7, 4, 2, 3), ("nothing", 1, 0, 0, 0, 0)])
+    audit = repeats.duplicate_audit(spark, "", database)
+    assert_same_rows(audit, [("blobs", 1, 7, 4, 2, 3), ("nothing", 1, 0, 0, 0, 0)])
 
 
 def test_the_key_profile_is_within_five_percent(spark, data_dir):
     profile = rows_of(repeats.approx_key_profile(spark, data_dir))
     assert len({row[:2] for row in profile}) == 31
     for table, column, row_count, null_count, estimate in profile:
-        [(rows, values, distinct)] = sql_rows(data_dir, f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}")
+        counts = f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
+        [(rows, values, distinct)] = sql_rows(data_dir, counts)
         assert (row_count, null_count) == (rows, rows - values)
         assert abs(estimate - distinct) <= 0.05 * distinct and estimate <= values

@@ -125,7 +125,8 @@ def test_the_stream_files_records_and_bad_lines_by_load_date(spark, landed):
     folders = Path(landed.output).glob("landed_lines/outcome=loaded/*")
     assert {folder.name for folder in folders} == {f"load_date={row[-1]}" for row in expected}
     lines = spark.read.schema("folder string, name string, outcome string").parquet(f"{landed.output}/landed_lines")
-    assert_same_rows(lines.where("outcome = 'quarantined'").select("folder", "name"), bad_lines(landed.ending(".jsonl")))
+    quarantined = lines.where("outcome = 'quarantined'").select("folder", "name")
+    assert_same_rows(quarantined, bad_lines(landed.ending(".jsonl")))
 
 
 def test_a_failed_stream_resumes_and_takes_only_new_files(area, monkeypatch):
@@ -165,13 +166,14 @@ def test_archiving_resumes_and_files_nothing_twice(spark, area, caplog):
     assert [record.args[0] for record in caplog.records if record.name == intake.__name__] == [1, 0, 1, 1]
 
 
-@pytest.mark.parametrize("folders_per_walk", [1, 3, 100])
+@pytest.mark.parametrize("walk_budget", [0, 22, 1000])
 @pytest.mark.parametrize("mounted", [True, False])
-def test_a_tree_is_listed_whole_however_it_is_divided(spark, area, folders_per_walk, mounted):
+def test_a_tree_is_listed_whole_however_it_is_divided(spark, area, walk_budget, mounted):
     for folder in ("", "a", "a/b", "a/b/c", "a/d", "e", "f"):
         area.add(folder, "file")
-    opened = area.opened() if mounted else files.FileArea(fs.SubTreeFileSystem(str(area.root), fs.LocalFileSystem()), "")
-    listing = files.list_area(spark, opened, recursive=True, folders_per_walk=folders_per_walk)
+    like_a_store = files.FileArea(fs.SubTreeFileSystem(str(area.root), fs.LocalFileSystem()), "")
+    opened = area.opened() if mounted else like_a_store
+    listing = files.list_area(spark, opened, recursive=True, walk_budget=walk_budget)
     paths = [(str(Path(folder, name)), is_dir) for folder, name, is_dir, *_ in rows_of(listing)]
     assert_same_rows(paths, [(str(path.relative_to(area.root)), path.is_dir()) for path in area.root.rglob("*")])
 

@@ -23,9 +23,10 @@ SCHEMA = "`the.group` string, day date, amount decimal(18,2)"
 GROUPS = ["a", "b", None]
 RANDOM = random.Random(1)
 SALES = [(RANDOM.choice(GROUPS), RANDOM.choice([None, *EDGE_DAYS]), RANDOM.choice(AMOUNTS)) for _ in range(600)]
-SALES += [("a", date(2023, 2, 28), Decimal(7)), ("a", date(2020, 2, 29), Decimal(9)), ("b", date(2021, 7, 7), Decimal(-90000))]
+SALES += [("a", date(2023, 2, 28), Decimal(7)), ("a", date(2020, 2, 29), Decimal(9))]
+SALES += [("b", date(2021, 7, 7), Decimal(-90000))]
 COUNTS = [(RANDOM.choice([*GROUPS, "c"]), RANDOM.choice(EDGE_DAYS), RANDOM.choice(AMOUNTS)) for _ in range(200)]
-COUNTS += [("a", day, Decimal(50)) for day in (date(2025, 2, 28), date(2024, 2, 29), date(2025, 5, 28), date(2024, 5, 1))]
+COUNTS += [("a", date(*day), Decimal(50)) for day in [(2025, 2, 28), (2024, 2, 29), (2025, 5, 28), (2024, 5, 1)]]
 
 MONTHLY = Measure("day", "amount", ["the.group"])
 SELECTIONS = {
@@ -105,7 +106,10 @@ def stock_figures(sales, counts, factor, anchor, m):
             "average_as_written": mean(sales.on(months_earlier(day, 12)) for day in prior_quarter),
         },
         "forward_doh": {"doh": forward, "doh_as_written": divide(held, times(total, mean_factor, 12 / 365))},
-        "prior_forward_doh": {"doh": prior_forward, "doh_as_written": divide(prior_held, times(twice_shifted, 12 / 365))},
+        "prior_forward_doh": {
+            "doh": prior_forward,
+            "doh_as_written": divide(prior_held, times(twice_shifted, 12 / 365)),
+        },
         "forward_l12m_doh": {"inventory": held, "doh": l12m},
         "prior_forward_l12m_doh": {"inventory": prior_held, "doh": prior_l12m},
     }

@@ -14,7 +14,7 @@ from tallyhouse.sources.datasets import read_dataset
 from tests.support import assert_same_rows, dataset_rows, frame, rows_of, sql_rows
 
 HELD_OUT_MONTHS = """
-    WITH lines AS (SELECT *, date_trunc('month', sale_date)::DATE AS month FROM invoice_lines WHERE sale_date IS NOT NULL),
+    WITH lines AS (SELECT *, date_trunc('month', sale_date)::DATE AS month FROM invoice_lines),
     cut AS (SELECT max(month) - INTERVAL 12 MONTH AS first FROM lines),
     tests AS (SELECT first, (first + to_months(step))::DATE AS month_start FROM cut, range(12) steps(step))
     SELECT branch_id, month_start,
@@ -41,7 +41,8 @@ def test_the_backtest_covers_the_held_out_months(spark, data_dir):
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_beats_last_year(spark, sample_root, size):
     backtest = sales_forecast_backtest(spark, f"{sample_root}/{size}")
-    forecast_error, baseline_error = backtest.selectExpr("sum(abs(forecast - actual))", "sum(abs(baseline - actual))").first()
+    errors = backtest.selectExpr("sum(abs(forecast - actual))", "sum(abs(baseline - actual))")
+    forecast_error, baseline_error = errors.first()
     assert forecast_error < baseline_error
 
 
@@ -49,7 +50,8 @@ def test_held_out_amounts_and_partitioning_do_not_reach_the_forecast(spark, samp
     lines = read_dataset(spark, sample_dir, "invoice_lines")
     distorted = lines.withColumn("amount", F.expr("if(sale_date >= '2023-12-01', amount * -7, amount)")).repartition(5)
     first, second = (
-        set(rows_of(forecast_backtest(fact, "sale_date", "amount", ["branch_id"]).drop("actual"))) for fact in (lines, distorted)
+        set(rows_of(forecast_backtest(fact, "sale_date", "amount", ["branch_id"]).drop("actual")))
+        for fact in (lines, distorted)
     )
     assert first == second
 
@@ -59,9 +61,11 @@ def test_growth_and_seasons_are_learnt_and_closed_branches_stay_closed(spark):
         return 100 * yearly_growth ** (step / 12) * (2 if step % 12 == 11 else 1)
 
     months = [(step, date(2020 + step // 12, step % 12 + 1, 1)) for step in range(61)]
-    rows = [(name, month, sales(step, rate)) for name, rate in (("slow", 1.05), ("fast", 1.1)) for step, month in months]
+    rates = {"slow": 1.05, "fast": 1.1}
+    rows = [(branch, month, sales(step, rate)) for branch, rate in rates.items() for step, month in months]
     rows += [("closed", month, 0.01) for _, month in months[:44]]
-    backtest = rows_of(forecast_backtest(frame(spark, "branch string, day date, amount double", rows), "day", "amount", ["branch"]))
+    fact = frame(spark, "branch string, day date, amount double", rows)
+    backtest = rows_of(forecast_backtest(fact, "day", "amount", ["branch"]))
     assert len(backtest) == 36
     assert [row[4] for row in backtest] == pytest.approx([row[2] for row in backtest], rel=0.01)
 
@@ -89,12 +93,17 @@ def test_no_tracks_need_no_fit(spark, empty_dir):
 
 @pytest.mark.parametrize(
     "features",
-    [lambda i: (0.1, 0.7), lambda i: (0.1 * i, 0.1), lambda i: (0.1 * i, 3 - 0.7 * i), lambda i: (0.3 * (i % 2), i * i)],
+    [
+        lambda i: (0.1, 0.7),
+        lambda i: (0.1 * i, 0.1),
+        lambda i: (0.1 * i, 3 - 0.7 * i),
+        lambda i: (0.3 * (i % 2), i * i),
+    ],
     ids=["both constant", "one constant", "collinear", "constant within levels"],
 )
 def test_degenerate_features_still_fit(spark, features):
     levels, values = ["ab"[i % 2] for i in range(21)], [tuple(map(float, features(i))) for i in range(21)]
     target = [math.sin(i) for i in range(21)]
-    table = frame(spark, "level string, u double, v double, y double", [(a, *b, c) for a, b, c in zip(levels, values, target)])
+    table = frame(spark, "level string, u double, v double, y double", zip(levels, *zip(*values), target))
     fitted = fit_least_squares(table, "y", ["u", "v"], "level", ["a", "b", "unused"])
     assert [row[-1] for row in rows_of(fitted)] == pytest.approx(fitted_by_numpy(levels, values, target), abs=1e-9)

@@ -37,7 +37,8 @@ def test_the_extract_files_are_in_order(spark, sample_dir, tmp_path):
 
 
 def test_unnamed_items_add_to_totals_but_not_to_counts(spark):
-    tracks = frame(spark, "month int, bpm int, streams int, name string", [(12, 100, 10, "x"), (1, 119, 30, None), (None, 120, 5, "")])
+    rows = [(12, 100, 10, "x"), (1, 119, 30, None), (None, 120, 5, "")]
+    tracks = frame(spark, "month int, bpm int, streams int, name string", rows)
     bins = profiling.bin_summary(tracks, "bpm", "streams", "name")
     assert_same_rows(bins.select("bin_label", "total_per_item"), [("100-119", 40.0), ("120-139", 5.0)])
     assert_same_rows(profiling.season_average(tracks, "month", "streams"), [("Winter", 20.0), ("Fall", 5.0)])

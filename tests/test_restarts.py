@@ -13,7 +13,7 @@ from tallyhouse.plans.loads import maintenance, merges, streams
 from tallyhouse.sources import tables, versions
 from tallyhouse.sources.datasets import SchemaMismatch, read_dataset
 from tests.awkward import awkward_datasets
-from tests.support import assert_same_rows, forget_catalog, sql_rows, write_dataset
+from tests.support import assert_same_rows, forget_catalog, rows_of, sql_rows, write_dataset
 
 DATASETS = awkward_datasets()
 
@@ -38,13 +38,11 @@ def stopping_after_write(number: int):
         yield
 
 
-def merged_sql(select: str) -> str:
-    return select.format(merged=f"({equivalent_sql(streams.stream_silver_merge)})")
-
-
-STORED_TOTALS = """
+MERGED_TOTALS = f"""
     SELECT product_id, date_trunc('month', sale_date)::DATE, count(*), count(amount), sum(amount)
-    FROM {merged} WHERE sale_date IS NOT NULL GROUP BY ALL"""
+    FROM ({equivalent_sql(streams.stream_silver_merge)})
+    WHERE sale_date IS NOT NULL
+    GROUP BY ALL"""
 
 
 @pytest.mark.parametrize("stop", [2, 4])
@@ -70,7 +68,7 @@ def test_restating_after_a_stop(spark, awkward_dir, tmp_path, stop):
 
     changed = merges.restated_month_totals(spark, awkward_dir, str(tmp_path))
     assert_same_rows(changed, sql_rows(awkward_dir, equivalent_sql(merges.restated_month_totals)))
-    assert_same_rows(spark.table(f"{database}.monthly_product_totals"), sql_rows(awkward_dir, merged_sql(STORED_TOTALS)))
+    assert_same_rows(spark.table(f"{database}.monthly_product_totals"), sql_rows(awkward_dir, MERGED_TOTALS))
 
 
 def test_stored_totals_follow_several_nights(spark, tmp_path):
@@ -79,7 +77,7 @@ def test_stored_totals_follow_several_nights(spark, tmp_path):
         write_dataset(tmp_path, "invoice_feed", DATASETS["invoice_feed"][night::2])
         merges.restated_month_totals(spark, str(tmp_path), f"{tmp_path}/out", datetime(2025, 1, 15 + night))
     stored = spark.table(f"{tables.open_database(spark, f'{tmp_path}/out')}.monthly_product_totals")
-    assert_same_rows(stored, sql_rows(tmp_path, merged_sql(STORED_TOTALS)))
+    assert_same_rows(stored, sql_rows(tmp_path, MERGED_TOTALS))
 
 
 @pytest.mark.parametrize(
@@ -110,14 +108,17 @@ def test_a_stream_with_shuffled_deliveries_and_a_stop(spark, tmp_path, job, stre
     assert sorted(run().inputFiles()) == sorted(finished.inputFiles())
 
 
-@pytest.mark.parametrize("job", [maintenance.full_refresh, maintenance.backfill_month_start, maintenance.deduplicate_table])
+@pytest.mark.parametrize(
+    "job", [maintenance.full_refresh, maintenance.backfill_month_start, maintenance.deduplicate_table]
+)
 def test_running_maintenance_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), sql_rows(awkward_dir, equivalent_sql(job)))
 
 
 def test_ambiguous_lines_are_quarantined_and_a_second_merge_keeps_keyed_rows(spark, awkward_dir, tmp_path):
-    first, second = (merges.silver_merge(spark, awkward_dir, str(tmp_path)).dropna(subset=["invoice_id", "line_no"]) for _ in range(2))
+    keyed = "invoice_id IS NOT NULL AND line_no IS NOT NULL"
+    first, second = (rows_of(merges.silver_merge(spark, awkward_dir, str(tmp_path)).where(keyed)) for _ in range(2))
     assert_same_rows(second, first)
     ambiguous = """
         SELECT * FROM invoice_feed WHERE invoice_id IS NOT NULL AND line_no IS NOT NULL

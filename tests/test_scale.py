@@ -79,7 +79,7 @@ def test_a_broadcast_is_judged_by_its_bytes(spark):
 @pytest.mark.parametrize(("how", "expected"), [("left", 90_000), ("inner", 60_000), ("semi", 60_000), ("anti", 30_000)])
 def test_a_hot_key_is_joined_by_many_tasks(spark, how, expected):
     rows = spark.range(90_000, numPartitions=32).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    partners = rows.where("key IS NULL OR key % 3 = 1").distinct()
+    partners = rows.where("key IS NULL OR key % 3 = 1").select(F.col("key").cast("int")).distinct()
     with temporary_settings(spark, UNCOALESCED):
         per_task = Counter(rows_of(Partners(partners, ["key"]).join(rows, how).select(F.spark_partition_id())))
     assert per_task.total() == expected

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, dataset_rows, evaluate, rows_of, wri
 
 
 def allowed(text):
-    return re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]", "", text or "")
+    return re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]", "", text or "")
 
 
 def leaves(element, path=""):
@@ -30,7 +30,7 @@ def expected_leaves(call, control_id, operation):
     control = {"senderid": call["sender_name"], "password": call["sender_secret"], "controlid": control_id}
     control |= {"uniqueid": "false", "dtdversion": "3.0", "includewhitespace": "false"}
     parts = {"control": control, "operation": operation}
-    return [(f"/request/{part}/{path}", allowed(text)) for part, values in parts.items() for path, text in values.items()]
+    return [(f"/request/{part}/{path}", allowed(text)) for part in parts for path, text in parts[part].items()]
 
 
 def login_request(call):
@@ -120,7 +120,8 @@ def test_session_ids(spark, data_dir):
         if row["call_id"] in logins:
             root = xml_root(row["body"])
             found = root.getElementsByTagName("sessionid") if root else []
-            expected.append((row["response_id"], row["call_id"], bool(root), xml_text(found[0]) or None if found else None))
+            session_id = xml_text(found[0]) if found else ""
+            expected.append((row["response_id"], row["call_id"], bool(root), session_id or None))
     assert_same_rows(answers.session_id_extract(spark, data_dir), expected)
 
 

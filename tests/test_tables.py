@@ -102,6 +102,11 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, database):
     assert [Path(folder).name for folder in tables.superseded_folders(spark, name)] == ["v000001", "v000002.patch"]
 
 
+def test_a_null_partition_is_refused(spark, database):
+    with pytest.raises(ValueError, match="non-null integers"):
+        tables.save_table(frame(spark, SCHEMA, [(1, "a", None)]), f"{database}.notes", "part")
+
+
 def test_folder_names_may_hold_spaces_and_quotes(spark, tmp_path):
     folder = tmp_path / "it's 100% mine"
     name = f"{tables.open_database(spark, str(folder))}.notes"
@@ -116,8 +121,8 @@ def test_views_are_published_redefined_and_dropped(spark, database):
     assert views.publish_view(spark, view, "SELECT 2 AS b").columns == ["b"]
     assert tables.list_tables(spark, database) == []
     views.drop_view(spark, view)
-    with pytest.raises(ZeroDivisionError), views.temporary_view(spark.range(0), "passing") as name:
-        print(1 / spark.table(name).count())
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"), views.temporary_view(spark.range(1), "passing"):
+        spark.sql("SELECT absent FROM passing")
     assert not spark.catalog.tableExists(view) and not spark.catalog.tableExists("passing")
 
 
