@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.dates import month_from_number, month_number
 from tallyhouse.operators.calendar import as_date
-from tallyhouse.operators.series import fill_gaps
+from tallyhouse.operators.series import fill_gaps, position_bounds
 from tallyhouse.sources.scratch import materialize
 
 HORIZON = 12
@@ -44,9 +44,9 @@ def forecast_backtest(fact: DataFrame, date: str, value: str, by: Sequence[str]
     history = {number: total for number, total in overall.items() if number < first_test}
     seasons, shared_growth = _shared_pattern(history)
 
-    last_test = F.lit(first_test + HORIZON - 1)
+    last_test = first_test + HORIZON - 1
     series = (
-        fill_gaps(monthly.where(month <= last_test), "_month", by, (last_test, last_test))
+        fill_gaps(monthly.where(month <= last_test), "_month", by, position_bounds(None, last_test))
         .withColumn("actual", F.coalesce("actual", F.lit(0)))
         .withColumn("baseline", F.lag("actual", 12, 0).over(Window.partitionBy(*columns(by)).orderBy(month)))
     )

@@ -73,12 +73,15 @@ def repeated_keys(source: DataFrame, keys: Sequence[str], null_is_key: bool = Fa
     return duplicate_keys(source if null_is_key else source.where(_is_complete(keys)), keys, "_copies").drop("_copies")
 
 
-def key_block(key: str, keys_per_block: int = 1 << 20, blocks: int = 1024) -> Column:
+def key_block(key: str, narrowest: int = 1 << 20, resolution: int = 256) -> Column:
     """A partition number that follows from an integer key, so that a row stays in its partition for good.
 
-    Neighbouring keys share a block: changes to recent records touch few partitions.
+    Neighbouring keys share a block, so changes to recent records touch few partitions. A block spans
+    `narrowest` keys plus one in `resolution` of the keys below it: a small table gets a few partitions and
+    the largest a few thousand.
     """
-    return F.coalesce(F.pmod(F.floor(column(key) / keys_per_block), blocks), F.lit(0)).cast("int")
+    magnitude = F.abs(F.coalesce(column(key), F.lit(0)).cast("double")) / (narrowest * resolution)
+    return F.floor(F.log1p(magnitude) * resolution).cast("int")
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: Sequence[str], flag: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
 
@@ -25,5 +26,11 @@ def clustered(df: DataFrame, by: str | None) -> DataFrame:
     return df.hint("rebalance", column(by)) if by else df
 
 
+def is_clustered(df: DataFrame, by: str) -> bool:
+    """Whether a write partitioned `by` a column would give few files as the rows lie. Reads that one column."""
+    files = df.select(F.spark_partition_id().alias("task"), column(by).alias("value")).distinct()
+    return files.select(F.count("*") <= 2 * (F.count_distinct("task") + F.count_distinct("value"))).first()[0]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,7 @@ from tallyhouse.functions.dates import date_literal, month_from_number, month_nu
 from tallyhouse.functions.numbers import add_present, ratio
 from tallyhouse.operators.calendar import as_date, date_bounds
 from tallyhouse.operators.partitioning import together
-from tallyhouse.operators.series import fill_gaps
+from tallyhouse.operators.series import fill_gaps, position_bounds
 from tallyhouse.operators.spans import Frame, Period, Span, Timeline
 
 _DAY, _PERIOD, _REPORTED = "_day", "_period", "_reported"
@@ -195,15 +195,9 @@ def _daily_totals(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
 
 def _with_every_period(totals: DataFrame, m: Measure) -> DataFrame:
     """Give each group every period of the calendar, with exactly one reported row for each."""
-    bounds = m.calendar.select(
-        F.struct(
-            _period_number(F.trunc("first_date", "month"), m).alias("first"),
-            _period_number(F.last_day("last_date"), m).alias("last"),
-        )
-    ).scalar()
-    first, last = bounds["first"], bounds["last"]
-    filled = fill_gaps(totals.drop(_REPORTED), _PERIOD, m.by, (first, last), marker=_REPORTED)
-    return filled.withColumn(_REPORTED, F.col(_REPORTED) & F.col(_PERIOD).between(first, last))
+    first, last = _period_number(F.trunc("first_date", "month"), m), _period_number(F.last_day("last_date"), m)
+    bounds = m.calendar.select(position_bounds(first, last)).scalar()
+    return fill_gaps(totals.drop(_REPORTED), _PERIOD, m.by, bounds, marker=_REPORTED)
 
 
 def _period_number(day: Column, m: Measure) -> Column:

@@ -13,27 +13,26 @@ def fill_gaps(
     totals: DataFrame,
     position: str,
     by: Sequence[str] = (),
-    bounds: tuple[Column, Column] | None = None,
+    bounds: Column | None = None,
     marker: str | None = None,
 ) -> DataFrame:
     """Add a row of nulls for every integer `position` that a group skips.
 
-    Each group runs from its own first to its own last position, widened to `bounds` if given. `marker`
-    names a column to add that is true on exactly one row per group and position.
+    Each group runs from its own first to its own last position, widened to some `position_bounds`.
+    `marker` names a column to add that is true on one row per group and position within the bounds.
 
     Every row generates the gap that follows it, so the filled rows are never joined or shuffled. A group
     passes through one task: aggregate to days or months first.
     """
     here = column(position)
     in_order = Window.partitionBy(*columns(by)).orderBy(here)
-    first, last = (F.least(here, bounds[0]), F.greatest(here, bounds[1])) if bounds else (here, here)
-    reaches = totals.withColumns(
-        {
-            "_gap_from": F.when(F.lag(here).over(in_order).isNull(), first).otherwise(here),
-            "_gap_to": F.coalesce(F.lead(here).over(in_order) - 1, last),
-        }
-    )
-    spread = reaches.withColumn("_filled", F.explode(F.sequence("_gap_from", F.greatest("_gap_to", here))))
+    neighbours = totals.withColumns({"_previous": F.lag(here).over(in_order), "_next": F.lead(here).over(in_order)})
+    bounded = neighbours.withColumn("_bounds", position_bounds(None, None) if bounds is None else bounds)
+    first, last = F.col("_bounds.first"), F.col("_bounds.last")
+    gap_from = F.when(F.col("_previous").isNull(), F.least(here, first)).otherwise(here)
+    gap_to = F.coalesce(F.col("_next") - 1, F.greatest(here, last))
+    spread = bounded.withColumn("_filled", F.explode(F.sequence(gap_from, F.greatest(gap_to, here))))
+
     filled = F.col("_filled")
     is_original = filled == here
     carried = [name for name in totals.columns if name != position and name not in by]
@@ -41,10 +40,15 @@ def fill_gaps(
         *columns(by),
         filled.alias(position),
         *[F.when(is_original, column(name)).alias(name) for name in carried],
-        *([(filled <= F.col("_gap_to")).alias(marker)] if marker else []),
+        *([filled.between(F.greatest(gap_from, first), F.least(gap_to, last)).alias(marker)] if marker else []),
     )
 
 
+def position_bounds(first: Column | int | None, last: Column | int | None) -> Column:
+    """Bounds for `fill_gaps`; a missing end is each group's own."""
+    return F.struct(F.lit(first).cast("int").alias("first"), F.lit(last).cast("int").alias("last"))
+
+
 def daily_series(fact: DataFrame, date: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """`row_count` and `total` for every `date` from each group's own first to its own last."""
     day = as_date(fact, date)

@@ -16,7 +16,7 @@ from tallyhouse.plans.conventions import FISCAL_START, LOAD_TIME, report
 from tallyhouse.plans.loads.sales_table import CHANGE_NUMBER, LINE_KEY, TrackedSalesTable
 from tallyhouse.sources.datasets import attach_datasets, check_schema, checked_dataset
 from tallyhouse.sources.scratch import cached, staged
-from tallyhouse.sources.tables import ensure_table, open_database, read_table, reload_table, save_table
+from tallyhouse.sources.tables import drop_table, ensure_table, open_database, read_table, reload_table, save_table
 
 _PRODUCT_MONTH = ["product_id", "month_start"]
 
@@ -81,36 +81,44 @@ def nightly_refresh(
 def restated_month_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Merge the feed, correct the stored monthly product totals and list the months that changed.
+    """Merge the feed, correct `monthly_product_totals` and list the months that changed in `restated_months`.
 
-    Only the lines that the feed touches are added up again. The corrections are stored, under the load time,
-    before anything else changes, so a stopped run is finished by running it again with the same load time.
+    Only the lines that the feed touches are added up again. The changes and their corrections are stored
+    before either is applied, so the next run can finish one that was stopped in between.
     """
     feed = checked_dataset(spark, data_dir, "invoice_feed")
     database = open_database(spark, output_dir)
     sales = TrackedSalesTable(spark, data_dir, database)
-    totals_name = f"{database}.monthly_product_totals"
-    corrections_name = f"{database}.restated_{loaded_at:%Y%m%d_%H%M%S}"
-    totals = ensure_table(group_totals(_by_month(sales.lines()), _PRODUCT_MONTH, "amount"), totals_name)
-
-    with staged(sales.changes(feed, loaded_at)) as changes:
-        if not spark.catalog.tableExists(corrections_name):
-            with staged(rows_at_stake(spark.table(sales.name), changes, LINE_KEY, CHANGE_NUMBER)) as before:
-                after = upsert(before, changes, LINE_KEY, version=CHANGE_NUMBER)
-                corrections = restatements(totals, _by_month(before), _by_month(after), _PRODUCT_MONTH, "amount")
-                save_table(corrections, corrections_name)
-        sales.merge(changes)
-    corrections = spark.table(corrections_name)
-    reload_table(restate(totals, corrections, _PRODUCT_MONTH), totals_name)
-
-    return report(
-        corrections.where("old_row_count != new_row_count OR old_total IS DISTINCT FROM new_total"),
-        *_PRODUCT_MONTH,
-        old_lines="old_row_count",
-        new_lines="new_row_count",
-        old_sales="old_total",
-        new_sales="new_total",
+    totals, changes, corrections = (
+        f"{database}.{table}" for table in ("monthly_product_totals", "last_changes", "pending_corrections")
     )
+    ensure_table(group_totals(_by_month(sales.lines()), _PRODUCT_MONTH, "amount"), totals)
+
+    def prepare() -> None:
+        changed = save_table(sales.changes(feed, loaded_at), changes)
+        with staged(rows_at_stake(spark.table(sales.name), changed, LINE_KEY, CHANGE_NUMBER)) as before:
+            removed, added = _by_month(before), _by_month(upsert(before, changed, LINE_KEY, version=CHANGE_NUMBER))
+            save_table(restatements(spark.table(totals), removed, added, _PRODUCT_MONTH, "amount"), corrections)
+
+    def apply() -> DataFrame:
+        applied = spark.table(corrections)
+        sales.merge(spark.table(changes))
+        reload_table(restate(spark.table(totals), applied, _PRODUCT_MONTH), totals)
+        rows = report(
+            applied.where("old_row_count != new_row_count OR old_total IS DISTINCT FROM new_total"),
+            *_PRODUCT_MONTH,
+            old_lines="old_row_count",
+            new_lines="new_row_count",
+            old_sales="old_total",
+            new_sales="new_total",
+        )
+        listed = save_table(rows, f"{database}.restated_months")
+        drop_table(spark, corrections)
+        return listed
+
+    left_over = apply() if spark.catalog.tableExists(corrections) else None
+    prepare()
+    return apply() if left_over is None else save_table(left_over.union(apply()), f"{database}.restated_months")
 
 
 def _by_month(lines: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import conform_to_schema
 from tallyhouse.operators.merge import key_block, latest_versions
+from tallyhouse.operators.partitioning import is_clustered
 from tallyhouse.sources.datasets import checked_dataset
-from tallyhouse.sources.tables import ensure_table, merge_into
+from tallyhouse.sources.tables import ensure_table, merge_into, save_table
 
 LINE_KEY = ["invoice_id", "line_no"]
 CHANGE_NUMBER = ["feed_id"]
@@ -42,7 +43,8 @@ class TrackedSalesTable:
         history = checked_dataset(spark, data_dir, "invoice_lines")
         self._line_columns = history.columns
         tracked = history.withColumns({"feed_id": F.lit(None).cast("long"), self._BLOCK: key_block("invoice_id")})
-        ensure_table(tracked, self.name, partition_by=self._BLOCK)
+        if not spark.catalog.tableExists(self.name):
+            save_table(tracked, self.name, self._BLOCK, shuffle=not is_clustered(tracked, self._BLOCK))
 
     def lines(self) -> DataFrame:
         """The current rows, without the bookkeeping columns."""

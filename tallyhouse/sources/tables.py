@@ -66,12 +66,13 @@ def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
     return table if columns is None else table.select(*map(column, columns))
 
 
-def save_table(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def save_table(df: DataFrame, name: str, partition_by: str | None = None, shuffle: bool = True) -> DataFrame:
     """Make `name` a table with exactly the columns and rows of `df`, and return it as read back.
 
-    `partition_by` names an integer column without nulls.
+    `partition_by` names an integer column without nulls. Rows that are clustered by it need no `shuffle`.
     """
-    return _replace(clustered(df, partition_by), name, Definition(df.schema.toNullable(), partition_by))
+    arranged = clustered(df, partition_by) if shuffle else df
+    return _replace(arranged, name, Definition(df.schema.toNullable(), partition_by))
 
 
 def ensure_table(initial: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -97,7 +98,8 @@ def clear_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Take a table out of the catalog. The files of a table written by this module stay."""
+    """Take a table out of the catalog, and leave its files."""
+    _refuse_managed(spark, name)
     versions.redefine(spark, name, Definition(StructType()))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -202,6 +204,7 @@ def _fitted(df: DataFrame, schema: StructType) -> DataFrame:
 
 def _replace(df: DataFrame, name: str, definition: Definition) -> DataFrame:
     spark = df.sparkSession
+    _refuse_managed(spark, name)
     folder = versions.write(df, name, definition)
     if not definition.partition_by and spark.catalog.tableExists(name) and describe_table(spark, name) == definition:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
@@ -211,6 +214,11 @@ def _replace(df: DataFrame, name: str, definition: Definition) -> DataFrame:
     return spark.table(name)
 
 
+def _refuse_managed(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table, whose files Spark would delete; save it under a new name")
+
+
 def _register_again(spark: SparkSession, name: str) -> None:
     live = versions.live(spark, name)
     if live and (definition := versions.read_definition(spark, live[-1])).schema:

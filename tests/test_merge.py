@@ -6,9 +6,9 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.conform import conform_to_schema
-from tallyhouse.operators.merge import latest_versions, upsert
+from tallyhouse.operators.merge import key_block, latest_versions, upsert
 from tallyhouse.session import temporary_settings
-from tests.support import NO_BROADCAST, assert_same_rows, frame, rows_of
+from tests.support import NO_BROADCAST, assert_same_rows, evaluate, frame, rows_of
 
 PLAIN = "`the.key` int, `the.value` string"
 TARGET = [(1, "old"), (1, "old too"), (2, "keep"), (3, "blanked"), (None, "stays")]
@@ -52,6 +52,12 @@ def test_versioned_changes_may_come_in_any_order_and_twice(spark, join_settings,
     assert_same_rows(table, expected)
 
 
+def test_key_blocks_keep_neighbours_together_and_stay_few(spark):
+    keys = [None, 0, 1_000_000, 2_000_000, 3 * 10**12, 3 * 10**12 + 10**6, 31 * 10**11, -(2**63), 2**63 - 1]
+    blocks = evaluate(spark, key_block("x"), "bigint", keys)
+    assert blocks[:4] == [0, 0, 0, 1] and blocks[4] == blocks[5] < blocks[6] and max(blocks) < 7000
+
+
 def test_conforming_casts_fills_drops_and_stamps(spark):
     schema = StructType.fromDDL("missing string, `the.key` bigint, loaded timestamp_ntz")
     source, noon = frame(spark, PLAIN, [(1, "extra")]), datetime(2025, 1, 15, 12)

@@ -2,7 +2,6 @@
 
 import random
 from contextlib import contextmanager
-from datetime import datetime
 from itertools import count
 
 import pytest
@@ -59,7 +58,7 @@ def test_nightly_refresh_after_a_stop(spark, awkward_dir, tmp_path, stop):
     assert sale_dates.subtract(spark.table(f"{database}.calendar").select("date")).isEmpty()
 
 
-@pytest.mark.parametrize("stop", [3, 4, 5])
+@pytest.mark.parametrize("stop", [3, 4, 5, 6])
 def test_restating_after_a_stop(spark, awkward_dir, tmp_path, stop):
     with stopping_after_write(stop):
         merges.restated_month_totals(spark, awkward_dir, str(tmp_path))
@@ -73,9 +72,9 @@ def test_restating_after_a_stop(spark, awkward_dir, tmp_path, stop):
 
 def test_stored_totals_follow_several_nights(spark, tmp_path):
     write_dataset(tmp_path, "invoice_lines", DATASETS["invoice_lines"])
-    for night in (0, 1):
+    for night in (0, 1, 0):
         write_dataset(tmp_path, "invoice_feed", DATASETS["invoice_feed"][night::2])
-        merges.restated_month_totals(spark, str(tmp_path), f"{tmp_path}/out", datetime(2025, 1, 15 + night))
+        merges.restated_month_totals(spark, str(tmp_path), f"{tmp_path}/out")
     stored = spark.table(f"{tables.open_database(spark, f'{tmp_path}/out')}.monthly_product_totals")
     assert_same_rows(stored, sql_rows(tmp_path, MERGED_TOTALS))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, Partners, fits_broadcast
+from tallyhouse.operators.partitioning import is_clustered
 from tallyhouse.plans import equivalent_sql, find_jobs
 from tallyhouse.session import temporary_settings
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, rows_of, sql_rows
@@ -76,6 +77,11 @@ def test_a_broadcast_is_judged_by_its_bytes(spark):
         assert fits_broadcast(spark.range(3)) and not fits_broadcast(spark.range(300)) and not fits_broadcast(wide)
 
 
+def test_only_scattered_rows_need_a_shuffle_before_a_partitioned_write(spark):
+    rows = spark.range(1000, numPartitions=10).selectExpr("id DIV 30 AS ordered", "id % 30 AS scattered")
+    assert is_clustered(rows, "ordered") and not is_clustered(rows, "scattered")
+
+
 @pytest.mark.parametrize(("how", "expected"), [("left", 90_000), ("inner", 60_000), ("semi", 60_000), ("anti", 30_000)])
 def test_a_hot_key_is_joined_by_many_tasks(spark, how, expected):
     rows = spark.range(90_000, numPartitions=32).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))

@@ -102,6 +102,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, database):
     assert [Path(folder).name for folder in tables.superseded_folders(spark, name)] == ["v000001", "v000002.patch"]
 
 
+def test_a_managed_table_is_never_dropped(spark, database):
+    name = f"{database}.managed"
+    spark.range(3).write.saveAsTable(name)
+    for change in (tables.drop_table, tables.clear_table):
+        with pytest.raises(ValueError, match="managed table"):
+            change(spark, name)
+    assert spark.table(name).count() == 3
+
+
 def test_a_null_partition_is_refused(spark, database):
     with pytest.raises(ValueError, match="non-null integers"):
         tables.save_table(frame(spark, SCHEMA, [(1, "a", None)]), f"{database}.notes", "part")
