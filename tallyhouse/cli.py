@@ -8,7 +8,7 @@ from datetime import date, datetime
 from typing import get_args
 
 from tallyhouse.plans import find_jobs
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.tables import open_database, save_table
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import columns, named
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.joins import Partners
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 # The "within" spread counts the values at most this many population standard deviations from the mean.
 WITHIN_SIGMAS = 1.3

@@ -12,8 +12,8 @@ from tallyhouse.functions.columns import columns, named
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.capability import BOUNDARY_ALLOWANCE, overall_stats, spread_aggregates
 from tallyhouse.operators.joins import Partners
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.workers import ship_with_tasks
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 

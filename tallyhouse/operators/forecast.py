@@ -16,7 +16,7 @@ from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.dates import month_from_number, month_number
 from tallyhouse.operators.calendar import as_date
 from tallyhouse.operators.series import fill_gaps, position_bounds
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 HORIZON = 12
 # How many of its latest months give a group its level.

@@ -16,6 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 HOT_SHARE = 100
 _SAMPLED_SHARE = 0.01
 
+# A Bloom filter has at most this many 64-bit words, enough for some twenty million keys.
+_FILTER_WORDS = 1 << 21
+
 _ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
@@ -69,10 +72,7 @@ class Partners:
         If the partners are too many to broadcast, the rows of a hot key are dealt over all partitions and
         its one partner is copied to each.
         """
-        # Equal keys hash alike only if they have the same type on both sides.
-        key_type = rows.select(self._key).union(self._table.select("_key")).schema[0].dataType
-        keyed = rows.withColumn("_key", self._key.cast(key_type))
-        partners = self._table.withColumn("_key", F.col("_key").cast(key_type))
+        keyed, partners = self._keyed(rows)
         if self.is_small:
             return keyed.join(F.broadcast(partners), "_key", how).drop("_key")
         is_hot = F.xxhash64("_key").isin(_hot_hashes(keyed))
@@ -82,6 +82,25 @@ class Partners:
         copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide rows, without a shuffle, into those that may have a partner and those that surely have none.
+
+        The test is a Bloom filter of fixed size. The more partners there are, the more rows it is unsure of.
+        """
+        keyed, partners = (side.withColumn("_hash", F.xxhash64("_key")) for side in self._keyed(rows))
+        word = F.pmod("_hash", F.lit(_FILTER_WORDS))
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 48, 56)))
+        words = partners.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        probed = keyed.join(F.broadcast(words), word == F.col("_word"), "left")
+        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return tuple(probed.where(test).select(*columns(rows.columns)) for test in (may_match, ~may_match))
+
+    def _keyed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a key of one type, without which equal keys would not hash alike."""
+        key_type = rows.select(self._key).union(self._table.select("_key")).schema[0].dataType
+        partners = self._table.withColumn("_key", F.col("_key").cast(key_type))
+        return rows.withColumn("_key", self._key.cast(key_type)), partners
+
 
 def _hot_hashes(keyed: DataFrame) -> list[int]:
     """The sample decides only where rows go, never which rows are joined."""

@@ -33,34 +33,38 @@ def upsert(
     With `version` columns a row is replaced only by a higher version, and a source row with a null key part
     is inserted only if that version of it is not there yet. The merge can then be repeated, in any order.
 
-    If the target's files are `clustered_by` a column, so is the result. While the source is small enough to
-    broadcast, that needs no shuffle of the target at all.
+    Target rows that stay as they are mostly pass through without a shuffle. If the target's files are
+    `clustered_by` a column, so is the result.
     """
     identity = _identity(keys, () if null_is_key else version)
     can_match = F.lit(True) if null_is_key or version else _is_complete(keys)
     changes = Partners(source.where(can_match), identity, carry=[F.struct(*columns(target.columns)).alias("_new")])
 
-    # Two one-sided joins rather than a full outer one, which can be neither broadcast nor split for skew.
     new = F.col("_new")
     replaces = new.isNotNull()
     if version:
         replaces &= composite_key([new[name] for name in version]) > composite_key(version)
     taken = [name for name in target.columns if name not in (*keys, *preserve)]
-    values = {name: F.when(replaces, new[name]).otherwise(column(name)) for name in taken}
-    updated = changes.join(target, "left").withColumns(values).drop("_new")
+
+    def updated(rows: DataFrame) -> DataFrame:
+        values = {name: F.when(replaces, new[name]).otherwise(column(name)) for name in taken}
+        return changes.join(rows, "left").withColumns(values).drop("_new")
 
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.where(can_match).withColumn("_identity", composite_key(identity))
 
+    # Two one-sided joins rather than a full outer one, which can be neither broadcast nor split for skew.
     if changes.is_small:
+        existing = updated(target)
         known = F.broadcast(keyed(changes.join(target, "semi")).select("_identity").distinct())
         unknown = keyed(source).join(known, "_identity", "anti")
     else:
-        known = keyed(target).select("_identity").distinct().hint("merge")
+        candidates, untouched = changes.sift(target)
+        existing = untouched.unionByName(clustered(updated(candidates), clustered_by))
+        known = keyed(candidates).select("_identity").distinct().hint("merge")
         unknown = spread(keyed(source), ["_identity"]).join(known, "_identity", "anti")
-        updated = clustered(updated, clustered_by)
     inserted = unknown.drop("_identity").unionByName(source.where(~can_match))
-    return updated.unionByName(clustered(inserted, clustered_by))
+    return existing.unionByName(clustered(inserted, clustered_by))
 
 
 def rows_at_stake(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

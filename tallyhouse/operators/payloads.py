@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 from tallyhouse.functions.columns import ColumnOrName, columns
 from tallyhouse.functions.text import matches, parse_text, strip_white_space
 from tallyhouse.functions.xml import Layout, xml_document
-from tallyhouse.workers import ship_with_tasks
+from tallyhouse.runtime.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -104,12 +104,16 @@ def _at_one_date(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
     """With one anchor every span is a constant range, and a conditional aggregate does it all."""
     day, anchor = F.col(_DAY), date_literal(m.as_of)
     start, _ = Period().days(anchor, m.grain)
+    ranges = {figure.span: figure.span.days(anchor, m.grain) for figure in figures.values()}
     rows = rows.where(day <= anchor)
+    if m.periods_with is not None:
+        # Older rows cannot bring a group into this report, so the scan may skip them.
+        rows = rows.where(day >= F.least(start, *[first for first, _ in ranges.values()]))
     if _needs_days(m, figures):
         rows = _daily_totals(rows, m, figures)
 
     def aggregate(figure: Total | DailyMean) -> Column:
-        value = F.when(day.between(*figure.span.days(anchor, m.grain)), F.col(figure.value))
+        value = F.when(day.between(*ranges[figure.span]), F.col(figure.value))
         return F.sum(value) if isinstance(figure, Total) else ratio(F.sum(value), F.count(value))
 
     groups = rows.groupBy(*columns(m.by)).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.runtime.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33

@@ -10,9 +10,10 @@ from tallyhouse.operators import capability
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.merge import key_block
 from tallyhouse.plans.conventions import FISCAL_START
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.datasets import read_dataset, stream_dataset
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import open_database
+from tallyhouse.streaming.redeliveries import drop_redeliveries
 from tallyhouse.streaming.sinks import maintain_table
 
 GAUGE = ["product_id", "characteristic"]
@@ -51,8 +52,7 @@ def stream_reading_stats(
     output_dir = output_dir or scratch_folder(spark)
     aggregates = capability.spread_aggregates(finite("value")) | capability.limit_aggregates("lsl", "usl")
     stats = (
-        stream_dataset(spark, data_dir, "gauge_readings", files_per_batch)
-        .dropDuplicates(["reading_id"])
+        drop_redeliveries(stream_dataset(spark, data_dir, "gauge_readings", files_per_batch), "reading_id")
         .groupBy(*GAUGE)
         .agg(F.count("*").alias("reading_count"), *named(aggregates))
         .drop("population_sd")

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.manifests import latest_file
 from tallyhouse.plans.conventions import REPORT_DATE, report
+from tallyhouse.runtime.scratch import cached, scratch_folder, staged
 from tallyhouse.sources import records
 from tallyhouse.sources.files import FileArea, copy_files, file_manifest, open_area
 from tallyhouse.sources.records import FILE
-from tallyhouse.sources.scratch import cached, scratch_folder, staged
-from tallyhouse.sources.tables import append_once, append_table, ensure_table, open_database, save_table
+from tallyhouse.sources.tables import append_once, append_table, create_table, open_database, save_table
 from tallyhouse.streaming.landing import announce_files, ingest_json_lines
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def archive_inbox(
         waiting = waiting.join(spark.table(ledger), waiting.columns, "anti")
     copies = copy_files(waiting, area, target, staging_folder=f"{ARCHIVE}/.copying")
     with staged(copies.withColumns({"target_folder": F.lit(target), "filed_at": F.current_timestamp()})) as filed:
-        ensure_table(filed.limit(0), ledger)
+        create_table(spark, ledger, filed.schema)
         append_table(filed, ledger)
         log.info("filed %d files in %s", filed.count(), target)
 

@@ -9,8 +9,8 @@ from tallyhouse.operators.cleaning import filter_range, rename_columns
 from tallyhouse.operators.merge import union_history_sql
 from tallyhouse.operators.ranking import ascending, descending, number_rows
 from tallyhouse.plans.conventions import FISCAL_START
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.datasets import attach_datasets, read_dataset
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import open_database, read_table
 from tallyhouse.sources.views import publish_view
 

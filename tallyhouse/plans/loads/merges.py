@@ -14,8 +14,8 @@ from tallyhouse.operators.restatement import group_totals, restate, restatements
 from tallyhouse.operators.spans import Period
 from tallyhouse.plans.conventions import FISCAL_START, LOAD_TIME, report
 from tallyhouse.plans.loads.sales_table import CHANGE_NUMBER, LINE_KEY, TrackedSalesTable
+from tallyhouse.runtime.scratch import cached, staged
 from tallyhouse.sources.datasets import attach_datasets, check_schema, checked_dataset
-from tallyhouse.sources.scratch import cached, staged
 from tallyhouse.sources.tables import drop_table, ensure_table, open_database, read_table, reload_table, save_table
 
 _PRODUCT_MONTH = ["product_id", "month_start"]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.conventions import LOAD_TIME
 from tallyhouse.plans.loads.sales_table import TrackedSalesTable
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.datasets import stream_dataset
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import open_database
 from tallyhouse.streaming.sinks import apply_batches, maintain_table
 

@@ -12,9 +12,9 @@ from tallyhouse.operators import payloads
 from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import key_block, latest_versions
 from tallyhouse.plans.conventions import report
+from tallyhouse.runtime.scratch import cached
 from tallyhouse.sources.datasets import read_dataset
-from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import append_once, ensure_table, merge_into, open_database, save_table
+from tallyhouse.sources.tables import append_once, create_table, merge_into, open_database, save_table
 
 # The fields that are read of each kind of record, by the tags that the service gives them.
 RECORD_FIELDS = {
@@ -76,7 +76,7 @@ def vendor_master_sync(spark: SparkSession, data_dir: str, output_dir: str | Non
     with _items(_records(spark, data_dir, "vendor"), database) as vendors:
         append_once(vendors.where(~numbered), f"{database}.unnumbered_vendors", ["response_id"])
         latest = latest_versions(vendors.where(numbered), key, origin).withColumn("record_block", key_block("recordno"))
-        ensure_table(latest.limit(0), master, partition_by="record_block")
+        create_table(spark, master, latest.schema, partition_by="record_block")
         merged = merge_into(spark, master, latest, key, version=origin)
     return merged.select("recordno", "vendorid", "name", "response_id", "received_at")
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import OwnedFolder
+from tallyhouse.runtime.folders import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

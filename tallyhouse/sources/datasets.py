@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import is_file
+from tallyhouse.runtime.folders import is_file
 from tallyhouse.sources.tables import attach_database
 
 _LINE = (

@@ -7,8 +7,7 @@ hold the whole listing in one process. A landing area needs every entry and may
 import hashlib
 import os
 import uuid
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote
@@ -18,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitioning import spread
-from tallyhouse.sources.folders import qualified
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.workers import expand_rows, ship_with_tasks
+from tallyhouse.runtime.folders import exists, qualified
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.workers import expand_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How many file look-ups a task spends below each directory it is given; entering one costs `_LISTING_COST`.
+# How many entries a task examines below each directory it is given; entering a directory counts as several.
 WALK_BUDGET = 10_000
-_LISTING_COST = 10
+_LISTING_COST = 12
 # A text file larger than this is read by several tasks.
 SPLIT_BYTES = 16 << 20
 # About this much is read per task, with opening a file counted as `OPEN_BYTES`.
@@ -67,6 +66,8 @@ class FileArea:
 
 def open_area(spark: SparkSession, path: str) -> FileArea:
     """The tree under a path, which is resolved as Spark would resolve it."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
     scheme, _, rest = qualified(spark, path).partition(":")
     if scheme == "file":
         return FileArea(fs.LocalFileSystem(), rest)
@@ -82,22 +83,10 @@ def list_area(
     passes names on, and further tasks enter those directories and look those files up.
     """
 
-    def visit(parent: str, name: str, is_dir: bool) -> Iterator[tuple]:
-        if not is_dir:
-            yield parent, name, False, *area.size_and_time(parent, name), False
-            return
-        queue, budget = deque([_joined(parent, name)]), walk_budget
-        while queue:
-            parent = queue.popleft()
-            for name, is_dir, info in area.entries(parent):
-                cost = (_LISTING_COST if recursive else 0) if is_dir else int(info is None)
-                pending = cost > budget
-                if not pending:
-                    budget -= cost
-                    if is_dir and recursive:
-                        queue.append(_joined(parent, name))
-                details = (None, None) if is_dir or pending else area.size_and_time(parent, name, info)
-                yield parent, name, is_dir, *details, pending
+    def visit(parent: str, name: str, is_dir: bool) -> Iterable[tuple]:
+        if is_dir:
+            return _walk(area, _joined(parent, name), recursive, walk_budget)
+        return [(parent, name, False, *area.size_and_time(parent, name), False)]
 
     work = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"), F.lit(folder).alias("name"), F.lit(True))
     listings = [materialize(expand_rows(work, visit, _ENTRY))]
@@ -183,6 +172,23 @@ def _tasks_for(files: DataFrame) -> int:
     return max(files.select(tasks_needed()).first()[0] or 0, files.sparkSession.sparkContext.defaultParallelism)
 
 
+def _walk(area: FileArea, start: str, recursive: bool, budget: int) -> Iterator[tuple]:
+    """An `_ENTRY` row for everything below `start`, marked as pending where the budget did not reach."""
+
+    def enter(folder: str) -> Iterator[tuple]:
+        nonlocal budget
+        budget -= _LISTING_COST
+        for name, is_dir, info in area.entries(folder):
+            budget -= 1
+            pending = budget < 0 and (recursive if is_dir else info is None)
+            details = (None, None) if is_dir or pending else area.size_and_time(folder, name, info)
+            yield folder, name, is_dir, *details, pending
+            if is_dir and recursive and not pending:
+                yield from enter(_joined(folder, name))
+
+    return enter(start)
+
+
 def _line_start(handle, offset: int, length: int) -> int:
     """Where the first line that starts at or after `offset` begins, or `length` if none does."""
     if offset == 0:

@@ -10,9 +10,9 @@ from tallyhouse.functions.json import STRICT, is_json_object, is_json_records, j
 from tallyhouse.functions.text import base64_text, strip_white_space
 from tallyhouse.operators.inference import flatten_variants
 from tallyhouse.operators.payloads import item_rows, xml_records
-from tallyhouse.session import temporary_settings
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import temporary_settings
 from tallyhouse.sources.files import FileArea, read_files, read_lines
-from tallyhouse.sources.scratch import materialize
 
 FILE = ("folder", "name")
 

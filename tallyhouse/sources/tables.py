@@ -20,8 +20,9 @@ from tallyhouse.operators.conform import conform_to_schema, enforce_lengths, sch
 from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import repeated_keys, upsert
 from tallyhouse.operators.partitioning import clustered
-from tallyhouse.sources import folders, versions
-from tallyhouse.sources.scratch import scratch_folder, staged
+from tallyhouse.runtime import folders
+from tallyhouse.runtime.scratch import scratch_folder, staged
+from tallyhouse.sources import versions
 from tallyhouse.sources.versions import Definition
 
 
@@ -75,10 +76,17 @@ def save_table(df: DataFrame, name: str, partition_by: str | None = None, shuffl
     return _replace(arranged, name, Definition(df.schema.toNullable(), partition_by))
 
 
-def ensure_table(initial: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def ensure_table(initial: DataFrame, name: str) -> DataFrame:
     """The table as it stands, saved from `initial` if this is its first use."""
     spark = initial.sparkSession
-    return spark.table(name) if spark.catalog.tableExists(name) else save_table(initial, name, partition_by)
+    return spark.table(name) if spark.catalog.tableExists(name) else save_table(initial, name)
+
+
+def create_table(spark: SparkSession, name: str, schema: StructType, partition_by: str | None = None) -> None:
+    """Create an empty table, unless there is one of that name."""
+    if not spark.catalog.tableExists(name):
+        definition = Definition(schema.toNullable(), partition_by)
+        _register(spark, name, definition, [versions.write_empty(spark, name, definition)])
 
 
 def reload_table(df: DataFrame, name: str, replace_schema: bool = False) -> DataFrame:
@@ -113,8 +121,11 @@ def append_table(df: DataFrame, name: str) -> DataFrame:
 
 def append_once(df: DataFrame, name: str, origin: Sequence[str]) -> DataFrame:
     """Append the rows whose `origin`, such as a file name, is new to a table that starts out empty."""
-    loaded = ensure_table(df.limit(0), name).select(*map(column, origin)).distinct()
-    return append_table(Partners(loaded, origin).join(df, "anti"), name)
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df = Partners(read_table(spark, name, origin).distinct(), origin).join(df, "anti")
+    create_table(spark, name, df.schema)
+    return append_table(df, name)
 
 
 def merge_into(
@@ -138,7 +149,10 @@ def merge_into(
         if partition_by:
             touched = [row[0] for row in changes.select(column(partition_by)).distinct().collect()]
             target = target.where(column(partition_by).isin(touched))
-        merged = upsert(target, changes, keys, preserve, version, null_is_key, clustered_by=partition_by)
+        if target.isEmpty():
+            merged = clustered(changes, partition_by)
+        else:
+            merged = upsert(target, changes, keys, preserve, version, null_is_key, clustered_by=partition_by)
         return replace_partitions(merged, name) if partition_by else reload_table(merged, name)
 
 
@@ -210,7 +224,7 @@ def _replace(df: DataFrame, name: str, definition: Definition) -> DataFrame:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        _create(spark, name, definition, [folder])
+        _register(spark, name, definition, [folder])
     return spark.table(name)
 
 
@@ -222,10 +236,10 @@ def _refuse_managed(spark: SparkSession, name: str) -> None:
 def _register_again(spark: SparkSession, name: str) -> None:
     live = versions.live(spark, name)
     if live and (definition := versions.read_definition(spark, live[-1])).schema:
-        _create(spark, name, definition, live)
+        _register(spark, name, definition, live)
 
 
-def _create(spark: SparkSession, name: str, definition: Definition, live: Sequence[str]) -> None:
+def _register(spark: SparkSession, name: str, definition: Definition, live: Sequence[str]) -> None:
     schema, partition_by = definition
     layout = f"USING parquet PARTITIONED BY ({quoted(partition_by)})" if partition_by else "USING parquet"
     spark.sql(f"CREATE TABLE {name} ({schema_ddl(schema)}) {layout} LOCATION {sql_literal(live[0])}")

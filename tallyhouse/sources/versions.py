@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import folders
+from tallyhouse.runtime import folders
 
 SUFFIX = ".versions"
 
@@ -39,10 +39,17 @@ def write(df: DataFrame, name: str, definition: Definition, patch: bool = False)
     return folder
 
 
+def write_empty(spark: SparkSession, name: str, definition: Definition, patch: bool = False) -> str:
+    """`write` without any rows."""
+    folder = _next_folder(spark, name, patch)
+    _complete(spark, folder, definition)
+    return folder
+
+
 def redefine(spark: SparkSession, name: str, definition: Definition) -> None:
     """Record a change of columns that writes no rows, if the table is kept in version folders."""
     if live(spark, name):
-        _complete(spark, _next_folder(spark, name, patch=bool(definition.schema)), definition)
+        write_empty(spark, name, definition, patch=bool(definition.schema))
 
 
 def read_definition(spark: SparkSession, folder: str) -> Definition:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import date_key
-from tallyhouse.sources import folders
+from tallyhouse.runtime import folders
 from tallyhouse.sources.files import FileArea, tasks_needed
 from tallyhouse.sources.records import FILE, json_lines, line_records
 from tallyhouse.streaming.sinks import catch_up

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.session import temporary_settings
-from tallyhouse.sources.tables import ensure_table, merge_into
+from tallyhouse.runtime.session import temporary_settings
+from tallyhouse.sources.tables import create_table, merge_into
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # Rows may be late by any amount, so state is never evicted and must not have to fit on the heap.
@@ -41,6 +41,6 @@ def maintain_table(
     twice. Only the partitions that hold those groups are rewritten.
     """
     spark = aggregate.sparkSession
-    ensure_table(spark.createDataFrame([], aggregate.schema).limit(0), name, partition_by)
+    create_table(spark, name, aggregate.schema, partition_by)
     apply_batches(aggregate, lambda changed: merge_into(spark, name, changed, keys, null_is_key=True), checkpoint)
     return spark.table(name)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.datasets import SCHEMAS
 from tallyhouse.sources.tables import open_database
 from tests.awkward import awkward_datasets

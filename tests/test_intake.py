@@ -166,7 +166,7 @@ def test_archiving_resumes_and_files_nothing_twice(spark, area, caplog):
     assert [record.args[0] for record in caplog.records if record.name == intake.__name__] == [1, 0, 1, 1]
 
 
-@pytest.mark.parametrize("walk_budget", [0, 22, 1000])
+@pytest.mark.parametrize("walk_budget", [0, 30, 1000])
 @pytest.mark.parametrize("mounted", [True, False])
 def test_a_tree_is_listed_whole_however_it_is_divided(spark, area, walk_budget, mounted):
     for folder in ("", "a", "a/b", "a/b/c", "a/d", "e", "f"):
@@ -187,6 +187,11 @@ def test_every_line_is_read_once_wherever_a_file_is_divided(spark, area, split_b
     assert_same_rows(found.select("name", "line"), [(name, line) for name in ("open", "closed") for line in lines])
 
 
+def test_a_missing_area_is_an_error_and_not_an_empty_load(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        intake.load_documents(spark, str(tmp_path / "mistyped"))
+
+
 def test_plain_json_reading(spark, area):
     area.add("lines", "a.json", b'{"a": 1}\n{"a": 2}')
     area.add("document", "a.json", b'[\n{"a":\n3}\n]')

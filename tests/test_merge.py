@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.conform import conform_to_schema
 from tallyhouse.operators.merge import key_block, latest_versions, upsert
-from tallyhouse.session import temporary_settings
+from tallyhouse.runtime.session import temporary_settings
 from tests.support import NO_BROADCAST, assert_same_rows, evaluate, frame, rows_of
 
 PLAIN = "`the.key` int, `the.value` string"

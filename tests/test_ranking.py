@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import profiling
 from tallyhouse.operators.ranking import ascending, descending, number_rows, sort_rows
 from tallyhouse.plans.loads.extracts import sorted_sales_extract
-from tallyhouse.session import temporary_settings
+from tallyhouse.runtime.session import temporary_settings
 from tests.support import assert_same_rows, frame, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -96,7 +96,8 @@ def test_a_stream_with_shuffled_deliveries_and_a_stop(spark, tmp_path, job, stre
     rows = random.Random(2).sample(DATASETS[streamed], len(DATASETS[streamed]))
     write_dataset(tmp_path, streamed, rows[0::3])
     write_dataset(tmp_path, streamed, rows[1::3])
-    with stopping_after_write(3):
+    second_batch = 3 if streamed == "invoice_feed" else 2
+    with stopping_after_write(second_batch):
         run()
     forget_catalog(spark, tables.open_database(spark, f"{tmp_path}/out"))
     write_dataset(tmp_path, streamed, rows[2::3])

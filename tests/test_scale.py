@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, Partners, fits_broadcast
 from tallyhouse.operators.partitioning import is_clustered
 from tallyhouse.plans import equivalent_sql, find_jobs
-from tallyhouse.session import temporary_settings
+from tallyhouse.runtime.session import temporary_settings
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, rows_of, sql_rows
 
 JOBS = find_jobs()
@@ -92,6 +92,13 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, how, expected):
     assert max(per_task.values()) < expected / 4
 
 
+def test_sifting_clears_nearly_all_strangers_and_no_partner(spark):
+    rows, partners = spark.range(1_000_000), spark.range(0, 1_000_000, 10).select(F.col("id").cast("int"))
+    candidates, cleared = Partners(partners, ["id"]).sift(rows)
+    assert cleared.where("id % 10 = 0").isEmpty()
+    assert candidates.count() == 1_000_000 - cleared.count() < 101_000
+
+
 def test_adaptive_execution_can_split_the_skew_that_is_not_salted(spark):
     is_warm = F.col("id") % 400 == 0
     rows = spark.range(200_000, numPartitions=8).select(

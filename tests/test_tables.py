@@ -4,9 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.folders import OwnedFolder
+from tallyhouse.runtime.scratch import scratch_folder, shared_folder, staged
 from tallyhouse.sources import tables, views
-from tallyhouse.sources.folders import OwnedFolder
-from tallyhouse.sources.scratch import scratch_folder, shared_folder, staged
 from tests.support import assert_same_rows, forget_catalog, frame
 
 SCHEMA = "id bigint, note string, part int"
