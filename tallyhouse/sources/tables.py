@@ -48,9 +48,13 @@ def attach_database(spark: SparkSession, folder: str, paths: Mapping[str, str])
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(scratch_folder(spark))}")
     for table, path in paths.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        location = sql_literal(folders.qualified(spark, path))
-        spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION {location}")
+        name, location = f"{database}.{table}", sql_literal(folders.qualified(spark, path))
+        found = schema_ddl(spark.read.parquet(path).schema)
+        # Other jobs may be reading the table, so it is defined anew only if its columns have changed.
+        if spark.catalog.tableExists(name) and schema_ddl(spark.table(name).schema) != found:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({found}) USING parquet LOCATION {location}")
+        spark.catalog.refreshTable(name)
     return database
 
 

@@ -1,8 +1,8 @@
 """Building small inputs, comparing results as multisets of rows, and looking into plans."""
 
 import math
-from collections.abc import Iterable, Sequence
-from decimal import Decimal
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -70,10 +70,21 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
+        if got != wanted:
+            assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def check_each(check: Callable[[str], None], cases: Iterable[str]) -> None:
+    """Run a check on several cases at once, since a small Spark job leaves most cores idle."""
+    with ThreadPoolExecutor() as pool:
+        outcomes = {case: pool.submit(check, case) for case in cases}
+    for case, outcome in outcomes.items():
+        if error := outcome.exception():
+            error.add_note(f"failed for {case}")
+            raise error
+
+
 def executed_plan(df: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
     execution = df._jdf.queryExecution()
@@ -94,7 +105,7 @@ def _order(row: tuple) -> tuple:
         if isinstance(value, float):
             floats.append((index, math.isnan(value), 0 if math.isnan(value) else value))
         elif value is not None:
-            exact.append((index, f"{Decimal(value):.6f}" if isinstance(value, int | Decimal) else repr(value)))
+            exact.append((index, repr(value) if isinstance(value, list | dict) else value))
     return exact, floats
 
 

@@ -3,17 +3,20 @@
 import pytest
 
 from tallyhouse.plans import equivalent_sql, find_jobs
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, check_each, duckdb_over
 
 JOBS = {name: job for name, job in find_jobs().items() if equivalent_sql(job)}
 DUCKDB_TYPES = {"int": "integer", "string": "varchar", "timestamp_ntz": "timestamp", "array<string>": "varchar[]"}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result, connection, statement = JOBS[name](spark, data_dir), duckdb_over(data_dir), equivalent_sql(JOBS[name])
-    described = connection.execute(f"DESCRIBE {statement}").fetchall()
-    assert [(column, DUCKDB_TYPES.get(kind, kind)) for column, kind in result.dtypes] == [
-        (column, kind.lower().replace(" ", "")) for column, kind, *_ in described
-    ]
-    assert_same_rows(result, connection.execute(statement).fetchall())
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        result, connection, statement = JOBS[name](spark, data_dir), duckdb_over(data_dir), equivalent_sql(JOBS[name])
+        described = connection.execute(f"DESCRIBE {statement}").fetchall()
+        assert [(column, DUCKDB_TYPES.get(kind, kind)) for column, kind in result.dtypes] == [
+            (column, kind.lower().replace(" ", "")) for column, kind, *_ in described
+        ]
+        assert_same_rows(result, connection.execute(statement).fetchall())
+
+    check_each(compare, [sample_dir, awkward_dir, empty_dir])

@@ -17,7 +17,7 @@ from tallyhouse.operators.periods import DailyMean, Measure, Total, period_figur
 from tallyhouse.operators.spans import TrailingDays
 from tests.awkward import AMOUNTS, EDGE_DAYS
 from tests.by_hand import DAY, Series, back, days, divide, growth, key_of, mean, month_end, months_earlier, times
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, check_each, frame
 
 SCHEMA = "`the.group` string, day date, amount decimal(18,2)"
 GROUPS = ["a", "b", None]
@@ -159,18 +159,22 @@ VARIANTS = {
 NOTHING = Series([])
 
 
-@pytest.mark.parametrize("selection", SELECTIONS)
 @pytest.mark.parametrize("name", sales_figures(NOTHING, date(2024, 1, 1), MONTHLY))
-def test_sales_measure(spark, name, selection):
-    m, measure = SELECTIONS[selection], VARIANTS.get(name) or getattr(measures, name)
-    check(measure(frame(spark, SCHEMA, SALES), m), expected_sales(m), name, m)
+def test_sales_measure(spark, name):
+    def compare(selection):
+        m, measure = SELECTIONS[selection], VARIANTS.get(name) or getattr(measures, name)
+        check(measure(frame(spark, SCHEMA, SALES), m), expected_sales(m), name, m)
+
+    check_each(compare, SELECTIONS)
 
 
-@pytest.mark.parametrize("selection", SELECTIONS)
 @pytest.mark.parametrize("name", stock_figures(NOTHING, NOTHING, NOTHING.growth_factor, date(2024, 1, 1), MONTHLY))
-def test_days_on_hand(spark, name, selection):
-    m, stock = SELECTIONS[selection], Stock(frame(spark, SCHEMA, COUNTS), "day", "amount")
-    check(getattr(inventory, name)(frame(spark, SCHEMA, SALES), stock, m), expected_stock(m), name, m)
+def test_days_on_hand(spark, name):
+    def compare(selection):
+        m, stock = SELECTIONS[selection], Stock(frame(spark, SCHEMA, COUNTS), "day", "amount")
+        check(getattr(inventory, name)(frame(spark, SCHEMA, SALES), stock, m), expected_stock(m), name, m)
+
+    check_each(compare, SELECTIONS)
 
 
 # Worked examples for January 2020 and for January, April and November 2024, without groups: daily sales are

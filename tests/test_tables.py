@@ -124,6 +124,13 @@ def test_folder_names_may_hold_spaces_and_quotes(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [folder]
 
 
+def test_attached_tables_follow_their_files(spark, tmp_path):
+    for rows in (spark.range(1), spark.range(3), frame(spark, SCHEMA, ROWS)):
+        rows.write.mode("overwrite").parquet(f"{tmp_path}/data")
+        attached = tables.attach_database(spark, str(tmp_path), {"data": f"{tmp_path}/data"})
+        assert_same_rows(spark.table(f"{attached}.data"), rows)
+
+
 def test_views_are_published_redefined_and_dropped(spark, database):
     view = f"{database}.answer"
     assert views.publish_view(spark, view, "SELECT 1 AS a").columns == ["a"]
