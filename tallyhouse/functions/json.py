@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.functions.text import DATE_PATTERN, matches, strip_white_space
+from tallyhouse.functions.text import DATE_PATTERN, strip_white_space
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -79,22 +79,16 @@ def _untyped(schema: StructType) -> StructType:
 
 
 def _typed(member: Column, target: DataType) -> Column:
-    kind = F.schema_of_variant(member)
+    """Numbers are cast from their JSON spelling, in which the quotes of a string make the cast fail."""
+    spelled = F.to_json(member)
     match target:
         case StringType():
-            fits = kind == "STRING"
-        case BooleanType():
-            fits = kind == "BOOLEAN"
+            return F.when(F.schema_of_variant(member) == "STRING", member.try_cast(target))
         case DateType():
-            fits = matches(member.try_cast("string"), DATE_PATTERN)
+            return F.nullif(F.regexp_extract(spelled, rf'\A"({DATE_PATTERN})"\z', 1), F.lit("")).try_cast(target)
         case IntegralType():
-            fits = _is_number(kind) & (member.try_cast("double") % 1 == 0)
-        case NumericType():
-            fits = _is_number(kind)
-        case _:
-            return member.try_cast(target)
-    return F.when(fits, member.try_cast(target))
-
-
-def _is_number(kind: Column) -> Column:
-    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+            with_exponent = F.when(spelled.try_cast("double") % 1 == 0, member.try_cast(target))
+            return F.coalesce(spelled.try_cast(target), with_exponent)
+        case NumericType() | BooleanType():
+            return spelled.try_cast(target)
+    return member.try_cast(target)

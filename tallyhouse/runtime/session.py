@@ -8,9 +8,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins against raw rows count on adaptive execution to split a hot key over several tasks.
+    # Joins salt their hottest keys themselves, and count on adaptive execution for milder skew.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Filling gaps multiplies rows after the last shuffle, so even a few megabytes are worth many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles more classes than the default cache holds, so each batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",

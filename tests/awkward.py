@@ -59,6 +59,7 @@ JSON_BODIES = [
     '{"AuthKey": "first", "AuthKey": "last"}',
     '{"AuthKey": "first", "AuthKey": null}',
     '{"AuthKey": 42}',
+    '{"AuthKey": 1e999}',
     '{"AuthKey": {"a": 1, "a": 2}}',
     '{"AuthKey": [1 2]}',
     '{"authkey": "case", "Old": {"AuthKey": "nested"}}',
@@ -86,6 +87,9 @@ JSON_LINES = [
     b'{"invoice_id": 9223372036854775808, "sale_date": " 2024-01-01", "amount": 9999999999999999.99}',
     b'{"line_no": 3.0, "amount": 99999999999999999, "Amount": 1, "tender": {"amount": 7}, "tags": ["a"]}',
     '{"order_type": "d\\u00e9pôt \N{LINE SEPARATOR}",\r"amount": 5, "amount": 6}'.encode(),
+    b'{"invoice_id": 1e10, "line_no": 1e-3, "order_type": 1e999, "amount": 1e999}',
+    b'{"invoice_id": 100.0, "line_no": -0, "sale_date": "\\u0032024-01-01", "amount": 1005e-3}',
+    b'{"invoice_id": 1e30, "line_no": null, "sale_date": "0000-01-01", "amount": 1e-30}',
     b'{"order_type": "\xff"}',
     RECORD[:-9],
     RECORD + RECORD,
