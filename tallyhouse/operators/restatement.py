@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of, column, columns
-from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.joins import Partners
 
 # `value_count` tells a total of zero from one that has no values left in it.
 FIGURES = ("row_count", "value_count", "total")
@@ -46,4 +46,4 @@ def restatements(stored: DataFrame, removed: DataFrame, added: DataFrame, by: Se
 def restate(stored: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:
     """The stored totals with `restatements` applied. Applying them twice does no harm."""
     current = changes.select(*columns(by), *[F.col(f"new_{name}").alias(name) for name in FIGURES])
-    return upsert(stored, current, by, null_is_key=True).where(F.col("row_count") > 0)
+    return Partners(changes, by).join(stored, "anti").unionByName(current.where(F.col("row_count") > 0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.calendar import date_bounds, dim_date_full, join_date_dim
 from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.measures import fiscal_year_span
-from tallyhouse.operators.merge import latest_versions, rows_at_stake, upsert
+from tallyhouse.operators.merge import latest_versions
 from tallyhouse.operators.periods import Measure, Total, period_figures
 from tallyhouse.operators.restatement import group_totals, restate, restatements
 from tallyhouse.operators.spans import Period
@@ -96,8 +96,8 @@ def restated_month_totals(
 
     def prepare() -> None:
         changed = save_table(sales.changes(feed, loaded_at), changes)
-        with staged(rows_at_stake(spark.table(sales.name), changed, LINE_KEY, CHANGE_NUMBER)) as before:
-            removed, added = _by_month(before), _by_month(upsert(before, changed, LINE_KEY, version=CHANGE_NUMBER))
+        with sales.preview(changed, ["product_id", "sale_date", "amount"]) as (before, after):
+            removed, added = _by_month(before), _by_month(after)
             save_table(restatements(spark.table(totals), removed, added, _PRODUCT_MONTH, "amount"), corrections)
 
     def apply() -> DataFrame:

@@ -1,16 +1,18 @@
 """The stored sales tables that the load jobs share. On first use each is filled from the sales history."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import conform_to_schema
-from tallyhouse.operators.merge import key_block, latest_versions
+from tallyhouse.operators.merge import key_block, latest_versions, rows_at_stake, upsert
 from tallyhouse.operators.partitioning import is_clustered
+from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.datasets import checked_dataset
-from tallyhouse.sources.tables import ensure_table, merge_into, save_table
+from tallyhouse.sources.tables import ensure_table, merge_into, save_table, touched_partitions
 
 LINE_KEY = ["invoice_id", "line_no"]
 CHANGE_NUMBER = ["feed_id"]
@@ -59,6 +61,14 @@ class TrackedSalesTable:
         """The latest version of each line in the feed, in the table's columns."""
         return self.conformed(latest_versions(feed, LINE_KEY, CHANGE_NUMBER), loaded_at)
 
+    @contextmanager
+    def preview(self, changes: DataFrame, shown: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Some columns of the lines that `merge` would touch: as they are, and as they would be with the new ones."""
+        needed = [*LINE_KEY, *CHANGE_NUMBER, *shown]
+        blocks = touched_partitions(self.spark.table(self.name), changes, self._BLOCK).select(*needed)
+        with staged(rows_at_stake(blocks, changes, LINE_KEY, CHANGE_NUMBER)) as before:
+            yield before, upsert(before, changes.select(*needed), LINE_KEY, version=CHANGE_NUMBER)
+
     def merge(self, changes: DataFrame, preserve: Sequence[str] = ()) -> DataFrame:
         """Apply the result of `changes` or `conformed`, and return the `lines` afterwards."""
         merge_into(self.spark, self.name, changes, LINE_KEY, preserve, CHANGE_NUMBER)

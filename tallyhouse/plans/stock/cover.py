@@ -1,6 +1,7 @@
 """Days on hand for every month in which stock was counted."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from tallyhouse.plans.conventions import report
 from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import open_database, save_table
 
+# The end of the last month for which both stock and sales are complete.
+LAST_CLOSE = date(2024, 11, 30)
+
 
 def backward_doh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's days on hand at the pace of its last 90 days."""
@@ -92,6 +96,13 @@ def prior_forward_l12m_doh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_cover_as_of(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSE) -> DataFrame:
+    """Each product's days on hand at one date, from that month's counts so far. It reads only 90 days of sales."""
+    sales, stock = _facts(spark, data_dir)
+    cover = inventory.backward_doh(sales, stock, Measure("sale_date", "amount", ["product_id"], as_of=as_of))
+    return report(cover, "product_id", inventory_value="inventory", avg_daily_sales="daily_sales", doh="doh")
+
+
 def inventory_cover_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish monthly stock, sales and days on hand by territory and product category, beside last year's."""
     territories = read_dataset(spark, data_dir, "branches").select("branch_id", "territory")
@@ -119,9 +130,13 @@ def inventory_cover_report(spark: SparkSession, data_dir: str, output_dir: str |
     return save_table(rows, f"{open_database(spark, output_dir)}.inventory_cover")
 
 
+def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Stock]:
+    counts = read_dataset(spark, data_dir, "stock_snapshots")
+    return read_dataset(spark, data_dir, "invoice_lines"), Stock(counts, "snapshot_date", "inventory_value")
+
+
 def _days_on_hand(
     spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, Stock, Measure], DataFrame], by: str, **shown: str
 ) -> DataFrame:
-    sales = read_dataset(spark, data_dir, "invoice_lines")
-    stock = Stock(read_dataset(spark, data_dir, "stock_snapshots"), "snapshot_date", "inventory_value")
+    sales, stock = _facts(spark, data_dir)
     return report(measure(sales, stock, Measure("sale_date", "amount", [by])), by, month_end="anchor", **shown)

@@ -151,8 +151,7 @@ def merge_into(
         if not repeated_keys(changes, keys, null_is_key).isEmpty():
             raise ValueError(f"the source has several rows for one {tuple(keys)} of {name}")
         if partition_by:
-            touched = [row[0] for row in changes.select(column(partition_by)).distinct().collect()]
-            target = target.where(column(partition_by).isin(touched))
+            target = touched_partitions(target, changes, partition_by)
         if target.isEmpty():
             merged = clustered(changes, partition_by)
         else:
@@ -160,6 +159,12 @@ def merge_into(
         return replace_partitions(merged, name) if partition_by else reload_table(merged, name)
 
 
+def touched_partitions(table: DataFrame, changes: DataFrame, partition_by: str) -> DataFrame:
+    """The partitions of a table that `changes` has rows for. Only their numbers are collected."""
+    numbers = [row[0] for row in changes.select(column(partition_by)).distinct().collect()]
+    return table.where(column(partition_by).isin(numbers))
+
+
 def replace_partitions(df: DataFrame, name: str) -> DataFrame:
     """Replace the partitions for which `df`, which should be `clustered`, has rows. The others are not touched."""
     spark = df.sparkSession

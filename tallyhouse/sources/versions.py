@@ -5,6 +5,7 @@ once its `_table.json`, which is written last, says what the table's columns are
 """
 
 import json
+import logging
 import re
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import folders
 
+log = logging.getLogger(__name__)
+
 SUFFIX = ".versions"
 
 _PATCH = ".patch"
@@ -36,6 +39,7 @@ def write(df: DataFrame, name: str, definition: Definition, patch: bool = False)
         if not re.search(r"=-?\d+$", partition):
             raise ValueError(f"{name} can be partitioned only by non-null integers, not as {partition}")
     _complete(df.sparkSession, folder, definition)
+    log.info("wrote %s", folder)
     return folder
 
 

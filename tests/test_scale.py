@@ -67,6 +67,8 @@ def test_reports_shuffle_no_more_than_they_must_and_run_no_python(spark, awkward
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(JOBS["account_scorecard_as_of"](spark, awkward_dir))
+        look_back = executed_plan(JOBS["stock_cover_as_of"](spark, awkward_dir))
+    assert "GreaterThanOrEqual(sale_date,2024-09-02)" in look_back
     assert "LessThanOrEqual(sale_date,2024-08-15)" in plan
     assert "ReadSchema: struct<sale_date:date,account_id:bigint,amount:decimal(18,2)>" in plan
 
