@@ -23,12 +23,15 @@ _ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows are small enough to copy to every executor.
+    """Whether the rows are small enough to copy to every executor; never in a session that has broadcasts off.
 
     This runs `df`: Spark's own estimate is blind to compression and to rows that `explode` adds.
     """
+    settings = df.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     sizes = [size for field in df.schema for size in _sizes(quoted(field.name), field.dataType)]
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return (df.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(sizes)})").first()[0] or 0) <= limit
 
 

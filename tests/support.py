@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 
 # Settings under which every table counts as too large to broadcast.
-NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
