@@ -1,12 +1,12 @@
 """Toxicity categories, predicted one after another by a chain of linear models.
 
-Each model reads a text's cues (words and word beginnings that tell of a category), four measures of its style, and
+Each model reads a text's cues (words and word beginnings that tell of a category), three measures of its style, and
 the probabilities of the categories before it. In training those probabilities come from models that have not seen
 the example, so a later model learns to trust them only as far as they hold on new text.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +34,26 @@ _LEAST_EVIDENCE = 6.0
 
 _CAPITALS = bytes(bytes([value]).isupper() for value in range(256))
 _SYMBOLS = bytes(32 < value < 127 and not bytes([value]).isalnum() for value in range(256))
-_STYLE_MEASURES = 4
+_STYLE_MEASURES = 3
 _CHUNK_BYTES = 2 << 20
-_STEPS, _STEP_SIZE, _LASSO, _RIDGE = 400, 0.4, 0.1, 0.002
+_STEPS, _STEP_SIZE = 400, 0.4
+_CUE_LASSO, _CUE_RIDGE, _RIDGE = 0.1, 0.2, 0.002
+
+# Toxic examples are the rare ones, so each counts as several.
+_POSITIVE_WEIGHT = 3
 
 
 @dataclass(frozen=True)
 class Features:
-    """Texts as the models see them: text `rows[i]` holds cue `cues[i]`, and `dense` has a line per text."""
+    """Texts as the models see them: text `rows[i]` has cue `cues[i]` with `strengths[i]`, and a line of `dense`."""
 
     rows: np.ndarray
     cues: np.ndarray
+    strengths: np.ndarray
     dense: np.ndarray
 
     def with_dense(self, values: np.ndarray) -> "Features":
-        return Features(self.rows, self.cues, np.column_stack([self.dense, values]))
+        return replace(self, dense=np.column_stack([self.dense, values]))
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ class Link:
     bias: float
 
     def predict(self, texts: Features) -> np.ndarray:
-        from_cues = np.bincount(texts.rows, self.cue_weights[texts.cues], minlength=len(texts.dense))
+        from_cues = np.bincount(texts.rows, self.cue_weights[texts.cues] * texts.strengths, minlength=len(texts.dense))
         return 0.5 + 0.5 * np.tanh((from_cues + texts.dense @ self.dense_weights + self.bias) / 2)
 
 
@@ -74,8 +79,9 @@ class Chain:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         rows, hashes, style = _read(texts)
         found = pc.index_in(hashes, value_set=pa.array(self.cues)).fill_null(-1).to_numpy()
-        rows, cues = np.divmod(np.unique((rows * len(self.cues) + found)[found >= 0]), max(len(self.cues), 1))
-        features = Features(rows, cues, style)
+        pairs, counts = np.unique((rows * len(self.cues) + found)[found >= 0], return_counts=True)
+        rows, cues = np.divmod(pairs, max(len(self.cues), 1))
+        features = Features(rows, cues, _strengths(counts), style)
         for link in self.links.values():
             features = features.with_dense(link.predict(features))
         return pa.StructArray.from_arrays(list(features.dense[:, _STYLE_MEASURES:].T.copy()), list(self.links))
@@ -103,11 +109,12 @@ def train_chain(
     cues, allowed = _choose_cues(examples, fold, targets, folds)
 
     wanted = docs.sparkSession.createDataFrame(pa.table({"hash": cues, "cue": np.arange(len(cues))}))
-    present = examples.select("doc_id", F.explode("hashes").alias("hash")).join(F.broadcast(wanted), "hash")
+    present = examples.select("doc_id", F.inline("features")).join(F.broadcast(wanted), "hash")
     present = present.toArrow().sort_by([("doc_id", "ascending"), ("cue", "ascending")])
     features = Features(
         np.searchsorted(table["doc_id"].to_numpy(), present["doc_id"].to_numpy()),
         present["cue"].to_numpy(),
+        present["strength"].to_numpy(),
         pc.list_flatten(table["style"]).to_numpy().reshape(-1, _STYLE_MEASURES),
     )
     links = {}
@@ -141,7 +148,7 @@ def _probabilities(chain: Chain) -> Column:
     return map_texts(F.col("text"), lambda: chain.predict, fields, _CHUNK_BYTES)
 
 
-def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _read(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """The row and the hash of every feature occurrence, and each text's style."""
     # Arrow knows Unicode: it turns the punctuation beyond ASCII into spaces, and lower-cases.
     plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
@@ -156,14 +163,22 @@ def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = plain.cast(pa.large_binary()).to_pylist()
     shares = [[text.translate(kind).count(1) / max(len(text), 1) for text in raw] for kind in (_CAPITALS, _SYMBOLS)]
     echoes = np.bincount(row[1:][(hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])], minlength=len(texts))
-    style = np.column_stack([*shares, echoes / np.maximum(words.counts, 1), np.log1p(words.counts) / 10])
+    style = np.column_stack([*shares, echoes / np.maximum(words.counts, 1)])
     return np.concatenate(rows), np.concatenate(features).view(np.int64), style
 
 
+def _strengths(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _describe(texts: pa.Array) -> pa.StructArray:
     rows, hashes, style = _read(texts)
-    by_text = lists(np.bincount(rows, minlength=len(texts)), hashes[np.argsort(rows, kind="stable")])
-    return pa.StructArray.from_arrays([by_text, pa.array(style.tolist())], ["hashes", "style"])
+    by_text = np.split(hashes[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=len(texts)))[:-1])
+    distinct, counts = zip(*(np.unique(own, return_counts=True) for own in by_text))
+    sizes = np.array([len(own) for own in distinct])
+    fields = [np.concatenate(distinct), _strengths(np.concatenate(counts))]
+    features = lists(sizes, pa.StructArray.from_arrays(fields, ["hash", "strength"]))
+    return pa.StructArray.from_arrays([features, pa.array(style.tolist())], ["features", "style"])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, targets: list[Column], limit: int, folds: int) -> DataFrame:
@@ -174,31 +189,31 @@ def _examples(docs: DataFrame, labels: DataFrame, targets: list[Column], limit:
     labelled = texts.join(labels, "doc_id").groupBy("doc_id")
     flags = F.array(*[F.max((target.cast("int") > 0).cast("int")) for target in targets])
     complete = labelled.agg(F.min("text").alias("text"), flags.alias("targets")).where(~F.exists("targets", F.isnull))
-    described = map_texts(F.col("text"), lambda: _describe, "hashes array<bigint>, style array<double>", _CHUNK_BYTES)
+    description = "features array<struct<hash: bigint, strength: double>>, style array<double>"
+    described = complete.withColumn("text", map_texts(F.col("text"), lambda: _describe, description, _CHUNK_BYTES))
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds))
-    examples = complete.select("doc_id", "targets", fold.alias("fold"), described.alias("text"))
-    return settle(examples.select("doc_id", "targets", "fold", "text.style", F.array_distinct("text.hashes").alias("hashes")))
+    return settle(described.select("doc_id", "targets", fold.alias("fold"), "text.*"))
 
 
-def _choose_cues(examples: DataFrame, fold: np.ndarray, targets: np.ndarray, folds: int) -> tuple[np.ndarray, np.ndarray]:
+def _choose_cues(examples: DataFrame, fold: np.ndarray, targets: np.ndarray, folds: int) -> tuple[np.ndarray, ...]:
     """The hashes of the cues, and which of them may be used, by category and held-out fold (`folds` for none)."""
     categories = range(targets.shape[1])
-    occurrences = examples.select("fold", "targets", F.explode("hashes").alias("hash"))
-    counts = occurrences.groupBy("hash").agg(
-        *[F.expr(f"count_if(fold = {part}) AS all_{part}") for part in range(folds)],
-        *[F.expr(f"count_if(fold = {part} AND targets[{c}] = 1) AS yes_{c}_{part}") for c in categories for part in range(folds)],
-    )
+    tests = {"all": "true"} | {f"yes{category}": f"targets[{category}] = 1" for category in categories}
+    tallies = [f"count_if(fold = {part} AND {test}) {name}_{part}" for name, test in tests.items() for part in range(folds)]
+    occurrences = examples.select("fold", "targets", F.explode("features.hash").alias("hash"))
+    counts = occurrences.groupBy("hash").agg(*map(F.expr, tallies))
 
-    def evidence(category: int, held_out: int) -> str:
+    def evidence(category: int, held_out: int) -> Column:
         parts, seen = [part for part in range(folds) if part != held_out], targets[fold != held_out, category]
-        total, yes = (f"({' + '.join(f'{name}_{part}' for part in parts)})" for name in ("all", f"yes_{category}"))
+        total, yes = (f"({' + '.join(f'{name}_{part}' for part in parts)})" for name in ("all", f"yes{category}"))
         rate = (seen.sum() + 0.5) / (len(seen) + 1)
-        terms = [f"{n} * ln(greatest({n}, 1) / ({total} * {p}D))" for n, p in ((yes, rate), (f"({total} - {yes})", 1 - rate))]
-        return f"if({yes} > {total} * {rate}D, {' + '.join(terms)}, 0D)"
+        outcomes = (yes, rate), (f"({total} - {yes})", 1 - rate)
+        terms = [f"{count} * ln(greatest({count}, 1) / ({total} * {share}D))" for count, share in outcomes]
+        return F.expr(f"if({yes} > {total} * {rate}D, {' + '.join(terms)}, 0D)")
 
-    scores = ", ".join(evidence(category, held_out) for category in categories for held_out in range(folds + 1))
-    scored = counts.select("hash", F.expr(f"array({scores})").alias("evidence")).withColumn("best", F.array_max("evidence"))
-    best = scored.where(F.col("best") >= _LEAST_EVIDENCE).orderBy(F.desc("best"), "hash").limit(MAX_CUES).toArrow()
+    scores = F.array(*[evidence(category, held_out) for category in categories for held_out in range(folds + 1)])
+    scored = counts.select("hash", scores.alias("evidence")).withColumn("best", F.array_max("evidence"))
+    best = scored.orderBy(F.desc("best"), "hash").limit(MAX_CUES).toArrow().filter(pc.field("best") >= _LEAST_EVIDENCE)
     evidence_by_model = pc.list_flatten(best["evidence"]).to_numpy().reshape(-1, len(categories), folds + 1)
     return best["hash"].to_numpy(), evidence_by_model.transpose(1, 2, 0) >= _LEAST_EVIDENCE
 
@@ -214,11 +229,13 @@ def _fit(features: Features, target: np.ndarray, used: np.ndarray, allowed: np.n
     if not target[used].any():
         return Link(weights[:n_cues], weights[n_cues:-1], -np.inf)
     relevant = used[features.rows] & allowed[features.cues]
-    features = Features(features.rows[relevant], features.cues[relevant], features.dense)
+    features = Features(features.rows[relevant], features.cues[relevant], features.strengths[relevant], features.dense)
+    importance = np.where(target, _POSITIVE_WEIGHT, 1) * used
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(_STEPS):
-        errors = (Link(weights[:n_cues], weights[n_cues:-1], weights[-1]).predict(features) - target) * used
-        by_cue = np.bincount(features.cues, errors[features.rows], minlength=n_cues) + _LASSO
+        errors = (Link(weights[:n_cues], weights[n_cues:-1], weights[-1]).predict(features) - target) * importance
+        by_cue = np.bincount(features.cues, errors[features.rows] * features.strengths, minlength=n_cues)
+        by_cue = by_cue + _CUE_LASSO + _CUE_RIDGE * weights[:n_cues]
         gradient = np.concatenate([by_cue, errors @ features.dense, [errors.sum()]]) + _RIDGE * weights
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.9 * energy + 0.1 * gradient**2
         weights -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(energy) + 1e-9)

@@ -51,7 +51,6 @@ def test_accuracy_on_layouts_that_were_held_out(labeller):
         {(page, line) for page, text in enumerate(texts) for line in text.split("\n")}
         for texts in (main_texts(labeller, pa.array(htmls)).to_pylist(), answers)
     )
-    print(len(found & wanted) / len(found), len(found & wanted) / len(wanted))
     assert len(found & wanted) > 0.97 * max(len(found), len(wanted))
 
 
