@@ -5,12 +5,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import columns, named
+from tallyhouse.functions.columns import columns
 from tallyhouse.functions.numbers import finite
-from tallyhouse.operators.capability import BOUNDARY_ALLOWANCE, overall_stats, spread_aggregates
+from tallyhouse.operators.capability import BOUNDARY_ALLOWANCE
 from tallyhouse.operators.joins import Partners
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.workers import ship_with_tasks
@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 TASK_VALUES = 500_000
 
 _RESULT = "passes int, kept_count bigint, dropped_count bigint, mean double, population_sd double"
+_RESULT_COLUMNS = [field.split()[0] for field in _RESULT.split(",")]
 
 
 def sigma_clip(
@@ -32,12 +33,14 @@ def sigma_clip(
     that remain. `passes` counts the passes that dropped something; `kept_count` and `dropped_count` the values.
 
     Groups of at most `task_values` values are shuffled once and converge inside a task. Larger ones are
-    never gathered: each of their passes is a distributed aggregate.
+    never gathered: each of their passes is a distributed aggregate. Both ways measure a value from the lowest
+    that remains, in units of a power of two near the largest. Equal values thus have a deviation of exactly 0,
+    and no square overflows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, or a pass could drop every value; got {k}")
     values = df.select(*columns(by), finite(value).alias("_value")).where(F.col("_value").isNotNull())
-    large = materialize(overall_stats(values, "_value", by).where(F.col("value_count") > task_values))
+    large = materialize(values.groupBy(*columns(by)).agg(*_extent(F.col("_value"))).where(F.col("_count") > task_values))
     if large.isEmpty():
         return _clip_in_tasks(values, by, k)
     large_groups = Partners(large, by)
@@ -64,61 +67,54 @@ def _clip_lists(groups: pa.ListArray, reach: float) -> pa.StructArray:
     means, spreads = np.zeros(len(groups)), np.zeros(len(groups))
     while len(active):
         starts = np.cumsum(counts) - counts
-        # Measuring from one of the group's own values keeps equal values at a deviation of exactly 0.
-        offsets = values - np.repeat(values[starts], counts)
+        lowest, highest = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        unit = np.ldexp(1.0, np.frexp(np.maximum(-lowest, highest))[1] - 1)
+        offsets = values / np.repeat(unit, counts) - np.repeat(lowest / unit, counts)
         mean_offsets = np.add.reduceat(offsets, starts) / counts
         deviations = offsets - np.repeat(mean_offsets, counts)
-        means[active] = values[starts] + mean_offsets
-        spreads[active] = np.sqrt(np.add.reduceat(deviations**2, starts) / counts)
-        outliers = np.abs(deviations) > np.repeat(reach * spreads[active], counts)
+        spread = np.sqrt(np.add.reduceat(deviations**2, starts) / counts)
+        means[active], spreads[active] = (lowest / unit + mean_offsets) * unit, spread * unit
+        outliers = np.abs(deviations) > np.repeat(reach * spread, counts)
         dropped = np.add.reduceat(outliers, starts)
         kept[active] -= dropped
         values = values[~outliers & np.repeat(dropped > 0, counts)]
         active = active[dropped > 0]
         counts = kept[active]
         passes[active] += 1
-    return pa.StructArray.from_arrays(
-        [passes, kept, sizes - kept, means, spreads], ["passes", "kept_count", "dropped_count", "mean", "population_sd"]
-    )
+    return pa.StructArray.from_arrays([passes, kept, sizes - kept, means, spreads], _RESULT_COLUMNS)
+
+
+def _extent(value: Column) -> list[Column]:
+    return [F.count(value).alias("_count"), F.min(value).alias("_lowest"), F.max(value).alias("_highest")]
 
 
 def _clip_across_tasks(values: DataFrame, groups: DataFrame, by: Sequence[str], k: float) -> DataFrame:
-    """What remains of a group is always an interval, so only its two ends are carried from pass to pass."""
-    value, centre = F.col("_value"), F.col("_centre")
-    intervals = groups.select(
-        *columns(by),
-        F.col("value_count").alias("_size"),
-        F.col("mean").alias("_centre"),
-        F.lit(float("-inf")).alias("_low"),
-        F.lit(float("inf")).alias("_high"),
-    )
-    state = columns(intervals.columns)
-    reach = F.col("population_sd") * (k * BOUNDARY_ALLOWANCE)
-    narrowed = {
-        "_low": F.greatest("_low", centre + (F.col("mean") - reach)),
-        "_high": F.least("_high", centre + (F.col("mean") + reach)),
-        "_centre": centre + F.col("mean"),
-    }
-    settled = (F.col("_lowest") >= F.col("_low")) & (F.col("_highest") <= F.col("_high"))
-    results = []
-    while not intervals.isEmpty():
-        measured = materialize(
-            Partners(intervals, by, carry=state[len(by) :])
-            .join(values)
-            .where(value.between(F.col("_low"), F.col("_high")))
-            .groupBy(*state)
-            .agg(*named(spread_aggregates(value - centre) | {"_lowest": F.min(value), "_highest": F.max(value)}))
-            .withColumns(narrowed)
-        )
-        results.append(
-            measured.where(settled).select(
-                *columns(by),
-                F.lit(len(results)).alias("passes"),
-                F.col("value_count").alias("kept_count"),
-                (F.col("_size") - F.col("value_count")).alias("dropped_count"),
-                centre.alias("mean"),
-                "population_sd",
-            )
-        )
-        intervals = measured.where(~settled).select(*state)
+    """What remains of a group is all that lies between two of its own values, so only those go from pass to pass."""
+    value, lowest, highest, unit = (F.col(name) for name in ("_value", "_lowest", "_highest", "_unit"))
+    magnitude = F.coalesce(F.floor(F.log2(F.greatest(-lowest, highest))), F.lit(0))
+    offset = value / unit - lowest / unit
+
+    def remaining(state: DataFrame) -> DataFrame:
+        partners = Partners(state, by, carry=[name for name in state.columns if name not in by])
+        return partners.join(values).where(value.between(lowest, highest))
+
+    groups, results = groups.withColumn("_size", F.col("_count")), []
+    while not groups.isEmpty():
+        groups = groups.withColumn("_unit", F.pow(2.0, F.greatest(F.least(magnitude, F.lit(1023)), F.lit(-1074))))
+        moments = F.avg(offset).alias("_mean"), F.stddev_pop(offset).alias("_spread")
+        measured = materialize(remaining(groups).groupBy(*columns(groups.columns)).agg(*moments))
+        stays = F.abs(offset - F.col("_mean")) <= F.col("_spread") * (k * BOUNDARY_ALLOWANCE)
+        described = [
+            F.col("_count").alias("kept_count"),
+            (F.col("_size") - F.col("_count")).alias("dropped_count"),
+            ((lowest / unit + F.col("_mean")) * unit).alias("mean"),
+            (F.col("_spread") * unit).alias("population_sd"),
+        ]
+        tested = materialize(remaining(measured).groupBy(*columns(by), "_size", *described).agg(*_extent(F.when(stays, value))))
+        if not tested.where("_count = 0").isEmpty():
+            raise ArithmeticError("rounding left a group without any value")
+        settled = F.col("_count") == F.col("kept_count")
+        finished = tested.where(settled).withColumn("passes", F.lit(len(results)))
+        results.append(finished.select(*columns(by), *_RESULT_COLUMNS))
+        groups = tested.where(~settled).select(*columns(by), "_size", "_count", "_lowest", "_highest")
     return reduce(DataFrame.unionByName, results)

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import statistics
 from calendar import monthrange
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
@@ -91,7 +92,7 @@ def sigma_clip(values: Iterable[float], k: int = 3) -> tuple:
         variance = sum((value - centre) ** 2 for value in kept) / len(kept)
         inside = [value for value in kept if (value - centre) ** 2 <= k * k * variance]
         if len(inside) == len(kept):
-            return passes, len(kept), size - len(kept), float(centre), math.sqrt(variance)
+            return passes, len(kept), size - len(kept), float(centre), statistics.pstdev(kept)
         kept, passes = inside, passes + 1
 
 
@@ -140,10 +141,10 @@ def exported_line(members: dict) -> tuple:
     return whole("invoice_id", 63), whole("line_no", 31), day, member("order_type", str), amount
 
 
-def xml_root(body: str | None) -> Element | None:
+def xml_root(body: str | bytes | None) -> Element | None:
     try:
         return expatbuilder.parseString(body or "", namespaces=False).documentElement
-    except ExpatError:
+    except (ExpatError, LookupError):
         return None
 
 
@@ -163,3 +164,35 @@ def xml_text(element: Element) -> str:
         if node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE):
             text += node.data
     return text
+
+
+def xml_fields(document: bytes | None, row_tag: str, tags: Iterable[str]) -> list[tuple]:
+    """The record number and then the text of these children, for each record of a document."""
+
+    def field(record: Element, tag: str) -> str | None:
+        texts = [xml_text(child).strip(" \t\r\n") for child in xml_children(record) if child.tagName == tag]
+        return texts[0] or None if texts else None
+
+    def number(record: Element) -> int | None:
+        digits = re.fullmatch("[0-9]+", field(record, "RECORDNO") or "")
+        return int(digits[0]) if digits and int(digits[0]) < 2**63 else None
+
+    root = xml_root(document)
+    records = [element for element in xml_elements(root) if element.tagName == row_tag] if root else []
+    return [(number(record), *(field(record, tag) for tag in tags)) for record in records]
+
+
+def merged_exports(lines: Iterable[dict], files: Iterable[tuple], loaded_at: object) -> list[tuple]:
+    """Sales lines after taking in the inbox among some files, each given as folder, name, time and content."""
+    latest, keyless = {}, []
+    for folder, name, _, content in sorted(files, key=lambda file: (file[2], f"{file[0]}/{file[1]}")):
+        read = {"jsonl": line_records, "json": document_records}.get(name.rpartition(".")[2] if "." in name else "")
+        for invoice, line, day, kind, amount in read and folder.split("/")[0] == "inbox" and read(content) or []:
+            row = (invoice, line, day, None, None, None, None, kind, None, amount, None, loaded_at)
+            if None in row[:2]:
+                keyless.append(row)
+            else:
+                latest[row[:2]] = row
+    rows = [tuple(line.values()) for line in lines]
+    new = latest.keys() - {row[:2] for row in rows}
+    return [latest.get(row[:2], row) for row in rows] + [latest[key] for key in new] + keyless

@@ -5,6 +5,8 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import capability
@@ -81,6 +83,23 @@ def test_groups_too_large_for_a_task_clip_alike(spark, awkward_dir, task_values)
     assert_same_rows(sigma_clip(table, "value", readings.GAUGE, task_values=task_values), clipped_by_hand(awkward_dir))
 
 
+@settings(max_examples=3, deadline=None, database=None)
+@given(st.lists(st.floats(-1e6, 1e6), min_size=5, max_size=20, unique=True), st.randoms())
+def test_both_ways_of_clipping_agree_with_exact_arithmetic(spark, levels, rng):
+    outliers = [999999.1, -1e200, 1.7e308, -1.7e308, 1e-300]
+    groups = [[level / 10] * rng.randint(12, 40) + rng.sample(outliers, rng.randint(0, 2)) for level in [1, *levels]]
+    table = frame(spark, "g int, value double", [(g, value) for g, values in enumerate(groups) for value in values])
+    expected = [(g, *by_hand.sigma_clip(values)) for g, values in enumerate(groups)]
+    for task_values in (0, 1000):
+        for found, exact in zip(sorted(rows_of(sigma_clip(table, "value", ["g"], task_values=task_values))), expected, strict=True):
+            assert found[:4] == exact[:4] and found[4:] == pytest.approx(exact[4:], rel=1e-12, abs=1e-12 * exact[5])
+
+
+def test_a_group_just_too_large_for_a_task_keeps_its_equal_values(spark):
+    table = spark.range(500_001).selectExpr("if(id = 7, 999999D, 0.1D) AS value")
+    assert rows_of(sigma_clip(table, "value")) == [(1, 500_000, 1, 0.1, 0.0)]
+
+
 def test_percentiles_of_every_group(spark, data_dir):
     groups, estimated = values_by_gauge(data_dir), rows_of(readings.approx_capability_percentiles(spark, data_dir))
     assert_same_rows([row[:2] for row in estimated], groups)
