@@ -1,7 +1,8 @@
 """Strict JSON on top of Spark's forgiving parser.
 
 `from_json` ignores whatever follows the first value and turns numbers into strings on request. A load must
-tell a damaged record from a whole one and "42" from 42, so validity and member types are checked here.
+tell a damaged record from a whole one and "42" from 42, so validity and member types are checked here. Numbers
+are converted from their own digits, never by way of a double.
 """
 
 from pyspark.sql import Column
@@ -11,21 +12,32 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     IntegralType,
     NumericType,
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.functions.text import DATE_PATTERN, strip_white_space
+from tallyhouse.functions.text import DATE_PATTERN, matches, strip_white_space
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMIT = str(2**31 - 1)
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
 
 _END_MARK = "__end_of_text__"
 
+# Everything up to the next member whose value is a string or a number, then that string's content or that number.
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NEXT_SCALAR = rf'\G((?:[^":]++|"{_IN_STRING}"|:(?!\s*+["\d-]))*+:\s*+)(?:"({_IN_STRING})"|([-+.eE\d]++))'
+
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one complete JSON object; never null."""
@@ -42,13 +54,13 @@ def is_json_records(text: ColumnOrName) -> Column:
 
 
 def json_record(text: ColumnOrName, schema: StructType) -> Column:
-    """The top-level members that `schema` names, still with their JSON types. Of repeats the last counts."""
-    return F.from_json(column(text), _untyped(schema), STRICT)
+    """The top-level members that `schema` names, for `typed_members`. Of repeats the last counts."""
+    return F.from_json(_tagged(text), _untyped(schema), STRICT)
 
 
 def json_records(text: ColumnOrName, schema: StructType) -> Column:
     """An array with a `json_record` per object, from an array of objects or from a single one."""
-    return F.from_json(column(text), ArrayType(_untyped(schema)), STRICT)
+    return F.from_json(_tagged(text), ArrayType(_untyped(schema)), STRICT)
 
 
 def typed_members(record: ColumnOrName, schema: StructType) -> list[Column]:
@@ -70,25 +82,52 @@ def _holds_only_objects(text: Column, several: bool) -> Column:
     checksum = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), checksum, F.lit('"}]'))
     marks = F.from_json(wrapped, f"array<struct<{_END_MARK}: string>>", STRICT)
-    unmarked, marked = (F.struct(mark.alias(_END_MARK)) for mark in (F.lit(None).cast("string"), checksum))
-    return (F.array_distinct(marks) if several else marks).eqNullSafe(F.array(unmarked, marked))
+
+    def is_sound(found: Column) -> Column:
+        counted = F.size(found) >= 2 if several else F.size(found) == 2
+        return counted & (F.try_element_at(found, F.lit(-1))[_END_MARK] == checksum) & F.forall(found, F.isnotnull)
+
+    return F.exists(F.array(marks), is_sound).eqNullSafe(True)
+
+
+def _tagged(text: ColumnOrName) -> Column:
+    """Valid JSON with members such as "a" rewritten to "|a" and 1.50 to "1.50|", which keeps both type and digits."""
+    return F.regexp_replace(column(text), _NEXT_SCALAR, '$1"$3|$2"')
 
 
 def _untyped(schema: StructType) -> StructType:
-    return StructType([StructField(name, VariantType()) for name in schema.names])
+    return StructType([StructField(name, StringType()) for name in schema.names])
 
 
 def _typed(member: Column, target: DataType) -> Column:
-    """Numbers are cast from their JSON spelling, in which the quotes of a string make the cast fail."""
-    spelled = F.to_json(member)
+    string = F.when(member.startswith("|"), F.substr(member, F.lit(2)))
+    digits = F.when(member.endswith("|") & ~member.startswith("|"), F.rtrim(member, F.lit("|")))
+    # A longer exponent decides nothing more, and could take any time to apply.
+    number = F.regexp_replace(digits, r"([eE][+-]?)0*+\d{5,}", "$19999")
     match target:
-        case StringType():
-            return F.when(F.schema_of_variant(member) == "STRING", member.try_cast(target))
         case DateType():
-            return F.nullif(F.regexp_extract(spelled, rf'\A"({DATE_PATTERN})"\z', 1), F.lit("")).try_cast(target)
+            return F.when(matches(string, DATE_PATTERN), string.try_cast(target))
         case IntegralType():
-            with_exponent = F.when(spelled.try_cast("double") % 1 == 0, member.try_cast(target))
-            return F.coalesce(spelled.try_cast(target), with_exponent)
-        case NumericType() | BooleanType():
-            return spelled.try_cast(target)
-    return member.try_cast(target)
+            return F.coalesce(digits.try_cast(target), F.when(_is_whole(number), _decimal(number, 0).try_cast(target)))
+        case DecimalType():
+            return _decimal(number, target.scale).try_cast(target)
+        case NumericType():
+            return number.try_cast(target)
+        case BooleanType():
+            return member.try_cast(target)
+    return string.try_cast(target)
+
+
+def _is_zero(number: Column) -> Column:
+    return ~number.rlike(r"\A[-0.]*+[1-9]")
+
+
+def _decimal(number: Column, scale: int) -> Column:
+    return F.when(_is_zero(number), "0").otherwise(number).try_cast(DecimalType(38, scale))
+
+
+def _is_whole(number: Column) -> Column:
+    """Whether the exponent moves the point beyond the last digit that is not zero."""
+    before, after, exponent = (F.regexp_extract(number, r"(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3))
+    decimals = F.length(F.rtrim(F.concat(before, after), F.lit("0"))) - F.length(before)
+    return _is_zero(number) | (decimals <= F.coalesce(exponent.try_cast("int"), F.lit(0)))
