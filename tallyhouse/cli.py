@@ -3,38 +3,49 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from tallyhouse.plans import find_jobs
-from tallyhouse.runtime.session import build_session
+from tallyhouse.runtime.session import build_session, temporary_settings
+from tallyhouse.sources.datasets import TABLE_SETTING
 from tallyhouse.sources.tables import open_database, save_table
 
-_CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+def _comma_separated(text: str) -> list[str]:
+    return text.split(",") if text else []
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+
+def _pairs(text: str) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in _comma_separated(text))
+
+
+_CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Sequence: _comma_separated, Mapping: _pairs}
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    options = vars(_parser(jobs or find_jobs()).parse_args(arguments))
     job, input_dir, output_dir = options.pop("job"), options.pop("input_dir"), options.pop("output_dir")
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
 
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, input_dir, output_dir=output_dir, **options)
-    else:
-        result = job(spark, input_dir, **options)
-        if output_dir:
-            result = save_table(result, f"{open_database(spark, output_dir)}.{job.__name__}")
-    if not output_dir:
-        result.show()
+    with temporary_settings(spark, {TABLE_SETTING + name: table for name, table in options.pop("read").items()}):
+        if "output_dir" in inspect.signature(job).parameters:
+            result = job(spark, input_dir, output_dir=output_dir, **options)
+        else:
+            result = job(spark, input_dir, **options)
+            if output_dir:
+                result = save_table(result, f"{open_database(spark, output_dir)}.{job.__name__}")
+        if not output_dir:
+            result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Business reporting jobs on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
     return parser
@@ -46,12 +57,15 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("input_dir", metavar=source.name.upper())
     command.add_argument("--output-dir", help="where to store tables; without it the first rows are shown")
     command.add_argument("--master", help="the Spark master, unless spark-submit has set it")
+    command.add_argument("--read", type=_pairs, default={}, metavar="DATASET=TABLE,...", help="catalog tables as inputs")
     for setting in settings:
         if setting.name != "output_dir":
-            kind = (get_args(setting.annotation) or [setting.annotation])[0]
+            kind, required = setting.annotation, setting.default is setting.empty
+            kind = get_origin(kind) if get_origin(kind) in _CONVERTERS else (get_args(kind) or [kind])[0]
             command.add_argument(
                 f"--{setting.name.replace('_', '-')}",
                 type=_CONVERTERS.get(kind, kind),
+                required=required,
                 default=setting.default,
-                help="default: %(default)s",
+                help=None if required else "default: %(default)s",
             )

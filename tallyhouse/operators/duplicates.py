@@ -28,9 +28,11 @@ def duplicate_rows(df: DataFrame, count: str = "copies") -> DataFrame:
     return duplicate_keys(df, df.columns, count)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One copy of each row."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, keep_highest: Sequence[str] = ()) -> DataFrame:
+    """One copy of each row. Columns in `keep_highest` do not tell rows apart, and take their highest value."""
+    highest = [F.max(column(name)).alias(name) for name in keep_highest if name in df.columns]
+    compared = columns(name for name in df.columns if name not in keep_highest)
+    return df.groupBy(*compared).agg(*highest).select(*columns(df.columns)) if highest else df.distinct()
 
 
 def surplus_rows(df: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:

@@ -16,9 +16,6 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 HOT_SHARE = 100
 _SAMPLED_SHARE = 0.01
 
-# A Bloom filter has at most this many 64-bit words, enough for some twenty million keys.
-_FILTER_WORDS = 1 << 21
-
 _ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
@@ -40,13 +37,14 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
-def look_up(fact: DataFrame, dimension: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
+def look_up(fact: DataFrame, dimension: DataFrame, key: str, sums: Sequence[str], is_small: bool | None = None) -> DataFrame:
     """Swap the fact's `key` for the dimension's attributes, null for an unlisted key, ahead of summing.
 
     A dimension too large to broadcast forces a shuffle. The fact's `sums` are then first added up over its
-    other columns, which shrinks that shuffle and leaves even the hottest key few rows.
+    other columns, which shrinks that shuffle and leaves even the hottest key few rows. `is_small` passes on
+    what `fits_broadcast` has said of the dimension before.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) if is_small is None else is_small:
         return fact.join(F.broadcast(dimension), key, "left").drop(key)
     grain = [name for name in fact.columns if name not in sums]
     totals = fact.groupBy(*columns(grain)).agg(*[F.sum(column(name)).alias(name) for name in sums])
@@ -69,35 +67,26 @@ class Partners:
         self._table = table.select(self._key.alias("_key"), *columns(carry))
         self.is_small = fits_broadcast(self._table)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", hot_keys: DataFrame | None = None) -> DataFrame:
         """The rows with their partner's `carry` columns. `how` is 'inner', 'left', 'semi' or 'anti'.
 
         If the partners are too many to broadcast, the rows of a hot key are dealt over all partitions and
-        its one partner is copied to each.
+        its one partner is copied to each. A few rows of `hot_keys` spare the scan that would find them.
         """
         keyed, partners = self._keyed(rows)
         if self.is_small:
             return keyed.join(F.broadcast(partners), "_key", how).drop("_key")
-        is_hot = F.xxhash64("_key").isin(_hot_hashes(keyed))
+        if hot_keys is None:
+            hot = _hot_hashes(keyed)
+        else:
+            hot = [row[0] for row in self._keyed(hot_keys)[0].select(F.xxhash64("_key")).take(HOT_SHARE)]
+        is_hot = F.xxhash64("_key").isin(hot)
         salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
         # Unlike a random number, the input partition gives a row the same salt when its task is retried.
         salted = keyed.withColumn("_salt", F.spark_partition_id() % salts)
         copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 
-    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Divide rows, without a shuffle, into those that may have a partner and those that surely have none.
-
-        The test is a Bloom filter of fixed size. The more partners there are, the more rows it is unsure of.
-        """
-        keyed, partners = (side.withColumn("_hash", F.xxhash64("_key")) for side in self._keyed(rows))
-        word = F.pmod("_hash", F.lit(_FILTER_WORDS))
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 48, 56)))
-        words = partners.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        probed = keyed.join(F.broadcast(words), word == F.col("_word"), "left")
-        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-        return tuple(probed.where(test).select(*columns(rows.columns)) for test in (may_match, ~may_match))
-
     def _keyed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both sides with a key of one type, without which equal keys would not hash alike."""
         key_type = rows.select(self._key).union(self._table.select("_key")).schema[0].dataType

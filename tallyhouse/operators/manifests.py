@@ -15,6 +15,13 @@ def filter_files(manifest: DataFrame, folder: str, prefix: str = "", contains: s
     return manifest.where((F.col("folder") == folder) & named_so)
 
 
+def changed_files(manifest: DataFrame, known: DataFrame) -> DataFrame:
+    """The files whose `length` or time is no longer what it was in `known`, with their `known_length`."""
+    before = known.select("folder", "name", F.col("length").alias("known_length"), F.col("modified").alias("_then"))
+    compared = manifest.join(before, ["folder", "name"])
+    return compared.where("length <> known_length OR modified <> _then").drop("_then")
+
+
 def latest_file(manifest: DataFrame, time: str = "modified") -> DataFrame:
     """The newest file of each folder that has files; on a tie, the first name in code point order."""
     age = F.lit("1970-01-01").cast(manifest.schema[time].dataType) - column(time)

@@ -7,7 +7,7 @@ A column ending in `_as_written` holds a formula's uncorrected form, for reconci
 
 from calendar import monthrange
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ from tallyhouse.operators.spans import (
 FISCAL_YEAR_END = "09-30"
 
 
+def year_end_before(fiscal_start: int) -> str:
+    """The 'MM-dd' on which a fiscal year ends if the next starts with the month `fiscal_start`."""
+    return f"{date(2001, fiscal_start, 1) - timedelta(days=1):%m-%d}"
+
+
 def fiscal_year_span(year_end: str = FISCAL_YEAR_END) -> ToDate:
     """The fiscal year to date, for a year that ends on 'MM-dd'. February 28 and 29 both mean its last day."""
     end = date.fromisoformat(f"2000-{year_end}")

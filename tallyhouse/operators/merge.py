@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_of, column, columns
 from tallyhouse.operators.cleaning import exclude_values, exclusion_sql
 from tallyhouse.operators.duplicates import duplicate_keys
-from tallyhouse.operators.joins import Partners, composite_key
-from tallyhouse.operators.partitioning import clustered, spread
+from tallyhouse.operators.joins import HOT_SHARE, Partners, composite_key
+from tallyhouse.operators.partitioning import clustered
+from tallyhouse.runtime.scratch import materialize
 
 Exclusions = Mapping[str, Sequence[Any]]
 
+# A key with at least this many target rows is salted, if it is among the hottest.
+HOT_ROWS = 10_000
+
 
 def upsert(
     target: DataFrame,
@@ -22,7 +26,7 @@ def upsert(
     preserve: Sequence[str] = (),
     version: Sequence[str] = (),
     null_is_key: bool = False,
-    clustered_by: str | None = None,
+    clustered_by: Sequence[str] = (),
 ) -> DataFrame:
     """The target after a merge. `source` has the target's columns and at most one row per key.
 
@@ -33,43 +37,75 @@ def upsert(
     With `version` columns a row is replaced only by a higher version, and a source row with a null key part
     is inserted only if that version of it is not there yet. The merge can then be repeated, in any order.
 
-    Target rows that stay as they are mostly pass through without a shuffle. If the target's files are
-    `clustered_by` a column, so is the result.
+    The target is read once whole and once for its keys. If its files are `clustered_by` columns, so is the result.
+    """
+    merge = Upsert(target, source, keys, version, null_is_key)
+    return merge.existing(preserve, clustered_by).unionByName(clustered(merge.inserted, clustered_by))
+
+
+class Upsert:
+    """The parts of an `upsert`, for loads that do more with them than store their union.
+
+    `inserted` holds the source rows that match nothing. With `watched` columns, the read that finds those also keeps
+    what the matched rows held in them, from which `removed` and `added` tell how the table changes.
     """
-    identity = _identity(keys, () if null_is_key else version)
-    can_match = F.lit(True) if null_is_key or version else _is_complete(keys)
-    changes = Partners(source.where(can_match), identity, carry=[F.struct(*columns(target.columns)).alias("_new")])
-
-    new = F.col("_new")
-    replaces = new.isNotNull()
-    if version:
-        replaces &= composite_key([new[name] for name in version]) > composite_key(version)
-    taken = [name for name in target.columns if name not in (*keys, *preserve)]
-
-    def updated(rows: DataFrame) -> DataFrame:
-        values = {name: F.when(replaces, new[name]).otherwise(column(name)) for name in taken}
-        return changes.join(rows, "left").withColumns(values).drop("_new")
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.where(can_match).withColumn("_identity", composite_key(identity))
-
-    # Two one-sided joins rather than a full outer one, which can be neither broadcast nor split for skew.
-    if changes.is_small:
-        existing = updated(target)
-        known = F.broadcast(keyed(changes.join(target, "semi")).select("_identity").distinct())
-        unknown = keyed(source).join(known, "_identity", "anti")
-    else:
-        candidates, untouched = changes.sift(target)
-        existing = untouched.unionByName(clustered(updated(candidates), clustered_by))
-        known = keyed(candidates).select("_identity").distinct().hint("merge")
-        unknown = spread(keyed(source), ["_identity"]).join(known, "_identity", "anti")
-    inserted = unknown.drop("_identity").unionByName(source.where(~can_match))
-    return existing.unionByName(clustered(inserted, clustered_by))
-
-
-def rows_at_stake(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The target rows that a versioned `upsert` of `source` would match; it leaves all the others as they are."""
-    return Partners(source, _identity(keys, version)).join(target, "semi")
+
+    def __init__(
+        self,
+        target: DataFrame,
+        source: DataFrame,
+        keys: Sequence[str],
+        version: Sequence[str] = (),
+        null_is_key: bool = False,
+        watched: Sequence[str] = (),
+    ):
+        self._target, self._keys, self._watched = target, keys, watched
+        identity = _identity(keys, () if null_is_key else version)
+        can_match = F.lit(True) if null_is_key or version else _is_complete(keys)
+        whole_row = F.struct(*columns(target.columns)).alias("_new")
+        self._changes = Partners(source.where(can_match), identity, carry=[whole_row])
+        self._replaces = F.col("_new").isNotNull()
+        if version:
+            self._replaces &= composite_key([F.col("_new")[name] for name in version]) > composite_key(version)
+
+        held, self._hot_keys = target, None
+        if watched:
+            needed = dict.fromkeys([*keys, *version, *watched])
+            new_values = F.struct(*[F.col("_new")[name].alias(name) for name in needed]).alias("_new")
+            # Adaptive execution splits the skew of this narrow join; the hot keys are not known yet.
+            matched = self._changes.join(target, hot_keys=target.limit(0))
+            held = self._matched = materialize(matched.select(*columns(needed), new_values))
+        elif self._changes.is_small:
+            held = self._changes.join(target, "semi")
+
+        key = composite_key(identity).alias("_identity")
+        offered = source.where(can_match).select(key, whole_row)
+        if self._changes.is_small:
+            unknown = offered.join(F.broadcast(held.select(key).distinct()), "_identity", "anti")
+        else:
+            counts = held.groupBy(key).agg(F.count("*").alias("_rows"))
+            is_hot = F.col("_rows") >= HOT_ROWS
+            census = materialize(counts.join(offered, "_identity", "full").where(F.col("_new").isNotNull() | is_hot))
+            unknown = census.where(F.col("_rows").isNull())
+            hottest = census.where(is_hot).orderBy(F.desc("_rows")).limit(HOT_SHARE)
+            self._hot_keys = hottest.select("_identity.*").toDF(*keys, *(() if null_is_key else version))
+        self.inserted = unknown.select("_new.*").unionByName(source.where(~can_match))
+
+    def existing(self, preserve: Sequence[str] = (), clustered_by: Sequence[str] = ()) -> DataFrame:
+        """Every target row, updated where it matches."""
+        taken = [name for name in self._target.columns if name not in (*self._keys, *preserve)]
+        values = {name: F.when(self._replaces, F.col("_new")[name]).otherwise(column(name)) for name in taken}
+        updated = self._changes.join(self._target, "left", self._hot_keys).withColumns(values).drop("_new")
+        return updated if self._changes.is_small else clustered(updated, clustered_by)
+
+    def removed(self) -> DataFrame:
+        """The watched columns of the rows that are replaced, as they were."""
+        return self._matched.where(self._replaces).select(*columns(self._watched))
+
+    def added(self) -> DataFrame:
+        """The watched columns of the rows that replace them, and of those that are inserted."""
+        replacing = self._matched.where(self._replaces).select("_new.*")
+        return replacing.select(*columns(self._watched)).union(self.inserted.select(*columns(self._watched)))
 
 
 def repeated_keys(source: DataFrame, keys: Sequence[str], null_is_key: bool = False) -> DataFrame:

@@ -21,9 +21,18 @@ def spread(work: DataFrame, by: Sequence[str] = (), tasks: int | None = None) ->
     return work.repartition(tasks or shuffle_partitions(work.sparkSession), *columns(by or work.columns))
 
 
-def clustered(df: DataFrame, by: str | None) -> DataFrame:
-    """Arrange rows for a write partitioned `by` a column: few large files, with a hot value split over many tasks."""
-    return df.hint("rebalance", column(by)) if by else df
+def shared(totals: DataFrame) -> DataFrame:
+    """An aggregate that several parts of one query can read for the price of one scan and one shuffle.
+
+    Spark reuses a shuffle only between readers whose plans are identical below it. This filter keeps every row, but
+    the optimizer can push neither a reader's choice of columns nor its conditions past it.
+    """
+    return totals.where(F.hash(*columns(totals.columns), F.spark_partition_id()) <= 2**31 - 1)
+
+
+def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write partitioned `by` columns: few large files, with a hot value split over many tasks."""
+    return df.hint("rebalance", *columns(by)) if by else df
 
 
 def is_clustered(df: DataFrame, by: str) -> bool:

@@ -5,6 +5,8 @@ payload is parsed once by Python's C parser, in Arrow batches. Readers return ev
 if its payload is well-formed, and otherwise with the payload and an `xml_error`, for a quarantine.
 """
 
+import codecs
+import re
 from collections.abc import Callable, Iterator
 from typing import Any
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -25,6 +27,9 @@ ship_with_tasks(__name__)
 
 XML_ERROR = "xml_error"
 
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+_DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([^"']*)""")
+
 
 def xml_first_text(df: DataFrame, body: str, tag: str, name: str = "text") -> DataFrame:
     """The text of the first element `tag` below the root, up to its first child; null if absent or empty."""
@@ -118,10 +123,21 @@ def _tree(document: str | bytes) -> Element:
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler = builder.data
-    parser.Parse(document, True)
+    parser.Parse(_decoded(document) if isinstance(document, bytes) else document, True)
     return builder.close()
 
 
+def _decoded(document: bytes) -> str:
+    """By its byte order mark, else by its declaration, else as UTF-8."""
+    mark = next((mark for mark in _BYTE_ORDER_MARKS if document.startswith(mark)), b"")
+    declared = _DECLARED_ENCODING.match(document)
+    text = document[len(mark) :].decode(_BYTE_ORDER_MARKS.get(mark) or (declared[1].decode() if declared else "utf-8"))
+    # No document may hold a NUL, but the parser would take it for a sign of UTF-16.
+    if "\0" in text:
+        raise ValueError("the document holds a NUL character")
+    return text
+
+
 def _field(text: Column, target: DataType) -> Column:
     text = strip_white_space(text)
     return F.when(matches(text, "[0-9]+") if isinstance(target, IntegralType) else text != "", parse_text(text, target))

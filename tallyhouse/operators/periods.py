@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, columns, named
 from tallyhouse.functions.dates import date_literal, month_from_number, month_number
 from tallyhouse.functions.numbers import add_present, ratio
-from tallyhouse.operators.calendar import as_date, date_bounds
-from tallyhouse.operators.partitioning import together
+from tallyhouse.operators.calendar import as_date
+from tallyhouse.operators.partitioning import shared, together
 from tallyhouse.operators.series import fill_gaps, position_bounds
 from tallyhouse.operators.spans import Frame, Period, Span, Timeline
 
@@ -88,8 +88,6 @@ def period_figures(fact: DataFrame, m: Measure, figures: Figures) -> DataFrame:
 
     if m.as_of:
         return _at_one_date(rows, m, figures)
-    if m.calendar is None and m.periods_with is None:
-        m = replace(m, calendar=date_bounds(rows, _DAY))
     timeline = Timeline(columns(m.by), F.col(_DAY), F.col(_PERIOD), m.grain)
     frames = {figure.span: figure.span.frames(timeline) for figure in figures.values()}
     if all(frames.values()):
@@ -142,10 +140,11 @@ def _over_frames(rows: DataFrame, m: Measure, figures: Figures, frames: Mapping[
         windowed[name] = ratio(add_present(totals), add_present(day_counts)) if day_counts else add_present(totals)
 
     if _needs_days(m, figures):
-        rows = together(_daily_totals(rows, m, figures), m.by)
+        days, m = _with_calendar(_daily_totals(rows, m, figures), F.col(_DAY), m)
+        rows = together(days, m.by)
     periods = rows.groupBy(*columns(m.by), _period_number(F.col(_DAY), m).alias(_PERIOD)).agg(*named(per_period))
     if m.periods_with is None:
-        periods = _with_every_period(periods, m)
+        periods = _with_every_period(*_with_calendar(periods, _period_bounds(m)[0], m))
     return periods.withColumns(windowed).where(_REPORTED)
 
 
@@ -156,7 +155,8 @@ def _from_running_totals(rows: DataFrame, m: Measure, figures: Figures) -> DataF
     total, so the cost does not depend on how long the spans are.
     """
     keys = columns(m.by)
-    days = together(_daily_totals(rows, m, figures), m.by).withColumn(_PERIOD, _period_number(F.col(_DAY), m))
+    days, m = _with_calendar(_daily_totals(rows, m, figures), F.col(_DAY), m)
+    days = together(days, m.by).withColumn(_PERIOD, _period_number(F.col(_DAY), m))
     if m.periods_with is None:
         days = _with_every_period(days, m)
     else:
@@ -197,6 +197,14 @@ def _daily_totals(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
     return rows.groupBy(*columns(m.by), _DAY).agg(F.max(_REPORTED).alias(_REPORTED), *sums)
 
 
+def _with_calendar(totals: DataFrame, day: Column, m: Measure) -> tuple[DataFrame, Measure]:
+    """Give a measure that needs one the fact's own calendar, taken from its totals instead of a second scan."""
+    if m.calendar is not None or m.periods_with is not None:
+        return totals, m
+    totals = shared(totals)
+    return totals, replace(m, calendar=totals.agg(F.min(day).alias("first_date"), F.max(day).alias("last_date")))
+
+
 def _with_every_period(totals: DataFrame, m: Measure) -> DataFrame:
     """Give each group every period of the calendar, with exactly one reported row for each."""
     first, last = _period_number(F.trunc("first_date", "month"), m), _period_number(F.last_day("last_date"), m)

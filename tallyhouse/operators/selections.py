@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import ColumnOrName, column, columns
 from tallyhouse.functions.dates import date_key, month_number
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.measures import FISCAL_YEAR_END, labelled_spans
-from tallyhouse.operators.partitioning import together
+from tallyhouse.operators.partitioning import shared, together
 from tallyhouse.operators.spans import KeysBefore, MonthsBefore, Period
 
 Range = tuple[Column, Column]
@@ -28,26 +28,8 @@ def total_by_ranges(fact: DataFrame, ranges: DataFrame, on: str, value: str, by:
     Daily totals meet only the ranges that touch their month, in an equi-join. While the ranges fit a
     broadcast, the matches are added up where they arise and never shuffled.
     """
-    is_key = isinstance(fact.schema[on].dataType, IntegralType)
-
-    def month_of(name: str) -> Column:
-        return F.floor(F.col(name) / 100) if is_key else month_number(name)
-
-    daily = fact.groupBy(*columns(by), (column(on) if is_key else column(on).cast("date")).alias("_day")).agg(
-        F.count("*").alias("row_count"), F.sum(column(value)).alias("total")
-    )
-    by_month = ranges.where(F.col("first") <= F.col("last")).withColumn(
-        "_month", F.explode(F.sequence(month_of("first"), month_of("last")))
-    )
-    identity = [name for name in ranges.columns if name not in ("first", "last")]
-    return (
-        together(daily, by)
-        .withColumn("_month", month_of("_day"))
-        .join(broadcast_if_small(by_month), "_month")
-        .where(F.col("_day").between(F.col("first"), F.col("last")))
-        .groupBy(*columns(identity), *columns(by))
-        .agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
-    )
+    first, last = ranges.agg(F.min("first"), F.max("last")).first()
+    return _total_days(_daily_totals(fact, on, value, by).where(F.col("_day").between(first, last)), ranges, by)
 
 
 def selection_totals(
@@ -63,9 +45,10 @@ def selection_totals(
         F.struct(F.lit(name).alias("_range"), first.alias("first"), last.alias("last"))
         for name, (first, last) in ranges.items()
     ]
-    totals = total_by_ranges(fact, selections.select(*own, F.inline(F.array(*listed))), on, value, by)
+    daily = shared(_daily_totals(fact, on, value, by))
+    totals = _total_days(daily, selections.select(*own, F.inline(F.array(*listed))), by)
     return (
-        totals.unionByName(_report_cells(selections, fact, by), allowMissingColumns=True)
+        totals.unionByName(_report_cells(selections, daily, by), allowMissingColumns=True)
         .groupBy(*own, *columns(by))
         .agg(*[F.max(F.when(F.col("_range") == name, F.col("total"))).alias(name) for name in ranges])
     )
@@ -91,6 +74,32 @@ def key_range(anchor: ColumnOrName, span: KeysBefore | MonthsBefore) -> Range:
     return date_key(span.days(column(anchor), "day")[0]), key - 1
 
 
+def _daily_totals(fact: DataFrame, on: str, value: str, by: Sequence[str]) -> DataFrame:
+    day = column(on) if isinstance(fact.schema[on].dataType, IntegralType) else column(on).cast("date")
+    figures = F.count("*").alias("row_count"), F.sum(column(value)).alias("total")
+    return fact.groupBy(*columns(by), day.alias("_day")).agg(*figures)
+
+
+def _total_days(daily: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    is_key = isinstance(daily.schema["_day"].dataType, IntegralType)
+
+    def month_of(name: str) -> Column:
+        return F.floor(F.col(name) / 100) if is_key else month_number(name)
+
+    by_month = ranges.where(F.col("first") <= F.col("last")).withColumn(
+        "_month", F.explode(F.sequence(month_of("first"), month_of("last")))
+    )
+    identity = [name for name in ranges.columns if name not in ("first", "last")]
+    return (
+        together(daily, by)
+        .withColumn("_month", month_of("_day"))
+        .join(broadcast_if_small(by_month), "_month")
+        .where(F.col("_day").between(F.col("first"), F.col("last")))
+        .groupBy(*columns(identity), *columns(by))
+        .agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
+    )
+
+
 def _report_cells(selections: DataFrame, fact: DataFrame, by: Sequence[str]) -> DataFrame:
     """The empty report: exactly the rows of the result, before any total is filled in.
 

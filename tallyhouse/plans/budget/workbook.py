@@ -1,10 +1,14 @@
 """The budget workbook arrives as text that people typed; these jobs make it fit for reports."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import fiscal_labels, fiscal_parts
 from tallyhouse.functions.text import concat_columns, recode_map, recode_other
 from tallyhouse.operators import cleaning
+from tallyhouse.plans.conventions import FISCAL_START, report
 from tallyhouse.sources.datasets import checked_dataset, discover_dataset, read_dataset
 from tallyhouse.sources.tables import open_database, save_table
 
@@ -30,6 +34,36 @@ def strict_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return save_table(renamed, f"{database}.budget")
 
 
+def budget_workbook_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fiscal_start: int = FISCAL_START,
+    channels: Sequence[str] = CHANNELS,
+    status_labels: Mapping[str, str] = STATUS_LABELS,
+) -> DataFrame:
+    """Clean every row into `cleaned_budget`, and publish its totals by fiscal quarter, channel and status.
+
+    A date or an amount that cannot be read becomes null, so every row of the sheet is counted in `budget_report`.
+    """
+    sheet, database = checked_dataset(spark, data_dir, "budget_sheet"), open_database(spark, output_dir)
+    typed = cleaning.try_cast_columns(sheet, COLUMN_TYPES | {"amount_text": "double"})
+    fiscal = fiscal_parts("entry_date", fiscal_start)
+    groups = {
+        "fiscal_year_name": fiscal_labels(fiscal["fiscal_year"], fiscal["fiscal_quarter"])["fiscal_year_name"],
+        "fiscal_quarter": fiscal["fiscal_quarter"],
+        "channel_group": recode_other("channel", channels, "Other"),
+        "status": recode_map("status_code", status_labels),
+    }
+    label = concat_columns(["division", "department", "team"])
+    rows = report(typed, "row_id", "entry_date", **groups, org_label=label, units="units_text", amount="amount_text")
+    cleaned = save_table(rows, f"{database}.cleaned_budget")
+    totals = cleaned.groupBy(*groups).agg(
+        F.count("*").alias("entry_count"), F.count("amount").alias("amount_count"), F.sum("amount").alias("budget")
+    )
+    return save_table(totals, f"{database}.budget_report")
+
+
 def recode_other_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold every sales channel but the five known ones into 'Other'."""
     grouped = recode_other("channel", CHANNELS, "Other")

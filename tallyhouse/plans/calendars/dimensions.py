@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import calendar
 from tallyhouse.plans.conventions import FISCAL_START, REPORT_DATE
-from tallyhouse.sources.datasets import attach_datasets, read_dataset
+from tallyhouse.plans.loads.sales_table import SalesTable
+from tallyhouse.sources.datasets import read_dataset
 from tallyhouse.sources.tables import open_database
 from tallyhouse.sources.views import publish_view
 
 
-def dim_date_from_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_date_from_fact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str | None = None,
+    fiscal_start: int = FISCAL_START,
+) -> DataFrame:
     """Redefine the calendar view, which starts as the fixed calendar, to follow the date keys of the sales table."""
     view = f"{open_database(spark, output_dir)}.dim_date"
     if not spark.catalog.tableExists(view):
         publish_view(spark, view, calendar.fixed_calendar_sql())
-    fact = f"{attach_datasets(spark, data_dir, ['invoice_lines'])}.invoice_lines"
-    return publish_view(spark, view, calendar.fact_calendar_sql(fact, "date_key", FISCAL_START))
+    fact = SalesTable.name_for_view(spark, data_dir, output_dir, table)
+    return publish_view(spark, view, calendar.fact_calendar_sql(fact, "date_key", fiscal_start))
 
 
 def dim_date_full(

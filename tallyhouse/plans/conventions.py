@@ -14,6 +14,10 @@ LOAD_TIME = datetime(2025, 1, 15)
 # The fiscal year starts on October 1.
 FISCAL_START = 10
 
+# The order type that marks a line as unusable, and the posting days of the history that the feed has superseded.
+UNUSABLE_LINES = {"order_type": ["DO NOT USE"]}
+SUPERSEDED_HISTORY = {"date_key": [20240201, 20240301, 20240401, 20240501]}
+
 MONEY = DecimalType(28, 2)
 
 

@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import fiscal_parts
-from tallyhouse.functions.numbers import finite
-from tallyhouse.operators import capability
+from tallyhouse.operators import capability, moments
 from tallyhouse.operators.clipping import sigma_clip
 from tallyhouse.operators.merge import key_block
 from tallyhouse.plans.conventions import FISCAL_START
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.datasets import read_dataset, stream_dataset
-from tallyhouse.sources.tables import open_database
-from tallyhouse.streaming.redeliveries import drop_redeliveries
-from tallyhouse.streaming.sinks import maintain_table
+from tallyhouse.sources.tables import create_table, merge_into, open_database, touched_partitions
+from tallyhouse.streaming.redeliveries import first_deliveries
+from tallyhouse.streaming.sinks import apply_batches
 
 GAUGE = ["product_id", "characteristic"]
 
+_PRODUCTS_PER_BLOCK = 4096
+
 
 def capability_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three bars of the capability plot: overall spread, spread without outliers, and the limits."""
     return capability.capability_intervals(_readings(spark, data_dir), "value", "lsl", "usl", GAUGE)
 
 
-def capability_by_fiscal_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def capability_by_fiscal_quarter(spark: SparkSession, data_dir: str, fiscal_start: int = FISCAL_START) -> DataFrame:
     """Overall and within spread and the specification limits, fiscal quarter by fiscal quarter."""
-    dated = _readings(spark, data_dir).withColumns(fiscal_parts(F.col("measured_at").cast("date"), FISCAL_START))
+    dated = _readings(spark, data_dir).withColumns(fiscal_parts(F.col("measured_at").cast("date"), fiscal_start))
     return capability.capability_stats(dated, "value", "lsl", "usl", [*GAUGE, "fiscal_year", "fiscal_quarter"])
 
 
@@ -50,21 +50,25 @@ def stream_reading_stats(
 ) -> DataFrame:
     """Keep mean, spread and limits current as readings arrive. A reading counts once, however late it is resent."""
     output_dir = output_dir or scratch_folder(spark)
-    aggregates = capability.spread_aggregates(finite("value")) | capability.limit_aggregates("lsl", "usl")
-    stats = (
-        drop_redeliveries(stream_dataset(spark, data_dir, "gauge_readings", files_per_batch), "reading_id")
-        .groupBy(*GAUGE)
-        .agg(F.count("*").alias("reading_count"), *named(aggregates))
-        .drop("population_sd")
-    )
-    stored = maintain_table(
-        stats.withColumn("product_block", key_block("product_id")),
-        f"{open_database(spark, output_dir)}.reading_stats",
-        GAUGE,
-        partition_by="product_block",
-        checkpoint=f"{output_dir}/checkpoints/reading_stats",
-    )
-    return stored.select(*stats.columns)
+    database, blocks = open_database(spark, output_dir), ["product_block"]
+    stats, readings = f"{database}.reading_stats", stream_dataset(spark, data_dir, "gauge_readings", files_per_batch)
+
+    def as_stored(summary: DataFrame, number: int) -> DataFrame:
+        return summary.withColumns({"batch": F.lit(number), "product_block": key_block("product_id", _PRODUCTS_PER_BLOCK)})
+
+    def add(batch: DataFrame, number: int) -> None:
+        with first_deliveries(spark, batch, number, "reading_id", f"{database}.seen_readings") as fresh:
+            added = as_stored(moments.summarize(fresh, "value", "lsl", "usl", GAUGE), number)
+            combined = moments.combine(added, touched_partitions(spark.table(stats), added, blocks), GAUGE)
+            # A group that has this batch already, from before a stop, is left as it is.
+            merge_into(
+                spark, stats, as_stored(combined, number), GAUGE, version=["batch"], null_is_key=True, keyed_partitions=blocks
+            )
+
+    create_table(spark, stats, as_stored(moments.summarize(readings, "value", "lsl", "usl", GAUGE), 0).schema, blocks)
+    apply_batches(readings.drop("measured_at"), add, checkpoint=f"{output_dir}/checkpoints/reading_stats")
+    shown = ["reading_count", "value_count", "mean", "sample_sd", "lsl", "usl"]
+    return spark.table(stats).withColumnRenamed("row_count", "reading_count").select(*GAUGE, *shown)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

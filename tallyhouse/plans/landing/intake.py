@@ -1,14 +1,21 @@
-"""Listing, loading and filing what has landed. The input of these jobs is the root of a real folder tree."""
+"""Listing, loading and filing what has landed. The input of these jobs is a real folder tree: its root, or a `FileArea`.
+
+A load that takes each file once cannot know what to make of a file that changes afterwards, as a half-uploaded one
+does. It names such files in the table `changed_files` and logs a warning.
+"""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.manifests import latest_file
-from tallyhouse.plans.conventions import REPORT_DATE, report
+from tallyhouse.operators.manifests import changed_files, latest_file
+from tallyhouse.operators.payloads import malformed
+from tallyhouse.plans.conventions import LOAD_TIME, REPORT_DATE, report
+from tallyhouse.plans.loads.sales_table import EXPORT_ORIGIN, SalesTable
+from tallyhouse.runtime.folders import exists
 from tallyhouse.runtime.scratch import cached, scratch_folder, staged
 from tallyhouse.sources import records
 from tallyhouse.sources.files import FileArea, copy_files, file_manifest, open_area
@@ -20,32 +27,39 @@ log = logging.getLogger(__name__)
 
 INBOX = "inbox"
 ARCHIVE = f"{INBOX}/archive"
+LOADED = "loaded"
+
+AreaOrPath = str | FileArea
 
 # The members of an exported sales line that are loaded.
 EXPORTED_LINE = "invoice_id bigint, line_no int, sale_date date, order_type string, amount decimal(18,2)"
 
 
-def list_inbox(spark: SparkSession, area_dir: str) -> DataFrame:
+def list_inbox(spark: SparkSession, area_dir: AreaOrPath) -> DataFrame:
     """The files that lie directly in the inbox, with their size and their time in whole seconds."""
     files = file_manifest(spark, open_area(spark, area_dir), INBOX)
     whole_seconds = F.substring_index(F.col("modified").cast("string"), ".", 1).cast("timestamp_ntz")
     return report(files, *FILE, "length", file_time=whole_seconds)
 
 
-def load_latest_exports(spark: SparkSession, area_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_latest_exports(spark: SparkSession, area_dir: AreaOrPath, output_dir: str | None = None) -> DataFrame:
     """Append the records of each folder's newest .jsonl file to `exported_lines`, and its bad lines to `bad_lines`.
 
     A file that was loaded before adds nothing.
     """
     area, database = open_area(spark, area_dir), open_database(spark, output_dir)
-    newest = latest_file(_files_ending(spark, area, ".jsonl")).drop("modified")
-    with cached(records.json_lines(newest, area)) as lines:
+    exports, ledger = _files_ending(spark, area, ".jsonl"), f"{database}.read_exports"
+    newest = latest_file(exports)
+    if spark.catalog.tableExists(ledger):
+        newest = newest.join(_quarantine_changed(exports, spark.table(ledger), database), list(FILE), "anti")
+    append_once(newest, ledger, FILE)
+    with cached(records.json_lines(newest.drop("modified"), area)) as lines:
         append_once(lines.where("NOT readable").select(*FILE, "text"), f"{database}.bad_lines", FILE)
         loaded = records.line_records(lines.where("readable"), StructType.fromDDL(EXPORTED_LINE))
         return append_once(loaded, f"{database}.exported_lines", FILE)
 
 
-def load_documents(spark: SparkSession, area_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_documents(spark: SparkSession, area_dir: AreaOrPath, output_dir: str | None = None) -> DataFrame:
     """Load the records of all .json files into `document_lines`, and name the others in `unreadable_documents`."""
     area, database = open_area(spark, area_dir), open_database(spark, output_dir)
     with cached(records.json_documents(_files_ending(spark, area, ".json"), area)) as documents:
@@ -54,20 +68,79 @@ def load_documents(spark: SparkSession, area_dir: str, output_dir: str | None =
         return save_table(loaded, f"{database}.document_lines")
 
 
-def load_with_inferred_schema(spark: SparkSession, area_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_with_inferred_schema(spark: SparkSession, area_dir: AreaOrPath, output_dir: str | None = None) -> DataFrame:
     """Load all .json and .jsonl files into `discovered_records`, with a column for every member that occurs.
 
     What is not JSON goes to `unreadable_json`.
     """
     area, database = open_area(spark, area_dir), open_database(spark, output_dir)
     files, name = file_manifest(spark, area, recursive=True).drop("modified"), F.col("name")
-    lines = records.json_lines(files.where(name.endswith(".jsonl")), area).drop("length")
-    with cached(lines.unionByName(records.json_documents(files.where(name.endswith(".json")), area))) as texts:
-        save_table(texts.where("NOT readable").select(*FILE, "text"), f"{database}.unreadable_json")
-        return save_table(records.inferred_records(texts), f"{database}.discovered_records")
+    lines = records.json_lines(files.where(name.endswith(".jsonl")), area).drop("length", "place")
+    documents = records.json_documents(files.where(name.endswith(".json")), area)
+    discovered, unreadable = records.inferred_records(lines.unionByName(documents))
+    save_table(unreadable, f"{database}.unreadable_json")
+    return save_table(discovered, f"{database}.discovered_records")
+
+
+def load_xml_files(
+    spark: SparkSession,
+    area_dir: AreaOrPath,
+    output_dir: str | None = None,
+    object_type: str = "vendor",
+    fields: str = "RECORDNO bigint, VENDORID string, NAME string, STATUS string",
+    row_filter: str = "STATUS = 'active'",
+) -> DataFrame:
+    """Load the `object_type` elements of all .xml files into `xml_records`, whatever each file's encoding.
 
+    `fields` lists the child tags to read, with their types. `row_filter` is an SQL condition on those; an empty one
+    keeps all records. Files that cannot be read whole give no record and are named in `unreadable_xml`.
+    """
+    area, database = open_area(spark, area_dir), open_database(spark, output_dir)
+    files = _files_ending(spark, area, ".xml")
+    with cached(records.xml_documents(files, area, object_type, StructType.fromDDL(fields))) as documents:
+        save_table(malformed(documents), f"{database}.unreadable_xml")
+        chosen = records.xml_file_records(documents, row_filter.strip() or None)
+        return save_table(chosen.toDF(*map(str.lower, chosen.columns)), f"{database}.xml_records")
+
+
+def load_inbox_sales(
+    spark: SparkSession,
+    area_dir: AreaOrPath,
+    target_table: str,
+    inbox: str = INBOX,
+    loaded_at: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Merge the JSON exports in and below the inbox into a sales table, then file them under `loaded/<yyyyMMdd>`.
 
-def encode_files(spark: SparkSession, area_dir: str, output_dir: str | None = None) -> DataFrame:
+    Of several records for a line the last wins, by file time, path and place in the file. Lines remember where they
+    came from, so a run that stopped before filing can be repeated. Beside the target, `unreadable_exports` takes
+    what is not JSON and `loaded_exports` records the files that are done; the inbox is left as it is.
+    """
+    area, sales, name = open_area(spark, area_dir), SalesTable(spark, target_table), F.col("name")
+    database = target_table.rpartition(".")[0] or spark.catalog.currentDatabase()
+    ledger, schema, kept = f"{database}.loaded_exports", StructType.fromDDL(EXPORTED_LINE), (*FILE, "place")
+    waiting = file_manifest(spark, area, inbox, recursive=True).where(name.rlike(r"\.jsonl?\z"))
+    if spark.catalog.tableExists(ledger):
+        _quarantine_changed(waiting, spark.table(ledger), database)
+        waiting = waiting.join(spark.table(ledger), list(FILE), "anti")
+
+    lines = records.json_lines(waiting.where(name.endswith(".jsonl")).drop("modified"), area).drop("length")
+    documents = records.json_documents(waiting.where(name.endswith(".json")), area)
+    with staged(lines.unionByName(documents, allowMissingColumns=True)) as texts:
+        append_once(texts.where("NOT readable").select(*FILE, "text"), f"{database}.unreadable_exports", FILE)
+        exported = records.line_records(texts.where("readable AND place IS NOT NULL"), schema, kept)
+        exported = exported.union(records.document_records(texts.where("place IS NULL"), schema, kept))
+        origin = F.struct(F.col("modified").alias("landed"), F.concat_ws("/", *FILE).alias("path"), "place")
+        versioned = exported.join(waiting, list(FILE)).withColumn(EXPORT_ORIGIN, origin)
+        merged = sales.merge(sales.changes(versioned, loaded_at, EXPORT_ORIGIN), version=EXPORT_ORIGIN)
+
+    copies = copy_files(waiting, area, inbox, f"{LOADED}/{loaded_at:%Y%m%d}", staging_folder=f"{LOADED}/.copying")
+    create_table(spark, ledger, copies.schema)
+    append_table(copies, ledger)
+    return merged
+
+
+def encode_files(spark: SparkSession, area_dir: AreaOrPath, output_dir: str | None = None) -> DataFrame:
     """Store every file of the area as Base64 text in `encoded_files`, for systems that take only text."""
     area = open_area(spark, area_dir)
     encoded = records.base64_files(file_manifest(spark, area, recursive=True), area)
@@ -75,7 +148,7 @@ def encode_files(spark: SparkSession, area_dir: str, output_dir: str | None = No
 
 
 def archive_inbox(
-    spark: SparkSession, area_dir: str, output_dir: str | None = None, load_date: date = REPORT_DATE
+    spark: SparkSession, area_dir: AreaOrPath, output_dir: str | None = None, load_date: date = REPORT_DATE
 ) -> DataFrame:
     """File what lies directly in the inbox under `inbox/archive/<yyyyMMdd>`, and return that day's filings.
 
@@ -87,7 +160,7 @@ def archive_inbox(
     waiting = file_manifest(spark, area, INBOX)
     if spark.catalog.tableExists(ledger):
         waiting = waiting.join(spark.table(ledger), waiting.columns, "anti")
-    copies = copy_files(waiting, area, target, staging_folder=f"{ARCHIVE}/.copying")
+    copies = copy_files(waiting, area, INBOX, target, staging_folder=f"{ARCHIVE}/.copying")
     with staged(copies.withColumns({"target_folder": F.lit(target), "filed_at": F.current_timestamp()})) as filed:
         create_table(spark, ledger, filed.schema)
         append_table(filed, ledger)
@@ -99,16 +172,26 @@ def archive_inbox(
     )
 
 
-def stream_exports(spark: SparkSession, area_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_exports(spark: SparkSession, area_dir: AreaOrPath, output_dir: str | None = None) -> DataFrame:
     """Load each .jsonl file exactly once into `landed_lines`, filed by the day it landed, and return all records."""
     area, output_dir = open_area(spark, area_dir), output_dir or scratch_folder(spark)
     schema, arrivals = StructType.fromDDL(EXPORTED_LINE), f"{output_dir}/arrivals"
-    announce_files(_files_ending(spark, area, ".jsonl"), arrivals)
+    exports, ran_before = _files_ending(spark, area, ".jsonl"), exists(spark, arrivals)
+    announced = announce_files(exports, arrivals)
+    if ran_before:
+        _quarantine_changed(exports, announced, open_database(spark, output_dir))
     lines = ingest_json_lines(
         spark, area, arrivals, schema, f"{output_dir}/landed_lines", f"{output_dir}/checkpoints/landed_lines"
     )
     return lines.where(F.col("outcome") == "loaded").select(*FILE, *schema.names, "load_date")
 
 
+def _quarantine_changed(files: DataFrame, loaded: DataFrame, database: str) -> DataFrame:
+    changed = save_table(changed_files(files, loaded), f"{database}.changed_files")
+    if count := changed.count():
+        log.warning("%d files changed after they were loaded; see %s.changed_files", count, database)
+    return changed
+
+
 def _files_ending(spark: SparkSession, area: FileArea, suffix: str) -> DataFrame:
     return file_manifest(spark, area, recursive=True).where(F.col("name").endswith(suffix))

@@ -1,6 +1,7 @@
 """Handing sales lines on to other systems, as views and as files."""
 
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,26 +9,25 @@ from tallyhouse.operators.calendar import clip_to_bounds, date_bounds
 from tallyhouse.operators.cleaning import filter_range, rename_columns
 from tallyhouse.operators.merge import union_history_sql
 from tallyhouse.operators.ranking import ascending, descending, number_rows
-from tallyhouse.plans.conventions import FISCAL_START
+from tallyhouse.plans.conventions import FISCAL_START, SUPERSEDED_HISTORY, UNUSABLE_LINES
+from tallyhouse.plans.loads.sales_table import SalesTable
+from tallyhouse.runtime.folders import exists
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.datasets import attach_datasets, read_dataset
 from tallyhouse.sources.tables import open_database, read_table
 from tallyhouse.sources.views import publish_view
 
-# The order type that marks a line as unusable, and the posting days that the feed has superseded.
-UNUSABLE = "DO NOT USE"
-SUPERSEDED_DATE_KEYS = (20240201, 20240301, 20240401, 20240501)
 
-
-def union_current_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the view `all_sales` of current and historical lines, less marked and superseded ones."""
-    inputs = attach_datasets(spark, data_dir, ["invoice_feed", "invoice_lines"])
+def union_current_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Publish the view `all_sales` of the feed and the sales table, less marked and superseded lines."""
     query = union_history_sql(
-        current=f"{inputs}.invoice_feed",
-        history=f"{inputs}.invoice_lines",
+        current=f"{attach_datasets(spark, data_dir, ['invoice_feed'])}.invoice_feed",
+        history=SalesTable.name_for_view(spark, data_dir, output_dir, table),
         shown=["invoice_id", "line_no", "amount", "order_type AS order_kind", "date_key"],
-        exclusions={"order_type": [UNUSABLE]},
-        history_exclusions={"date_key": SUPERSEDED_DATE_KEYS},
+        exclusions=UNUSABLE_LINES,
+        history_exclusions=SUPERSEDED_HISTORY,
     )
     return publish_view(spark, f"{open_database(spark, output_dir)}.all_sales", query)
 
@@ -40,16 +40,26 @@ def clip_feed_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_sales_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fiscal_year: int = 2024
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fiscal_year: int = 2024,
+    table: str | None = None,
+    fiscal_start: int = FISCAL_START,
 ) -> DataFrame:
-    """Export a fiscal year's lines, largest first, to the new folder `sales_fy<year>`; file names follow the order."""
-    table = f"{attach_datasets(spark, data_dir, ['invoice_lines'])}.invoice_lines"
+    """Export a fiscal year's lines, largest first; file names follow the order.
+
+    Each run writes a new folder, `sales_fy<year>/run_0001` and so on, and leaves earlier extracts as they are.
+    """
+    table = table or f"{attach_datasets(spark, data_dir, ['invoice_lines'])}.invoice_lines"
     lines = read_table(spark, table, ["invoice_id", "line_no", "sale_date", "amount"])
-    start, end = date(fiscal_year - 1, FISCAL_START, 1), date(fiscal_year, FISCAL_START, 1)
+    start = date(fiscal_year - (fiscal_start > 1), fiscal_start, 1)
+    end = start.replace(year=start.year + 1)
     extract = rename_columns(filter_range(lines, "sale_date", start, end, closed="left"), {"amount": "sales"})
     order = [descending("sales"), *map(ascending, ["sale_date", "invoice_id", "line_no"])]
     numbered = number_rows(extract, order).select("position", *extract.columns)
 
-    folder = f"{output_dir or scratch_folder(spark)}/sales_fy{fiscal_year}"
+    home = f"{output_dir or scratch_folder(spark)}/sales_fy{fiscal_year}"
+    folder = next(path for run in count(1) if not exists(spark, path := f"{home}/run_{run:04d}"))
     numbered.write.parquet(folder)
     return spark.read.schema(numbered.schema).parquet(folder)

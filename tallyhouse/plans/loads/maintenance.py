@@ -1,4 +1,4 @@
-"""Appending to, altering and rewriting the stored sales table. Each job returns the table as read back."""
+"""Appending to, altering and rewriting the sales table, or any `table` by name. Each job returns it as read back."""
 
 import logging
 from datetime import datetime
@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_from_key, month_start_key
-from tallyhouse.operators.conform import overlong_columns
+from tallyhouse.operators.conform import conform_to_schema, overlong_columns
 from tallyhouse.operators.duplicates import distinct_rows
+from tallyhouse.operators.merge import latest_versions, upsert
+from tallyhouse.operators.partitioning import clustered
 from tallyhouse.plans.conventions import LOAD_TIME
-from tallyhouse.plans.loads.sales_table import SalesTable
+from tallyhouse.plans.loads.sales_table import CHANGE_NUMBER, LINE_KEY, VERSIONS, SalesTable
+from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources import tables
-from tallyhouse.sources.datasets import checked_dataset
+from tallyhouse.sources.datasets import check_schema, checked_dataset
 
 log = logging.getLogger(__name__)
 
@@ -20,52 +23,88 @@ REVIEW_COLUMNS = {"review_note": "varchar(255)", "source_system": "varchar(50)",
 
 
 def append_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    table: str | None = None,
 ) -> DataFrame:
     """Append every feed row to the sales table. A failed write raises and leaves the table as it was."""
     feed = checked_dataset(spark, data_dir, "invoice_feed")
-    sales = SalesTable(spark, data_dir, tables.open_database(spark, output_dir))
-    appended = tables.append_table(sales.conformed(feed, loaded_at), sales.name)
+    sales = SalesTable.open(spark, data_dir, tables.open_database(spark, output_dir), table)
+    appended = sales.append(sales.conformed(feed, loaded_at))
     log.info("appended the feed to %s", sales.name)
     return appended
 
 
-def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
     """Empty the sales table, then drop it and rebuild it with the columns and rows of the feed."""
     feed = checked_dataset(spark, data_dir, "invoice_feed")
-    sales = SalesTable(spark, data_dir, tables.open_database(spark, output_dir))
+    sales = SalesTable.open(spark, data_dir, tables.open_database(spark, output_dir), table)
     tables.clear_table(spark, sales.name)
     return tables.reload_table(feed, sales.name, replace_schema=True)
 
 
 def add_table_columns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    table: str | None = None,
 ) -> DataFrame:
     """Add three length-limited text columns, then append the feed. Rows that do not fit go to `overlong_feed`."""
     feed = checked_dataset(spark, data_dir, "invoice_feed")
     database = tables.open_database(spark, output_dir)
-    sales = SalesTable(spark, data_dir, database)
-    tables.add_columns(spark, sales.name, REVIEW_COLUMNS)
+    sales = SalesTable.open(spark, data_dir, database, table)
+    overlong = overlong_columns(tables.add_columns(spark, sales.name, REVIEW_COLUMNS).schema)
 
-    rows, overlong = sales.conformed(feed, loaded_at), overlong_columns(spark.table(sales.name).schema)
+    rows = sales.conformed(feed, loaded_at)
     refused = rows.where(F.size(overlong) > 0).withColumn("overlong_columns", overlong)
     tables.save_table(refused, f"{database}.overlong_feed")
-    return tables.append_table(rows.where(F.size(overlong) == 0), sales.name)
+    return sales.append(rows.where(F.size(overlong) == 0))
 
 
-def backfill_month_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_month_start(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
     """Give every line its posting date and the start of that month, as a date and as a key."""
-    sales = SalesTable(spark, data_dir, tables.open_database(spark, output_dir))
+    sales = SalesTable.open(spark, data_dir, tables.open_database(spark, output_dir), table)
     posted = date_from_key("date_key")
     added = {
         "posted_date": posted,
         "month_start": F.trunc(posted, "month"),
         "month_start_key": month_start_key("date_key"),
     }
-    return tables.backfill_columns(spark, sales.name, added)
+    tables.backfill_columns(spark, sales.name, added)
+    return sales.lines()
 
 
-def deduplicate_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deduplicate_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
     """Rewrite the sales table with one copy of each row."""
-    sales = SalesTable(spark, data_dir, tables.open_database(spark, output_dir))
-    return tables.reload_table(distinct_rows(spark.table(sales.name)), sales.name)
+    sales = SalesTable.open(spark, data_dir, tables.open_database(spark, output_dir), table)
+    distinct = distinct_rows(sales.stored(), keep_highest=list(VERSIONS))
+    tables.replace_partitions(clustered(distinct, tables.partition_columns(spark, sales.name)), sales.name)
+    return sales.lines()
+
+
+def apply_staged_feed(
+    spark: SparkSession, staging_table: str, target_table: str, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Merge a staging table into a sales table, fill `month_start`, drop repeated rows and empty the staging table.
+
+    Both are existing catalog tables, and neither gains a bookkeeping column. The three changes are chained into one
+    rewrite. A run that was stopped before the staging table was emptied can be repeated.
+    """
+    feed = tables.table_to_change(spark, staging_table)
+    check_schema(feed, "invoice_feed")
+    target = tables.add_columns(spark, target_table, {"month_start": "date"})
+    latest = latest_versions(feed, LINE_KEY, [CHANGE_NUMBER])
+    with staged(conform_to_schema(latest, target.schema, "created_on", loaded_at)) as changes:
+        filled = upsert(target, changes, LINE_KEY).withColumn("month_start", F.trunc(date_from_key("date_key"), "month"))
+        written = tables.reload_table(distinct_rows(filled), target_table)
+    tables.clear_table(spark, staging_table)
+    return written

@@ -1,51 +1,113 @@
-"""Merging the feed of new and corrected lines into the sales table."""
+"""Merging the feed of new and corrected lines into the sales table, or into any `table` by name."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import date_bounds, dim_date_full, join_date_dim
+from tallyhouse.operators.calendar import date_bounds, dim_date_full, fact_calendar_sql, join_date_dim
 from tallyhouse.operators.joins import Partners
-from tallyhouse.operators.measures import fiscal_year_span
-from tallyhouse.operators.merge import latest_versions
+from tallyhouse.operators.measures import span_totals
+from tallyhouse.operators.merge import latest_versions, union_history_sql
 from tallyhouse.operators.periods import Measure, Total, period_figures
 from tallyhouse.operators.restatement import group_totals, restate, restatements
-from tallyhouse.operators.spans import Period
-from tallyhouse.plans.conventions import FISCAL_START, LOAD_TIME, report
-from tallyhouse.plans.loads.sales_table import CHANGE_NUMBER, LINE_KEY, TrackedSalesTable
+from tallyhouse.operators.spans import Period, ToDate, TrailingMonths
+from tallyhouse.plans.conventions import FISCAL_START, LOAD_TIME, SUPERSEDED_HISTORY, UNUSABLE_LINES, report
+from tallyhouse.plans.loads.sales_table import CHANGE_NUMBER, LINE_KEY, SalesTable
 from tallyhouse.runtime.scratch import cached, staged
+from tallyhouse.sources import tables
 from tallyhouse.sources.datasets import attach_datasets, check_schema, checked_dataset
-from tallyhouse.sources.tables import drop_table, ensure_table, open_database, read_table, reload_table, save_table
+from tallyhouse.sources.tables import open_database, read_table, save_table
+from tallyhouse.sources.views import publish_view
 
 _PRODUCT_MONTH = ["product_id", "month_start"]
 
 
 def silver_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    table: str | None = None,
 ) -> DataFrame:
     """Upsert the feed into the sales table. Lines that came in several versions go to `rejected_feed` instead."""
     feed = read_table(spark, f"{attach_datasets(spark, data_dir, ['invoice_feed'])}.invoice_feed")
     check_schema(feed, "invoice_feed")
     database = open_database(spark, output_dir)
-    sales, ambiguous = TrackedSalesTable(spark, data_dir, database), F.col("ambiguous")
-    with staged(latest_versions(feed, LINE_KEY, CHANGE_NUMBER, flag="ambiguous")) as lines:
+    sales, ambiguous = SalesTable.open(spark, data_dir, database, table), F.col("ambiguous")
+    with staged(latest_versions(feed, LINE_KEY, [CHANGE_NUMBER], flag="ambiguous")) as lines:
         save_table(Partners(lines.where(ambiguous), LINE_KEY).join(feed, "semi"), f"{database}.rejected_feed")
-        return sales.merge(sales.conformed(lines.where(~ambiguous), loaded_at))
+        return sales.merge(sales.conformed(lines.where(~ambiguous), loaded_at, CHANGE_NUMBER))
 
 
 def silver_merge_preserve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    table: str | None = None,
 ) -> DataFrame:
     """Upsert the latest version of each line, keeping the stored creation time and whatever else the feed lacks."""
     feed = checked_dataset(spark, data_dir, "invoice_feed")
-    sales = TrackedSalesTable(spark, data_dir, open_database(spark, output_dir))
+    sales = SalesTable.open(spark, data_dir, open_database(spark, output_dir), table)
     not_in_feed = [name for name in sales.lines().columns if name not in feed.columns]
     return sales.merge(sales.changes(feed, loaded_at), preserve=not_in_feed)
 
 
+def load_then_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    history_table: str | None = None,
+    current_table: str | None = None,
+    fiscal_start: int = 7,
+) -> DataFrame:
+    """Correct the history from the feed, put new lines in a table of their own, and report on both through views.
+
+    The views `counted_sales` and `fiscal_calendar` are published first and follow the load by themselves. The
+    report, `branch_months`, has every branch's monthly, twelve-month and fiscal year-to-date sales by posting date.
+    """
+    feed, database = checked_dataset(spark, data_dir, "invoice_feed"), open_database(spark, output_dir)
+    history = SalesTable.open(spark, data_dir, database, history_table)
+    current_table = current_table or f"{database}.current_lines"
+    if not spark.catalog.tableExists(current_table):
+        SalesTable.create(history.lines().limit(0), current_table)
+    current = SalesTable(spark, current_table)
+
+    counted, calendar = f"{database}.counted_sales", f"{database}.fiscal_calendar"
+    shown = [*LINE_KEY, "date_key", "branch_id", "order_type", "amount"]
+    publish_view(spark, counted, union_history_sql(current.name, history.name, shown, UNUSABLE_LINES, SUPERSEDED_HISTORY))
+    publish_view(spark, calendar, fact_calendar_sql(counted, "date_key", fiscal_start))
+
+    with staged(history.changes(feed, loaded_at)) as changes:
+        merge = history.plan_merge(changes)
+        current.merge(current.conformed(merge.inserted, loaded_at, CHANGE_NUMBER))
+        history.write_merge(merge, insert=False)
+
+    month_start = F.trunc("date", "month").alias("month_start")
+    with staged(spark.table(calendar).select("date_key", month_start, "fiscal_year")) as days:
+        posted = spark.table(counted).groupBy("branch_id", "date_key").agg(F.sum("amount").alias("amount"))
+        totals = span_totals(
+            join_date_dim(posted, days, "date_key", key="date_key", how="inner"),
+            Measure("month_start", "amount", ["branch_id"], calendar=date_bounds(days, "month_start")),
+            sales=Period(),
+            sales_12m=TrailingMonths(12),
+            fiscal_ytd_sales=ToDate(12, start_month=fiscal_start),
+        )
+        months = totals.withColumnRenamed("period_start", "month_start")
+        months = join_date_dim(months, days.drop("date_key").distinct(), "month_start", key="month_start")
+        rows = report(months, "branch_id", "month_start", "fiscal_year", "sales", "sales_12m", "fiscal_ytd_sales")
+        return save_table(rows, f"{database}.branch_months")
+
+
 def nightly_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    table: str | None = None,
+    fiscal_start: int = FISCAL_START,
 ) -> DataFrame:
     """Merge the feed, rebuild the `calendar` and publish each branch's monthly and fiscal year-to-date sales.
 
@@ -53,18 +115,19 @@ def nightly_refresh(
     """
     feed = checked_dataset(spark, data_dir, "invoice_feed")
     database = open_database(spark, output_dir)
-    sales = TrackedSalesTable(spark, data_dir, database)
+    sales = SalesTable.open(spark, data_dir, database, table)
     sales.merge(sales.changes(feed, loaded_at))
 
     with cached(group_totals(_by_month(sales.lines()), ["branch_id", "month_start"], "amount")) as months:
         today = loaded_at.date()
         years = [day.year for day in (today, *date_bounds(months, "month_start").first()) if day]
-        calendar = save_table(dim_date_full(spark, min(years), today, max(years), FISCAL_START), f"{database}.calendar")
+        calendar = save_table(dim_date_full(spark, min(years), today, max(years), fiscal_start), f"{database}.calendar")
 
+        fiscal_year = ToDate(12, start_month=fiscal_start)
         figures = period_figures(
             months,
             Measure("month_start", "total", ["branch_id"], periods_with=F.lit(True)),
-            {"lines": Total(Period(), "row_count"), "sales": Total(Period()), "to_date": Total(fiscal_year_span())},
+            {"lines": Total(Period(), "row_count"), "sales": Total(Period()), "to_date": Total(fiscal_year)},
         )
         rows = report(
             join_date_dim(figures, calendar.select("date", "fiscal_year"), "period_start"),
@@ -79,46 +142,49 @@ def nightly_refresh(
 
 
 def restated_month_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = LOAD_TIME,
+    table: str | None = None,
 ) -> DataFrame:
     """Merge the feed, correct `monthly_product_totals` and list the months that changed in `restated_months`.
 
-    Only the lines that the feed touches are added up again. The changes and their corrections are stored
-    before either is applied, so the next run can finish one that was stopped in between.
+    Only the lines that the feed touches are added up again, unless another job has changed the table meanwhile. The
+    changes and their corrections are stored before either is applied, so the next run can finish a stopped one.
     """
     feed = checked_dataset(spark, data_dir, "invoice_feed")
     database = open_database(spark, output_dir)
-    sales = TrackedSalesTable(spark, data_dir, database)
+    sales = SalesTable.open(spark, data_dir, database, table)
     totals, changes, corrections = (
-        f"{database}.{table}" for table in ("monthly_product_totals", "last_changes", "pending_corrections")
+        f"{database}.{name}" for name in ("monthly_product_totals", "last_changes", "pending_corrections")
     )
-    ensure_table(group_totals(_by_month(sales.lines()), _PRODUCT_MONTH, "amount"), totals)
-
-    def prepare() -> None:
-        changed = save_table(sales.changes(feed, loaded_at), changes)
-        with sales.preview(changed, ["product_id", "sale_date", "amount"]) as (before, after):
-            removed, added = _by_month(before), _by_month(after)
-            save_table(restatements(spark.table(totals), removed, added, _PRODUCT_MONTH, "amount"), corrections)
-
-    def apply() -> DataFrame:
-        applied = spark.table(corrections)
-        sales.merge(spark.table(changes))
-        reload_table(restate(spark.table(totals), applied, _PRODUCT_MONTH), totals)
-        rows = report(
-            applied.where("old_row_count != new_row_count OR old_total IS DISTINCT FROM new_total"),
-            *_PRODUCT_MONTH,
-            old_lines="old_row_count",
-            new_lines="new_row_count",
-            old_sales="old_total",
-            new_sales="new_total",
-        )
-        listed = save_table(rows, f"{database}.restated_months")
-        drop_table(spark, corrections)
-        return listed
-
-    left_over = apply() if spark.catalog.tableExists(corrections) else None
-    prepare()
-    return apply() if left_over is None else save_table(left_over.union(apply()), f"{database}.restated_months")
+    was_stopped = spark.catalog.tableExists(corrections) and not tables.table_to_change(spark, corrections).isEmpty()
+    if was_stopped:
+        sales.merge(sales.conformed(tables.table_to_change(spark, changes), loaded_at, CHANGE_NUMBER))
+    if was_stopped or not tables.is_in_step(spark, totals, sales.name):
+        save_table(group_totals(_by_month(sales.lines()), _PRODUCT_MONTH, "amount"), totals)
+
+    merge = sales.plan_merge(save_table(sales.changes(feed, loaded_at), changes), ["product_id", "sale_date", "amount"])
+    removed, added = _by_month(merge.removed()), _by_month(merge.added())
+    with staged(restatements(spark.table(totals), removed, added, _PRODUCT_MONTH, "amount")) as found:
+        tables.create_table(spark, corrections, found.schema)
+        unlisted = tables.append_table(found, corrections)
+        tables.reload_table(restate(spark.table(totals), found, _PRODUCT_MONTH), totals)
+    sales.write_merge(merge)
+    tables.mark_in_step(spark, totals, sales.name)
+
+    rows = report(
+        unlisted.where("old_row_count != new_row_count OR old_total IS DISTINCT FROM new_total"),
+        *_PRODUCT_MONTH,
+        old_lines="old_row_count",
+        new_lines="new_row_count",
+        old_sales="old_total",
+        new_sales="new_total",
+    )
+    listed = save_table(rows, f"{database}.restated_months")
+    tables.clear_table(spark, corrections)
+    return listed
 
 
 def _by_month(lines: DataFrame) -> DataFrame:

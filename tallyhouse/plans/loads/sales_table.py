@@ -1,75 +1,94 @@
-"""The stored sales tables that the load jobs share. On first use each is filled from the sales history."""
+"""The one stored sales table that all load jobs change."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import conform_to_schema
-from tallyhouse.operators.merge import key_block, latest_versions, rows_at_stake, upsert
-from tallyhouse.operators.partitioning import is_clustered
-from tallyhouse.runtime.scratch import staged
-from tallyhouse.sources.datasets import checked_dataset
-from tallyhouse.sources.tables import ensure_table, merge_into, save_table, touched_partitions
+from tallyhouse.operators.merge import Upsert, key_block, latest_versions
+from tallyhouse.operators.partitioning import clustered, is_clustered
+from tallyhouse.sources import tables
+from tallyhouse.sources.datasets import attach_datasets, checked_dataset
 
 LINE_KEY = ["invoice_id", "line_no"]
-CHANGE_NUMBER = ["feed_id"]
 
+# A line remembers the feed row and the till export that last changed it, so that neither is applied twice.
+CHANGE_NUMBER, EXPORT_ORIGIN = "feed_id", "export_origin"
+VERSIONS = {CHANGE_NUMBER: "bigint", EXPORT_ORIGIN: "struct<landed: timestamp_ntz, path: string, place: bigint>"}
 
-class SalesTable:
-    """The table `invoice_lines`, with exactly the columns of the history, for appends and whole-table changes."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, database: str):
-        self.spark, self.name = spark, f"{database}.invoice_lines"
-        ensure_table(checked_dataset(spark, data_dir, "invoice_lines"), self.name)
-
-    def conformed(self, feed: DataFrame, loaded_at: datetime) -> DataFrame:
-        """Feed rows in the table's columns, stamped with the load time."""
-        return conform_to_schema(feed, self.spark.table(self.name).schema, "created_on", loaded_at)
+_BLOCK = "invoice_block"
 
 
-class TrackedSalesTable:
-    """The sales lines as the merges keep them, in `current_lines`.
+class SalesTable:
+    """A catalog table of sales lines.
 
-    Each line remembers the `feed_id` that last changed it, so a change that comes again or late is ignored
-    and any load can be rerun. Lines are partitioned by blocks of invoices, so a load rewrites only the
-    blocks that it touches.
+    One that this library made is partitioned by blocks of invoices, so a merge rewrites only the blocks that it
+    touches. Any other table works too; a merge adds to it the column in which it keeps each line's version.
     """
 
-    _BLOCK = "invoice_block"
-
-    def __init__(self, spark: SparkSession, data_dir: str, database: str):
-        self.spark, self.name = spark, f"{database}.current_lines"
-        history = checked_dataset(spark, data_dir, "invoice_lines")
-        self._line_columns = history.columns
-        tracked = history.withColumns({"feed_id": F.lit(None).cast("long"), self._BLOCK: key_block("invoice_id")})
-        if not spark.catalog.tableExists(self.name):
-            save_table(tracked, self.name, self._BLOCK, shuffle=not is_clustered(tracked, self._BLOCK))
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self._partitions = tables.partition_columns(spark, name)
+        self._blocks = self._partitions if self._partitions == [_BLOCK] else []
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, database: str, name: str | None = None) -> "SalesTable":
+        """The table `name`, by default the database's `invoice_lines`. If new, it is filled from the sales history."""
+        name = name or f"{database}.invoice_lines"
+        if spark.catalog.tableExists(name):
+            return cls(spark, name)
+        return cls.create(checked_dataset(spark, data_dir, "invoice_lines"), name)
+
+    @classmethod
+    def create(cls, lines: DataFrame, name: str) -> "SalesTable":
+        placed = lines.withColumns({CHANGE_NUMBER: F.lit(None).cast("bigint"), _BLOCK: key_block("invoice_id")})
+        tables.save_table(placed, name, [_BLOCK], shuffle=not is_clustered(placed, _BLOCK))
+        return cls(lines.sparkSession, name)
+
+    @classmethod
+    def name_for_view(cls, spark: SparkSession, data_dir: str, output_dir: str | None, name: str | None) -> str:
+        """The table for a view to follow. Where no later load could change one, the history is read where it lies."""
+        if output_dir or name:
+            return cls.open(spark, data_dir, tables.open_database(spark, output_dir), name).name
+        return f"{attach_datasets(spark, data_dir, ['invoice_lines'])}.invoice_lines"
+
+    def stored(self) -> DataFrame:
+        return tables.table_to_change(self.spark, self.name)
 
     def lines(self) -> DataFrame:
         """The current rows, without the bookkeeping columns."""
-        return self.spark.table(self.name).select(*self._line_columns)
-
-    def conformed(self, feed: DataFrame, loaded_at: datetime) -> DataFrame:
-        """Feed rows in the table's columns, stamped with the load time."""
-        placed = feed.withColumn(self._BLOCK, key_block("invoice_id"))
-        return conform_to_schema(placed, self.spark.table(self.name).schema, "created_on", loaded_at)
-
-    def changes(self, feed: DataFrame, loaded_at: datetime) -> DataFrame:
-        """The latest version of each line in the feed, in the table's columns."""
-        return self.conformed(latest_versions(feed, LINE_KEY, CHANGE_NUMBER), loaded_at)
-
-    @contextmanager
-    def preview(self, changes: DataFrame, shown: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Some columns of the lines that `merge` would touch: as they are, and as they would be with the new ones."""
-        needed = [*LINE_KEY, *CHANGE_NUMBER, *shown]
-        blocks = touched_partitions(self.spark.table(self.name), changes, self._BLOCK).select(*needed)
-        with staged(rows_at_stake(blocks, changes, LINE_KEY, CHANGE_NUMBER)) as before:
-            yield before, upsert(before, changes.select(*needed), LINE_KEY, version=CHANGE_NUMBER)
-
-    def merge(self, changes: DataFrame, preserve: Sequence[str] = ()) -> DataFrame:
-        """Apply the result of `changes` or `conformed`, and return the `lines` afterwards."""
-        merge_into(self.spark, self.name, changes, LINE_KEY, preserve, CHANGE_NUMBER)
+        return self.stored().drop(*VERSIONS, _BLOCK)
+
+    def conformed(self, rows: DataFrame, loaded_at: datetime, version: str | None = None) -> DataFrame:
+        """Rows in the table's columns, stamped with the load time. The table gains the `version` column it lacks."""
+        schema = tables.add_columns(self.spark, self.name, {version: VERSIONS[version]} if version else {}).schema
+        stamp = "created_on" if "created_on" in schema.names else None
+        return conform_to_schema(rows.withColumn(_BLOCK, key_block("invoice_id")), schema, stamp, loaded_at)
+
+    def changes(self, rows: DataFrame, loaded_at: datetime, version: str = CHANGE_NUMBER) -> DataFrame:
+        """The latest version of each line among the rows, in the table's columns."""
+        return self.conformed(latest_versions(rows, LINE_KEY, [version]), loaded_at, version)
+
+    def merge(self, changes: DataFrame, preserve: Sequence[str] = (), version: str = CHANGE_NUMBER) -> DataFrame:
+        """Apply the result of `changes`, and return the `lines` afterwards."""
+        kept = [*preserve, *(other for other in VERSIONS if other != version)]
+        tables.merge_into(self.spark, self.name, changes, LINE_KEY, kept, [version], keyed_partitions=self._blocks)
+        return self.lines()
+
+    def plan_merge(self, changes: DataFrame, watched: Sequence[str] = ()) -> Upsert:
+        """What merging stored `changes` of the feed would do, to be looked at before `write_merge`."""
+        target = tables.touched_partitions(self.stored(), changes, self._blocks)
+        return Upsert(target, changes, LINE_KEY, [CHANGE_NUMBER], watched=watched)
+
+    def write_merge(self, merge: Upsert, insert: bool = True) -> None:
+        rows = merge.existing([EXPORT_ORIGIN], self._partitions)
+        if insert:
+            rows = rows.unionByName(clustered(merge.inserted, self._partitions))
+        (tables.replace_partitions if self._blocks else tables.reload_table)(rows, self.name)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `conformed` rows, and return the `lines` afterwards."""
+        tables.append_table(clustered(rows, self._partitions), self.name)
         return self.lines()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.conventions import LOAD_TIME
-from tallyhouse.plans.loads.sales_table import TrackedSalesTable
+from tallyhouse.plans.loads.sales_table import SalesTable
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.datasets import stream_dataset
 from tallyhouse.sources.tables import open_database
@@ -19,17 +19,18 @@ def stream_silver_merge(
     output_dir: str | None = None,
     loaded_at: datetime = LOAD_TIME,
     files_per_batch: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Merge the feed into the sales table as it arrives; late and repeated deliveries change nothing.
 
     The table itself knows which change each line has, so the stream needs no state and no watermark.
     """
     output_dir = output_dir or scratch_folder(spark)
-    sales = TrackedSalesTable(spark, data_dir, open_database(spark, output_dir))
+    sales = SalesTable.open(spark, data_dir, open_database(spark, output_dir), table)
     apply_batches(
         stream_dataset(spark, data_dir, "invoice_feed", files_per_batch),
-        lambda feed: sales.merge(sales.changes(feed, loaded_at)),
-        checkpoint=f"{output_dir}/checkpoints/current_lines",
+        lambda feed, _: sales.merge(sales.changes(feed, loaded_at)),
+        checkpoint=f"{output_dir}/checkpoints/{table or 'invoice_lines'}",
     )
     return sales.lines()
 

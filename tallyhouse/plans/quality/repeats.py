@@ -1,25 +1,52 @@
-"""How unique the rows, keys and columns of the lakehouse are."""
+"""How unique the rows, keys and columns of the lakehouse are, and whether its tables fit together."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import duplicates
+from tallyhouse.operators.calendar import dim_date_fixed
 from tallyhouse.operators.profiling import column_profile
+from tallyhouse.operators.relationships import Relationship, key_usage, orphan_keys, usage_summary
 from tallyhouse.plans.loads.sales_table import LINE_KEY
+from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.datasets import SCHEMAS, attach_datasets, discover_dataset, read_dataset
-from tallyhouse.sources.tables import list_tables, read_table
+from tallyhouse.sources.tables import list_tables, open_database, read_table, save_table
 
 FACTS = ("invoice_lines", "invoice_feed", "stock_snapshots")
 
+# Each is `fact.column=dimension.column`. The dimension `calendar` is the fixed one, from 2009 to 2049.
+RELATIONSHIPS = (
+    *(f"{fact}.product_id=products.product_id" for fact in (*FACTS, "gauge_readings")),
+    *(f"{fact}.branch_id=branches.branch_id" for fact in FACTS),
+    *(f"{fact}.sale_date=calendar.date" for fact in ("invoice_lines", "invoice_feed")),
+    *(f"{fact}.date_key=calendar.date_key" for fact in ("invoice_lines", "invoice_feed")),
+    "stock_snapshots.snapshot_date=calendar.date",
+)
+
 
 def duplicate_audit(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """How many rows of each table are exact repeats, in the input datasets or in any other `database`."""
-    database = database or attach_datasets(spark, data_dir, SCHEMAS)
+    """How many rows of each table are exact repeats, in the reporting datasets or in any other `database`."""
+    database = database or attach_datasets(spark, data_dir, SCHEMAS.keys() - {"xml_files"})
     tables = {name: read_table(spark, f"{database}.{name}") for name in list_tables(spark, database)}
     if not tables:
         raise ValueError(f"{database} has no tables")
     return duplicates.duplicate_audit(tables)
 
 
+def relationship_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, relationships: Sequence[str] = RELATIONSHIPS
+) -> DataFrame:
+    """How many rows of each fact find their dimension. The keys that would drop out of a report go to `orphan_keys`."""
+    parsed = list(dict.fromkeys(Relationship(*text.replace("=", ".").split(".")) for text in relationships))
+    names = {name for each in parsed for name in (each.fact_table, each.dimension)} - {"calendar"}
+    tables = {name: (read_dataset if name in SCHEMAS else discover_dataset)(spark, data_dir, name) for name in names}
+    database = open_database(spark, output_dir)
+    with staged(key_usage({**tables, "calendar": dim_date_fixed(spark)}, parsed)) as usage:
+        save_table(orphan_keys(usage), f"{database}.orphan_keys")
+        return save_table(usage_summary(usage), f"{database}.relationship_audit")
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the sales history holds more than once, compared in whatever columns it has."""
     return duplicates.duplicate_rows(discover_dataset(spark, data_dir, "invoice_lines"))

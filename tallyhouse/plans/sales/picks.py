@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
+from tallyhouse.operators.measures import year_end_before
 from tallyhouse.operators.selections import key_range, labelled_range, selection_totals, total_by_ranges
 from tallyhouse.operators.spans import KeysBefore, MonthsBefore
-from tallyhouse.plans.conventions import report
+from tallyhouse.plans.conventions import FISCAL_START, report
 from tallyhouse.sources.datasets import read_dataset
 
 
@@ -18,12 +19,12 @@ def range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(totals, "pick_id", "product_id", line_count="row_count", sales="total")
 
 
-def period_selector_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_selector_sales(spark: SparkSession, data_dir: str, fiscal_start: int = FISCAL_START) -> DataFrame:
     """For every selection and branch, the sales measure that the selection's period label picks."""
     totals = selection_totals(
         read_dataset(spark, data_dir, "invoice_lines"),
         read_dataset(spark, data_dir, "slicer_picks"),
-        {"sales": labelled_range("period_label", "from_date", "to_date")},
+        {"sales": labelled_range("period_label", "from_date", "to_date", year_end_before(fiscal_start))},
         on="sale_date",
         value="amount",
         by=["branch_id"],

@@ -19,9 +19,9 @@ def branch_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(series, "branch_id", "date", line_count="row_count", sales="total")
 
 
-def fiscal_quarter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_quarter_sales(spark: SparkSession, data_dir: str, fiscal_start: int = FISCAL_START) -> DataFrame:
     """Sales by territory, product category and fiscal quarter. Lines that a dimension lacks count under null."""
-    lines = read_dataset(spark, data_dir, "invoice_lines").withColumns(dates.fiscal_parts("sale_date", FISCAL_START))
+    lines = read_dataset(spark, data_dir, "invoice_lines").withColumns(dates.fiscal_parts("sale_date", fiscal_start))
     fact = lines.select("product_id", "branch_id", "fiscal_year", "fiscal_quarter", F.lit(1).alias("lines"), "amount")
     for dataset, key, attribute in (("branches", "branch_id", "territory"), ("products", "product_id", "category")):
         fact = look_up(fact, read_dataset(spark, data_dir, dataset).select(key, attribute), key, ["lines", "amount"])

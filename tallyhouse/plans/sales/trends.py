@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import fiscal_parts
 from tallyhouse.operators import measures
-from tallyhouse.operators.calendar import date_bounds
 from tallyhouse.operators.forecast import forecast_backtest
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.periods import Measure
@@ -27,34 +26,38 @@ _SCORECARD_COLUMNS = {
 }
 
 
-def sales_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fiscal_start: int = FISCAL_START
+) -> DataFrame:
     """Publish each product category's monthly sales with trailing and to-date totals and growth on last year."""
-    lines = _lines(spark, data_dir)
-    months = lines.select("product_id", F.trunc("sale_date", "month").alias("sale_date"), "amount")
+    months = _lines(spark, data_dir).select("product_id", F.trunc("sale_date", "month").alias("sale_date"), "amount")
     categories = read_dataset(spark, data_dir, "products").select("product_id", "category")
-    card = measures.scorecard(
-        look_up(months, categories, "product_id", sums=["amount"]),
-        _sales_by("category", calendar=date_bounds(lines, "sale_date")),
-    )
+    by_category = look_up(months, categories, "product_id", sums=["amount"])
+    card = measures.scorecard(by_category, _sales_by("category"), measures.year_end_before(fiscal_start))
     rows = report(card, "category", month_start="period_start", sales="total", **_SCORECARD_COLUMNS)
     return save_table(rows, f"{open_database(spark, output_dir)}.sales_scorecard")
 
 
-def account_scorecard_as_of(spark: SparkSession, data_dir: str, as_of: date = SCORECARD_DATE) -> DataFrame:
+def account_scorecard_as_of(
+    spark: SparkSession, data_dir: str, as_of: date = SCORECARD_DATE, fiscal_start: int = FISCAL_START
+) -> DataFrame:
     """The scorecard of every account at one date, as a report shows it for a selection."""
-    card = measures.scorecard(_lines(spark, data_dir), _sales_by("account_id", as_of=as_of))
+    year_end = measures.year_end_before(fiscal_start)
+    card = measures.scorecard(_lines(spark, data_dir), _sales_by("account_id", as_of=as_of), year_end)
     return report(card, "account_id", mtd_sales="total", **_SCORECARD_COLUMNS, mom_growth="mom_growth")
 
 
-def branch_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_daily_scorecard(spark: SparkSession, data_dir: str, fiscal_start: int = FISCAL_START) -> DataFrame:
     """The scorecard of every branch for every day, so that a report can look any anchor date up."""
-    card = measures.scorecard(_lines(spark, data_dir), _sales_by("branch_id", grain="day"))
+    year_end = measures.year_end_before(fiscal_start)
+    card = measures.scorecard(_lines(spark, data_dir), _sales_by("branch_id", grain="day"), year_end)
     return report(card, "branch_id", date="anchor", sales="total", **_SCORECARD_COLUMNS)
 
 
-def branch_labelled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_labelled_periods(spark: SparkSession, data_dir: str, fiscal_start: int = FISCAL_START) -> DataFrame:
     """Each branch's sales under every period label at every month end: the table behind a period slicer."""
-    totals = measures.select_period(_lines(spark, data_dir), _sales_by("branch_id"), list(measures.labelled_spans()))
+    labels, year_end = list(measures.labelled_spans()), measures.year_end_before(fiscal_start)
+    totals = measures.select_period(_lines(spark, data_dir), _sales_by("branch_id"), labels, year_end)
     return report(totals, "branch_id", month_end="anchor", period_label="label", sales="total")
 
 
@@ -97,13 +100,14 @@ def year_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(totals, "account_id", month_start="period_start", sales="total", ytd_sales="to_date")
 
 
-def fiscal_year_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's sales since October 1, for every month."""
+def fiscal_year_to_date_sales(spark: SparkSession, data_dir: str, fiscal_start: int = FISCAL_START) -> DataFrame:
+    """Each product's sales since the start of the fiscal year, for every month."""
+    year_end = measures.year_end_before(fiscal_start)
     return report(
-        measures.fiscal_year_to_date(_lines(spark, data_dir), _sales_by("product_id")),
+        measures.fiscal_year_to_date(_lines(spark, data_dir), _sales_by("product_id"), year_end),
         "product_id",
         month_start="period_start",
-        fiscal_year=fiscal_parts("anchor", FISCAL_START)["fiscal_year"],
+        fiscal_year=fiscal_parts("anchor", fiscal_start)["fiscal_year"],
         fiscal_ytd_sales="to_date",
     )
 

@@ -76,8 +76,8 @@ def vendor_master_sync(spark: SparkSession, data_dir: str, output_dir: str | Non
     with _items(_records(spark, data_dir, "vendor"), database) as vendors:
         append_once(vendors.where(~numbered), f"{database}.unnumbered_vendors", ["response_id"])
         latest = latest_versions(vendors.where(numbered), key, origin).withColumn("record_block", key_block("recordno"))
-        create_table(spark, master, latest.schema, partition_by="record_block")
-        merged = merge_into(spark, master, latest, key, version=origin)
+        create_table(spark, master, latest.schema, partition_by=["record_block"])
+        merged = merge_into(spark, master, latest, key, version=origin, keyed_partitions=["record_block"])
     return merged.select("recordno", "vendorid", "name", "response_id", "received_at")
 
 

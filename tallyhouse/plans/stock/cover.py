@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import inventory
 from tallyhouse.operators.inventory import Stock
-from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.joins import fits_broadcast, look_up
 from tallyhouse.operators.periods import Measure
 from tallyhouse.plans.conventions import report
 from tallyhouse.sources.datasets import read_dataset
@@ -97,8 +98,12 @@ def prior_forward_l12m_doh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_cover_as_of(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSE) -> DataFrame:
-    """Each product's days on hand at one date, from that month's counts so far. It reads only 90 days of sales."""
-    sales, stock = _facts(spark, data_dir)
+    """Each product's days on hand at any one date, from each bin's latest count by then and 90 days of sales."""
+    sales, counted_on = read_dataset(spark, data_dir, "invoice_lines"), F.col("snapshot_date")
+    counts = read_dataset(spark, data_dir, "stock_snapshots").where(counted_on <= as_of)
+    counts = counts.groupBy("bin_id", counted_on, "product_id").agg(F.sum("inventory_value").alias("value"))
+    latest = counts.withColumn("is_latest", counted_on == F.max(counted_on).over(Window.partitionBy("bin_id")))
+    stock = Stock(latest.where("is_latest").withColumn("held_on", F.lit(as_of)), "held_on", "value")
     cover = inventory.backward_doh(sales, stock, Measure("sale_date", "amount", ["product_id"], as_of=as_of))
     return report(cover, "product_id", inventory_value="inventory", avg_daily_sales="daily_sales", doh="doh")
 
@@ -107,10 +112,12 @@ def inventory_cover_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish monthly stock, sales and days on hand by territory and product category, beside last year's."""
     territories = read_dataset(spark, data_dir, "branches").select("branch_id", "territory")
     categories = read_dataset(spark, data_dir, "products").select("product_id", "category")
+    few_territories, few_categories = fits_broadcast(territories), fits_broadcast(categories)
 
     def classified(dataset: str, day: str, value: str) -> DataFrame:
         fact = read_dataset(spark, data_dir, dataset).select("branch_id", "product_id", day, value)
-        return look_up(look_up(fact, territories, "branch_id", [value]), categories, "product_id", [value])
+        fact = look_up(fact, territories, "branch_id", [value], few_territories)
+        return look_up(fact, categories, "product_id", [value], few_categories)
 
     cover = inventory.stock_cover(
         classified("invoice_lines", "sale_date", "amount"),

@@ -1,8 +1,10 @@
--- The days on hand of each product counted in November 2024, at its last day.
+-- The days on hand of each product on November 30, 2024, by the latest count of each bin.
 WITH stock AS (
     SELECT product_id, sum(inventory_value)::DECIMAL(28, 2) AS inventory_value
-    FROM stock_snapshots
-    WHERE snapshot_date BETWEEN '2024-11-01' AND '2024-11-30'
+    FROM stock_snapshots counts
+    WHERE snapshot_date = (
+        SELECT max(snapshot_date) FROM stock_snapshots WHERE bin_id = counts.bin_id AND snapshot_date <= '2024-11-30'
+    )
     GROUP BY ALL
 ),
 daily AS (

@@ -28,9 +28,9 @@ def streams_per_day(spark: SparkSession, data_dir: str, today: date = REPORT_DAT
     )
 
 
-def fiscal_columns_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_columns_from_month(spark: SparkSession, data_dir: str, fiscal_start: int = FISCAL_START) -> DataFrame:
     """The fiscal period of each release, from its year and month, which may be known without the day."""
-    fiscal = dates.fiscal_from_month("release_year", "release_month", FISCAL_START)
+    fiscal = dates.fiscal_from_month("release_year", "release_month", fiscal_start)
     return report(
         _tracks(spark, data_dir).withColumns(fiscal),
         "track_id",

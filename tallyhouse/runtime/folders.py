@@ -1,6 +1,6 @@
 """The few folder operations that Spark's Python API lacks, on whatever file system a path names."""
 
-from contextlib import closing
+import re
 
 from pyspark.sql import SparkSession
 
@@ -22,26 +22,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the folders in `path`. Meant for tables, versions and partitions, not for data files."""
+    """Sorted names of the folders in `path`. Meant for the tables of a database, not for data files."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _resolve(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file, which appears whole or not at all."""
-    (file_system, location), (_, unfinished) = _resolve(spark, path), _resolve(spark, f"{path}.unfinished")
-    with closing(file_system.create(unfinished, False)) as stream:
-        stream.write(text.encode())
-    if not file_system.rename(unfinished, location):
-        raise OSError(f"could not create {path}")
+def holds_match(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether anything in the folder matches a glob pattern."""
+    file_system, location = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) + "/" + pattern)
+    return bool(file_system.globStatus(location))
 
 
 class OwnedFolder:

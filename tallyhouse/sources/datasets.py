@@ -13,6 +13,11 @@ _LINE = (
     "branch_id bigint, order_type string, quantity int, amount decimal(18,2)"
 )
 
+_FILE = "file_id bigint, folder string, name string, is_dir boolean, created_at timestamp_ntz, content binary"
+
+# Followed by a dataset's name, this setting names a catalog table that reports read in its place.
+TABLE_SETTING = "spark.tallyhouse.table."
+
 SCHEMAS = {
     "invoice_lines": f"{_LINE}, memo string, created_on timestamp_ntz",
     "invoice_feed": f"feed_id bigint, {_LINE}, source_system string, changed_at timestamp_ntz",
@@ -35,9 +40,7 @@ SCHEMAS = {
         "reading_id bigint, product_id bigint, characteristic string, measured_at timestamp_ntz, "
         "value double, lsl double, usl double"
     ),
-    "landed_files": (
-        "file_id bigint, folder string, name string, is_dir boolean, created_at timestamp_ntz, content binary"
-    ),
+    "landed_files": _FILE,
     "api_calls": (
         "call_id bigint, kind string, sent_at timestamp_ntz, sender_name string, sender_secret string, "
         "company_code string, slide_in string, user_name string, user_secret string, session_token string, "
@@ -47,6 +50,7 @@ SCHEMAS = {
         "response_id bigint, call_id bigint, received_at timestamp_ntz, http_status int, content_type string, "
         "body string"
     ),
+    "xml_files": _FILE,
 }
 
 
@@ -60,12 +64,15 @@ def dataset_path(folder: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The dataset under its declared schema, which spares Spark the job that infers one."""
+    if table := spark.conf.get(TABLE_SETTING + name, None):
+        return spark.table(table).select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(folder, name))
 
 
 def discover_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The dataset with whatever columns it has today."""
-    return spark.read.parquet(dataset_path(folder, name))
+    table = spark.conf.get(TABLE_SETTING + name, None)
+    return spark.table(table) if table else spark.read.parquet(dataset_path(folder, name))
 
 
 def checked_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:

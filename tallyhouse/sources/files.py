@@ -38,10 +38,15 @@ _ENTRY = "folder string, name string, is_dir boolean, length bigint, modified ti
 
 @dataclass(frozen=True)
 class FileArea:
-    """A folder tree on a mounted file system, HDFS or an object store. Paths in it are relative to its root."""
+    """A folder tree on a mounted file system, HDFS or an object store. Paths in it are relative to its root.
+
+    A store that was filled by copying knows only when that was. `times` may then name Parquet data with the `folder`,
+    `name` and true time (`landed`) of its files.
+    """
 
     file_system: fs.FileSystem
     root: str
+    times: str | None = None
 
     def path(self, *parts: str) -> str:
         return _joined(self.root, *parts)
@@ -64,8 +69,10 @@ class FileArea:
         return info.size, None if info.mtime_ns is None else info.mtime_ns // 1000
 
 
-def open_area(spark: SparkSession, path: str) -> FileArea:
-    """The tree under a path, which is resolved as Spark would resolve it."""
+def open_area(spark: SparkSession, path: str | FileArea) -> FileArea:
+    """The tree under a path, which is resolved as Spark would resolve it. An area is passed through."""
+    if isinstance(path, FileArea):
+        return path
     if not exists(spark, path):
         raise FileNotFoundError(path)
     scheme, _, rest = qualified(spark, path).partition(":")
@@ -92,7 +99,12 @@ def list_area(
     listings = [materialize(expand_rows(work, visit, _ENTRY))]
     while not (work := listings[-1].where("pending").select("folder", "name", "is_dir")).isEmpty():
         listings.append(materialize(expand_rows(spread(work), visit, _ENTRY)))
-    return reduce(DataFrame.union, listings).where("is_dir OR length IS NOT NULL").drop("pending")
+    # A pending file comes again in a later listing. One that has no size by then was deleted meanwhile.
+    listed = reduce(DataFrame.union, listings).where("is_dir OR length IS NOT NULL").drop("pending")
+    if not area.times:
+        return listed
+    timed = listed.join(spark.read.parquet(area.times), ["folder", "name"], "left")
+    return timed.withColumn("modified", F.coalesce("landed", "modified")).select(*listed.columns)
 
 
 def file_manifest(spark: SparkSession, area: FileArea, folder: str = "", recursive: bool = False) -> DataFrame:
@@ -116,7 +128,8 @@ def read_lines(
 ) -> DataFrame:
     """The columns of `files`, which include `folder`, `name` and `length`, with each `line` as bytes.
 
-    Lines end at LF. A large file is divided between tasks, and a line belongs to the part in which it starts.
+    Lines end at LF, and their `place` rises through the file.
+    A large file is divided between tasks, and a line belongs to the part in which it starts.
     Small files that agree in the `bundle_by` columns are read by the same task.
     """
     names = files.columns
@@ -127,28 +140,34 @@ def read_lines(
         with area.file_system.open_input_file(area.path(file["folder"], file["name"])) as handle:
             first, end = (_line_start(handle, offset, file["length"]) for offset in (start, start + split_bytes))
             if first < end:
-                yield *listed, handle.read_at(end - first, first)
+                yield *listed, first, handle.read_at(end - first, first)
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     parts = files.where(F.col("length") > 0).withColumn("_start", F.explode(starts))
     work = spread(parts, [*bundle_by, "_start"], None if files.isStreaming else _tasks_for(files))
-    blocks = expand_rows(work, read, f"{files.schema.toNullable().toDDL()}, _block binary")
+    blocks = expand_rows(work, read, f"{files.schema.toNullable().toDDL()}, _first bigint, _block binary")
     # Latin-1 maps bytes to characters one to one, so a line with broken UTF-8 cannot spoil its neighbours.
     lines = F.split(F.regexp_replace(F.decode("_block", "ISO-8859-1"), r"\n\z", ""), "\n")
-    return blocks.withColumn("line", F.explode(lines)).select(*names, F.encode("line", "ISO-8859-1").alias("line"))
+    numbered = blocks.select(*names, "_first", F.posexplode(lines).alias("_index", "line"))
+    place = (F.col("_first") + F.col("_index")).alias("place")
+    return numbered.select(*names, place, F.encode("line", "ISO-8859-1").alias("line"))
 
 
-def copy_files(files: DataFrame, area: FileArea, target_folder: str, staging_folder: str) -> DataFrame:
-    """Copy the listed files into one folder when the result is computed, replacing files of the same name.
+def copy_files(files: DataFrame, area: FileArea, source_folder: str, target_folder: str, staging_folder: str) -> DataFrame:
+    """Copy listed files from in or below one folder to the same places under another, replacing what is there.
 
-    Returns the columns of `files` with the `copied_length` and `sha256` read back from each copy. A copy is
-    written to `staging_folder` and then renamed, so a lost or repeated task leaves no partial file behind.
+    That happens when the result is computed: the columns of `files` with the `copied_length` and `sha256` read
+    back from each copy. A copy is written to `staging_folder` and then renamed, so a lost or repeated task
+    leaves no partial file behind.
     """
     names = files.columns
 
     def copy(*listed) -> Iterator[tuple]:
         file = dict(zip(names, listed))
-        unfinished, target = area.path(staging_folder, uuid.uuid4().hex), area.path(target_folder, file["name"])
+        parent = target_folder + file["folder"].removeprefix(source_folder)
+        unfinished, target = area.path(staging_folder, uuid.uuid4().hex), area.path(parent, file["name"])
+        if parent != target_folder:
+            area.file_system.create_dir(area.path(parent))
         area.file_system.copy_file(area.path(file["folder"], file["name"]), unfinished)
         area.file_system.move(unfinished, target)
         digest = hashlib.sha256()

@@ -25,7 +25,7 @@ def read_json(
 
 
 def json_lines(files: DataFrame, area: FileArea, bundle_by: Sequence[str] = FILE) -> DataFrame:
-    """The columns of `files` with the `text` of each line that is not blank, and whether it is `readable`."""
+    """The columns of `files` with the `place` and `text` of each line but blank ones, and if it is `readable`."""
     lines = _decoded(read_lines(files, area, bundle_by), "line", is_json_object("text"))
     return lines.where(strip_white_space("text") != "")
 
@@ -41,27 +41,36 @@ def line_records(lines: DataFrame, schema: StructType, keep: Sequence[str] = FIL
     return parsed.select(*keep, *typed_members("_record", schema))
 
 
-def document_records(documents: DataFrame, schema: StructType) -> DataFrame:
-    """The file and the typed members of each record in the readable rows of `json_documents`."""
-    records = documents.where("readable").select(*FILE, F.explode(json_records("text", schema)).alias("_record"))
-    return records.select(*FILE, *typed_members("_record", schema))
+def document_records(documents: DataFrame, schema: StructType, keep: Sequence[str] = FILE) -> DataFrame:
+    """The typed members of each record in the readable rows of `json_documents`; its `place` may be kept too."""
+    parsed = F.posexplode(json_records("text", schema)).alias("place", "_record")
+    return documents.where("readable").select(*FILE, parsed).select(*keep, *typed_members("_record", schema))
 
 
-def inferred_records(texts: DataFrame) -> DataFrame:
-    """The file and a column for every member found in the readable rows of `json_lines` and `json_documents`."""
-    value = F.parse_json("text")
+def inferred_records(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From rows of `json_lines` and `json_documents`, read once: the records, and the `text` of what is unreadable.
+
+    A record has its file and a column for every member found in any of them.
+    """
+    readable, value = F.col("readable"), F.parse_json("text")
     records = F.when(strip_white_space("text").startswith("["), value.cast("array<variant>")).otherwise(F.array(value))
+    parts = F.when(~readable, F.col("text")).alias("text"), F.explode_outer(F.when(readable, records)).alias("record")
     # Without this setting one record that repeats a member would fail the load.
     with temporary_settings(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = materialize(texts.where("readable").select(*FILE, F.explode(records).alias("record")))
-    return flatten_variants(parsed, "record")
+        parsed = materialize(texts.select(*FILE, *parts))
+    flattened = flatten_variants(parsed.where("record IS NOT NULL").drop("text"), "record")
+    return flattened, parsed.where("text IS NOT NULL").drop("record")
 
 
-def read_xml_records(
-    files: DataFrame, area: FileArea, row_tag: str, schema: StructType, where: Column | None = None
-) -> DataFrame:
-    """The file, `position` and chosen fields of each `row_tag` element in the well-formed files."""
-    records = item_rows(xml_records(read_files(files, area), "content", row_tag, schema), *FILE)
+def xml_documents(files: DataFrame, area: FileArea, row_tag: str, schema: StructType) -> DataFrame:
+    """Each file's `folder` and `file_name` with its records, for `xml_file_records`, or else an `xml_error`."""
+    contents = read_files(files, area).withColumnRenamed("name", "file_name")
+    return xml_records(contents, "content", row_tag, schema).drop("content")
+
+
+def xml_file_records(documents: DataFrame, where: Column | str | None = None) -> DataFrame:
+    """The file, `position` and fields of each record of `xml_documents` that meets a condition, if one is given."""
+    records = item_rows(documents, "folder", "file_name")
     return records if where is None else records.where(where)
 
 

@@ -1,44 +1,55 @@
-"""Parquet tables in the Spark catalog that can be rewritten while they are being read.
+"""Changing ordinary catalog tables, managed or external, with Spark's own inserts and overwrites.
 
-Spark cannot update a Parquet table or overwrite one that the query reads. Every rewrite therefore goes to a
-new folder, and the catalog is pointed at it once the write has succeeded. A failed write leaves the table as
-it was. A table partitioned by one integer column can have single partitions replaced in the same way.
+Spark cannot update a file table, so a change is an overwrite. Single partitions are replaced in place, when the
+write commits. A whole table is first computed into a staging table and then overwritten from there, so a failed
+computation changes nothing, and whoever changes the table next finishes a copy that was stopped.
 
-Nothing here deletes files; `superseded_folders` tells a retention job what it may drop. One writer per
-table is assumed.
+Neither is atomic for readers, and each table may have one writer at a time.
 """
 
 import hashlib
+import re
+import threading
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import column, quoted, sql_literal
-from tallyhouse.operators.conform import conform_to_schema, enforce_lengths, schema_ddl
+from tallyhouse.functions.columns import all_of, column, columns, quoted, sql_literal
+from tallyhouse.operators.conform import conform_to_schema, enforce_lengths
 from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import repeated_keys, upsert
 from tallyhouse.operators.partitioning import clustered
 from tallyhouse.runtime import folders
 from tallyhouse.runtime.scratch import scratch_folder, staged
-from tallyhouse.sources import versions
-from tallyhouse.sources.versions import Definition
+from tallyhouse.runtime.session import temporary_settings
+
+_STAGING_MARK = "__staged_"
+_SOURCE_STATE = "tallyhouse.source_state"
+
+# Under the wrong mode an overwrite empties other partitions, and all threads of a session share the setting.
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_overwriting = threading.Lock()
 
 
 def open_database(spark: SparkSession, folder: str | None = None) -> str:
     """The name of the database kept in `folder`, or of a new scratch database without one.
 
-    Tables that an earlier run wrote there are registered again if the catalog has forgotten them, so a job
-    can be restarted without a metastore.
+    If the catalog does not know the database, as in a new session without a metastore, the Parquet folders that
+    are already there become its tables.
     """
     location = folders.qualified(spark, folder or scratch_folder(spark))
     database = _database_name("tallyhouse", location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(location)}")
-    for entry in folders.subfolders(spark, location):
-        name = f"{database}.{entry.removesuffix(versions.SUFFIX)}"
-        if entry.endswith(versions.SUFFIX) and not spark.catalog.tableExists(name):
-            _register_again(spark, name)
+    if not spark.catalog.databaseExists(database):
+        found = _table_folders(spark, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(location)}")
+        for table in found:
+            _adopt(spark, f"{database}.{table}", f"{location}/{table}")
     return database
 
 
@@ -48,12 +59,12 @@ def attach_database(spark: SparkSession, folder: str, paths: Mapping[str, str])
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(scratch_folder(spark))}")
     for table, path in paths.items():
-        name, location = f"{database}.{table}", sql_literal(folders.qualified(spark, path))
-        found = schema_ddl(spark.read.parquet(path).schema)
-        # Other jobs may be reading the table, so it is defined anew only if its columns have changed.
-        if spark.catalog.tableExists(name) and schema_ddl(spark.table(name).schema) != found:
+        name, found = f"{database}.{table}", spark.read.parquet(path)
+        # Other jobs may be reading or attaching the table, so it is defined anew only if its columns have changed.
+        if spark.catalog.tableExists(name) and spark.table(name).dtypes != found.dtypes:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({found}) USING parquet LOCATION {location}")
+        with suppress(AnalysisException):
+            spark.catalog.createTable(name, folders.qualified(spark, path), "parquet", found.schema)
         spark.catalog.refreshTable(name)
     return database
 
@@ -71,65 +82,67 @@ def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = N
     return table if columns is None else table.select(*map(column, columns))
 
 
-def save_table(df: DataFrame, name: str, partition_by: str | None = None, shuffle: bool = True) -> DataFrame:
+def table_to_change(spark: SparkSession, name: str) -> DataFrame:
+    """A table as its writer must read it: after finishing an overwrite that was stopped, if there is one."""
+    database, _, table = name.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    for row in spark.sql(f"SHOW TABLES IN {database} LIKE '{table}{_STAGING_MARK}*'").collect():
+        _publish(spark, f"{database}.{row.tableName}", name)
+    return spark.table(name)
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    listed = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    return listed[listed.index("# col_name") + 1 :] if "# col_name" in listed else []
+
+
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), shuffle: bool = True) -> DataFrame:
     """Make `name` a table with exactly the columns and rows of `df`, and return it as read back.
 
-    `partition_by` names an integer column without nulls. Rows that are clustered by it need no `shuffle`.
+    `partition_by` applies if the table is new. Rows that are clustered by it need no `shuffle`.
     """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        table_to_change(spark, name)
+        return _overwrite(df, name)
     arranged = clustered(df, partition_by) if shuffle else df
-    return _replace(arranged, name, Definition(df.schema.toNullable(), partition_by))
-
-
-def ensure_table(initial: DataFrame, name: str) -> DataFrame:
-    """The table as it stands, saved from `initial` if this is its first use."""
-    spark = initial.sparkSession
-    return spark.table(name) if spark.catalog.tableExists(name) else save_table(initial, name)
+    arranged.write.saveAsTable(name, "parquet", "append", list(partition_by) or None, **_abandoned_folder(spark, name))
+    return spark.table(name)
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, partition_by: str | None = None) -> None:
+def create_table(spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table, unless there is one of that name."""
     if not spark.catalog.tableExists(name):
-        definition = Definition(schema.toNullable(), partition_by)
-        _register(spark, name, definition, [versions.write_empty(spark, name, definition)])
+        save_table(_no_rows(spark, schema), name, partition_by, shuffle=False)
 
 
 def reload_table(df: DataFrame, name: str, replace_schema: bool = False) -> DataFrame:
-    """Replace all rows of an existing table by `df`, which may be computed from that table.
+    """Replace all rows of an existing table by `df`, which may be computed from `table_to_change`.
 
-    The table keeps its columns unless `replace_schema` is set; then it is dropped and created anew.
+    The table keeps its columns unless `replace_schema` is set; then it is dropped and created anew if they differ.
     """
-    if replace_schema:
-        return save_table(df, name)
-    definition = describe_table(df.sparkSession, name)
-    return _replace(clustered(_fitted(df, definition.schema), definition.partition_by), name, definition)
+    schema = table_to_change(df.sparkSession, name).schema
+    return _overwrite(df if replace_schema else _fitted(df, schema), name)
 
 
 def clear_table(spark: SparkSession, name: str) -> DataFrame:
     """Take all rows out of a table and keep its columns."""
-    return reload_table(spark.table(name).limit(0), name)
-
-
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Take a table out of the catalog, and leave its files."""
-    _refuse_managed(spark, name)
-    versions.redefine(spark, name, Definition(StructType()))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return _insert_overwrite(_no_rows(spark, table_to_change(spark, name).schema), name, "static")
 
 
 def append_table(df: DataFrame, name: str) -> DataFrame:
     """Add rows to an existing table, matching columns by name. A failure raises and adds nothing."""
     spark = df.sparkSession
-    _fitted(df, spark.table(name).schema).write.insertInto(name)
+    _fitted(df, table_to_change(spark, name).schema).write.insertInto(name)
     return spark.table(name)
 
 
 def append_once(df: DataFrame, name: str, origin: Sequence[str]) -> DataFrame:
     """Append the rows whose `origin`, such as a file name, is new to a table that starts out empty."""
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        df = Partners(read_table(spark, name, origin).distinct(), origin).join(df, "anti")
-    create_table(spark, name, df.schema)
-    return append_table(df, name)
+    if not spark.catalog.tableExists(name):
+        return save_table(df, name)
+    return append_table(Partners(read_table(spark, name, origin).distinct(), origin).join(df, "anti"), name)
 
 
 def merge_into(
@@ -140,83 +153,93 @@ def merge_into(
     preserve: Sequence[str] = (),
     version: Sequence[str] = (),
     null_is_key: bool = False,
+    keyed_partitions: Sequence[str] = (),
 ) -> DataFrame:
     """Apply `upsert` to a stored table and return it as read back. Repeated source keys raise before any write.
 
-    Of a partitioned table only the partitions that the source has rows for are read and rewritten. Its
-    partition column must therefore follow from the key, as a `key_block` does.
+    `keyed_partitions` names partition columns that follow from the key, as a `key_block` does. Then only the
+    partitions that the source has rows for are read and rewritten.
     """
-    target, partition_by = spark.table(name), describe_table(spark, name).partition_by
+    target, partition_by = table_to_change(spark, name), partition_columns(spark, name)
+    if not set(keyed_partitions) <= set(partition_by):
+        raise ValueError(f"{name} is partitioned by {partition_by}, not by {list(keyed_partitions)}")
+    in_place = set(partition_by) <= set(keyed_partitions)
     with staged(_fitted(source, target.schema), spark) as changes:
         if not repeated_keys(changes, keys, null_is_key).isEmpty():
             raise ValueError(f"the source has several rows for one {tuple(keys)} of {name}")
-        if partition_by:
+        if in_place:
             target = touched_partitions(target, changes, partition_by)
         if target.isEmpty():
             merged = clustered(changes, partition_by)
         else:
             merged = upsert(target, changes, keys, preserve, version, null_is_key, clustered_by=partition_by)
-        return replace_partitions(merged, name) if partition_by else reload_table(merged, name)
+        return replace_partitions(merged, name) if in_place else reload_table(merged, name)
+
 
+def touched_partitions(table: DataFrame, changes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The partitions of a table that `changes` has rows for. Only their names are collected."""
+    touched = changes.select(*columns(partition_by)).distinct().collect() if partition_by else []
 
-def touched_partitions(table: DataFrame, changes: DataFrame, partition_by: str) -> DataFrame:
-    """The partitions of a table that `changes` has rows for. Only their numbers are collected."""
-    numbers = [row[0] for row in changes.select(column(partition_by)).distinct().collect()]
-    return table.where(column(partition_by).isin(numbers))
+    def is_touched(name: str) -> Column:
+        values = {row[name] for row in touched}
+        return column(name).isin(*values) | (column(name).isNull() & F.lit(None in values))
+
+    return table.where(all_of(map(is_touched, partition_by)))
 
 
 def replace_partitions(df: DataFrame, name: str) -> DataFrame:
-    """Replace the partitions for which `df`, which should be `clustered`, has rows. The others are not touched."""
+    """Replace the partitions for which `df`, which should be `clustered`, has rows; or a table without any, whole."""
     spark = df.sparkSession
-    definition = describe_table(spark, name)
-    if not definition.partition_by:
-        raise ValueError(f"{name} has no partitions")
-    _point_partitions(spark, name, versions.write(_fitted(df, definition.schema), name, definition, patch=True))
-    return spark.table(name)
+    if not partition_columns(spark, name):
+        return reload_table(df, name)
+    return _insert_overwrite(_fitted(df, table_to_change(spark, name).schema), name, "dynamic")
 
 
-def add_columns(spark: SparkSession, name: str, types: Mapping[str, str]) -> None:
+def add_columns(spark: SparkSession, name: str, types: Mapping[str, str]) -> DataFrame:
     """Add the nullable columns that a table lacks, without rewriting it. Writes enforce `varchar(n)`."""
-    present = spark.table(name).columns
+    present = table_to_change(spark, name).columns
     missing = [f"{quoted(added)} {data_type}" for added, data_type in types.items() if added not in present]
     if missing:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(missing)})")
-        versions.redefine(spark, name, describe_table(spark, name))
+        # Otherwise Spark would put the value of a variable in place of a name such as ${env:HOME}.
+        with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(missing)})")
+    return spark.table(name)
 
 
 def backfill_columns(spark: SparkSession, name: str, expressions: Mapping[str, Column]) -> DataFrame:
     """Set columns on every row of a table in one rewrite. Existing columns keep their types and limits."""
-    stored, partition_by = describe_table(spark, name)
-    filled = spark.table(name).withColumns(dict(expressions))
-    schema = StructType([*stored, *filled.schema.toNullable().fields[len(stored) :]])
-    return _replace(_fitted(filled, schema), name, Definition(schema, partition_by))
+    types = dict(spark.table(name).withColumns(dict(expressions)).dtypes)
+    filled = add_columns(spark, name, types).withColumns(dict(expressions))
+    moves_rows = any(partition in expressions for partition in partition_columns(spark, name))
+    return reload_table(filled, name) if moves_rows else replace_partitions(filled, name)
 
 
-def describe_table(spark: SparkSession, name: str) -> Definition:
-    """A table's columns, and the one by which it is partitioned, if any."""
-    listed = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
-    partitioning = listed[listed.index("# col_name") + 1 :] if "# col_name" in listed else []
-    if len(partitioning) > 1:
-        raise ValueError(f"{name} is partitioned by several columns; only one is supported")
-    return Definition(spark.table(name).schema, *partitioning)
-
-
-def superseded_folders(spark: SparkSession, name: str) -> list[str]:
-    """Folders of a table that later writes have replaced, for a retention job to drop once readers are done."""
-    every, live = list(versions.numbered(spark, name).values()), versions.live(spark, name)
-    superseded, replaced = every[: every.index(live[0])] if live else [], set()
-    for folder in reversed(live):
-        partitions = versions.partitions(spark, folder)
-        superseded += [f"{folder}/{partition}" for partition in partitions if partition in replaced]
-        replaced.update(partitions)
-    # A run that stopped between writing and publishing leaves the catalog pointing at older folders.
-    files = spark.table(name).inputFiles() if spark.catalog.tableExists(name) else []
-    in_use = [f"{folders.qualified(spark, unquote(parent))}/" for parent in {file.rpartition("/")[0] for file in files}]
-    return sorted(folder for folder in superseded if not any(used.startswith(f"{folder}/") for used in in_use))
+def mark_in_step(spark: SparkSession, derived: str, source: str) -> None:
+    """Note in the catalog that one table has been brought up to date with another as it now stands."""
+    spark.sql(f"ALTER TABLE {derived} SET TBLPROPERTIES ('{_SOURCE_STATE}' = '{_state(spark, source)}')")
+
+
+def is_in_step(spark: SparkSession, derived: str, source: str) -> bool:
+    """Whether `derived` exists and nobody has written to `source` since `mark_in_step`."""
+    if not spark.catalog.tableExists(derived):
+        return False
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {derived}").collect()).get(_SOURCE_STATE) == _state(spark, source)
+
+
+def _state(spark: SparkSession, name: str) -> str:
+    return _digest("\n".join(sorted(spark.table(name).inputFiles())))
 
 
 def _database_name(prefix: str, location: str) -> str:
-    return f"{prefix}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+    return f"{prefix}_{_digest(location)}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return conform_to_schema(spark.range(0).select(), schema)
 
 
 def _fitted(df: DataFrame, schema: StructType) -> DataFrame:
@@ -225,47 +248,58 @@ def _fitted(df: DataFrame, schema: StructType) -> DataFrame:
     return enforce_lengths(conform_to_schema(df, schema), schema)
 
 
-def _replace(df: DataFrame, name: str, definition: Definition) -> DataFrame:
-    spark = df.sparkSession
-    _refuse_managed(spark, name)
-    folder = versions.write(df, name, definition)
-    if not definition.partition_by and spark.catalog.tableExists(name) and describe_table(spark, name) == definition:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(folder)}")
+def _overwrite(df: DataFrame, name: str) -> DataFrame:
+    staging = f"{name}{_STAGING_MARK}{uuid.uuid4().hex[:8]}"
+    df.write.saveAsTable(staging, "parquet")
+    _publish(df.sparkSession, staging, name)
+    return df.sparkSession.table(name)
+
+
+def _publish(spark: SparkSession, staging: str, name: str) -> None:
+    """The catalog lists a staging table only once it is complete, so this can be repeated until it succeeds."""
+    rows, exists = spark.table(staging), spark.catalog.tableExists(name)
+    if exists and spark.table(name).dtypes == rows.dtypes:
+        _insert_overwrite(clustered(rows, partition_columns(spark, name)), name, "static")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        _register(spark, name, definition, [folder])
+        details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()) if exists else {}
+        if details.get("Type") == "EXTERNAL":
+            rows.write.saveAsTable(name, "parquet", "overwrite", path=details["Location"])
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+
+
+def _insert_overwrite(rows: DataFrame, name: str, mode: str) -> DataFrame:
+    spark = rows.sparkSession
+    with _overwriting, temporary_settings(spark, {_OVERWRITE_MODE: mode}):
+        rows.write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 
-def _refuse_managed(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table, whose files Spark would delete; save it under a new name")
+def _table_folders(spark: SparkSession, location: str) -> list[str]:
+    entries = [entry for entry in folders.subfolders(spark, location) if re.fullmatch(r"[a-z]\w*", entry)]
+    for staging in (entry for entry in entries if _STAGING_MARK in entry):
+        table = staging.partition(_STAGING_MARK)[0]
+        is_staged, is_copied = (folders.exists(spark, f"{location}/{entry}/_SUCCESS") for entry in (staging, table))
+        if is_staged and not is_copied:
+            raise RuntimeError(f"an overwrite of {location}/{table} was stopped; put {staging} in its place")
+    return [entry for entry in entries if _STAGING_MARK not in entry and _holds_parquet(spark, f"{location}/{entry}")]
 
 
-def _register_again(spark: SparkSession, name: str) -> None:
-    live = versions.live(spark, name)
-    if live and (definition := versions.read_definition(spark, live[-1])).schema:
-        _register(spark, name, definition, live)
+def _holds_parquet(spark: SparkSession, folder: str) -> bool:
+    return any(folders.holds_match(spark, folder, pattern) for pattern in ("part-*.parquet", "*=*/part-*.parquet"))
 
 
-def _register(spark: SparkSession, name: str, definition: Definition, live: Sequence[str]) -> None:
-    schema, partition_by = definition
-    layout = f"USING parquet PARTITIONED BY ({quoted(partition_by)})" if partition_by else "USING parquet"
-    spark.sql(f"CREATE TABLE {name} ({schema_ddl(schema)}) {layout} LOCATION {sql_literal(live[0])}")
-    if partition_by:
-        _point_partitions(spark, name, *live)
+def _adopt(spark: SparkSession, name: str, folder: str) -> None:
+    spark.catalog.createTable(name, folder, "parquet", mergeSchema="true")
+    if partition_columns(spark, name):
+        spark.catalog.recoverPartitions(name)
 
 
-def _point_partitions(spark: SparkSession, name: str, *written: str) -> None:
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    newest = {partition: folder for folder in written for partition in versions.partitions(spark, folder)}
-    additions = []
-    for partition, folder in newest.items():
-        key, _, value = partition.partition("=")
-        clause, location = f"PARTITION ({quoted(key)} = {int(value)})", sql_literal(f"{folder}/{partition}")
-        if partition in known:
-            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {location}")
-        else:
-            additions.append(f"{clause} LOCATION {location}")
-    if additions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
+def _abandoned_folder(spark: SparkSession, name: str) -> dict[str, str]:
+    """Spark makes no managed table in a folder that holds anything, even just the marker of an empty write."""
+    database, _, table = name.rpartition(".")
+    folder = f"{unquote(spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri)}/{table}"
+    has_markers, has_data = (folders.holds_match(spark, folder, names) for names in ("{_SUCCESS,_temporary}", "[^_.]*"))
+    return {"path": folder} if has_markers and not has_data else {}

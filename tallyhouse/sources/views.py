@@ -1,10 +1,13 @@
 """Named views, through which downstream SQL sees a query's current result."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Create a view, or redefine it if it exists, and return its rows.
@@ -13,6 +16,8 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """
     verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
     spark.sql(f"{verb} VIEW {name} AS {query}")
+    if verb == "CREATE" and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("the session has no metastore, so the view %s ends with it", name)
     return spark.table(name)
 
 

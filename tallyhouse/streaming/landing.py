@@ -14,11 +14,11 @@ from tallyhouse.sources.files import FileArea, tasks_needed
 from tallyhouse.sources.records import FILE, json_lines, line_records
 from tallyhouse.streaming.sinks import catch_up
 
-ARRIVAL = "folder string, name string, length bigint, load_date int, bundle bigint"
+ARRIVAL = "folder string, name string, length bigint, modified timestamp_ntz, load_date int, bundle bigint"
 
 
-def announce_files(files: DataFrame, arrivals: str) -> None:
-    """Add the files of a manifest that were not announced before to the folder `arrivals`.
+def announce_files(files: DataFrame, arrivals: str) -> DataFrame:
+    """Add the files of a manifest whose names are new to the folder `arrivals`, and return all that it holds.
 
     The files of one load date are dealt into task-sized bundles, so that each bundle becomes one good-sized
     output file without a shuffle of the records.
@@ -31,6 +31,7 @@ def announce_files(files: DataFrame, arrivals: str) -> None:
     per_day = F.broadcast(dated.groupBy("load_date").agg(tasks_needed().alias("bundles")))
     bundled = dated.join(per_day, "load_date").withColumn("bundle", F.pmod(F.xxhash64(*FILE), F.col("bundles")))
     bundled.select(*StructType.fromDDL(ARRIVAL).names).write.mode("append").parquet(arrivals)
+    return spark.read.schema(ARRIVAL).parquet(arrivals)
 
 
 def ingest_json_lines(

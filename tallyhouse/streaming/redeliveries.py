@@ -1,25 +1,33 @@
-"""Counting each row of a stream once, however often it is sent."""
+"""Counting each row of a stream once, however often or late it is sent."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.runtime.workers import ship_with_tasks
+from tallyhouse.runtime.scratch import staged
+from tallyhouse.sources.tables import replace_partitions, save_table
 
-ship_with_tasks(__name__)
 
+@contextmanager
+def first_deliveries(spark: SparkSession, batch: DataFrame, number: int, key: str, seen: str) -> Iterator[DataFrame]:
+    """One row for each key of a batch that no earlier batch had. Rows with equal keys must be copies.
 
-def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each key. There is no watermark, so a copy is recognised however late it comes.
-
-    A streaming `dropDuplicates` sends every copy to its key's one task. Thinning the copies where they are
-    read keeps a row that was resent a billion times from swamping that task.
+    The table `seen` has a partition of keys for each batch, so a batch that comes again after a stop finds the same
+    rows. Copies within a batch are thinned where they are read, so a row resent a billion times swamps no task.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    known = spark.catalog.tableExists(seen)
+    fresh = batch.distinct()
+    if known:
+        batch.sparkSession.catalog.refreshTable(seen)
+        # Keys mostly grow with time, so their range lets the scan skip nearly all earlier files.
+        nearby = F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
+        fresh = fresh.join(batch.sparkSession.table(seen).where((F.col("batch") < number) & nearby), key, "anti")
+    with staged(fresh, spark) as rows:
+        keys = rows.select(key, F.lit(number).alias("batch"))
+        if known:
+            replace_partitions(keys, seen)
+        else:
+            save_table(keys, seen, ["batch"], shuffle=False)
+        yield rows

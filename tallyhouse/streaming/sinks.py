@@ -26,10 +26,9 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
         query.stop()
 
 
-def apply_batches(stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str) -> None:
-    """Hand each batch of new or updated rows to `apply`. After a stop the last batch may be handed over again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    catch_up(stream.sparkSession, writer, checkpoint)
+def apply_batches(stream: DataFrame, apply: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    """Hand `apply` each batch of new or updated rows, with its number. After a stop the last may come again."""
+    catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
 def maintain_table(
@@ -41,6 +40,10 @@ def maintain_table(
     twice. Only the partitions that hold those groups are rewritten.
     """
     spark = aggregate.sparkSession
-    create_table(spark, name, aggregate.schema, partition_by)
-    apply_batches(aggregate, lambda changed: merge_into(spark, name, changed, keys, null_is_key=True), checkpoint)
+
+    def write(changed: DataFrame, _: int) -> None:
+        merge_into(spark, name, changed, keys, null_is_key=True, keyed_partitions=[partition_by])
+
+    create_table(spark, name, aggregate.schema, [partition_by])
+    apply_batches(aggregate, write, checkpoint)
     return spark.table(name)

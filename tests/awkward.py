@@ -59,6 +59,10 @@ JSON_BODIES = [
     '{"AuthKey": "first", "AuthKey": "last"}',
     '{"AuthKey": "first", "AuthKey": null}',
     '{"AuthKey": 42}',
+    '{"__end_of_text__": "x", "AuthKey": "k"}',
+    '{"a:1": ["b: 2", 3], "AuthKey": "|1|"}',
+    '{"AuthKey": "long number", "n": ' + "9" * 1200 + "}",
+    '{"n": ' + "[" * 1100 + "]" * 1100 + ', "AuthKey": "deep"}',
     '{"AuthKey": 1e999}',
     '{"AuthKey": {"a": 1, "a": 2}}',
     '{"AuthKey": [1 2]}',
@@ -90,6 +94,9 @@ JSON_LINES = [
     b'{"invoice_id": 1e10, "line_no": 1e-3, "order_type": 1e999, "amount": 1e999}',
     b'{"invoice_id": 100.0, "line_no": -0, "sale_date": "\\u0032024-01-01", "amount": 1005e-3}',
     b'{"invoice_id": 1e30, "line_no": null, "sale_date": "0000-01-01", "amount": 1e-30}',
+    b'{"invoice_id": 9007199254740993.5, "line_no": 1.00000000000000000001, "amount": 1234567890123456.785e0}',
+    b'{"invoice_id": 9007199254740993e0, "line_no": 1200E-2, "amount": 0.004999999999999999999999999999999999999999}',
+    b'{"invoice_id": 0e99, "line_no": 1e-999999, "amount": -0.0e999999, "__end_of_text__": 1, "${env:PATH}": 5}',
     b'{"order_type": "\xff"}',
     RECORD[:-9],
     RECORD + RECORD,
@@ -160,6 +167,7 @@ def awkward_datasets(seed: int = 0) -> dict[str, list[tuple]]:
         "tracks": _tracks(rng),
         "gauge_readings": _readings(rng),
         "landed_files": _files(),
+        "xml_files": _xml_files(),
         "api_calls": [
             (number, ("login", "query", "Login")[number % 3], pick(times), *rng.choices(MARKUP, k=10))
             for number in range(60)
@@ -230,3 +238,20 @@ def _files() -> list[tuple]:
     names = ["BUDGET semiFINAL", "budgetfinal", " budget final", "budget fİnal", "budget draft"]
     entries += [("library/Finance", name, False, late, None) for name in names]
     return [(number, *entry) for number, entry in enumerate(entries)]
+
+
+def _xml_files() -> list[tuple]:
+    vendor = "<vendor><RECORDNO>7</RECORDNO><NAME> Pé &amp; Co </NAME><STATUS>{}</STATUS></vendor>"
+    vendors = f"<r>{''.join(map(vendor.format, ['active', 'active', 'Active', '']))}</r>"
+
+    def declared(encoding: str) -> str:
+        return f"<?xml version='1.0' encoding='{encoding}'?>{vendors}"
+
+    contents = [None, vendors.encode(), vendors.encode()[:-2], vendors.encode("latin-1"), vendors.encode("utf-8-sig")]
+    contents += [declared(name).encode("latin-1") for name in ("ISO-8859-1", "windows-1252", "US-ASCII", "unheard-of")]
+    contents += [f"\ufeff{declared('UTF-16')}".encode(order) for order in ("utf-16-le", "utf-16-be")]
+    contents += [vendor.format("active").encode(), declared("windows-1252").encode("latin-1").replace(b"P", b"\x81")]
+    entries = [("exports", f"{index}.xml", False, content) for index, content in enumerate(contents)]
+    entries += [("exports/_old.xml", name, False, contents[1]) for name in (".xml", "_a 100%.xml", "b.XML", "c.xml.tmp")]
+    entries += [("exports", "_old.xml", True, None)]
+    return [(number, *entry[:3], datetime(2025, 1, 1), entry[3]) for number, entry in enumerate(entries)]

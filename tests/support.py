@@ -1,17 +1,23 @@
 """Building small inputs, comparing results as multisets of rows, and looking into plans."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+import re
+import shutil
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import tables
 from tallyhouse.sources.datasets import SCHEMAS, dataset_path
 
 # Settings under which every table counts as too large to broadcast.
@@ -51,10 +57,8 @@ def sql_rows(folder: str | Path, statement: str) -> list[tuple]:
 def duckdb_over(folder: str | Path):
     """A connection in which each dataset of the folder is a view."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(dataset_path(str(folder), name))
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -88,13 +92,45 @@ def executed_plan(df: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
     execution = df._jdf.queryExecution()
     execution.toRdd().count()
-    return execution.executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", execution.executedPlan().toString())
 
 
-def forget_catalog(spark: SparkSession, database: str) -> None:
-    """Leave the catalog as a new process without a metastore would find it. The files stay."""
-    for table in spark.sql(f"SHOW TABLES IN {database}").collect():
-        spark.sql(f"DROP TABLE {database}.{table.tableName}")
+def without_catalog(folder: str | Path) -> str:
+    """A copy of an output folder, which the catalog knows as little as a new process without a metastore would."""
+    return shutil.copytree(str(folder), f"{folder}-copy")
+
+
+@contextmanager
+def stopping_at_overwrite(number: int, when: str = "after") -> Iterator[None]:
+    """Stop a job 'before', 'during' or 'after' its n-th overwrite of a table or of partitions."""
+    overwrite, overwrites = tables._insert_overwrite, count(1)
+
+    def overwrite_or_stop(rows: DataFrame, name: str, mode: str) -> DataFrame:
+        if next(overwrites) != number:
+            return overwrite(rows, name, mode)
+        if when != "before":
+            # Spark empties a table before it writes the first new row.
+            overwrite(rows.limit(0) if when == "during" else rows, name, mode)
+        raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(tables, "_insert_overwrite", overwrite_or_stop)
+        yield
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that receives the final plans of all the queries that a block runs."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(0, store.executionsCount() - 200), 200)
+        return [recent.apply(index) for index in range(recent.size())]
+
+    plans, earlier = [], max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > earlier]
 
 
 def _order(row: tuple) -> tuple:

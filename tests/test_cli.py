@@ -3,6 +3,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.plans import find_jobs
 from tallyhouse.sources.tables import list_tables, open_database
+from tests.support import assert_same_rows, write_dataset
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -23,3 +24,22 @@ def test_options_reach_the_job_and_results_are_stored(spark, awkward_dir, tmp_pa
 def test_without_an_output_folder_rows_are_shown(spark, awkward_dir, capsys):
     main(["season_summary", awkward_dir])
     assert "Winter" in capsys.readouterr().out
+
+
+def test_lists_and_mappings_are_options_too(spark, awkward_dir, tmp_path):
+    options = ["--output-dir", str(tmp_path), "--channels", "A,a", "--status-labels", "A=Agreed", "--fiscal-start", "1"]
+    main(["budget_workbook_report", awkward_dir, *options])
+    report = spark.table(f"{open_database(spark, str(tmp_path))}.budget_report").collect()
+    assert {row.channel_group for row in report} == {"A", "a", "", "Other"}
+    assert {"Agreed", "D"} <= {row.status for row in report}
+    assert ("FY 2021", 4) in {row[:2] for row in report}
+
+
+def test_orphan_keys_are_stored_for_the_relationships_asked_for(spark, tmp_path):
+    write_dataset(tmp_path, "branches", [{"branch_id": 1}, {"branch_id": 2}])
+    write_dataset(tmp_path, "invoice_lines", [{"account_id": key} for key in (1, 9, 9, None)])
+    relationship = "invoice_lines.account_id=branches.branch_id"
+    main(["relationship_audit", str(tmp_path), "--output-dir", f"{tmp_path}/out", "--relationships", relationship])
+    database, name = open_database(spark, f"{tmp_path}/out"), ("invoice_lines", "account_id", "branches")
+    assert_same_rows(spark.table(f"{database}.orphan_keys"), [(*name, "9", 2)])
+    assert_same_rows(spark.table(f"{database}.relationship_audit"), [(*name, 4, 1, 1, 2, 1, 1)])

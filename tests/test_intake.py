@@ -11,14 +11,15 @@ from pathlib import Path
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyhouse.plans.conventions import LOAD_TIME
 from tallyhouse.plans.landing import intake
+from tallyhouse.plans.loads.sales_table import SalesTable
 from tallyhouse.sources import files, records
 from tallyhouse.sources.tables import open_database
 from tests.awkward import RECORD
-from tests.by_hand import document_records, key_of, line_records, line_values
-from tests.support import assert_same_rows, dataset_rows, forget_catalog, rows_of
+from tests.by_hand import document_records, key_of, line_records, line_values, merged_exports, xml_fields, xml_root
+from tests.support import assert_same_rows, dataset_rows, rows_of, stopping_at_overwrite, without_catalog
 
 
 class Area:
@@ -157,7 +158,7 @@ def test_archiving_resumes_and_files_nothing_twice(spark, area, caplog):
     area.add("inbox", "a", b"whole")
     area.add("inbox/archive/20250115", "a", b"left by a stopped run")
     assert_same_rows(area.run(intake.archive_inbox).select("name", "length"), [("a", 5)])
-    forget_catalog(spark, open_database(spark, area.output))
+    area.output = without_catalog(area.output)
     assert_same_rows(area.run(intake.archive_inbox).select("name", "length"), [("a", 5)])
     area.add("inbox", "a", b"sent again")
     assert_same_rows(area.run(intake.archive_inbox).select("name", "length"), [("a", 10)])
@@ -201,12 +202,49 @@ def test_plain_json_reading(spark, area):
         records.read_json(spark, f"{area.root}/document", schema="a int").collect()
 
 
-def test_xml_files_are_read_in_their_own_encoding(spark, area):
-    vendors = "<r><vendor><NO>1</NO><NAME>Pé</NAME></vendor><vendor><NO>2</NO><EXTRA/></vendor></r>"
-    area.add("in", "a.xml", f"<?xml version='1.0' encoding='ISO-8859-1'?>{vendors}".encode("latin-1"))
-    # Made up for the test: a document that is cut off.
-    area.add("in", "cut.xml", vendors.encode()[:-3])
-    manifest, schema = files.file_manifest(spark, area.opened(), "in"), StructType.fromDDL("NO int, NAME string")
-    everything = records.read_xml_records(manifest, area.opened(), "vendor", schema)
-    assert_same_rows(everything, [("in", "a.xml", 1, 1, "Pé"), ("in", "a.xml", 2, 2, None)])
-    assert records.read_xml_records(manifest, area.opened(), "vendor", schema, F.col("NO") > 1).count() == 1
+def test_xml_files_agree_with_a_dom_parser(area, data_dir):
+    for row in dataset_rows(data_dir, "xml_files"):
+        area.add(**row)
+    documents = {file[:2]: file[3] for file in area.ending(".xml")}
+
+    def by_hand(row_tag, *tags):
+        return [(*file, *record) for file, content in documents.items() for record in xml_fields(content, row_tag, tags)]
+
+    active = [vendor for vendor in by_hand("vendor", "VENDORID", "NAME", "STATUS") if vendor[-1] == "active"]
+    assert_same_rows(area.run(intake.load_xml_files).drop("position"), active)
+    unreadable = [file for file, content in documents.items() if not xml_root(content)]
+    assert_same_rows(area.table("unreadable_xml").drop("xml_error"), unreadable)
+    customers = area.run(intake.load_xml_files, object_type="customer", fields="RECORDNO bigint", row_filter="")
+    assert_same_rows(customers.drop("position"), by_hand("customer"))
+
+
+def test_the_inbox_reaches_the_sales_table_once_despite_a_stop(spark, landed, data_dir, database):
+    sales, filed = SalesTable.open(spark, data_dir, database), landed.root / "loaded" / "20250115"
+    with stopping_at_overwrite(1):
+        intake.load_inbox_sales(spark, str(landed.root), sales.name)
+    assert not filed.exists()
+    expected = merged_exports(dataset_rows(data_dir, "invoice_lines"), landed.files, LOAD_TIME)
+    for _ in range(2):
+        assert_same_rows(intake.load_inbox_sales(spark, str(landed.root), sales.name), expected)
+
+    exports, documents = ([file for file in landed.ending(end) if file[0].startswith("inbox")] for end in (".jsonl", ".json"))
+    copies = {f"inbox/{path.relative_to(filed)}": path.read_bytes() for path in filed.rglob("*") if path.is_file()}
+    assert copies == {f"{folder}/{name}": content for folder, name, _, content in exports + documents}
+    unreadable = bad_lines(exports) + [file[:2] for file in documents if document_records(file[3]) is None]
+    assert_same_rows(spark.table(f"{database}.unreadable_exports").drop("text"), unreadable)
+
+
+@pytest.mark.parametrize("job", [intake.stream_exports, intake.load_latest_exports])
+def test_a_file_that_grew_after_its_load_is_quarantined(area, caplog, job):
+    area.add("inbox", "a.jsonl", RECORD + b"\n")
+    area.run(job)
+    area.add("inbox", "a.jsonl", (RECORD + b"\n") * 3)
+    assert area.run(job).count() == 1 and "1 files changed" in caplog.text
+    changed = area.table("changed_files").select("name", "known_length", "length")
+    assert_same_rows(changed, [("a.jsonl", len(RECORD) + 1, 3 * len(RECORD) + 3)])
+
+
+def test_a_member_named_like_a_variable_keeps_its_name_and_value(area):
+    area.add("inbox", "a.jsonl", b'{"${env:PATH}": 5}')
+    for _ in range(2):
+        assert area.run(intake.load_with_inferred_schema).first().asDict()["${env:PATH}"] == 5

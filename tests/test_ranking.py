@@ -31,9 +31,11 @@ def test_numbering_splits_a_long_run_of_ties(spark):
 def test_the_extract_files_are_in_order(spark, sample_dir, tmp_path):
     with temporary_settings(spark, MANY_PARTITIONS):
         total = sorted_sales_extract(spark, sample_dir, str(tmp_path)).count()
-    files = sorted((tmp_path / "sales_fy2024").glob("part-*"))
+    files = sorted((tmp_path / "sales_fy2024" / "run_0001").glob("part-*"))
     positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 1 and positions == list(range(1, total + 1))
+    assert sorted_sales_extract(spark, sample_dir, str(tmp_path)).count() == total
+    assert files[0].exists() and (tmp_path / "sales_fy2024" / "run_0002" / "_SUCCESS").exists()
 
 
 def test_unnamed_items_add_to_totals_but_not_to_counts(spark):

@@ -1,42 +1,23 @@
 """Loads and streams reach the same tables however they are batched, repeated or stopped."""
 
 import random
-from contextlib import contextmanager
-from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import equivalent_sql
+from tallyhouse.plans.calendars.dimensions import dim_date_from_fact
 from tallyhouse.plans.gauges.readings import stream_reading_stats
-from tallyhouse.plans.loads import maintenance, merges, streams
-from tallyhouse.sources import tables, versions
-from tallyhouse.sources.datasets import SchemaMismatch, read_dataset
+from tallyhouse.plans.loads import extracts, maintenance, merges, streams
+from tallyhouse.plans.sales.summaries import weekly_sales
+from tallyhouse.runtime.session import temporary_settings
+from tallyhouse.sources import tables
+from tallyhouse.sources.datasets import TABLE_SETTING, SchemaMismatch, read_dataset
 from tests.awkward import awkward_datasets
-from tests.support import assert_same_rows, forget_catalog, rows_of, sql_rows, write_dataset
+from tests.support import assert_same_rows, rows_of, sql_rows, stopping_at_overwrite, without_catalog, write_dataset
 
 DATASETS = awkward_datasets()
 
-
-class Stopped(Exception):
-    pass
-
-
-@contextmanager
-def stopping_after_write(number: int):
-    """Stop a job when its n-th table version has been written but not yet published."""
-    write, writes = versions.write, count(1)
-
-    def write_then_stop(*arguments, **options):
-        folder = write(*arguments, **options)
-        if next(writes) == number:
-            raise Stopped("stopped for the test")
-        return folder
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(versions, "write", write_then_stop)
-        yield
-
-
 MERGED_TOTALS = f"""
     SELECT product_id, date_trunc('month', sale_date)::DATE, count(*), count(amount), sum(amount)
     FROM ({equivalent_sql(streams.stream_silver_merge)})
@@ -44,30 +25,84 @@ MERGED_TOTALS = f"""
     GROUP BY ALL"""
 
 
-@pytest.mark.parametrize("stop", [2, 4])
-def test_nightly_refresh_after_a_stop(spark, awkward_dir, tmp_path, stop):
-    with stopping_after_write(stop):
-        merges.nightly_refresh(spark, awkward_dir, str(tmp_path))
-    database = tables.open_database(spark, str(tmp_path))
-    forget_catalog(spark, database)
-
-    report = merges.nightly_refresh(spark, awkward_dir, str(tmp_path))
+@pytest.fixture
+def small_dir(tmp_path):
+    line = {"invoice_id": 1, "line_no": 1, "date_key": 20240103, "order_type": "Rush", "quantity": 1}
+    write_dataset(tmp_path, "invoice_lines", [line] * 3 + [line | {"invoice_id": 2, "date_key": 20240101}])
+    feed = [line | {"feed_id": 1, "quantity": 5}, line | {"feed_id": 2, "invoice_id": 3, "date_key": 20240110}]
+    write_dataset(tmp_path, "invoice_feed", feed)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("own_table", [False, True])
+def test_each_load_sees_the_work_of_the_last_and_the_views_follow(spark, small_dir, database, own_table):
+    options = {"output_dir": f"{small_dir}/lake", "table": f"{database}.mine" if own_table else None}
+    if own_table:
+        read_dataset(spark, small_dir, "invoice_lines").write.saveAsTable(options["table"], partitionBy="quantity")
+
+    def run(job):
+        return job(spark, small_dir, **options)
+
+    assert (run(dim_date_from_fact).count(), run(extracts.union_current_history).count()) == (3, 6)
+    assert_same_rows(run(maintenance.deduplicate_table).select("invoice_id", "quantity"), [(1, 1), (2, 1)])
+    assert_same_rows(run(merges.silver_merge).select("invoice_id", "quantity"), [(1, 5), (2, 1), (3, 1)])
+    assert run(maintenance.append_feed).count() == 5
+    assert (spark.table(f"{database}.dim_date").count(), spark.table(f"{database}.all_sales").count()) == (10, 7)
+
+
+def test_a_report_can_read_the_merged_table(spark, awkward_dir, tmp_path, database):
+    dated_lines = merges.silver_merge(spark, awkward_dir, f"{tmp_path}/lake").where("sale_date IS NOT NULL").count()
+    with temporary_settings(spark, {TABLE_SETTING + "invoice_lines": f"{database}.invoice_lines"}):
+        assert_same_rows(weekly_sales(spark, "unused").agg(F.sum("line_count")), [(dated_lines,)])
+
+
+def test_upkeep_empties_the_staging_table_only_after_the_target_is_written(spark, small_dir, database):
+    staging, target = f"{database}.staging", f"{database}.target"
+    read_dataset(spark, small_dir, "invoice_feed").write.saveAsTable(staging)
+    read_dataset(spark, small_dir, "invoice_lines").write.saveAsTable(target)
+    with stopping_at_overwrite(1, "during"):
+        maintenance.apply_staged_feed(spark, staging, target)
+    assert spark.table(staging).count() == 2
+    for _ in range(2):
+        lines = maintenance.apply_staged_feed(spark, staging, target)
+        shown = lines.selectExpr("invoice_id", "quantity", "string(month_start)")
+        assert_same_rows(shown, [(1, 5, "2024-01-01"), (2, 1, "2024-01-01"), (3, 1, "2024-01-01")])
+    assert spark.table(staging).select("feed_id").isEmpty()
+    listed = [(table.name, table.tableType) for table in spark.catalog.listTables(database)]
+    assert listed == [("staging", "MANAGED"), ("target", "MANAGED")]
+
+
+def test_load_then_report_after_a_stop_and_with_another_fiscal_start(spark, awkward_dir, tmp_path):
+    with stopping_at_overwrite(1):
+        merges.load_then_report(spark, awkward_dir, str(tmp_path))
+    report = merges.load_then_report(spark, awkward_dir, str(tmp_path), fiscal_start=4)
+    from_april = equivalent_sql(merges.load_then_report).replace("6 MONTH", "9 MONTH")
+    assert_same_rows(report, sql_rows(awkward_dir, from_april))
+
+
+@pytest.mark.parametrize(("when", "restart"), [("before", without_catalog), ("after", without_catalog), ("after", str)])
+def test_nightly_refresh_after_a_stop(spark, awkward_dir, tmp_path, when, restart):
+    with stopping_at_overwrite(1, when):
+        merges.nightly_refresh(spark, awkward_dir, f"{tmp_path}/out")
+    output_dir = restart(f"{tmp_path}/out")
+    report, database = merges.nightly_refresh(spark, awkward_dir, output_dir), tables.open_database(spark, output_dir)
     assert_same_rows(report, sql_rows(awkward_dir, equivalent_sql(merges.nightly_refresh)))
-    assert tables.list_tables(spark, database) == ["calendar", "current_lines", "monthly_branch_sales"]
-    sale_dates = spark.table(f"{database}.current_lines").select("sale_date").dropna()
+    assert tables.list_tables(spark, database) == ["calendar", "invoice_lines", "monthly_branch_sales"]
+    sale_dates = spark.table(f"{database}.invoice_lines").select("sale_date").dropna()
     assert sale_dates.subtract(spark.table(f"{database}.calendar").select("date")).isEmpty()
 
 
-@pytest.mark.parametrize("stop", [3, 4, 5, 6])
-def test_restating_after_a_stop(spark, awkward_dir, tmp_path, stop):
-    with stopping_after_write(stop):
-        merges.restated_month_totals(spark, awkward_dir, str(tmp_path))
-    database = tables.open_database(spark, str(tmp_path))
-    forget_catalog(spark, database)
-
-    changed = merges.restated_month_totals(spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize(
+    ("stop", "when", "restart"), [(1, "during", str), (2, "before", without_catalog), (2, "after", str), (3, "before", str)]
+)
+def test_restating_after_a_stop(spark, awkward_dir, tmp_path, stop, when, restart):
+    with stopping_at_overwrite(stop, when):
+        merges.restated_month_totals(spark, awkward_dir, f"{tmp_path}/out")
+    output_dir = restart(f"{tmp_path}/out")
+    changed = merges.restated_month_totals(spark, awkward_dir, output_dir)
     assert_same_rows(changed, sql_rows(awkward_dir, equivalent_sql(merges.restated_month_totals)))
-    assert_same_rows(spark.table(f"{database}.monthly_product_totals"), sql_rows(awkward_dir, MERGED_TOTALS))
+    stored = spark.table(f"{tables.open_database(spark, output_dir)}.monthly_product_totals")
+    assert_same_rows(stored, sql_rows(awkward_dir, MERGED_TOTALS))
 
 
 def test_stored_totals_follow_several_nights(spark, tmp_path):
@@ -78,28 +113,34 @@ def test_stored_totals_follow_several_nights(spark, tmp_path):
     stored = spark.table(f"{tables.open_database(spark, f'{tmp_path}/out')}.monthly_product_totals")
     assert_same_rows(stored, sql_rows(tmp_path, MERGED_TOTALS))
 
+    dated_lines = maintenance.append_feed(spark, str(tmp_path), f"{tmp_path}/out").where("sale_date IS NOT NULL").count()
+    merges.restated_month_totals(spark, str(tmp_path), f"{tmp_path}/out")
+    stored = spark.table(f"{tables.open_database(spark, f'{tmp_path}/out')}.monthly_product_totals")
+    assert_same_rows(stored.agg(F.sum("row_count")), [(dated_lines,)])
+
 
 @pytest.mark.parametrize(
-    ("job", "streamed"),
+    ("job", "streamed", "stop"),
     [
-        (streams.stream_silver_merge, "invoice_feed"),
-        (streams.stream_monthly_sales, "invoice_lines"),
-        (stream_reading_stats, "gauge_readings"),
+        (streams.stream_silver_merge, "invoice_feed", 2),
+        (streams.stream_monthly_sales, "invoice_lines", 2),
+        (stream_reading_stats, "gauge_readings", 2),
+        (stream_reading_stats, "gauge_readings", 3),
     ],
 )
-def test_a_stream_with_shuffled_deliveries_and_a_stop(spark, tmp_path, job, streamed):
+def test_a_stream_with_shuffled_deliveries_and_a_stop(spark, tmp_path, job, streamed, stop):
     def run():
-        return job(spark, str(tmp_path), f"{tmp_path}/out", files_per_batch=1)
+        return job(spark, str(tmp_path), output_dir, files_per_batch=1)
 
     if streamed == "invoice_feed":
         write_dataset(tmp_path, "invoice_lines", DATASETS["invoice_lines"])
     rows = random.Random(2).sample(DATASETS[streamed], len(DATASETS[streamed]))
     write_dataset(tmp_path, streamed, rows[0::3])
     write_dataset(tmp_path, streamed, rows[1::3])
-    second_batch = 3 if streamed == "invoice_feed" else 2
-    with stopping_after_write(second_batch):
+    output_dir = f"{tmp_path}/out"
+    with stopping_at_overwrite(stop):
         run()
-    forget_catalog(spark, tables.open_database(spark, f"{tmp_path}/out"))
+    output_dir = without_catalog(output_dir) if stop == 2 else output_dir
     write_dataset(tmp_path, streamed, rows[2::3])
 
     expected = sql_rows(tmp_path, equivalent_sql(job))

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, Partners, fits_broadcast
+from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.partitioning import is_clustered
 from tallyhouse.plans import equivalent_sql, find_jobs
 from tallyhouse.runtime.session import temporary_settings
-from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, rows_of, sql_rows
+from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, recorded_plans, rows_of, sql_rows
 
 JOBS = find_jobs()
 UNCOALESCED = {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -30,6 +31,7 @@ UNCOALESCED = {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled":
         "sigma_filter_readings",
         "silver_merge",
         "restated_month_totals",
+        "load_then_report",
     ],
 )
 def test_jobs_are_right_when_nothing_fits_a_broadcast(spark, awkward_dir, name):
@@ -60,7 +62,7 @@ def test_jobs_are_right_when_nothing_fits_a_broadcast(spark, awkward_dir, name):
 )
 def test_reports_shuffle_no_more_than_they_must_and_run_no_python(spark, awkward_dir, name, shuffles):
     plan = executed_plan(JOBS[name](spark, awkward_dir))
-    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert plan.count("- Exchange hashpartitioning") == shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
@@ -94,11 +96,46 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, how, expected):
     assert max(per_task.values()) < expected / 4
 
 
-def test_sifting_clears_nearly_all_strangers_and_no_partner(spark):
-    rows, partners = spark.range(1_000_000), spark.range(0, 1_000_000, 10).select(F.col("id").cast("int"))
-    candidates, cleared = Partners(partners, ["id"]).sift(rows)
-    assert cleared.where("id % 10 = 0").isEmpty()
-    assert candidates.count() == 1_000_000 - cleared.count() < 101_000
+@pytest.mark.parametrize("hot_key_changes", [True, False])
+def test_a_merge_deals_out_a_hot_key_of_the_target(spark, hot_key_changes):
+    target = spark.range(90_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key", "0 AS value")
+    source = spark.range(0 if hot_key_changes else 1, 3).selectExpr("id AS key", "1 AS value")
+    with temporary_settings(spark, UNCOALESCED):
+        merged = rows_of(upsert(target, source, ["key"]).select(F.spark_partition_id(), "value"))
+    assert sum(value for _, value in merged) == 2 + 30_000 * hot_key_changes
+    assert max(Counter(task for task, _ in merged).values()) < 90_000 / 4
+
+
+@pytest.mark.parametrize("name", ["silver_merge", "restated_month_totals"])
+def test_a_merge_reads_its_target_once_whole_and_once_narrowly(spark, awkward_dir, tmp_path, name):
+    JOBS[name](spark, awkward_dir, str(tmp_path))
+    with temporary_settings(spark, NO_BROADCAST), recorded_plans(spark) as plans:
+        JOBS[name](spark, awkward_dir, str(tmp_path))
+    scans = re.findall(r"\) Scan parquet \S+\.invoice_lines\s+Output \[\d+\]: (.*)", "\n".join(plans))
+    assert ["memo" in read for read in scans if "invoice_id" in read] == [False, True]
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "trailing_12m_sales",
+        "trailing_3m_sales",
+        "moving_average_sales",
+        "forward_doh",
+        "period_selector_sales",
+        "key_window_12m_sales",
+    ],
+)
+def test_reports_scan_the_fact_once(spark, sample_dir, name):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(JOBS[name](spark, sample_dir)))
+    assert len([read for read in scans if not re.search("snapshot_date|pick_id", read)]) == 1
+
+
+def test_the_reading_stream_runs_no_python(spark, awkward_dir):
+    with recorded_plans(spark) as plans:
+        JOBS["stream_reading_stats"](spark, awkward_dir)
+    assert plans and not any(re.search("Python|Arrow", plan) for plan in plans)
 
 
 def test_adaptive_execution_can_split_the_skew_that_is_not_salted(spark):

@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 from tallyhouse.runtime.folders import OwnedFolder
 from tallyhouse.runtime.scratch import scratch_folder, shared_folder, staged
 from tallyhouse.sources import tables, views
-from tests.support import assert_same_rows, forget_catalog, frame
+from tests.support import assert_same_rows, frame, stopping_at_overwrite, without_catalog
 
 SCHEMA = "id bigint, note string, part int"
 ROWS = [(1, "a", 0), (2, None, 0), (11, "c", 1), (21, "d", 2)]
 
 
-@pytest.fixture(params=[None, "part"], ids=["whole", "partitioned"])
-def table(request, spark, database):
-    tables.save_table(frame(spark, SCHEMA, ROWS), f"{database}.notes", request.param)
+@pytest.fixture(params=["managed", "partitioned", "external"])
+def table(request, spark, database, tmp_path):
+    """Tables of each kind, made without this library."""
+    options = {"partitioned": {"partitionBy": "part"}, "external": {"path": f"{tmp_path}/lake/notes"}}
+    frame(spark, SCHEMA, ROWS).write.saveAsTable(f"{database}.notes", **options.get(request.param, {}))
     return f"{database}.notes"
 
 
+def reopened(spark, tmp_path):
+    return f"{tables.open_database(spark, without_catalog(tmp_path / 'lake'))}.notes"
+
+
 def failing_rows(spark):
     """Rows of which the last task fails, after others have been written."""
     note = F.when(F.col("id") == 99, F.raise_error("disk on fire")).otherwise("x")
@@ -30,9 +36,24 @@ def test_a_failed_write_raises_and_leaves_the_table(spark, tmp_path, database, t
     with pytest.raises(Exception, match="disk on fire"):
         write(failing_rows(spark), table)
     assert_same_rows(spark.table(table), ROWS)
-    forget_catalog(spark, database)
-    tables.open_database(spark, str(tmp_path / "lake"))
-    assert_same_rows(spark.table(table), ROWS)
+    assert_same_rows(spark.table(reopened(spark, tmp_path)), ROWS)
+
+
+@pytest.mark.parametrize("when", ["before", "during", "after"])
+def test_an_append_after_a_stopped_overwrite_is_never_lost(spark, tmp_path, database, table, when):
+    with stopping_at_overwrite(1, when):
+        tables.reload_table(spark.table(table).where("id > 2"), table)
+    expected = [*ROWS[2:], (7, "appended", 0)]
+    assert_same_rows(tables.append_table(frame(spark, SCHEMA, expected[-1:]), table), expected)
+    assert tables.list_tables(spark, database) == ["notes"]
+    assert_same_rows(spark.table(reopened(spark, tmp_path)), expected)
+
+
+def test_a_half_written_table_is_not_taken_for_whole_without_its_catalog(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/notes__staged_1")
+    (tmp_path / "notes" / "_temporary").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="put notes__staged_1 in its place"):
+        tables.open_database(spark, str(tmp_path))
 
 
 def test_appending_matches_columns_by_name(spark, table):
@@ -43,11 +64,12 @@ def test_appending_matches_columns_by_name(spark, table):
 
 
 def test_a_table_can_be_rewritten_from_itself_and_cleared(spark, table):
-    before = spark.table(table)
+    before, kind = spark.table(table), spark.catalog.getTable(table).tableType
     assert_same_rows(tables.reload_table(before.where("id > 2"), table), ROWS[2:])
     cleared = tables.clear_table(spark, table)
     assert cleared.count() == 0 and cleared.schema == before.schema
     assert tables.reload_table(spark.range(3), table, replace_schema=True).columns == ["id"]
+    assert spark.catalog.getTable(table).tableType == kind and spark.table(table).count() == 3
 
 
 def test_added_columns_are_null_and_refuse_long_text(spark, table):
@@ -81,45 +103,56 @@ def test_a_new_process_finds_the_tables_as_they_were_left(spark, tmp_path, datab
     tables.merge_into(spark, table, frame(spark, SCHEMA, [(31, "z", 3)]), ["id"])
     tables.merge_into(spark, table, frame(spark, SCHEMA, []), ["id"])
     tables.add_columns(spark, table, {"code": "varchar(2)"})
-    tables.save_table(spark.range(1), f"{database}.dropped")
-    tables.drop_table(spark, f"{database}.dropped")
-    schema = spark.table(table).schema
+    tables.append_table(frame(spark, f"{SCHEMA}, code string", [(5, "coded", 0, "ab")]), table)
+
+    found = reopened(spark, tmp_path)
+    assert spark.table(found).dtypes == spark.table(table).dtypes
+    expected = [(1, "x", 0), *ROWS[1:], (31, "z", 3), (3, "appended", 0), (41, "appended", 4), (5, "coded", 0)]
+    assert_same_rows(spark.table(found).drop("code"), expected)
+    assert tables.reload_table(spark.table(found).where("id = 5"), found).count() == 1
+
+
+def test_a_new_process_can_fill_a_table_that_was_left_empty(spark, tmp_path, database):
+    rows = frame(spark, SCHEMA, ROWS)
+    tables.create_table(spark, f"{database}.notes", rows.schema, ["part"])
+    assert_same_rows(tables.save_table(rows, reopened(spark, tmp_path), ["part"]), ROWS)
+
 
-    forget_catalog(spark, database)
-    assert tables.list_tables(spark, tables.open_database(spark, str(tmp_path / "lake"))) == ["notes"]
-    assert spark.table(table).schema == schema
-    expected = [(1, "x", 0), *ROWS[1:], (31, "z", 3), (3, "appended", 0), (41, "appended", 4)]
-    assert_same_rows(spark.table(table).drop("code"), expected)
+def test_a_folder_of_other_files_never_becomes_a_table(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "mine.txt").write_text("keep")
+    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"):
+        tables.save_table(spark.range(1), f"{tables.open_database(spark, str(tmp_path))}.notes")
+    assert (tmp_path / "notes" / "mine.txt").exists()
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, database):
-    name = f"{database}.notes"
-    before = set(tables.save_table(frame(spark, SCHEMA, ROWS), name, "part").inputFiles())
-    after = set(tables.merge_into(spark, name, frame(spark, SCHEMA, [(11, "x", 1)]), ["id"]).inputFiles())
-    assert {Path(file).parent.name for file in before ^ after} == {"part=1"}
-    assert [Path(folder).parts[-2:] for folder in tables.superseded_folders(spark, name)] == [("v000001", "part=1")]
-    tables.clear_table(spark, name)
-    assert [Path(folder).name for folder in tables.superseded_folders(spark, name)] == ["v000001", "v000002.patch"]
+    name, changes = f"{database}.notes", [(11, "x", 1), (90, "y", None)]
+    before = set(tables.save_table(frame(spark, SCHEMA, [*ROWS, (91, "z", None)]), name, ["part"]).inputFiles())
+    merged = tables.merge_into(spark, name, frame(spark, SCHEMA, changes), ["id"], keyed_partitions=["part"])
+    assert {Path(file).parent.name for file in before & set(merged.inputFiles())} == {"part=0", "part=2"}
+    assert_same_rows(merged, [*ROWS[:2], *changes, ROWS[3], (91, "z", None)])
 
 
-def test_a_managed_table_is_never_dropped(spark, database):
-    name = f"{database}.managed"
-    spark.range(3).write.saveAsTable(name)
-    for change in (tables.drop_table, tables.clear_table):
-        with pytest.raises(ValueError, match="managed table"):
-            change(spark, name)
-    assert spark.table(name).count() == 3
+def test_storage_stays_flat_over_ten_merges_that_move_a_row(spark, tmp_path, table):
+    for number in range(10):
+        tables.merge_into(spark, table, frame(spark, SCHEMA, [(21, "moved", number)]), ["id"])
+    assert_same_rows(spark.table(table), [*ROWS[:3], (21, "moved", 9)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(spark.table(table).inputFiles()) <= len(ROWS)
 
 
-def test_a_null_partition_is_refused(spark, database):
-    with pytest.raises(ValueError, match="non-null integers"):
-        tables.save_table(frame(spark, SCHEMA, [(1, "a", None)]), f"{database}.notes", "part")
+def test_a_column_may_be_named_like_a_variable(spark, tmp_path, database):
+    name, like_a_variable = f"{database}.odd", ["${env:PATH}", "${system:user.name}"]
+    tables.save_table(spark.range(1).toDF(like_a_variable[0]), name)
+    assert tables.add_columns(spark, name, {like_a_variable[1]: "int"}).columns == like_a_variable
+    attached = tables.attach_database(spark, str(tmp_path), {"odd": f"{tmp_path}/lake/odd"})
+    assert spark.table(f"{attached}.odd").first().asDict() == {like_a_variable[0]: 0}
 
 
 def test_folder_names_may_hold_spaces_and_quotes(spark, tmp_path):
     folder = tmp_path / "it's 100% mine"
     name = f"{tables.open_database(spark, str(folder))}.notes"
-    tables.save_table(frame(spark, SCHEMA, ROWS), name, "part")
+    tables.save_table(frame(spark, SCHEMA, ROWS), name, ["part"])
     assert_same_rows(tables.merge_into(spark, name, frame(spark, SCHEMA, ROWS[:1]), ["id"]), ROWS)
     assert list(tmp_path.iterdir()) == [folder]
 
