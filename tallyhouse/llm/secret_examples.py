@@ -23,9 +23,17 @@ CODE_WORDS = (
 _SECRET_NAMES = (
     "token api_key apiKey secret client_secret password passwd DB_PASSWORD AUTH_TOKEN access_key private_key credential"
 ).split()
-_HARMLESS_NAMES = "commit revision sha1 sha256 md5 hash checksum digest etag uuid id request_id version order name".split()
+_HARMLESS_NAMES = (
+    "commit revision sha1 sha256 md5 hash checksum digest etag uuid id request_id version order name"
+).split()
 _ASSIGNMENTS = [
-    ('{} = "', '"'), ("{} = '", "'"), ('"{}": "', '",'), ("{}=", ""), ("{}: ", ""), ("{} ", ""), ("the {} is ", "."),
+    ('{} = "', '"'),
+    ("{} = '", "'"),
+    ('"{}": "', '",'),
+    ("{}=", ""),
+    ("{}: ", ""),
+    ("{} ", ""),
+    ("the {} is ", "."),
 ]
 _PATHS = ["", "", "", "web", "forum", "src/app/client.py", "lib/main.js", "notes.txt"]
 _SETTINGS_PATHS = [".env", "config/production.yml", "deploy/settings.py"]
@@ -45,6 +53,7 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
 class _Writer:
     def __init__(self, random: Random, words: Sequence[str]):
         self._random, self._words = random, words
+        self._other_names = [word for word in words if word not in _SECRET_NAMES]
 
     def secret(self) -> dict:
         choose = self._random.choice
@@ -64,7 +73,7 @@ class _Writer:
     def false_alarm(self) -> dict:
         choose = self._random.choice
         path = choose(_PATHS + _SETTINGS_PATHS + _EXAMPLE_PATHS)
-        before, after = choose([self._assigned(_HARMLESS_NAMES), self._assigned(self._words[:-len(CODE_WORDS)] or ["x"]), ("", "")])
+        before, after = choose([self._assigned(_HARMLESS_NAMES), self._assigned(self._other_names), ("", "")])
         match choose(["digest", "digest", "number", "identifier", "placeholder", "placeholder", "address"]):
             case "digest":
                 value = self._random_token()
@@ -103,7 +112,7 @@ class _Writer:
             lambda: "sk_live_" + self._text(_ALPHANUMERIC, 24, 60),
             lambda: f"xoxb-{self._text(string.digits, 12)}-{self._text(_ALPHANUMERIC, 24)}",
             lambda: f"eyJ{self._text(url_safe, 33)}.eyJ{self._text(url_safe, 40, 120)}.{self._text(url_safe, 43)}",
-            lambda: "{0}BEGIN {1}{0}\n{2}\n{0}END {1}{0}".format("-----", "PRIVATE KEY", self._text(_ALPHANUMERIC, 64, 300)),
+            lambda: f"-----BEGIN PRIVATE KEY-----\n{self._text(_ALPHANUMERIC, 64, 300)}\n-----END PRIVATE KEY-----",
         ]
         return self._random.choice(formats)()
 
@@ -115,7 +124,8 @@ class _Writer:
 
     def _password(self) -> str:
         memorable = self._random.choice(self._words).title() + self._text(string.digits, 2, 4) + self._text("!#%&", 1)
-        return self._random.choice([memorable, self._text(_ALPHANUMERIC + "!#%&", 8, 20), self._text(_ALPHANUMERIC, 8, 16)])
+        generated = [self._text(_ALPHANUMERIC + "!#%&", 8, 20), self._text(_ALPHANUMERIC, 8, 16)]
+        return self._random.choice([memorable, *generated])
 
     def _identifier(self) -> str:
         words = self._random.choices(self._random.choice([self._words, CODE_WORDS]), k=self._random.randint(2, 4))
@@ -126,4 +136,5 @@ class _Writer:
         name = self._random.choice(_SECRET_NAMES)
         filler = self._random.choice("xX0*") * self._random.randint(8, 40)
         forms = [f"your_{name}_here", f"<{name}-value>", f"{{{{{name}}}}}", "changeme", filler, f"ghp_{filler}"]
+        forms.append("".join(self._random.choices(self._words, k=2)) + self._random.choice(["", ",", "."]))
         return self._random.choice([*forms, f"AKIA{self._text(string.ascii_uppercase, 9)}EXAMPLE", self._identifier()])

@@ -25,29 +25,30 @@ MAX_FINDINGS = 100_000
 TREES, DEPTH = 15, 9
 THRESHOLD = 0.5
 MASK = "[SECRET]"
+CONTEXT_CHARS = 48
+
+# Words and marks around a candidate that tell what it is.
+_SECRET_NAMES = "token|secret|passw(?:or)?d|pwd|pass|key|credentials?|auth(?:orization)?|bearer"
+_HARMLESS_NAMES = r"commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|id|version|order|file|name|path|url"
+_ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN"
+_PLACEHOLDERS = r"example|sample|dummy|your|change_?me|placeholder|redacted|xxxx|\*\*\*\*|[<{]"
+_EXAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
+_SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml|\.ini|\.properties"
 
 _TOKEN = r"[A-Za-z0-9_+/-]"
 CANDIDATE = "|".join(
     [
         # A private key, whole.
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        # After '=' or ':': any quoted value but a URL, a bare value of a telling name, and the password in a URL.
+        r"""(?<=[=:"']|[=:] )(?:(?<=[=:>]\s{0,3}["'])(?!\w++://)[^\s"']{8,}+(?=["'])"""
+        rf"""|(?<=(?i:{_SECRET_NAMES}) ?[=:] ?)[^\s"']{{8,}}+"""
+        r"|(?<=//[^\s:/@]{1,64}:)[^\s:/@]{6,}+(?=@))",
         # A long token with a digit or a change from small to capital letters, and any dotted parts after it.
         rf"(?<!{_TOKEN})(?={_TOKEN}{{12}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
-        # Any quoted value that is assigned, and the password in a URL.
-        r"""(?<=["':])(?:(?<=[=:>]\s{0,3}["'])[^\s"']{8,}+(?=["'])|(?<=//[^\s:/@]{1,64}:)[^\s:/@]{6,}+(?=@))""",
     ]
 )
 
-CONTEXT_CHARS = 48
-
-# Words and marks around a candidate that tell what it is.
-_SECRET_NAMES = "token|secret|passw(?:or)?d|pwd|pass|key|credentials?|auth(?:orization)?|bearer"
-_HARMLESS_NAMES = r"commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|id|version|order|file|name|path|url"
-_ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN"
-_PLACEHOLDERS = r"example|sample|dummy|your|change_?me|placeholder|redacted|xxxx|\*\*\*\*|[<{]"
-_EXAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
-_SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml|\.ini|\.properties"
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -65,7 +66,11 @@ def common_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> list[str]:
 
 
 def train_forest(
-    findings: DataFrame, dictionary: Sequence[str], max_findings: int = MAX_FINDINGS, trees: int = TREES, depth: int = DEPTH
+    findings: DataFrame,
+    dictionary: Sequence[str],
+    max_findings: int = MAX_FINDINGS,
+    trees: int = TREES,
+    depth: int = DEPTH,
 ) -> Forest:
     """Fit a forest on at most `max_findings` reviewed findings, chosen by a hash.
 
@@ -74,7 +79,8 @@ def train_forest(
     """
     features = _features(dictionary)
     parts = {name: F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")}
-    parts["before"], parts["after"] = F.right(parts["before"], F.lit(CONTEXT_CHARS)), F.left(parts["after"], F.lit(CONTEXT_CHARS))
+    parts["before"] = F.right(parts["before"], F.lit(CONTEXT_CHARS))
+    parts["after"] = F.left(parts["after"], F.lit(CONTEXT_CHARS))
     candidate = F.struct(*[part.alias(name) for name, part in parts.items()])
     usable = findings.select(candidate.alias("c"), F.col("is_secret").cast("double").alias("label"))
     sample = usable.where("c.value <> '' AND label IS NOT NULL").orderBy(F.xxhash64("c"), "label").limit(max_findings)
