@@ -49,19 +49,41 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: flo
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
 
 
-def _groups(docs: DataFrame, words: int, threshold: float, chunk_bytes: int) -> DataFrame:
-    if not 0 < threshold <= 1 or words < 1:
-        raise ValueError("the threshold must lie in (0, 1] and a shingle must have a word")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    profiles = shingle_profiles(identified_texts(docs), words, ratio, chunk_bytes)
+def similar_pairs(
+    docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets (`a` < `b`, `similarity`), and each document's `doc_id` and `class_id`.
+
+    A class is the documents with one set, and goes by its smallest id. There are as many links as the data holds,
+    which in a large group of near copies is nearly all pairs; `near_copy_groups` never forms those.
+    """
+    ratio = _as_fraction(threshold)
+    profiles, classes, sets = _distinct_sets(one_row_per_id(docs), words, ratio, chunk_bytes)
+    links = _verified(_across_components(_postings(sets.withColumn("component", F.col("doc_id")))), sets, ratio)
+    members = profiles.select("doc_id").join(classes, "doc_id", "left")
+    return links, members.select("doc_id", F.coalesce("first_id", "doc_id").alias("class_id"))
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must lie in (0, 1], not at {threshold}")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _distinct_sets(docs: DataFrame, words: int, threshold: Fraction, chunk_bytes: int) -> tuple[DataFrame, ...]:
+    """All profiles, the classes of equal sets among those that can link, and the profile of each class's first."""
+    profiles = shingle_profiles(identified_texts(docs), words, threshold, chunk_bytes)
     linkable = profiles.where("digest IS NOT NULL")
     classes = settle(first_of_groups(linkable, "digest"))
-    sets = settle(linkable.drop("digest").join(classes.where("doc_id = first_id"), "doc_id"))
+    return profiles, classes, settle(linkable.drop("digest").join(classes.where("doc_id = first_id"), "doc_id"))
 
-    postings = _postings(sets)
-    around_hubs = connected_components(_verified(_with_hubs(postings), sets, ratio))
+
+def _groups(docs: DataFrame, words: int, threshold: float, chunk_bytes: int) -> DataFrame:
+    ratio = _as_fraction(threshold)
+    profiles, classes, sets = _distinct_sets(docs, words, ratio, chunk_bytes)
+    around_hubs = connected_components(_verified(_with_hubs(_postings(sets)), sets, ratio).select("a", "b"))
     others = _verified(_across_components(_postings(_labelled(sets, "doc_id", around_hubs))), sets, ratio)
-    components = connected_components(others.union(around_hubs))
+    components = connected_components(others.select("a", "b").union(around_hubs))
 
     members = _labelled(classes, "first_id", components)
     return profiles.select("doc_id", "size").join(members, "doc_id", "left").select(
@@ -131,7 +153,8 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     remaining = F.least(one["size"] - one["position"], other["size"] - other["position"])
     flipped = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(PARITY_WORDS))
     not_flipped = F.shiftright(sizes - one["own"] - other["own"] - flipped, 1)
-    possible = meetings.where(suffices(F.least(remaining + matches - 1, not_flipped, one["size"], other["size"]), sizes))
+    most_in_common = F.least(remaining + matches - 1, not_flipped, one["size"], other["size"])
+    possible = meetings.where(suffices(most_in_common, sizes))
     ids = one["doc_id"], other["doc_id"]
     counted = possible.groupBy(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).agg(
         (F.count("*") >= F.min(matches)).alias("enough"), F.min(sizes).alias("sizes")
@@ -139,4 +162,5 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     pairs = counted.where("enough")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shared").alias(f"set_{side}")), side)
-    return pairs.where(suffices(F.size(F.array_intersect("set_a", "set_b")), F.col("sizes"))).select("a", "b")
+    common, sizes = F.size(F.array_intersect("set_a", "set_b")), F.col("sizes")
+    return pairs.where(suffices(common, sizes)).select("a", "b", (common / (sizes - common)).alias("similarity"))

@@ -49,6 +49,8 @@ def shingle_profiles(texts: DataFrame, words: int, threshold: Fraction, chunk_by
     - `parity`: bits that each shared shingle flips one of. Two sets differ in no fewer shingles than bits.
     - `centrality`: highest for the most typical member of a group of near copies.
     """
+    if words < 1:
+        raise ValueError("a shingle must have a word")
     buckets = text_bytes(texts) // chunk_bytes + 1
     by_shingle, by_chunk = Route({**_SHINGLE, "chunk": "<i8"}, buckets), Route(_SHINGLE, buckets)
     schema = to_arrow_schema(StructType.fromDDL(_PROFILE))

@@ -6,24 +6,35 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import jaccard
-from tallyhouse.llm.jaccard import drop_near_copies, near_copy_groups
+from tallyhouse.llm.jaccard import drop_near_copies, near_copy_groups, similar_pairs
 from tallyhouse.llm.queries import near_copy_components
 from tallyhouse.llm.shingles import MAX_MATCHES, choose_matches
 from tests.llm.support import assert_matches_sql, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 
-def by_hand(rows, length, percent):
+def sets_by_hand(rows, length):
     sets = {}
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows):
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
-    component = {doc_id: doc_id for doc_id in sets}
-    for a, b in combinations(sets, 2):
-        if sets[a] and component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted((component[a], component[b]))
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
-    return [(a, len(sets[a]), component[a], min(b for b in sets if b == a or sets[a] == sets[b] != set())) for a in sets]
+    return sets
+
+
+def links_by_hand(sets, percent):
+    counts = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    return [(a, b, common / union) for a, b, common, union in counts if common and 100 * common >= percent * union]
+
+
+def by_hand(rows, length, percent):
+    sets = sets_by_hand(rows, length)
+    component, first_equal = {doc_id: doc_id for doc_id in sets}, {}
+    for a, b, similarity in links_by_hand(sets, percent):
+        low, high = sorted((component[a], component[b]))
+        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+        if similarity == 1:
+            first_equal.setdefault(b, a)
+    return [(doc_id, len(sets[doc_id]), component[doc_id], first_equal.get(doc_id, doc_id)) for doc_id in sets]
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
@@ -38,8 +49,14 @@ def test_against_brute_force_over_many_chunks_and_tiles(spark, monkeypatch, word
     for _ in range(400):
         texts.append(edited(random, random.choice(texts), random.randint(0, 4)))
     rows = list(zip(random.sample(range(-1000, 1000), len(texts)), texts))
-    found = near_copy_groups(documents(spark, rows), words, percent / 100, chunk_bytes=8000)
-    assert_same_rows(found, by_hand(rows, words, percent))
+    docs, expected = documents(spark, rows), by_hand(rows, words, percent)
+    assert_same_rows(near_copy_groups(docs, words, percent / 100, chunk_bytes=8000), expected)
+
+    links, members = similar_pairs(docs, words, percent / 100)
+    classes = {doc_id: class_id for doc_id, _, _, class_id in expected}
+    assert_same_rows(members, classes.items())
+    firsts = [row for row in rows if classes[row[0]] == row[0]]
+    assert_same_rows(links, links_by_hand(sets_by_hand(firsts, words), percent))
 
 
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
@@ -51,7 +68,9 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     assert [row[2] for row in expected] == [1, 1, 3, 4, 4, 6, 7, 8, 9, 10, 10, 12]
     assert_same_rows(near_copy_groups(docs, 3, 0.9), expected)
     kept = drop_near_copies(docs, 3, 0.9)
-    assert_same_rows(kept.select("doc_id", "size"), [(doc_id, "size") for doc_id in (1, 3, 4, 6, 7, 8, 9, 10, 12, None)])
+    assert_same_rows(
+        kept.select("doc_id", "size"), [(doc_id, "size") for doc_id in (1, 3, 4, 6, 7, 8, 9, 10, 12, None)]
+    )
 
 
 def test_a_prefix_grows_only_while_its_posting_lists_are_short():
