@@ -70,7 +70,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     Every row is read on its own and whole, also one that is repeated or has no id. A null or empty page, or one
     without main text, gives the empty text. Ill-formed markup is read as far as it goes. An empty table stays empty.
     """
-    return pages.withColumn("text", map_texts(F.col("html"), lambda: partial(main_texts, labeller), "string", _CHUNK_BYTES))
+    text = map_texts(F.col("html"), lambda: partial(main_texts, labeller), "string", _CHUNK_BYTES)
+    return pages.withColumn("text", text)
 
 
 def main_texts(labeller: BiLstm, htmls: pa.Array) -> pa.Array:
@@ -82,15 +83,15 @@ def main_texts(labeller: BiLstm, htmls: pa.Array) -> pa.Array:
 
 
 def block_vectors(pages: Iterable[Sequence[Block]]) -> np.ndarray:
-    """A row for each block of each page."""
+    """A row for each block of each page: path marks, hashed words, length, shape and a constant 1 as the bias."""
     blocks, shapes = [], []
     for page in pages:
         largest = max((block.container.characters for block in page), default=1)
         for before, block in zip([None, *page], page):
             blocks.append(block)
             same_container = before is not None and before.container is block.container
-            share = block.container.characters / largest
-            shapes.append((block.closed, block.opened, block.link_share, block.text[-1] in ".!?", same_container, share, 1))
+            share, is_sentence = block.container.characters / largest, block.text[-1] in ".!?"
+            shapes.append((block.closed, block.opened, block.link_share, is_sentence, same_container, share, 1))
     shapes = np.array(shapes, np.float32).reshape(-1, 7)
     shapes[:, :2] = np.log1p(shapes[:, :2])
 
@@ -98,7 +99,8 @@ def block_vectors(pages: Iterable[Sequence[Block]]) -> np.ndarray:
     paths = (marks >> np.arange(len(MARKS)) & 1).reshape(-1, 2 * len(MARKS))
 
     words = Words(pa.array([block.text for block in blocks], pa.large_string()))
-    cells = np.repeat(np.arange(len(blocks)) * _WORD_BUCKETS, words.counts) + words.hashes().view(np.int64) % _WORD_BUCKETS
+    buckets = words.hashes().view(np.int64) % _WORD_BUCKETS
+    cells = np.repeat(np.arange(len(blocks)) * _WORD_BUCKETS, words.counts) + buckets
     bags = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     counts = words.counts[:, None]
     return np.hstack([paths, bags / (counts + 4), np.log1p(counts) / 3, shapes], dtype=np.float32)
@@ -112,6 +114,7 @@ def _labels_by_answer(blocks: Sequence[Block], answer: str) -> list[bool]:
 def _labels_by_markup(blocks: Sequence[Block]) -> list[bool]:
     def is_main(block: Block) -> bool:
         in_header = block.near & MARKS["header"] and not block.near & (MARKS["headline"] | MARKS["heading"])
-        return bool(block.path & MARKS["article"]) and not (block.path & _NEVER_MAIN or block.near & _NOT_MAIN or in_header)
+        is_boilerplate = block.path & _NEVER_MAIN or block.near & _NOT_MAIN or in_header
+        return bool(block.path & MARKS["article"]) and not is_boilerplate
 
     return [is_main(block) for block in blocks]

@@ -78,7 +78,11 @@ class BiLstm:
 
 
 def fit(
-    examples: Sequence[tuple[np.ndarray, np.ndarray]], hidden: int, epochs: int, batch_size: int = 32, rate: float = 0.03
+    examples: Sequence[tuple[np.ndarray, np.ndarray]],
+    hidden: int,
+    epochs: int,
+    batch_size: int = 32,
+    rate: float = 0.03,
 ) -> BiLstm:
     """Train on pairs of inputs and labels with Adam. Sequences of similar length share a batch."""
     model = BiLstm.untrained(examples[0][0].shape[1], hidden)

@@ -52,4 +52,5 @@ def secret_forest(docs: DataFrame) -> Forest:
 
 
 def packed_for_training(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, capacity, by_word=True)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT, capacity, by_word=True)

@@ -19,6 +19,8 @@ _PARTS = {
     "comments": ("section", ["comments", "discussion", "responses"]),
     "form": ("form", ["newsletter", "search", "login"]),
 }
+_PAGE_WRAPPERS = ["<div>{}</div>", '<div id="content">{}</div>', '<div class="has-sidebar">{}</div>', "<form>{}</form>"]
+_COMMENT_WRAPPERS = ["{}", '<div class="comment">{}</div>', "<article>{}</article>", '<div class="content">{}</div>']
 _FILLER = "the of and to in is that for it with as was on be by at this from or have not are but all were when".split()
 
 
@@ -42,14 +44,15 @@ class _Layout:
             middle = f"<main>{middle}</main>" if self._style == "semantic" else f"<div>{middle}</div>"
         below = self._some(sidebar=0.3, form=0.2, footer=0.85, notice=0.2)
         body = middle if self._chance(0.05) else above + middle + below
-        wrappers = ["{}"] * 6 + ["<div>{}</div>", '<div id="content">{}</div>', '<div class="has-sidebar">{}</div>', "<form>{}</form>"]
-        return f"<html><body>{self._random.choice(wrappers).format(body)}</body></html>"
+        wrapper = self._random.choice(_PAGE_WRAPPERS) if self._chance(0.4) else "{}"
+        return f"<html><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
         parts = []
         if self._chance(0.9):
             headline = self._main(self._random.choice(["h1", "h1", "h1", "h2"]), 1, 12)
-            parts.append(f"<header>{headline}</header>" if self._style == "semantic" and self._chance(0.2) else headline)
+            has_header = self._style == "semantic" and self._chance(0.2)
+            parts.append(f"<header>{headline}</header>" if has_header else headline)
         paragraph = self._random.choice(["p"] * 6 + ["div", "br"])
         for _ in range(self._random.choice([1, 2, 3, 4, 6, 8, 12, 20])):
             parts.append(self._main(paragraph, 1, self._random.choice([6, 40, 40, 120])))
@@ -97,16 +100,19 @@ class _Layout:
             case "form":
                 inner = self._text(choose(["label", "p"]), 2, 16) + "<input>" + self._text("button", 1, 2)
             case "comments":
-                forms = ["<div>{}</div>", "<ul><li>{}</li></ul>"]
-                if self._style != "bare":
-                    forms += ["{}", '<div class="comment">{}</div>', "<article>{}</article>", '<div class="content">{}</div>']
-                form, author = choose(forms), choose(["b", "a", "h4"])
-                posts = (self._text(author, 1, 3) * self._chance(0.8) + self._text("p", 3, 70) for _ in range(choose([1, 2, 5])))
-                inner = choose(["", self._text("h3", 1, 3)]) + "".join(map(form.format, posts))
+                inner = choose(["", self._text("h3", 1, 3)]) + self._comments()
             case _:
-                inner = self._text(choose(["span", "span", "p", "a"]), 1, 40) + choose(["", "", self._text("button", 1, 2)])
+                button = choose(["", "", self._text("button", 1, 2)])
+                inner = self._text(choose(["span", "span", "p", "a"]), 1, 40) + button
         return self._wrap(part, inner)
 
+    def _comments(self) -> str:
+        choose = self._random.choice
+        wrapper = choose(["<div>{}</div>", "<ul><li>{}</li></ul>", *_COMMENT_WRAPPERS * (self._style != "bare")])
+        author, count = choose(["b", "a", "h4"]), choose([1, 2, 5])
+        posts = (self._text(author, 1, 3) * self._chance(0.8) + self._text("p", 3, 70) for _ in range(count))
+        return "".join(map(wrapper.format, posts))
+
     def _wrap(self, part: str, inner: str) -> str:
         tag, names = _PARTS[part]
         if self._style == "bare":

@@ -33,13 +33,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError("there must be a shard")
-    lots = rows.select(F.struct("*").alias("row"), F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)).alias("lot"))
+    lot = F.xxhash64(F.monotonically_increasing_id(), F.lit(seed))
+    permuted = rows.select(F.struct("*").alias("row"), lot.alias("lot")).sortWithinPartitions("lot")
     rank = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
     # Stored, so that the ranks stay what they were when they were counted, whichever task is run again.
-    permuted = settle(lots.sortWithinPartitions("lot").select("row", F.spark_partition_id().alias("source"), rank.alias("rank")))
+    permuted = settle(permuted.select("row", F.spark_partition_id().alias("source"), rank.alias("rank")))
 
     sizes = settle(permuted.groupBy("source").agg(F.count("*").alias("size")))
-    matrix = settle(communication_matrix(sizes, shards, seed).select("source", running_totals(F.col("counts")).alias("ends")))
+    matrix = communication_matrix(sizes, shards, seed)
+    matrix = settle(matrix.select("source", running_totals(F.col("counts")).alias("ends")))
     # A shard is far too large for one task. Its second permutation is a random segment and a random order in that.
     segments = ceil(_SEGMENTS_PER_TASK * max(sizes.count(), shuffle_partitions(rows.sparkSession)) / shards)
     dealt = permuted.join(broadcast_if_small(matrix), "source").withColumns(
@@ -51,7 +53,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("segment")) - F.col("count")
     offsets = settle(dealt.groupBy("shard", "segment").count().select("shard", "segment", before.alias("before")))
     order = Window.partitionBy("shard", "segment").orderBy(F.xxhash64("source", "rank", F.lit(seed)), "source", "rank")
-    placed = dealt.withColumn("place", F.row_number().over(order)).join(broadcast_if_small(offsets), ["shard", "segment"])
+    placed = dealt.withColumn("place", F.row_number().over(order))
+    placed = placed.join(broadcast_if_small(offsets), ["shard", "segment"])
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("before") + F.col("place") - 1)
     return placed.select(row.alias("row")).select("row.*")
 

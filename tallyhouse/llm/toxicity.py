@@ -199,7 +199,7 @@ def _choose_cues(examples: DataFrame, fold: np.ndarray, targets: np.ndarray, fol
     """The hashes of the cues, and which of them may be used, by category and held-out fold (`folds` for none)."""
     categories = range(targets.shape[1])
     tests = {"all": "true"} | {f"yes{category}": f"targets[{category}] = 1" for category in categories}
-    tallies = [f"count_if(fold = {part} AND {test}) {name}_{part}" for name, test in tests.items() for part in range(folds)]
+    tallies = [f"count_if(fold = {n} AND {test}) AS {name}_{n}" for name, test in tests.items() for n in range(folds)]
     occurrences = examples.select("fold", "targets", F.explode("features.hash").alias("hash"))
     counts = occurrences.groupBy("hash").agg(*map(F.expr, tallies))
 

@@ -36,7 +36,9 @@ def test_only_texts_that_agree_in_length_and_prefix_reach_the_full_hash(spark):
 
 def test_a_third_of_the_rows_are_copies(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'same', string(id)) AS text")
-    assert_same_rows(copy_groups(docs).where("group_size > 1").groupBy("keep_id", "group_size").count(), [(1, 10_000, 10_000)])
+    assert_same_rows(
+        copy_groups(docs).where("group_size > 1").groupBy("keep_id", "group_size").count(), [(1, 10_000, 10_000)]
+    )
 
 
 def test_an_empty_table(spark):

@@ -18,17 +18,24 @@ from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, dataset_rows, frame, rows_of
 
 PAGES = "page_id bigint, html string"
-STORY = ["Bridge reopens", "The old bridge opened again on Monday after two years of repairs.", "What it cost", "Far more than planned."]
-BODY = "<h1>{}</h1><p>{}</p><div class='ad-slot'>Cheap flights to anywhere, book today.</div><h2>{}</h2><p>{}</p>".format(*STORY)
+STORY = [
+    "Bridge reopens",
+    "The old bridge opened again on Monday after two years of repairs.",
+    "What it cost",
+    "Far more than planned.",
+]
+ADVERT = "<div class='ad-slot'>Cheap flights to anywhere, book today.</div>"
+BODY = f"<h1>{STORY[0]}</h1><p>{STORY[1]}</p>{ADVERT}<h2>{STORY[2]}</h2><p>{STORY[3]}</p>"
+COMMENT = "<p>I drove over it this morning and it was fine.</p>"
+ABOUT = "<p>Our newsroom has covered the valley for more than a century.</p>"
 SEMANTIC = f"""<div id=cookie-bar>We use cookies to improve this site. <button>OK</button></div>
     <header><h1>The Daily Example</h1><nav><a href=/>Home</a> <a href=/sport>Sport</a></nav></header>
     <main><article>{BODY}<footer>Filed under roads</footer></article>
-    <section id=comments><h3>Comments</h3><article><p>I drove over it this morning and it was fine.</p></article></section></main>
-    <aside><p>Our newsroom has covered the valley for more than a century.</p></aside>
+    <section id=comments><h3>Comments</h3><article>{COMMENT}</article></section></main><aside>{ABOUT}</aside>
     <form><label>Your address</label><input></form><footer>&copy; Example</footer>"""
-NAMED = f"""<div class=top-menu><ul><li><a href=/>Home</a><li><a href=/sport>Sport</a></ul></div><div class=postBody>{BODY}</div>
-    <div class=comments><div class=comment><b>reader7</b><p>I drove over it this morning and it was fine.</p></div></div>
-    <div id=sidebar><p>Our newsroom has covered the valley for more than a century.</p></div><div id=footer>&copy; Example</div>"""
+NAMED = f"""<div class=top-menu><ul><li><a href=/>Home</a><li><a href=/sport>Sport</a></ul></div>
+    <div class=postBody>{BODY}</div><div class=comments><div class=comment><b>reader7</b>{COMMENT}</div></div>
+    <div id=sidebar>{ABOUT}</div><div id=footer>&copy; Example</div>"""
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +66,11 @@ def test_hand_written_layouts(labeller):
 
 
 def test_given_answers_can_teach_what_only_the_rest_of_the_page_shows(spark):
-    rows = [(f"<p>first {n}<p>a<p>b<{tag}>end", "a\n" + f"first {n}" * (tag == "nav")) for n in range(640) for tag in ("nav", "aside")]
+    rows = [
+        (f"<p>first {n}<p>a<p>b<{tag}>end", "a\n" + f"first {n}" * (tag == "nav"))
+        for n in range(640)
+        for tag in ("nav", "aside")
+    ]
     taught = train_labeller(frame(spark, "html string, answer string", rows), "answer", max_pages=2000, layouts=0)
     pages = pa.array(["<p>first x<p>a<p>b<nav>end", "<p>first x<p>a<p>b<aside>end"])
     assert main_texts(taught, pages).to_pylist() == ["first x\na", "a"]

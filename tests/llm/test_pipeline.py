@@ -29,10 +29,13 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_on_odd_rows(spark, corpus_dir):
     story, leak = prose(Random(1), 200), f'the token = "{TOKEN}" leaked'
-    rows = [(1, story), (1, story), (2, f"{story} snerk"), (3, story.replace(" ", "\n")), (4, f"{story} again"), (5, leak)]
+    rows = [
+        (1, story), (1, story), (2, f"{story} snerk"), (3, story.replace(" ", "\n")), (4, f"{story} again"), (5, leak)
+    ]
     rows += [(6, None), (7, ""), (None, "no id"), (8, prose(Random(2), 100_000))]
     docs = with_clashing_columns(table(spark, rows))
-    columns, kept = docs.dtypes, [[1, 1, 3, 4, 5, 6, 7, 8, None], [1, 4, 5, 6, 8, None], [1, 5, 6, 8, None], [1, 5, 6, 8, None]]
+    columns = docs.dtypes
+    kept = [[1, 1, 3, 4, 5, 6, 7, 8, None], [1, 4, 5, 6, 8, None], [1, 5, 6, 8, None], [1, 5, 6, 8, None]]
     for (_, stage), ids in zip(corpus_pipeline.STAGES, kept):
         docs = settle(stage(spark, docs, corpus_dir))
         assert docs.dtypes == columns

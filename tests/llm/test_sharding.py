@@ -37,7 +37,8 @@ def test_draws_follow_the_hypergeometric_law(spark):
 
 def test_draws_from_billions(spark):
     sample, deviation = draws(spark, 4 * 10**10, 4 * 10**8, 10**7, 200), (10**7 * 0.01 * 0.99) ** 0.5
-    assert sample.mean() == pytest.approx(10**5, abs=deviation / 4) and sample.std() == pytest.approx(deviation, rel=0.2)
+    assert sample.mean() == pytest.approx(10**5, abs=deviation / 4)
+    assert sample.std() == pytest.approx(deviation, rel=0.2)
 
 
 def test_the_matrix_has_exact_margins_and_random_cells(spark):

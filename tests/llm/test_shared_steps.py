@@ -61,7 +61,9 @@ def test_components_of_a_chain_and_a_star_that_span_many_blocks(spark):
 
 
 def test_rows_that_share_an_id_become_one(spark):
-    rows = frame(spark, "doc_id bigint, row string", [(1, "b"), (1, "a"), (1, "a"), (2, None), (None, "c"), (None, "c")])
+    rows = frame(
+        spark, "doc_id bigint, row string", [(1, "b"), (1, "a"), (1, "a"), (2, None), (None, "c"), (None, "c")]
+    )
     assert_same_rows(one_row_per_id(rows), [(1, "a"), (2, None), (None, "c"), (None, "c")])
 
 

@@ -29,7 +29,9 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 def test_against_brute_force_over_many_chunks(spark, window, first_length):
     random = Random(window)
     passages = [prose(random, size) for size in (window - 1, window, window + 1, 3 * window)]
-    texts = [f"{prose(random, random.randrange(9))} {edited(random, random.choice(passages), n % 3)}" for n in range(150)]
+    texts = [
+        f"{prose(random, random.randrange(9))} {edited(random, random.choice(passages), n % 3)}" for n in range(150)
+    ]
     texts += [prose(random, 300, vocabulary=2) for _ in range(20)] + ["echo " * 60, ""]
     rows = list(zip(random.sample(range(-500, 500), len(texts)), texts))
     result = remove_repeats(documents(spark, rows), window, first_length, chunk_bytes=2000)
@@ -39,13 +41,17 @@ def test_against_brute_force_over_many_chunks(spark, window, first_length):
 
 def test_odd_rows(spark):
     long = prose(Random(1), 300_000, vocabulary=10**9)
-    rows = [(1, "a b c"), (1, "a b c"), (2, "x\n\na  b\tc y\nz"), (3, None), (4, ""), (None, "a b c"), (5, long), (6, long)]
+    rows = [
+        (1, "a b c"), (1, "a b c"), (2, "x\n\na  b\tc y\nz"), (3, None), (4, ""), (None, "a b c"), (5, long), (6, long)
+    ]
     result = remove_repeats(with_clashing_columns(documents(spark, rows)), window=3, first_length=2)
     expected = [
         (1, "a b c", 3, []), (2, "x\n\ny\nz", 6, [{"start": 1, "end": 4}]), (3, None, 0, []), (4, "", 0, []),
         (None, "a b c", 3, []), (5, long, 300_000, []), (6, "", 300_000, [{"start": 0, "end": 300_000}]),
     ]
-    assert_same_rows(result.select("doc_id", "text", "n_words", "removed", "spans"), [(*row, "spans") for row in expected])
+    assert_same_rows(
+        result.select("doc_id", "text", "n_words", "removed", "spans"), [(*row, "spans") for row in expected]
+    )
 
 
 def test_doubling_goes_on_until_nothing_repeats(spark):

@@ -43,7 +43,9 @@ def test_accuracy_on_documents_whose_labels_were_held_out(spark, sample_root, tm
 def test_each_category_is_told_apart(spark, chain):
     docs = documents(spark, enumerate(["w1 w2", "w1 “Snerk”!", "w1 zapyou", "w1 blorged zapyou"]))
     verdicts = score_toxicity(docs, chain).select("doc_id", *[F.col("toxicity")[name] > 0.5 for name in CATEGORIES])
-    assert_same_rows(verdicts, [(0, False, False, False), (1, True, False, True), (2, False, True, True), (3, True, True, True)])
+    assert_same_rows(
+        verdicts, [(0, False, False, False), (1, True, False, True), (2, False, True, True), (3, True, True, True)]
+    )
     assert (chain.links["toxic"].dense_weights[-2:] > 1).all()
 
 
@@ -54,7 +56,8 @@ def test_later_models_learn_from_predictions_that_did_not_see_the_example(spark,
             self.dense, self.predict = features.dense, lambda _: target * used
 
     monkeypatch.setattr(toxicity, "_fit", Rote)
-    docs, labels = documents(spark, [(n, "w") for n in range(30)]), frame(spark, LABELS, [(n, 1, 1, 1) for n in range(30)])
+    docs = documents(spark, [(n, "w") for n in range(30)])
+    labels = frame(spark, LABELS, [(n, 1, 1, 1) for n in range(30)])
     earlier = train_chain(docs, labels, CATEGORIES, max_examples=20).links["toxic"].dense[:, -2:]
     assert earlier.shape == (20, 2) and not earlier.any()
 
@@ -63,7 +66,9 @@ def test_odd_rows(spark, chain):
     long = prose(Random(1), 300_000, 300)
     rows = [(1, None), (2, ""), (3, "w1"), (3, "w1"), (None, "w2"), (None, "w2 snerk"), (4, long), (5, f"{long} snerk")]
     docs = with_clashing_columns(documents(spark, rows))
-    assert_same_rows(drop_toxic(docs, chain).select("doc_id", "toxicity"), [(n, "toxicity") for n in (1, 2, 3, 3, None, 4)])
+    assert_same_rows(
+        drop_toxic(docs, chain).select("doc_id", "toxicity"), [(n, "toxicity") for n in (1, 2, 3, 3, None, 4)]
+    )
     assert score_toxicity(docs, chain).columns == docs.columns
     assert not rows_of(drop_toxic(documents(spark, []), chain))
 
