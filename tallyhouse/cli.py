@@ -57,7 +57,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("input_dir", metavar=source.name.upper())
     command.add_argument("--output-dir", help="where to store tables; without it the first rows are shown")
     command.add_argument("--master", help="the Spark master, unless spark-submit has set it")
-    command.add_argument("--read", type=_pairs, default={}, metavar="DATASET=TABLE,...", help="catalog tables as inputs")
+    command.add_argument("--read", type=_pairs, default={}, metavar="DATASET=TABLE,...", help="tables to read instead")
     for setting in settings:
         if setting.name != "output_dir":
             kind, required = setting.annotation, setting.default is setting.empty

@@ -40,7 +40,8 @@ def sigma_clip(
     if k < 1:
         raise ValueError(f"k must be at least 1, or a pass could drop every value; got {k}")
     values = df.select(*columns(by), finite(value).alias("_value")).where(F.col("_value").isNotNull())
-    large = materialize(values.groupBy(*columns(by)).agg(*_extent(F.col("_value"))).where(F.col("_count") > task_values))
+    extents = values.groupBy(*columns(by)).agg(*_extent(F.col("_value")))
+    large = materialize(extents.where(F.col("_count") > task_values))
     if large.isEmpty():
         return _clip_in_tasks(values, by, k)
     large_groups = Partners(large, by)
@@ -110,7 +111,8 @@ def _clip_across_tasks(values: DataFrame, groups: DataFrame, by: Sequence[str],
             ((lowest / unit + F.col("_mean")) * unit).alias("mean"),
             (F.col("_spread") * unit).alias("population_sd"),
         ]
-        tested = materialize(remaining(measured).groupBy(*columns(by), "_size", *described).agg(*_extent(F.when(stays, value))))
+        survivors = _extent(F.when(stays, value))
+        tested = materialize(remaining(measured).groupBy(*columns(by), "_size", *described).agg(*survivors))
         if not tested.where("_count = 0").isEmpty():
             raise ArithmeticError("rounding left a group without any value")
         settled = F.col("_count") == F.col("kept_count")

@@ -37,7 +37,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
-def look_up(fact: DataFrame, dimension: DataFrame, key: str, sums: Sequence[str], is_small: bool | None = None) -> DataFrame:
+def look_up(
+    fact: DataFrame, dimension: DataFrame, key: str, sums: Sequence[str], is_small: bool | None = None
+) -> DataFrame:
     """Swap the fact's `key` for the dimension's attributes, null for an unlisted key, ahead of summing.
 
     A dimension too large to broadcast forces a shuffle. The fact's `sums` are then first added up over its

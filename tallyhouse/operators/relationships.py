@@ -40,7 +40,8 @@ def key_usage(tables: Mapping[str, DataFrame], relationships: Sequence[Relations
         ]
         rows = counted.agg(F.count("*").alias("_rows"), F.array(*by_relationship).alias("_uses"))
         row_count = (F.lit(0) if is_dimension else F.col("_rows")).alias("row_count")
-        return rows.select(F.inline("_uses"), row_count, F.lit(is_dimension).alias("listed")).where("applies").drop("applies")
+        listed = F.lit(is_dimension).alias("listed")
+        return rows.select(F.inline("_uses"), row_count, listed).where("applies").drop("applies")
 
     parts = [
         entries(table, {each: each.fact_column for each in relationships if each.fact_table == table}, False)

@@ -54,16 +54,16 @@ def stream_reading_stats(
     stats, readings = f"{database}.reading_stats", stream_dataset(spark, data_dir, "gauge_readings", files_per_batch)
 
     def as_stored(summary: DataFrame, number: int) -> DataFrame:
-        return summary.withColumns({"batch": F.lit(number), "product_block": key_block("product_id", _PRODUCTS_PER_BLOCK)})
+        block = key_block("product_id", _PRODUCTS_PER_BLOCK)
+        return summary.withColumns({"batch": F.lit(number), "product_block": block})
 
     def add(batch: DataFrame, number: int) -> None:
         with first_deliveries(spark, batch, number, "reading_id", f"{database}.seen_readings") as fresh:
             added = as_stored(moments.summarize(fresh, "value", "lsl", "usl", GAUGE), number)
-            combined = moments.combine(added, touched_partitions(spark.table(stats), added, blocks), GAUGE)
+            stored = touched_partitions(spark.table(stats), added, blocks)
+            combined = as_stored(moments.combine(added, stored, GAUGE), number)
             # A group that has this batch already, from before a stop, is left as it is.
-            merge_into(
-                spark, stats, as_stored(combined, number), GAUGE, version=["batch"], null_is_key=True, keyed_partitions=blocks
-            )
+            merge_into(spark, stats, combined, GAUGE, version=["batch"], null_is_key=True, keyed_partitions=blocks)
 
     create_table(spark, stats, as_stored(moments.summarize(readings, "value", "lsl", "usl", GAUGE), 0).schema, blocks)
     apply_batches(readings.drop("measured_at"), add, checkpoint=f"{output_dir}/checkpoints/reading_stats")

@@ -1,4 +1,4 @@
-"""Listing, loading and filing what has landed. The input of these jobs is a real folder tree: its root, or a `FileArea`.
+"""Listing, loading and filing what has landed. These jobs take a real folder tree: its root, or a `FileArea`.
 
 A load that takes each file once cannot know what to make of a file that changes afterwards, as a half-uploaded one
 does. It names such files in the table `changed_files` and logs a warning.

@@ -104,7 +104,8 @@ def apply_staged_feed(
     target = tables.add_columns(spark, target_table, {"month_start": "date"})
     latest = latest_versions(feed, LINE_KEY, [CHANGE_NUMBER])
     with staged(conform_to_schema(latest, target.schema, "created_on", loaded_at)) as changes:
-        filled = upsert(target, changes, LINE_KEY).withColumn("month_start", F.trunc(date_from_key("date_key"), "month"))
+        month_start = F.trunc(date_from_key("date_key"), "month")
+        filled = upsert(target, changes, LINE_KEY).withColumn("month_start", month_start)
         written = tables.reload_table(distinct_rows(filled), target_table)
     tables.clear_table(spark, staging_table)
     return written

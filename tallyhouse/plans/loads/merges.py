@@ -77,7 +77,8 @@ def load_then_report(
 
     counted, calendar = f"{database}.counted_sales", f"{database}.fiscal_calendar"
     shown = [*LINE_KEY, "date_key", "branch_id", "order_type", "amount"]
-    publish_view(spark, counted, union_history_sql(current.name, history.name, shown, UNUSABLE_LINES, SUPERSEDED_HISTORY))
+    union = union_history_sql(current.name, history.name, shown, UNUSABLE_LINES, SUPERSEDED_HISTORY)
+    publish_view(spark, counted, union)
     publish_view(spark, calendar, fact_calendar_sql(counted, "date_key", fiscal_start))
 
     with staged(history.changes(feed, loaded_at)) as changes:

@@ -153,7 +153,9 @@ def read_lines(
     return numbered.select(*names, place, F.encode("line", "ISO-8859-1").alias("line"))
 
 
-def copy_files(files: DataFrame, area: FileArea, source_folder: str, target_folder: str, staging_folder: str) -> DataFrame:
+def copy_files(
+    files: DataFrame, area: FileArea, source_folder: str, target_folder: str, staging_folder: str
+) -> DataFrame:
     """Copy listed files from in or below one folder to the same places under another, replacing what is there.
 
     That happens when the result is computed: the columns of `files` with the `copied_length` and `sha256` read

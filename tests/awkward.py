@@ -252,6 +252,8 @@ def _xml_files() -> list[tuple]:
     contents += [f"\ufeff{declared('UTF-16')}".encode(order) for order in ("utf-16-le", "utf-16-be")]
     contents += [vendor.format("active").encode(), declared("windows-1252").encode("latin-1").replace(b"P", b"\x81")]
     entries = [("exports", f"{index}.xml", False, content) for index, content in enumerate(contents)]
-    entries += [("exports/_old.xml", name, False, contents[1]) for name in (".xml", "_a 100%.xml", "b.XML", "c.xml.tmp")]
+    entries += [
+        ("exports/_old.xml", name, False, contents[1]) for name in (".xml", "_a 100%.xml", "b.XML", "c.xml.tmp")
+    ]
     entries += [("exports", "_old.xml", True, None)]
     return [(number, *entry[:3], datetime(2025, 1, 1), entry[3]) for number, entry in enumerate(entries)]

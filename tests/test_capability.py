@@ -91,7 +91,8 @@ def test_both_ways_of_clipping_agree_with_exact_arithmetic(spark, levels, rng):
     table = frame(spark, "g int, value double", [(g, value) for g, values in enumerate(groups) for value in values])
     expected = [(g, *by_hand.sigma_clip(values)) for g, values in enumerate(groups)]
     for task_values in (0, 1000):
-        for found, exact in zip(sorted(rows_of(sigma_clip(table, "value", ["g"], task_values=task_values))), expected, strict=True):
+        clipped = sorted(rows_of(sigma_clip(table, "value", ["g"], task_values=task_values)))
+        for found, exact in zip(clipped, expected, strict=True):
             assert found[:4] == exact[:4] and found[4:] == pytest.approx(exact[4:], rel=1e-12, abs=1e-12 * exact[5])
 
 

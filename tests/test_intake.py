@@ -208,7 +208,9 @@ def test_xml_files_agree_with_a_dom_parser(area, data_dir):
     documents = {file[:2]: file[3] for file in area.ending(".xml")}
 
     def by_hand(row_tag, *tags):
-        return [(*file, *record) for file, content in documents.items() for record in xml_fields(content, row_tag, tags)]
+        return [
+            (*file, *record) for file, content in documents.items() for record in xml_fields(content, row_tag, tags)
+        ]
 
     active = [vendor for vendor in by_hand("vendor", "VENDORID", "NAME", "STATUS") if vendor[-1] == "active"]
     assert_same_rows(area.run(intake.load_xml_files).drop("position"), active)
@@ -227,7 +229,9 @@ def test_the_inbox_reaches_the_sales_table_once_despite_a_stop(spark, landed, da
     for _ in range(2):
         assert_same_rows(intake.load_inbox_sales(spark, str(landed.root), sales.name), expected)
 
-    exports, documents = ([file for file in landed.ending(end) if file[0].startswith("inbox")] for end in (".jsonl", ".json"))
+    exports, documents = (
+        [file for file in landed.ending(end) if file[0].startswith("inbox")] for end in (".jsonl", ".json")
+    )
     copies = {f"inbox/{path.relative_to(filed)}": path.read_bytes() for path in filed.rglob("*") if path.is_file()}
     assert copies == {f"{folder}/{name}": content for folder, name, _, content in exports + documents}
     unreadable = bad_lines(exports) + [file[:2] for file in documents if document_records(file[3]) is None]

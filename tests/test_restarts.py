@@ -93,7 +93,8 @@ def test_nightly_refresh_after_a_stop(spark, awkward_dir, tmp_path, when, restar
 
 
 @pytest.mark.parametrize(
-    ("stop", "when", "restart"), [(1, "during", str), (2, "before", without_catalog), (2, "after", str), (3, "before", str)]
+    ("stop", "when", "restart"),
+    [(1, "during", str), (2, "before", without_catalog), (2, "after", str), (3, "before", str)],
 )
 def test_restating_after_a_stop(spark, awkward_dir, tmp_path, stop, when, restart):
     with stopping_at_overwrite(stop, when):
@@ -113,7 +114,8 @@ def test_stored_totals_follow_several_nights(spark, tmp_path):
     stored = spark.table(f"{tables.open_database(spark, f'{tmp_path}/out')}.monthly_product_totals")
     assert_same_rows(stored, sql_rows(tmp_path, MERGED_TOTALS))
 
-    dated_lines = maintenance.append_feed(spark, str(tmp_path), f"{tmp_path}/out").where("sale_date IS NOT NULL").count()
+    appended = maintenance.append_feed(spark, str(tmp_path), f"{tmp_path}/out")
+    dated_lines = appended.where("sale_date IS NOT NULL").count()
     merges.restated_month_totals(spark, str(tmp_path), f"{tmp_path}/out")
     stored = spark.table(f"{tables.open_database(spark, f'{tmp_path}/out')}.monthly_product_totals")
     assert_same_rows(stored.agg(F.sum("row_count")), [(dated_lines,)])
