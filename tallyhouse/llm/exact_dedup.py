@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import first_of_groups, identified_texts, one_row_per_id, settle, single_spaced
+from tallyhouse.operators.joins import broadcast_if_small
 
 PREFIX_CHARS = 256
 
@@ -33,7 +34,7 @@ def copy_groups(docs: DataFrame, carry: Sequence[Column] = (), prefix_chars: int
 def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The documents, with all their columns, less those whose text a smaller id has too."""
     docs = one_row_per_id(docs)
-    surplus = settle(_groups(docs, prefix_chars).where("doc_id <> first_id").select("doc_id"))
+    surplus = broadcast_if_small(settle(_groups(docs, prefix_chars).where("doc_id <> first_id").select("doc_id")))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
 
 
@@ -56,5 +57,5 @@ def suspects(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
 
 
 def _groups(docs: DataFrame, prefix_chars: int) -> DataFrame:
-    texts = identified_texts(docs).join(suspects(docs, prefix_chars), "doc_id", "semi")
+    texts = identified_texts(docs).join(broadcast_if_small(suspects(docs, prefix_chars)), "doc_id", "semi")
     return first_of_groups(settle(texts.select("doc_id", F.unhex(text_digest(F.col("text"))).alias("sha"))), "sha")
