@@ -9,13 +9,24 @@ from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructF
 
 from tallyhouse.functions.columns import column, columns
 
+MAX_MEMBERS = 2000
 
-def flatten_variants(df: DataFrame, name: str) -> DataFrame:
-    """Replace a variant column of objects by a column per member. `df` is read once more for the schema.
+# In the JSON text of a variant: a string, and the colon that follows if it is a member's name.
+_STRING = r'"(?:[^"\\]++|\\.)*+":?'
+
+
+def flatten_variants(df: DataFrame, name: str, max_members: int = MAX_MEMBERS) -> DataFrame:
+    """Replace a variant column of objects by a column per member. `df` is read twice more for the schema.
 
     Nested members become structs and arrays, and a member of mixed types becomes text. Names that differ
     only in case, or that another column has already, get a number.
+
+    Objects that are keyed by ids have no schema of bounded size. With more than about `max_members` different
+    names at any depth, the variant column therefore stays as it is.
     """
+    strings = df.select(F.explode(F.regexp_extract_all(F.to_json(column(name)), F.lit(_STRING), 0)).alias("string"))
+    if strings.where(F.col("string").endswith(":")).agg(F.approx_count_distinct("string")).first()[0] > max_members:
+        return df
     others = [other for other in df.columns if other != name]
     described = df.select(F.schema_of_variant_agg(column(name))).first()[0]
     members = _storable(DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", described)))

@@ -52,12 +52,13 @@ def inferred_records(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A record has its file and a column for every member found in any of them.
     """
-    readable, value = F.col("readable"), F.parse_json("text")
+    # Valid JSON is unreadable too if it is nested deeper, or has a longer number, than a variant can hold.
+    attempt, value = F.when(F.col("readable"), F.try_parse_json("text")), F.col("value")
     records = F.when(strip_white_space("text").startswith("["), value.cast("array<variant>")).otherwise(F.array(value))
-    parts = F.when(~readable, F.col("text")).alias("text"), F.explode_outer(F.when(readable, records)).alias("record")
+    parts = F.when(value.isNull(), F.col("text")).alias("text"), F.explode_outer(records).alias("record")
     # Without this setting one record that repeats a member would fail the load.
     with temporary_settings(texts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = materialize(texts.select(*FILE, *parts))
+        parsed = materialize(texts.withColumn("value", attempt).select(*FILE, *parts))
     flattened = flatten_variants(parsed.where("record IS NOT NULL").drop("text"), "record")
     return flattened, parsed.where("text IS NOT NULL").drop("record")
 

@@ -252,3 +252,11 @@ def test_a_member_named_like_a_variable_keeps_its_name_and_value(area):
     area.add("inbox", "a.jsonl", b'{"${env:PATH}": 5}')
     for _ in range(2):
         assert area.run(intake.load_with_inferred_schema).first().asDict()["${env:PATH}"] == 5
+
+
+def test_inference_keeps_records_that_are_keyed_by_ids_whole(area):
+    area.add("inbox", "a.jsonl", "\n".join(f'{{"by_id": {{"k{number}": 1}}}}' for number in range(3000)).encode())
+    area.add("inbox", "deep.json", b'{"a": ' + b"[" * 1100 + b"]" * 1100 + b"}")
+    kept = area.run(intake.load_with_inferred_schema).selectExpr("to_json(record)")
+    assert_same_rows(kept, [(f'{{"by_id":{{"k{number}":1}}}}',) for number in range(3000)])
+    assert_same_rows(area.table("unreadable_json").select("name"), [("deep.json",)])
