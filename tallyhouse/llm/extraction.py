@@ -5,8 +5,9 @@ of its shape. The LSTM reads the sequence from both ends, so every block is judg
 """
 
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import compress
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,7 @@ HIDDEN, EPOCHS = 16, 7
 _WORD_BUCKETS = 32
 _CHUNK_BYTES = 2 << 20
 
-_NEVER_MAIN = sum(MARKS[name] for name in ("comments", "hidden"))
-_NOT_MAIN = sum(MARKS[name] for name in ("navigation", "footer", "aside", "notice", "advert", "form", "control"))
+_NOT_MAIN = sum(MARKS[name] for name in "navigation footer aside notice advert form control comments hidden".split())
 
 
 def train_labeller(
@@ -112,9 +112,11 @@ def _labels_by_answer(blocks: Sequence[Block], answer: str) -> list[bool]:
 
 
 def _labels_by_markup(blocks: Sequence[Block]) -> list[bool]:
+    whole_page = reduce(and_, (block.path for block in blocks), -1)
+
     def is_main(block: Block) -> bool:
         in_header = block.near & MARKS["header"] and not block.near & (MARKS["headline"] | MARKS["heading"])
-        is_boilerplate = block.path & _NEVER_MAIN or block.near & _NOT_MAIN or in_header
+        is_boilerplate = block.path & ~whole_page & _NOT_MAIN or in_header
         return bool(block.path & MARKS["article"]) and not is_boilerplate
 
     return [is_main(block) for block in blocks]

@@ -44,6 +44,8 @@ class _Layout:
             middle = f"<main>{middle}</main>" if self._style == "semantic" else f"<div>{middle}</div>"
         below = self._some(sidebar=0.3, form=0.2, footer=0.85, notice=0.2)
         body = middle if self._chance(0.05) else above + middle + below
+        if self._style != "semantic" and self._chance(0.15):
+            body = f"<table><tr><td>{above}</td><td>{middle}</td></tr><tr><td>{below}</td></tr></table>"
         wrapper = self._random.choice(_PAGE_WRAPPERS) if self._chance(0.4) else "{}"
         return f"<html><body>{wrapper.format(body)}</body></html>"
 
@@ -81,6 +83,8 @@ class _Layout:
         marked = [escape(word) for word in words]
         if len(words) > 4 and self._chance(0.25):
             marked[2] = f'<a href="/more">{marked[2]}</a>'
+        elif self._style != "bare" and self._chance(0.04):
+            marked = ['<a href="/more">', *marked, "</a>"]
         return f"{' '.join(marked)}<br>" if tag == "br" else f"<{tag}>{' '.join(marked)}</{tag}>"
 
     def _some(self, **chances: float) -> str:
@@ -96,7 +100,9 @@ class _Layout:
             case "header":
                 inner = self._text(choose(["h1", "div", "a", "p"]), 1, 8) + choose(["", self._links()])
             case "sidebar":
-                inner = choose(["", self._text("h3", 1, 4)]) + choose([self._links(), self._text("p", 8, 60)])
+                teaser = self._text("a", 2, 8) + self._text("p", 8, 30)
+                teaser = f"<article>{teaser}</article>" if self._style == "semantic" else teaser
+                inner = choose(["", self._text("h3", 1, 4)]) + choose([self._links(), self._text("p", 8, 60), teaser])
             case "form":
                 inner = self._text(choose(["label", "p"]), 2, 16) + "<input>" + self._text("button", 1, 2)
             case "comments":
