@@ -56,7 +56,9 @@ class Route:
         return parcels.groupBy("address").applyInArrow(lambda group: pa.table(function(self._unpack(group))), schema)
 
     def _relay(self, parcels: DataFrame, addresses: int) -> DataFrame:
-        laned = parcels.withColumn("lane", F.pmod(F.xxhash64("payload"), F.lit(ceil(self.keys / addresses))))
+        # Unlike its bytes, a parcel's sender and size are the same when a task is run again.
+        sender = F.xxhash64(F.spark_partition_id(), "count")
+        laned = parcels.withColumn("lane", F.pmod(sender, F.lit(ceil(self.keys / addresses))))
         return laned.groupBy("address", "lane").applyInArrow(
             lambda group: pa.table(self._pack(self._unpack(group), addresses * self.fan_out)), PARCELS
         )
