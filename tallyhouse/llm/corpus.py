@@ -25,12 +25,17 @@ def settle(step: DataFrame) -> DataFrame:
 
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal out a stored table that is so small that its few row groups would leave most cores idle."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    size, cores = _estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return table.repartition(tasks, key) if tasks > 1 and size < cores * _FAIR_TASK_BYTES else table
 
 
+def long_tasks(table: DataFrame, task_bytes: int = 128 << 20) -> int:
+    """To how many tasks a table can be coalesced for each to read about `task_bytes`, with no core left idle."""
+    tasks = max(_estimated_bytes(table) // task_bytes, table.sparkSession.sparkContext.defaultParallelism)
+    return min(tasks, 2**31 - 1)
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Of rows that share an id, keep the one that sorts first as JSON text. Rows without an id all stay."""
     keyed = rows.select(F.col(key).alias("id"), F.struct("*").alias("row"))
@@ -78,3 +83,7 @@ def running_totals(numbers: Column) -> Column:
         return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
 
     return F.aggregate(passes, numbers, widen)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,11 +2,10 @@
 
 A level array counts the open sequences at each fill level. A document goes where the sum of the squares of those
 counts grows least, which keeps a gap of nearly every size in stock for the documents still to come (Csirik and
-others, "On the sum-of-squares algorithm for bin packing", 2006). Each input partition is tokenized and packed in a
-single pass, so nothing is shuffled.
+others, "On the sum-of-squares algorithm for bin packing", 2006). Each task tokenizes and packs its part of the input
+in a single pass, so nothing is shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,14 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from tallyhouse.llm.words import chunks, lists, valid_text
+from tallyhouse.llm.corpus import long_tasks
+from tallyhouse.llm.memo import WordMemo
+from tallyhouse.llm.words import CHUNK_BYTES, chunks, lists, valid_text
 from tallyhouse.runtime.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 CAPACITY = 4096
 
-_CHUNK_BYTES = 16 << 20
+# No word holds this, since words are cut after their letters.
+_SEPARATOR = "Q~Q"
 _WORDS_PER_CALL = 256
 _SEQUENCE_BITS = 32
 _ID = np.dtype("<u4")
@@ -42,20 +44,21 @@ def pack_documents(
     row is packed, also one that is repeated or has no id. An empty table gives no pieces.
 
     `tokenizer_file` is for the tokenizers library; the names of its special tokens are ordinary text. With `by_word`,
-    each distinct word of a chunk is tokenized just once, which is right for tokenizers that drop white space.
+    a task tokenizes each distinct word just once, which is right for tokenizers that join nothing across the
+    cuts of `cut_into_words`: those that split by the usual patterns and add no leading space.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition, by_word)
         packer = SumOfSquares(capacity, first_id=TaskContext.get().partitionId() << _SEQUENCE_BITS)
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            ids, ends = encoder.encode(chunk["text"])
-            yield _pieces(chunk["doc_id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, packer)
+        for chunk in chunks(batches, CHUNK_BYTES):
+            yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), end_id, packer)
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text(F.col("text")).alias("text"))
-    # Sorted, a task that is run again packs the same way.
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text(F.col("text")).alias("text"))
+    # Sorted, a task that is run again packs the same way. The longer it is, the fewer of its sequences are left
+    # open, and the more of its words it has met before.
+    return texts.sortWithinPartitions("doc_id", "text").coalesce(long_tasks(docs)).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -65,7 +68,10 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY)
     padded = F.call_function("rpad", joined, F.lit(capacity * _ID.itemsize), F.lit(np.array(pad_id, _ID).tobytes()))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     return sequences.select(
-        "sequence_id", padded.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+        "sequence_id",
+        padded.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
     )
 
 
@@ -74,30 +80,35 @@ class SumOfSquares:
 
     def __init__(self, capacity: int, first_id: int = 0):
         self.capacity, self._next_id = capacity, first_id
-        self.levels = np.zeros(capacity + 1, np.int64)
-        self._open: dict[int, list[int]] = defaultdict(list)
+        self._levels: list[list[int]] = [[] for _ in range(capacity)]
+        # What the sum of squares gains when a sequence leaves or enters each level. Empty and full ones do not count.
+        self._leaving, self._entering = np.full(capacity, np.inf), np.ones(capacity + 1)
+        self._leaving[0] = self._entering[capacity] = 0
 
     def place(self, size: int) -> tuple[int, int]:
         """The sequence and the offset for a piece. Of equally good levels, the fullest is taken."""
-        choices = np.append(np.flatnonzero(self.levels[: self.capacity - size + 1])[::-1], 0)
-        # Empty and full sequences are not counted, so leaving level 0 and reaching the capacity are free.
-        leaving = np.where(choices > 0, 1 - 2 * self.levels[choices], 0)
-        entering = np.where(choices + size < self.capacity, 2 * self.levels[choices + size] + 1, 0)
-        level = int(choices[np.argmin(leaving + entering)])
+        highest = self.capacity - size
+        level = highest - int((self._leaving[highest::-1] + self._entering[: size - 1 : -1]).argmin())
         if level:
-            sequence = self._open[level].pop()
-            self.levels[level] -= 1
+            sequence = self._levels[level].pop()
+            self._recount(level)
         else:
             sequence, self._next_id = self._next_id, self._next_id + 1
-        if level + size < self.capacity:
-            self._open[level + size].append(sequence)
-            self.levels[level + size] += 1
+        if level < highest:
+            self._levels[level + size].append(sequence)
+            self._recount(level + size)
         return sequence, level
 
+    def _recount(self, level: int) -> None:
+        count = len(self._levels[level])
+        self._leaving[level], self._entering[level] = 1 - 2 * count if count else np.inf, 2 * count + 1
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, packer: SumOfSquares) -> pa.RecordBatch:
-    placed = []
-    for row, count in enumerate(counts.tolist()):
+
+def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, packer: SumOfSquares) -> pa.RecordBatch:
+    texts = np.split(encoded.values.to_numpy().view(_ID), encoded.offsets.to_numpy()[1:-1])
+    end = np.array([end_id], _ID)
+    ids, placed = np.concatenate([part for text in texts for part in (text, end)]), []
+    for row, count in enumerate(len(text) + 1 for text in texts):
         for start in range(0, count, packer.capacity):
             length = min(packer.capacity, count - start)
             placed.append((row, start, length, count, *packer.place(length)))
@@ -108,6 +119,10 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, packer: SumO
     return pa.record_batch(arrays, names=[field.split()[0] for field in _PIECES.split(",")])
 
 
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.ascii_lower(pc.ascii_trim_whitespace(words))
+
+
 class _Encoder:
     def __init__(self, definition: str, by_word: bool):
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
@@ -115,24 +130,22 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         if by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where those of each text end."""
-        if not self._by_word:
-            encoded = [self._ids(text) for text in texts.to_pylist()]
-            return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        ignores_case_and_space = np.array_equal(self._ids(" A\n"), self._ids("a"))
+        self._memo = WordMemo(self._encode_words, _bare if ignores_case_and_space else None)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._by_word:
+            return self._memo.encode(texts)
+        return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Many words go into one call, each followed by a line feed that has been given an id of its own."""
-        calls = (words[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids("\n".join([*call, ""])) for call in calls])
-        is_end = ids == self._tokenizer.token_to_id("\n")
+        """Many words go into one call, each followed by a separator that has been given an id of its own."""
+        sizes = np.diff(np.arange(0, len(words), _WORDS_PER_CALL), append=len(words))
+        calls = pc.binary_join(lists(sizes, words), _SEPARATOR).to_pylist()
+        ids = np.concatenate([self._ids(call + _SEPARATOR) for call in calls])
+        is_end = ids == self._tokenizer.token_to_id(_SEPARATOR)
         return lists(np.diff(np.flatnonzero(is_end), prepend=-1) - 1, ids[~is_end])
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import memo, packing
 from tallyhouse.llm.models import PACKING_TOKENIZER, tokenizer_file
 from tallyhouse.llm.packing import SumOfSquares, assemble_sequences, pack_documents
 from tallyhouse.llm.queries import packed_pieces
@@ -46,14 +47,21 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least(sizes):
 def test_the_query_packs_every_token_with_little_padding(spark, sample_dir):
     docs, pieces = dataset_rows(sample_dir, "documents"), packed_pieces(spark, sample_dir).collect()
     expected = ids_by_library(PACKING_TOKENIZER, [doc["text"] for doc in docs])
-    assert {(piece.doc_id, piece.doc_tokens) for piece in pieces} == {(d["doc_id"], len(e)) for d, e in zip(docs, expected)}
+    assert {(piece.doc_id, piece.doc_tokens) for piece in pieces} == {
+        (d["doc_id"], len(e)) for d, e in zip(docs, expected)
+    }
     filled = fills(pieces)
     assert sum(filled) == sum(map(len, expected)) and max(filled) == 4096 and np.mean(filled) > 0.97 * 4096
 
 
-@pytest.mark.parametrize("name, by_word", [(PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_odd_rows_read_back_whole(spark, name, by_word):
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("by_word", [True, False])
+def test_odd_rows_read_back_whole(spark, monkeypatch, name, by_word):
+    monkeypatch.setattr(packing, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(memo, "CACHE_BYTES", 1000)
     texts = [None, "", " \n", "It's\xa0ΟΔΟΣ é ́ <|endoftext|>\x1c12", "x" * 30_000, prose(Random(0), 60_000)]
+    texts += [prose(Random(seed), 20, vocabulary=60) for seed in range(30)]
+    texts += ["".join(Random(seed).choices(" \n\t'.<sSlQ~1éΣ\u0301\u0338\xa0", k=300)) for seed in range(30)]
     rows = [*enumerate(texts), (None, "no id")]
     packed = pack_documents(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), 2, 64, by_word)
     pieces, ids = packed.collect(), defaultdict(list)
