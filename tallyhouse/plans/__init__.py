@@ -8,7 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -24,5 +24,5 @@ def find_jobs() -> dict[str, Callable]:
 
 def equivalent_sql(job: Callable) -> str | None:
     """A plain DuckDB statement of what a job returns by default, if one lies beside it as `<job name>.sql`."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -128,9 +128,8 @@ def read_lines(
 ) -> DataFrame:
     """The columns of `files`, which include `folder`, `name` and `length`, with each `line` as bytes.
 
-    Lines end at LF, and their `place` rises through the file.
-    A large file is divided between tasks, and a line belongs to the part in which it starts.
-    Small files that agree in the `bundle_by` columns are read by the same task.
+    Lines end at LF, and their `place` rises through the file. A large file is divided between tasks, and a line
+    belongs to the part in which it starts. Small files that agree in the `bundle_by` columns share a task.
     """
     names = files.columns
 
