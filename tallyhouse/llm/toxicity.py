@@ -22,15 +22,18 @@ from tallyhouse.runtime.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_EXAMPLES = 30_000
-MAX_CUES = 8192
 FOLDS = 3
 THRESHOLD = 0.5
 
+# The strongest cues are taken, up to so many, and up to so many pairs of a cue and an example that has it.
+MAX_CUES, MAX_CUE_USES = 8192, 1_000_000
+
 # The lengths in bytes of the word beginnings that count as features, so that inflected forms share one.
 _STEM_BYTES = (4, 5, 7)
 
-# The log-likelihood ratio, against a category's base rate, from which a feature is a cue.
-_LEAST_EVIDENCE = 6.0
+# A feature is a cue if this share of its examples are of the category, and the log-likelihood ratio of that
+# against the category's base rate is this high.
+_LEAST_PRECISION, _LEAST_EVIDENCE = 0.5, 6.0
 
 _CAPITALS = bytes(bytes([value]).isupper() for value in range(256))
 _SYMBOLS = bytes(32 < value < 127 and not bytes([value]).isalnum() for value in range(256))
@@ -110,7 +113,7 @@ def train_chain(
 
     wanted = docs.sparkSession.createDataFrame(pa.table({"hash": cues, "cue": np.arange(len(cues))}))
     present = examples.select("doc_id", F.inline("features")).join(F.broadcast(wanted), "hash")
-    present = present.toArrow().sort_by([("doc_id", "ascending"), ("cue", "ascending")])
+    present = present.drop("hash").toArrow().sort_by([("doc_id", "ascending"), ("cue", "ascending")])
     features = Features(
         np.searchsorted(table["doc_id"].to_numpy(), present["doc_id"].to_numpy()),
         present["cue"].to_numpy(),
@@ -209,11 +212,13 @@ def _choose_cues(examples: DataFrame, fold: np.ndarray, targets: np.ndarray, fol
         rate = (seen.sum() + 0.5) / (len(seen) + 1)
         outcomes = (yes, rate), (f"({total} - {yes})", 1 - rate)
         terms = [f"{count} * ln(greatest({count}, 1) / ({total} * {share}D))" for count, share in outcomes]
-        return F.expr(f"if({yes} > {total} * {rate}D, {' + '.join(terms)}, 0D)")
+        return F.expr(f"if({yes} > {total} * {max(rate, _LEAST_PRECISION)}D, {' + '.join(terms)}, 0D)")
 
     scores = F.array(*[evidence(category, held_out) for category in categories for held_out in range(folds + 1)])
-    scored = counts.select("hash", scores.alias("evidence")).withColumn("best", F.array_max("evidence"))
+    uses = sum(F.col(f"all_{part}") for part in range(folds)).alias("uses")
+    scored = counts.select("hash", uses, scores.alias("evidence")).withColumn("best", F.array_max("evidence"))
     best = scored.orderBy(F.desc("best"), "hash").limit(MAX_CUES).toArrow().filter(pc.field("best") >= _LEAST_EVIDENCE)
+    best = best.filter(np.cumsum(best["uses"].to_numpy()) <= MAX_CUE_USES)
     evidence_by_model = pc.list_flatten(best["evidence"]).to_numpy().reshape(-1, len(categories), folds + 1)
     return best["hash"].to_numpy(), evidence_by_model.transpose(1, 2, 0) >= _LEAST_EVIDENCE
 
