@@ -11,7 +11,7 @@ from tallyhouse.runtime.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CACHE_BYTES = 56 << 20
+CACHE_BYTES = 40 << 20
 
 _IS_LETTER = np.array([chr(code).isalpha() for code in range(0x800)])
 

@@ -19,6 +19,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from tallyhouse.llm.corpus import long_tasks
 from tallyhouse.llm.memo import WordMemo
+from tallyhouse.llm.memory import lean
 from tallyhouse.llm.words import CHUNK_BYTES, chunks, lists, valid_text
 from tallyhouse.runtime.workers import ship_with_tasks
 
@@ -58,7 +59,7 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text(F.col("text")).alias("text"))
     # Sorted, a task that is run again packs the same way. The longer it is, the fewer of its sequences are left
     # open, and the more of its words it has met before.
-    return texts.sortWithinPartitions("doc_id", "text").coalesce(long_tasks(docs)).mapInArrow(pack, _PIECES)
+    return texts.sortWithinPartitions("doc_id", "text").coalesce(long_tasks(docs)).mapInArrow(lean(pack), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:

@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 PARCELS = "address bigint, count bigint, payload binary"
 
 # A chunk is cut into at most about this many parcels, so that they stay much larger than a row's overhead.
-FAN_OUT = 8192
+FAN_OUT = 16384
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.corpus import settle, text_bytes
+from tallyhouse.llm.memory import lean
 from tallyhouse.llm.parcels import PARCELS, Route, bucket_of
 from tallyhouse.llm.words import CHUNK_BYTES, Words, chunks, mix, ranges, runs, window_hashes
 from tallyhouse.runtime.workers import ship_with_tasks
@@ -74,7 +75,7 @@ def shingle_profiles(texts: DataFrame, words: int, threshold: Fraction, chunk_by
 
     # Sorted, a task that is run again forms the same chunks.
     ordered = texts.select("doc_id", F.col("text").cast("binary")).sortWithinPartitions("doc_id")
-    answers = by_shingle.receive(ordered.mapInArrow(ask, PARCELS), answer, PARCELS)
+    answers = by_shingle.receive(ordered.mapInArrow(lean(ask), PARCELS), answer, PARCELS)
     profiles = by_chunk.receive(
         answers, lambda records: pa.RecordBatch.from_pylist(list(_profiles(records, threshold)), schema), _PROFILE
     )

@@ -8,11 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.memory import lean
 from tallyhouse.runtime.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 _ROW_BYTES = 64
 
 # For each byte value, whether it belongs to a word.
@@ -52,7 +53,7 @@ def map_texts(
             yield function(chunk["text"])
 
     # Marked so that the optimizer does not copy it into a filter on its result.
-    return F.arrow_udf(apply, data_type).asNondeterministic()(valid_text(text))
+    return F.arrow_udf(lean(apply), data_type).asNondeterministic()(valid_text(text))
 
 
 def valid_text(text: Column) -> Column:
