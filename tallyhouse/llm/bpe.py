@@ -26,6 +26,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.memo import WordMemo
 from tallyhouse.llm.words import lists, map_texts, valid_text
 from tallyhouse.runtime.workers import ship_with_tasks
 
@@ -37,8 +38,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Under that pattern, a piece ends wherever white space follows something else, whatever stands further away.
 _CERTAIN_END = r"\S\s"
 
-_CACHED_PIECES, _CACHED_PAIRS = 1 << 19, 1 << 19
-_CHUNK_BYTES, _DECODED_ROWS = 2 << 20, 512
+_CACHED_PIECES, _CACHED_PAIRS = 1 << 14, 1 << 18
+_DECODED_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,9 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     def start() -> Callable[[pa.Array], pa.Array]:
         encoder = Encoder(vocabulary)
-        return lambda texts: _id_lists([encoder.encode(text) for text in texts.to_pylist()])
+        return WordMemo(lambda words: _id_lists([encoder.encode(word) for word in words.to_pylist()])).encode
 
-    return map_texts(text, start, "array<int>", _CHUNK_BYTES)
+    return map_texts(text, start, "array<int>")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, models
-from tallyhouse.llm.corpus import single_spaced
+from tallyhouse.llm.corpus import long_tasks, single_spaced
 from tallyhouse.llm.exact_dedup import copy_groups, text_digest
 from tallyhouse.llm.extraction import extract_main_text, train_labeller
 from tallyhouse.llm.jaccard import near_copy_groups
@@ -82,7 +82,8 @@ def byte_bpe_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
     """Each document's number of tokens, with hashes of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(models.tokenizer_file(models.BYTE_RANKS, tokenizer_dir))
     docs = corpus_table(spark, corpus_dir, "documents")
-    return docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids")).select(
+    encoded = docs.coalesce(long_tasks(docs)).select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -1,13 +1,16 @@
 from array import array
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
+from tallyhouse.llm.memo import cut_into_words
 from tallyhouse.llm.models import BYTE_RANKS, tokenizer_file
 from tallyhouse.llm.queries import byte_bpe_digests
 from tests.llm.support import documents, with_clashing_columns
@@ -47,6 +50,14 @@ def test_any_text_agrees_with_tiktoken(encoder, library, text):
     assert list(array("i", encoder.encode(text))) == library.encode_ordinary(text)
 
 
+@THOROUGH
+@given(st.lists(TEXTS | st.text(" \n'lsé.", max_size=9), min_size=1, max_size=5))
+def test_cutting_into_words_changes_no_piece(texts):
+    for text, words in zip(texts, cut_into_words(pa.array(texts)).to_pylist(), strict=True):
+        pieces = [piece for word in words for piece in regex.findall(bpe.SPLIT_PATTERN, word)]
+        assert pieces == regex.findall(bpe.SPLIT_PATTERN, text)
+
+
 @THOROUGH
 @given(st.lists(st.text("aeinrsth", max_size=30), min_size=2, max_size=4), st.integers(0, 20), st.integers(0, 5))
 def test_a_table_encodes_every_prefix_after_appends_and_an_edit(encoder, library, parts, start, deleted):
@@ -78,6 +89,7 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary):
     docs = with_clashing_columns(documents(spark, rows))
     decoded = docs.select("doc_id", bpe.decode(bpe.encode(F.col("text"), vocabulary), vocabulary))
     assert_same_rows(decoded, [(doc_id, (text or "").encode()) for doc_id, text in rows])
+    assert evaluate(spark, bpe.encode(F.col("x"), vocabulary), "string", [None]) == [[]]
     assert not rows_of(documents(spark, []).select(bpe.encode(F.col("text"), vocabulary)))
 
 
