@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitioning import shuffle_partitions
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.scratch import checkpoint, materialize
 from tallyhouse.runtime.session import temporary_settings
 
 _STEP_SETTINGS = {
@@ -23,6 +23,14 @@ def settle(step: DataFrame) -> DataFrame:
         return materialize(step)
 
 
+def partitioned_by_id(docs: DataFrame) -> DataFrame:
+    """Shuffle documents once into the shared folder, so that later joins on `doc_id` move only the other side."""
+    spark = docs.sparkSession
+    # A checkpoint of an adaptive plan would forget how it is partitioned and sorted.
+    with temporary_settings(spark, {**_STEP_SETTINGS, "spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(docs.repartition(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id"))
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal out a stored table that is so small that its few row groups would leave most cores idle."""
     size, cores = _estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism

@@ -1,7 +1,8 @@
 """Repeated passages, found by level-wise doubling.
 
 A window of words can only repeat if every shorter window inside it does. So short windows are compared first, and
-only the stretches in which all of them repeat are looked at again with windows twice as long.
+only the stretches in which all of them repeat are looked at again with windows twice as long. The texts are
+shuffled once; from then on only hashes and spans move.
 
 Words are runs of anything but ASCII white space, and compare exactly. Null is the empty text, and texts of any length
 are read whole. Rows that share an id are one document (see `one_row_per_id`), and a row without an id is compared
@@ -20,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import identified_texts, one_row_per_id, settle, text_bytes
+from tallyhouse.llm.corpus import one_row_per_id, partitioned_by_id, settle
+from tallyhouse.llm.memory import lean
 from tallyhouse.llm.parcels import PARCELS, Route, bucket_of
 from tallyhouse.llm.words import CHUNK_BYTES, Words, chunks, lists, mix, ranges, runs, window_hashes
 from tallyhouse.runtime.workers import ship_with_tasks
@@ -31,7 +33,7 @@ WINDOW = 20
 FIRST_LENGTH = 5
 
 _SPANS = "array<struct<start: int, end: int>>"
-_WHOLE_TEXT = "array(named_struct('start', 0, 'end', 2147483647))"
+_BYTES_PER_WORD = 6
 _PLACE = {"doc": "<i8", "start": "<i4"}
 
 
@@ -43,21 +45,19 @@ def remove_repeats(
     Windows are judged on the input, so the first occurrence stays. The white space around what is left is kept, and
     a null text stays null. Adds `n_words` (before), `n_removed` and `removed`, the half-open word spans that went.
     """
-    docs = one_row_per_id(docs)
     lengths = [window]
     while lengths[0] > 1 and (lengths[0] + 1) // 2 >= first_length:
         lengths.insert(0, (lengths[0] + 1) // 2)
-    candidates = _whole_texts(docs)
+    rows, survivors = _stored(docs), None
     for length, longer in pairwise(lengths):
-        # A false match at these levels only costs work, so half a hash will do.
-        candidates = _narrow(candidates, _repeats(candidates, length, longer, chunk_bytes, hash_type="<u4"))
-        if candidates.isEmpty():
+        survivors = _repeats(rows, survivors, length, longer, chunk_bytes, exact=False)
+        if survivors.isEmpty():
             break
-    later = _repeats(candidates, window, window, chunk_bytes, spare_first=True)
+    later = _repeats(rows, survivors, window, window, chunk_bytes, spare_first=True)
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(later, "doc_id", "left")
+    rows = rows.join(later, "doc_id", "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    cut = F.arrow_udf(_cut, "text binary, n_words bigint, n_removed bigint")
+    cut = F.arrow_udf(lean(_cut), "text binary, n_words bigint, n_removed bigint")
     rows = rows.withColumn("cut", cut(F.col("row.text").cast("binary"), F.col("spans")))
     row = F.col("row").withField("text", F.col("cut.text").cast("string"))
     for name, source in (("n_words", "cut.n_words"), ("n_removed", "cut.n_removed"), ("removed", "spans")):
@@ -72,38 +72,50 @@ def repeat_levels(
 
     Yields each window length with the `doc_id` and the word `spans` in which all windows of that length repeat.
     """
-    candidates = _whole_texts(one_row_per_id(docs))
+    rows, survivors = _stored(docs), None
     for level in count():
         length = first_length << level
-        repeated = _repeats(candidates, length, length, chunk_bytes)
-        if repeated.isEmpty():
+        survivors = _repeats(rows, survivors, length, length, chunk_bytes)
+        if survivors.isEmpty():
             return
-        yield length, repeated
-        long_enough = F.exists("spans", lambda span: span["end"] - span["start"] >= 2 * length)
-        candidates = _narrow(candidates, repeated.where(long_enough))
+        yield length, survivors
 
 
-def _whole_texts(docs: DataFrame) -> DataFrame:
-    return identified_texts(docs).withColumns({"text": F.col("text").cast("binary"), "spans": F.expr(_WHOLE_TEXT)})
+def _stored(docs: DataFrame) -> DataFrame:
+    return partitioned_by_id(one_row_per_id(docs).select("doc_id", F.struct("*").alias("row")))
 
 
-def _narrow(candidates: DataFrame, survivors: DataFrame) -> DataFrame:
-    return settle(candidates.drop("spans").join(survivors, "doc_id"))
+def _candidates(rows: DataFrame, survivors: DataFrame | None) -> tuple[DataFrame, int]:
+    """The texts with the spans to look at, at first the whole of each, and about how many bytes those hold."""
+    texts = rows.select("doc_id", F.col("row.text").cast("binary").alias("text")).dropna()
+    if survivors is None:
+        whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
+        return texts.withColumn("spans", whole), texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    words = survivors.select(F.inline("spans")).agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    return texts.join(survivors, "doc_id"), words * _BYTES_PER_WORD
 
 
 def _repeats(
-    candidates: DataFrame, length: int, shortest: int, chunk_bytes: int, hash_type: str = "<u8", spare_first: bool = False
+    rows: DataFrame,
+    survivors: DataFrame | None,
+    length: int,
+    shortest: int,
+    chunk_bytes: int,
+    exact: bool = True,
+    spare_first: bool = False,
 ) -> DataFrame:
     """One level: per document, the spans of `shortest` words or more in which every window of `length` repeats.
 
-    With `spare_first`, a window's first occurrence does not count, and spans that touch are joined.
+    A level that only passes candidates on need not be `exact`, and sends half a hash. With `spare_first`, a window's
+    first occurrence does not count, and spans that touch are joined.
     """
-    buckets = text_bytes(candidates) // chunk_bytes + 1
-    by_hash, by_document = Route({"hash": hash_type, **_PLACE}, buckets), Route(_PLACE, buckets)
+    candidates, size = _candidates(rows, survivors)
+    buckets = size // chunk_bytes + 1
+    by_hash, by_document = Route({"hash": "<u8" if exact else "<u4", **_PLACE}, buckets), Route(_PLACE, buckets)
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
-            route, hashes, doc, start = _thin_out(*_windows(chunk, length))
+            route, hashes, doc, start = _thin_out(*_windows(chunk, length, exact))
             yield by_hash.send(bucket_of(route, buckets), hash=hashes, doc=doc, start=start)
 
     def compare(windows: np.ndarray) -> pa.RecordBatch:
@@ -112,7 +124,7 @@ def _repeats(
         return by_document.send(bucket_of(mix(found["doc"]), buckets), doc=found["doc"], start=found["start"])
 
     # Sorted, a task that is run again forms the same chunks.
-    windows = candidates.sortWithinPartitions("doc_id").mapInArrow(send_windows, PARCELS)
+    windows = candidates.sortWithinPartitions("doc_id").mapInArrow(lean(send_windows), PARCELS)
     spans = by_document.receive(
         by_hash.receive(windows, compare, PARCELS),
         lambda places: _spans(places, length, shortest, reach=length if spare_first else 1),
@@ -121,15 +133,17 @@ def _repeats(
     return settle(spans)
 
 
-def _windows(chunk: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
-    """Two independent hashes, the document and the start of every window that lies in a span."""
+def _windows(chunk: pa.RecordBatch, length: int, exact: bool) -> tuple[np.ndarray, ...]:
+    """A hash to route by, one to compare by, the document and the start of every window that lies in a span."""
     words, spans = Words(chunk["text"]), chunk["spans"].flatten()
     row, first = pc.list_parent_indices(chunk["spans"]).to_numpy(), spans.field("start").to_numpy()
-    counts = np.maximum(np.minimum(spans.field("end").to_numpy(), words.counts[row]) - first - length + 1, 0)
-    row, start = np.repeat(row, counts), np.repeat(first, counts) + ranges(counts)
-    hashes, at = words.hashes(), words.bounds[row] + start
-    route, hashes = (window_hashes(seeded, length)[at] for seeded in (~hashes, hashes))
-    return route, hashes, chunk["doc_id"].to_numpy()[row], start.astype(np.int32)
+    sizes = np.minimum(spans.field("end").to_numpy(), words.counts[row]) - first
+    start = np.repeat(first, sizes) + ranges(sizes)
+    of_words = words.hashes(np.repeat(words.bounds[row], sizes) + start)
+    fits = start <= np.repeat(first + sizes - length, sizes)
+    hashes = window_hashes(of_words, length)[fits]
+    route = window_hashes(~of_words, length)[fits] if exact else hashes
+    return route, hashes, np.repeat(chunk["doc_id"].to_numpy()[row], sizes)[fits], start[fits].astype(np.int32)
 
 
 def _thin_out(route: np.ndarray, hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -150,16 +164,23 @@ def _equal_windows(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tu
     order = np.argsort(hashes)
     _, sizes = runs(hashes[order])
     equal, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-    by_place = np.lexsort((start[equal], doc[equal]))
+    by_place = _in_reading_order(doc[equal], start[equal])
     rank = np.empty_like(by_place)
     rank[by_place] = np.arange(len(by_place))
     earliest = equal[by_place[np.minimum.reduceat(rank, np.cumsum(sizes) - sizes)]]
     return equal[by_place], np.repeat(earliest, sizes)[by_place]
 
 
+def _in_reading_order(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Sort by document and start as one number, which is several times faster than by two keys."""
+    ids = pa.array(doc).dictionary_encode()
+    ranks = np.argsort(np.argsort(ids.dictionary.to_numpy()))
+    return np.argsort(ranks[ids.indices.to_numpy()] << 32 | start)
+
+
 def _spans(places: np.ndarray, length: int, shortest: int, reach: int) -> pa.RecordBatch:
     """Join windows that start at most `reach` words apart."""
-    order = np.lexsort((places["start"], places["doc"]))
+    order = _in_reading_order(places["doc"], places["start"])
     doc, start = places["doc"][order], places["start"][order]
     firsts, sizes = runs(doc, np.cumsum(np.diff(start, prepend=0) > reach))
     doc, end, start = doc[firsts], start[firsts + sizes - 1] + np.int32(length), start[firsts]

@@ -77,14 +77,15 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        lengths = self.ends - self.starts
-        hashes = mix(self.load(self.starts, lengths)) + lengths.view(np.uint64) * _GOLDEN_RATIO
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each whole word, or of the `chosen` ones, taken eight bytes at a time."""
+        starts = self.starts[chosen]
+        lengths = self.ends[chosen] - starts
+        hashes = mix(self.load(starts, lengths)) + lengths.view(np.uint64) * _GOLDEN_RATIO
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, further), 8 * (ranges(further) + 1)
-        tails = mix(self.load(self.starts[word] + skipped, lengths[word] - skipped)) + skipped.view(np.uint64)
+        tails = mix(self.load(starts[word] + skipped, lengths[word] - skipped)) + skipped.view(np.uint64)
         np.add.at(hashes, word, mix(tails))
         return mix(hashes)
 

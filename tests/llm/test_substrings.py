@@ -6,8 +6,9 @@ import pytest
 from tallyhouse.llm import substrings
 from tallyhouse.llm.queries import repeated_passage_removal
 from tallyhouse.llm.substrings import remove_repeats, repeat_levels
+from tallyhouse.runtime.session import temporary_settings
 from tests.llm.support import assert_matches_sql, documents, edited, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, rows_of
 
 
 def by_hand(rows, window):
@@ -63,6 +64,12 @@ def test_doubling_goes_on_until_nothing_repeats(spark):
     assert_same_rows(levels[20], [(1, [{"start": 2, "end": 25}]), (2, [{"start": 0, "end": 23}])])
 
 
+def test_a_join_moves_only_the_spans(spark):
+    with temporary_settings(spark, NO_BROADCAST):
+        plan = executed_plan(remove_repeats(documents(spark, [(1, "a a")]), window=1))
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+
+
 def test_a_chunk_sends_one_record_of_a_frequent_window_to_its_bucket():
     same = np.full(1000, 7, np.uint64)
     route, _, doc, _ = substrings._thin_out(same, same, np.arange(1000)[::-1], np.zeros(1000, np.int32))
