@@ -78,7 +78,9 @@ def first_of_groups(rows: DataFrame, key: str) -> DataFrame:
     laned = rows.select("doc_id", F.col(key).alias("key"), lane.alias("lane"))
     lanes = laned.groupBy("key", "lane").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
     group = Window.partitionBy("key")
-    totals = lanes.withColumns({"first_id": F.min("first_id").over(group), "group_size": F.sum("group_size").over(group)})
+    totals = lanes.withColumns(
+        {"first_id": F.min("first_id").over(group), "group_size": F.sum("group_size").over(group)}
+    )
     return laned.join(totals, ["key", "lane"]).select("doc_id", "first_id", "group_size")
 
 

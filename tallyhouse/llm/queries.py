@@ -62,7 +62,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
     pieces = models.packed_for_training(corpus_table(spark, corpus_dir, "documents"), tokenizer_dir, capacity)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def page_main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
