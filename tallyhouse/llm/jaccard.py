@@ -77,7 +77,9 @@ def _distinct_sets(docs: DataFrame, words: int, threshold: Fraction, chunk_bytes
     profiles = shingle_profiles(identified_texts(docs), words, threshold, chunk_bytes)
     linkable = profiles.where("digest IS NOT NULL")
     classes = settle(first_of_groups(linkable, "digest"))
-    return profiles, classes, settle(linkable.drop("digest").join(classes.where("doc_id = first_id"), "doc_id"))
+    firsts = linkable.drop("digest").join(broadcast_if_small(classes.where("doc_id = first_id")), "doc_id")
+    # A set whose whole prefix occurs only in its own copies has no partner.
+    return profiles, classes, settle(firsts.where(F.array_max("prefix_counts") > F.col("group_size")))
 
 
 def _groups(docs: DataFrame, words: int, threshold: float, chunk_bytes: int) -> DataFrame:
