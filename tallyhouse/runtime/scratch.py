@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,27 @@ from tallyhouse.runtime.folders import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_group: ContextVar[list[OwnedFolder]] = ContextVar("open_group")
+
+
+class ScratchGroup:
+    """The scratch folders that this thread makes inside a `with` block, to be released before the application ends."""
+
+    def __init__(self):
+        self._folders: list[OwnedFolder] = []
+
+    def __enter__(self) -> "ScratchGroup":
+        self._outer = _open_group.set(self._folders)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _open_group.reset(self._outer)
+
+    def release(self) -> None:
+        """Remove the folders. Whatever was materialized in them cannot be read afterwards."""
+        while self._folders:
+            self._folders.pop().remove()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may do without the setting."""
@@ -26,9 +48,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until the application ends, or until its `ScratchGroup` is released."""
     folder = _new_folder(spark)
     folder.remove_at_exit()
+    _open_group.get([]).append(folder)
     return folder.path
 
 
