@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import first_of_groups, identified_texts, one_row_per_id, settle, single_spaced
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.llm.id_sets import IdSet
 
 PREFIX_CHARS = 256
 
@@ -34,8 +34,7 @@ def copy_groups(docs: DataFrame, carry: Sequence[Column] = (), prefix_chars: int
 def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The documents, with all their columns, less those whose text a smaller id has too."""
     docs = one_row_per_id(docs)
-    surplus = broadcast_if_small(settle(_groups(docs, prefix_chars).where("doc_id <> first_id").select("doc_id")))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
+    return IdSet(_groups(docs, prefix_chars).where("doc_id <> first_id")).drop(docs)
 
 
 def text_digest(text: Column) -> Column:
@@ -53,9 +52,15 @@ def suspects(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
         # Naming the documents that stand alone needs no join on the key, however many share it.
         alone = remaining.groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
         remaining = remaining.join(alone.select("doc_id"), "doc_id", "anti")
-    return settle(remaining.select("doc_id"))
+    return remaining.select("doc_id")
 
 
 def _groups(docs: DataFrame, prefix_chars: int) -> DataFrame:
-    texts = identified_texts(docs).join(broadcast_if_small(suspects(docs, prefix_chars)), "doc_id", "semi")
-    return first_of_groups(settle(texts.select("doc_id", F.unhex(text_digest(F.col("text"))).alias("sha"))), "sha")
+    survivors, texts = IdSet(suspects(docs, prefix_chars)), identified_texts(docs)
+    # Where picking the survivors would shuffle every text, hashing them all in place is the cheaper way.
+    hashes = _full_hashes(survivors.keep(texts)) if survivors.is_small else survivors.keep(_full_hashes(texts))
+    return first_of_groups(hashes, "sha")
+
+
+def _full_hashes(texts: DataFrame) -> DataFrame:
+    return settle(texts.select("doc_id", F.unhex(text_digest(F.col("text"))).alias("sha")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.corpus import first_of_groups, identified_texts, one_row_per_id, settle
+from tallyhouse.llm.id_sets import IdSet
 from tallyhouse.llm.shingles import PARITY_WORDS, shingle_profiles
 from tallyhouse.llm.words import CHUNK_BYTES
 from tallyhouse.operators.joins import broadcast_if_small
@@ -46,9 +47,7 @@ def near_copy_groups(
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, with all their columns, less all but the smallest id of each linked group."""
     docs = one_row_per_id(docs)
-    surplus = _groups(docs, words, threshold, CHUNK_BYTES).where("doc_id <> component_id")
-    surplus = broadcast_if_small(settle(surplus.select("doc_id")))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "anti")
+    return IdSet(_groups(docs, words, threshold, CHUNK_BYTES).where("doc_id <> component_id")).drop(docs)
 
 
 def similar_pairs(

@@ -1,5 +1,9 @@
+import pytest
+
 from tallyhouse.llm.exact_dedup import copy_groups, drop_copies, suspects
 from tallyhouse.llm.queries import exact_copy_groups
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from tallyhouse.runtime.session import temporary_settings
 from tests.llm.support import assert_matches_sql, documents, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -14,12 +18,14 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_matches_sql(spark, exact_copy_groups, sample_dir)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_odd_rows(spark, broadcast_limit):
     expected = [
         (3, 3, 2, True), (5, 3, 2, False), (4, 4, 1, True), (6, 6, 1, True), (7, 7, 2, True), (8, 7, 2, False),
         (9, 9, 2, True), (11, 9, 2, False), (10, 10, 1, True), (12, 12, 1, True), (None, None, 1, True),
     ]
-    assert_same_rows(copy_groups(with_clashing_columns(documents(spark, ODD))), expected)
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: str(broadcast_limit)}):
+        assert_same_rows(copy_groups(with_clashing_columns(documents(spark, ODD))), expected)
 
 
 def test_dropping_keeps_the_other_columns(spark):
