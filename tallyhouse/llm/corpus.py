@@ -23,6 +23,12 @@ def settle(step: DataFrame) -> DataFrame:
         return materialize(step)
 
 
+def store(step: DataFrame, folder: str) -> None:
+    """`settle` into a new folder of the caller's, which outlives the application."""
+    with temporary_settings(step.sparkSession, _STEP_SETTINGS):
+        step.write.parquet(folder)
+
+
 def partitioned_by_id(docs: DataFrame) -> DataFrame:
     """Shuffle documents once into the shared folder, so that later joins on `doc_id` move only the other side."""
     spark = docs.sparkSession
