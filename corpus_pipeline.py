@@ -9,15 +9,16 @@ copies. Texts of any length are read whole, extra columns pass through to the pa
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import models
-from tallyhouse.llm.corpus import settle, spread
 from tallyhouse.llm.exact_dedup import drop_copies
 from tallyhouse.llm.jaccard import drop_near_copies
 from tallyhouse.llm.secret_scan import redacted
+from tallyhouse.llm.stages import resume_stages, run_stages
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.datasets import discover_dataset
@@ -62,15 +63,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written to the shared folder and read by the next."""
-    docs = discover_dataset(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, spread(docs, "doc_id"), sf_dir))
-    return docs
+    return run_stages(discover_dataset(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """`run`, with each stage's result kept in `work_dir`. A stopped run goes on after its last finished stage."""
+    docs, labels = (discover_dataset(spark, sf_dir, name) for name in ("documents", "labels"))
+    return resume_stages(docs, STAGES, sf_dir, work_dir, also_read=[labels])
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus_dir")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
-    options = parser.parse_args()
-    run(build_session(), options.corpus_dir).write.parquet(options.output_dir)
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that a stopped run can be taken up again")
+    options, session = parser.parse_args(), build_session()
+    logging.basicConfig()
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    if options.work_dir:
+        pieces = resume(session, options.corpus_dir, options.work_dir)
+    else:
+        pieces = run(session, options.corpus_dir)
+    pieces.write.parquet(options.output_dir)
