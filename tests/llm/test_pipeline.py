@@ -50,6 +50,13 @@ def test_a_run_packs_the_clean_documents(spark, corpus_dir):
     assert_same_rows(corpus_pipeline.run(spark, corpus_dir).select("doc_id"), [(n,) for n in range(300) if n % 5])
 
 
+def test_a_resumable_run_packs_the_same_pieces(spark, corpus_dir, tmp_path):
+    expected = rows_of(corpus_pipeline.run(spark, corpus_dir))
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.resume(spark, corpus_dir, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("*/*"))) == len(corpus_pipeline.STAGES)
+
+
 def test_no_documents_give_no_pieces(spark, corpus_dir, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     (tmp_path / "labels.parquet").symlink_to(f"{corpus_dir}/labels.parquet")
