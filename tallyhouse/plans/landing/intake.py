@@ -140,11 +140,20 @@ def load_inbox_sales(
     return merged
 
 
-def encode_files(spark: SparkSession, area_dir: AreaOrPath, output_dir: str | None = None) -> DataFrame:
-    """Store every file of the area as Base64 text in `encoded_files`, for systems that take only text."""
+def encode_files(
+    spark: SparkSession,
+    area_dir: AreaOrPath,
+    output_dir: str | None = None,
+    part_bytes: int = records.BASE64_PART_BYTES,
+) -> DataFrame:
+    """Store every file of the area as Base64 text in `encoded_files`, for systems that take only text.
+
+    The table has a row for every `part_bytes` of a file, so files of any size are stored. What is returned joins
+    each file's parts when it is read, and only then must a file's text fit in one value.
+    """
     area = open_area(spark, area_dir)
-    encoded = records.base64_files(file_manifest(spark, area, recursive=True), area)
-    return save_table(encoded, f"{open_database(spark, output_dir)}.encoded_files")
+    parts = records.base64_parts(file_manifest(spark, area, recursive=True), area, part_bytes)
+    return records.base64_files(save_table(parts, f"{open_database(spark, output_dir)}.encoded_files"))
 
 
 def archive_inbox(

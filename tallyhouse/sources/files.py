@@ -123,6 +123,23 @@ def read_files(files: DataFrame, area: FileArea) -> DataFrame:
     return expand_rows(work, read, "folder string, name string, content binary")
 
 
+def read_parts(files: DataFrame, area: FileArea, part_bytes: int) -> DataFrame:
+    """`folder`, `name` and the number of `parts` of each listed file, with each `part` (from 0) and its `content`.
+
+    The parts of a file are read by several tasks. An empty file has one, and the last reads on to the file's end.
+    """
+
+    def read(folder: str, name: str, parts: int, part: int) -> Iterator[tuple]:
+        with area.file_system.open_input_file(area.path(folder, name)) as file:
+            file.seek(part * part_bytes)
+            yield folder, name, parts, part, file.read(part_bytes if part + 1 < parts else None)
+
+    counted = files.select("folder", "name", F.greatest(F.ceil(F.col("length") / part_bytes), F.lit(1)).alias("parts"))
+    work = counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    schema = "folder string, name string, parts bigint, part bigint, content binary"
+    return expand_rows(spread(work, tasks=_tasks_for(files)), read, schema)
+
+
 def read_lines(
     files: DataFrame, area: FileArea, bundle_by: Sequence[str] = ("folder", "name"), split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:

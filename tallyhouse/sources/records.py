@@ -12,9 +12,10 @@ from tallyhouse.operators.inference import flatten_variants
 from tallyhouse.operators.payloads import item_rows, xml_records
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import temporary_settings
-from tallyhouse.sources.files import FileArea, read_files, read_lines
+from tallyhouse.sources.files import FileArea, read_files, read_lines, read_parts
 
 FILE = ("folder", "name")
+BASE64_PART_BYTES = 6 << 20
 
 
 def read_json(
@@ -75,11 +76,19 @@ def xml_file_records(documents: DataFrame, where: Column | str | None = None) ->
     return records if where is None else records.where(where)
 
 
-def base64_files(files: DataFrame, area: FileArea) -> DataFrame:
-    """The `length` and the `base64_text` of each file."""
-    return read_files(files, area).select(
-        *FILE, F.octet_length("content").cast("long").alias("length"), base64_text("content").alias("base64_text")
-    )
+def base64_parts(files: DataFrame, area: FileArea, part_bytes: int = BASE64_PART_BYTES) -> DataFrame:
+    """The `length` and the `base64_text` of each `part` of each file. End to end, those texts are the file's."""
+    if part_bytes < 3 or part_bytes % 3:
+        raise ValueError(f"Base64 encodes three bytes at a time, so a part cannot have {part_bytes}")
+    encoded = {"length": F.octet_length("content").cast("long"), "base64_text": base64_text("content")}
+    return read_parts(files, area, part_bytes).withColumns(encoded).drop("content")
+
+
+def base64_files(parts: DataFrame) -> DataFrame:
+    """The whole `length` and `base64_text` of each file of `base64_parts`. Files of one part are not shuffled."""
+    in_order = F.sort_array(F.collect_list(F.struct("part", "base64_text")))["base64_text"]
+    joined = parts.where("parts > 1").groupBy(*FILE).agg(F.sum("length"), F.array_join(in_order, ""))
+    return parts.where("parts = 1").select(*FILE, "length", "base64_text").union(joined)
 
 
 def _decoded(df: DataFrame, content: str, valid: Column) -> DataFrame:

@@ -80,9 +80,17 @@ def test_the_inbox_listing(spark, landed):
     assert_same_rows(intake.list_inbox(spark, str(landed.root)), expected)
 
 
-def test_encoded_files_decode_to_their_bytes(landed):
-    decoded = [(*row[:3], base64.b64decode(row[3], validate=True)) for row in rows_of(landed.run(intake.encode_files))]
+@pytest.mark.parametrize("part_bytes", [records.BASE64_PART_BYTES, 99])
+def test_encoded_files_decode_to_their_bytes(landed, part_bytes):
+    encoded = rows_of(landed.run(intake.encode_files, part_bytes=part_bytes))
+    decoded = [(*row[:3], base64.b64decode(row[3], validate=True)) for row in encoded]
     assert_same_rows(decoded, [(folder, name, len(content), content) for folder, name, _, content in landed.files])
+    assert landed.table("encoded_files").where(F.col("length") > part_bytes).isEmpty()
+
+
+def test_parts_that_would_need_padding_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="three bytes"):
+        Area(spark, tmp_path).run(intake.encode_files, part_bytes=100)
 
 
 def test_the_newest_export_of_each_folder_is_loaded_once(landed):
