@@ -6,7 +6,7 @@ time. By the Cauchy-Schwarz inequality the rest of a score is at most the root o
 so candidates that can no longer reach the k best are dropped and the others compacted.
 """
 
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,12 @@ BLOCK_VALUES = 1 << 22
 _LARGEST_MASS = 2.0**61
 _LEAST_BLOCK_QUERIES = 64
 
+# A bound is widened by more than its square roots can lose in single precision.
+_ROUNDING_ROOM = 1 + 1e-6
+
+# Picking out the survivors costs less than reading whole dimensions only once this share of a tile is left.
+_COMPACTED_SHARE = 0.2
+
 
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """`vec_id` and `vector`, which holds floor(scale * x) for each component x of `embedding`.
@@ -82,34 +88,55 @@ def contenders(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions and full scores of the candidates that no bound could rule out of the `k` best.
 
-    `vertical` has a row for each dimension, and `masses` holds the sum of squares of each of its columns.
+    `vertical` has a row for each dimension, and `masses` holds the sum of squares of each of its columns. All hold
+    whole numbers, in a type that `exact_type` allows.
     """
     waiting = np.argsort(-np.abs(query))
-    alive, scores, bar = np.arange(len(masses)), np.zeros_like(masses), np.iinfo(np.int64).min
+    alive, scores, bar = np.arange(len(masses)), np.zeros_like(masses), -np.inf
     while len(waiting):
         dimensions, waiting = waiting[:block_dimensions], waiting[block_dimensions:]
-        for dimension in dimensions:
-            values = vertical[dimension].take(alive)
-            scores, masses = scores + query[dimension] * values, masses - values * values
+        block = _block(vertical, dimensions, alive)
+        scores, masses = scores + query[dimensions] @ block, masses - _masses(block)
         if len(waiting) and len(alive) > k:
             # Finishing the present leaders gives k true scores, the lowest of which every winner must reach.
             leaders, rest = np.argpartition(scores, -k)[-k:], query[waiting]
             bar = max(bar, (scores[leaders] + rest @ vertical[np.ix_(waiting, alive[leaders])]).min())
-            headroom = np.ceil(np.sqrt(masses * float(rest @ rest)) * (1 + 1e-12)).astype(np.int64)
-            hopeful = np.flatnonzero(scores + headroom >= bar)
-            alive, scores, masses = alive[hopeful], scores[hopeful], masses[hopeful]
+            headroom = np.ceil(np.sqrt(masses) * (sqrt(rest @ rest) * _ROUNDING_ROOM)).astype(scores.dtype)
+            hopeful = scores + headroom >= bar
+            if np.count_nonzero(hopeful) <= _COMPACTED_SHARE * vertical.shape[1]:
+                alive, scores, masses = (values.compress(hopeful) for values in (alive, scores, masses))
     return alive, scores
 
 
+def exact_type(largest_mass: int) -> type[np.number]:
+    """The fastest type that holds every partial score and bound exactly. None is much above the largest mass."""
+    return next((kind for kind in (np.float32, np.float64) if largest_mass < 2 ** np.finfo(kind).nmant), np.int64)
+
+
+def _block(vertical: np.ndarray, dimensions: np.ndarray, alive: np.ndarray) -> np.ndarray:
+    if len(alive) == vertical.shape[1]:
+        return vertical[dimensions]
+    return vertical.take(np.add.outer(dimensions * vertical.shape[1], alive))
+
+
+def _masses(vertical: np.ndarray) -> np.ndarray:
+    return np.einsum("dn,dn->n", vertical, vertical)
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, width: int, block_dimensions: int) -> pa.Table:
     ids, vertical = candidates["vec_id"].to_numpy(), _vertical(candidates["vector"], width)
-    masses = np.einsum("dn,dn->n", vertical, vertical)
+    asked, masses = _vertical(queries["vector"], width), _masses(vertical)
+    kind = exact_type(np.append(masses, _masses(asked)).max(initial=0))
+    asked, vertical, masses = (values.astype(kind) for values in (asked, vertical, masses))
     found = [np.empty((3, 0), np.int64)]
-    for query_id, query in zip(queries["vec_id"].to_numpy(), _vertical(queries["vector"], width).T):
+    for query_id, query in zip(queries["vec_id"].to_numpy(), asked.T):
         alive, scores = contenders(query, vertical, masses, k + 1, block_dimensions)
+        if len(alive) > k:
+            leading = np.flatnonzero(scores >= np.partition(scores, -k - 1)[-k - 1])
+            alive, scores = alive[leading], scores[leading]
         order = np.lexsort((ids[alive], -scores))
         best = order[ids[alive[order]] != query_id][:k]
-        found.append(np.stack([np.full(len(best), query_id), ids[alive[best]], scores[best]]))
+        found.append(np.stack([np.full(len(best), query_id), ids[alive[best]], scores[best].astype(np.int64)]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 

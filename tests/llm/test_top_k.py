@@ -15,7 +15,7 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_matches_sql(spark, nearest_embeddings, sample_dir)
 
 
-@pytest.mark.parametrize("largest", [1, 200, 10**8])
+@pytest.mark.parametrize("largest", [1, 200, 870, 10**5, 10**8])
 def test_against_brute_force_over_many_tiles_with_ties(spark, largest):
     vectors = np.random.default_rng(0).integers(-largest, largest + 1, (150, 11))
     vectors[::3] = vectors[0]
@@ -27,6 +27,13 @@ def test_against_brute_force_over_many_tiles_with_ties(spark, largest):
     assert_same_rows(top_inner_products(table, table, 4, block_dimensions=3, block_values=500), expected)
 
 
+@pytest.mark.parametrize("large", [2895, 4097, 67_108_863, 94_906_267])
+def test_scores_one_apart_are_told_apart_at_the_edge_of_each_number_type(spark, large):
+    table = frame(spark, "vec_id bigint, vector array<bigint>", [(n, [large, n]) for n in range(1, 40)])
+    best = top_inner_products(table.where("vec_id = 1"), table, 2, block_dimensions=1)
+    assert_same_rows(best, [(1, 1, 39, large**2 + 39), (1, 2, 38, large**2 + 38)])
+
+
 def test_most_candidates_are_dropped_before_their_last_dimensions():
     vertical = np.random.default_rng(1).integers(-50, 50, (64, 5000))
     alive, _ = contenders(vertical[:, 0], vertical, (vertical**2).sum(axis=0), 5, 16)
