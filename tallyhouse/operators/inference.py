@@ -1,50 +1,146 @@
 """Turning semi-structured records into columns, by a schema inferred from all of them."""
 
-import re
+import logging
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from tallyhouse.functions.columns import column, columns
+from tallyhouse.runtime.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 MAX_MEMBERS = 2000
+MAX_FIELDS = 10_000
+OTHER_MEMBERS = "other_members"
+
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_ROOT, _ELEMENT = "$", "[]"
 
-# In the JSON text of a variant: a string, and the colon that follows if it is a member's name.
-_STRING = r'"(?:[^"\\]++|\\.)*+":?'
+# After so many levels the values that lie deeper are stored, so that one deep record does not have all read again.
+_LEVELS_PER_COPY = 4
 
 
-def flatten_variants(df: DataFrame, name: str, max_members: int = MAX_MEMBERS) -> DataFrame:
-    """Replace a variant column of objects by a column per member. `df` is read twice more for the schema.
+def flatten_variants(
+    df: DataFrame, name: str, max_members: int = MAX_MEMBERS, max_fields: int = MAX_FIELDS
+) -> DataFrame:
+    """Replace a variant column of objects by a column per member. The schema takes two passes per level of nesting.
 
     Nested members become structs and arrays, and a member of mixed types becomes text. Names that differ
     only in case, or that another column has already, get a number.
 
-    Objects that are keyed by ids have no schema of bounded size. With more than about `max_members` different
-    names at any depth, the variant column therefore stays as it is.
+    Objects that are keyed by ids have no schema of bounded size. They keep all their values, with a warning:
+
+    - A nested object with more than `max_members` different names at its path is a variant.
+    - If the records themselves have more, the ids among the names go to the map `other_members`, and so do the
+      rarest of the rest beyond `max_members`.
+    - Ids within ids multiply. If the objects of one depth have over `max_fields` members together, those under the
+      parent that has the most are variants, widest first, until the rest fit.
     """
-    strings = df.select(F.explode(F.regexp_extract_all(F.to_json(column(name)), F.lit(_STRING), 0)).alias("string"))
-    if strings.where(F.col("string").endswith(":")).agg(F.approx_count_distinct("string")).first()[0] > max_members:
-        return df
     others = [other for other in df.columns if other != name]
-    described = df.select(F.schema_of_variant_agg(column(name))).first()[0]
-    members = _storable(DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", described)))
-    if not isinstance(members, StructType):
-        return df.select(*columns(others))
-    record = column(name).cast(members).cast(_with_distinct_names(members, others))
-    return df.withColumn("_record", record).select(*columns(others), "_record.*")
-
-
-def _storable(data_type: DataType) -> DataType:
-    match data_type:
-        case ArrayType():
-            return ArrayType(_storable(data_type.elementType))
-        case StructType() if data_type.fields:
-            return StructType([StructField(field.name, _storable(field.dataType)) for field in data_type])
-        case StructType() | VariantType() | NullType():
-            return StringType()
-    return data_type
+    level = _children(df.select(F.lit(_ROOT).alias("path"), column(name).alias("value"))).where("name IS NOT NULL")
+    overflow = None
+    if _widths(level).get(_ROOT, 0) > max_members:
+        chosen = _ordinary_names(level, max_members)
+        log.warning("Records have over %d names: all but %d are kept in %s", max_members, len(chosen), OTHER_MEMBERS)
+        level = level.where(F.col("name").isin(chosen))
+        overflow = F.map_filter(_as(column(name), _OBJECT), lambda key, _: ~key.isin(chosen))
+    members = _infer(level, max_members, max_fields)
+    stored = _with_distinct_names(StructType([*members, StructField(OTHER_MEMBERS, VariantType())]), others)
+    record = column(name).cast(members).cast(stored[:-1])
+    rest = [] if overflow is None else [overflow.alias(stored[-1].name)]
+    return df.withColumn("_record", record).select(*columns(others), "_record.*", *rest)
+
+
+def _as(value: Column, data_type: str) -> Column:
+    return F.try_variant_get(value, "$", data_type)
+
+
+def _children(values: DataFrame) -> DataFrame:
+    """The `parent` path, `name`, `path` and `value` of each member of an object, or element (no name) of an array."""
+    value, no_name = F.col("value"), F.lit(None).cast("string").alias("key")
+    elements = F.transform(_as(value, _ARRAY), lambda element: F.struct(no_name, element.alias("value")))
+    entries = F.inline(F.coalesce(F.map_entries(_as(value, _OBJECT)), elements)).alias("name", "value")
+    step = F.concat(F.lit(".`"), F.replace("name", F.lit("`"), F.lit("``")), F.lit("`"))
+    children = values.select(F.col("path").alias("parent"), entries)
+    return children.withColumn("path", F.concat("parent", F.coalesce(step, F.lit(_ELEMENT))))
+
+
+def _widths(level: DataFrame) -> dict[str, int]:
+    """The exact number of different member names at each path."""
+    return dict(level.groupBy("parent").agg(F.count_distinct("name")).collect())
+
+
+def _ordinary_names(level: DataFrame, limit: int) -> list[str]:
+    """The most frequent names but for ids, of which more than `limit` differ only in decimal or hexadecimal numbers."""
+    name = F.col("name")
+    shape = F.when(name.rlike("[0-9]"), F.regexp_replace(name, "[0-9a-fA-F]{4,}|[0-9]+", "0")).otherwise(name)
+    names = level.groupBy("name").count().withColumn("shape", shape)
+    ids = names.groupBy("shape").count().where(F.col("count") > limit).select("shape")
+    ordinary = names.join(F.broadcast(ids), "shape", "anti")
+    return [row.name for row in ordinary.orderBy(F.desc("count"), name.rlike("[0-9]"), name).take(limit)]
+
+
+def _infer(level: DataFrame, max_members: int, max_fields: int) -> StructType:
+    """The type of the records that have these members. Objects that are keyed by ids are not entered."""
+    value = F.col("value")
+    is_object, is_array = _as(value, _OBJECT).isNotNull(), _as(value, _ARRAY).isNotNull()
+    children, keyed = defaultdict(list), set()
+    for depth in count(1):
+        kinds = level.withColumn("kind", F.when(is_object, _OBJECT).when(is_array, _ARRAY))
+        scalar = F.schema_of_variant_agg(F.when(F.col("kind").isNull(), value)).alias("scalar")
+        found = kinds.groupBy("parent", "name", "path").agg(F.collect_set("kind").alias("kinds"), scalar).collect()
+        for member in found:
+            children[member.parent].append(member)
+        parents = {member.path: member.parent for member in found if _is_nested(member)}
+        if not parents:
+            break
+        nested = level.where(F.col("path").isin(list(parents))).select("path", "value")
+        level = _children(nested if depth % _LEVELS_PER_COPY else materialize(nested))
+        if whole := _keyed_by_ids(_widths(level), parents, max_members, max_fields):
+            log.warning("%d objects are keyed by ids and kept as variants, such as %s", len(whole), whole[0])
+            level = level.where(~F.col("parent").isin(whole))
+            keyed.update(whole)
+    described = {member.scalar for members in children.values() for member in members} - {"VOID", "VARIANT"}
+    scalars = {text: DataType.fromDDL(text) for text in described}
+
+    def struct_at(path: str) -> StructType:
+        members = sorted(children[path], key=lambda member: member.name)
+        return StructType([StructField(member.name, type_of(member)) for member in members])
+
+    def type_of(member: Row) -> DataType:
+        if member.path in keyed:
+            return VariantType()
+        if not _is_nested(member):
+            return StringType() if member.kinds else scalars.get(member.scalar, StringType())
+        inner = children[member.path]
+        if member.kinds == [_ARRAY]:
+            return ArrayType(type_of(inner[0]) if inner else StringType())
+        return struct_at(member.path) if inner else StringType()
+
+    return struct_at(_ROOT)
+
+
+def _is_nested(member: Row) -> bool:
+    """Whether its values, nulls aside, are all objects or all arrays."""
+    return len(member.kinds) == 1 and member.scalar == "VOID"
+
+
+def _keyed_by_ids(widths: dict[str, int], parents: dict[str, str], max_members: int, max_fields: int) -> list[str]:
+    keyed = sorted(path for path, width in widths.items() if width > max_members)
+    rest, by_parent = [path for path, width in widths.items() if 0 < width <= max_members], Counter()
+    for path in rest:
+        by_parent[parents[path]] += widths[path]
+    rest.sort(key=lambda path: (by_parent[parents[path]], widths[path], path))
+    fields = by_parent.total()
+    while fields > max_fields:
+        keyed.append(rest.pop())
+        fields -= widths[keyed[-1]]
+    return keyed
 
 
 def _with_distinct_names(data_type: DataType, reserved: Iterable[str] = ()) -> DataType:

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import logging
 import os
 from datetime import date, datetime, timedelta
@@ -12,6 +13,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.inference import flatten_variants
 from tallyhouse.plans.conventions import LOAD_TIME
 from tallyhouse.plans.landing import intake
 from tallyhouse.plans.loads.sales_table import SalesTable
@@ -265,6 +267,39 @@ def test_a_member_named_like_a_variable_keeps_its_name_and_value(area):
 def test_inference_keeps_records_that_are_keyed_by_ids_whole(area):
     area.add("inbox", "a.jsonl", "\n".join(f'{{"by_id": {{"k{number}": 1}}}}' for number in range(3000)).encode())
     area.add("inbox", "deep.json", b'{"a": ' + b"[" * 1100 + b"]" * 1100 + b"}")
-    kept = area.run(intake.load_with_inferred_schema).selectExpr("to_json(record)")
+    kept = area.run(intake.load_with_inferred_schema).selectExpr("to_json(struct(by_id))")
     assert_same_rows(kept, [(f'{{"by_id":{{"k{number}":1}}}}',) for number in range(3000)])
     assert_same_rows(area.table("unreadable_json").select("name"), [("deep.json",)])
+
+
+def test_an_object_keyed_by_ids_costs_no_other_member_its_type(area, caplog):
+    by_id = {f"k{number}": number for number in range(3000)}
+    area.add("inbox", "a.jsonl", b'{"invoice_id": 7, "tills": [{"open": true}]}')
+    area.add("inbox", "b.json", json.dumps({"tills": [{"open": False, "by_id": by_id}]}).encode())
+    found = area.run(intake.load_with_inferred_schema)
+    assert found.dtypes[2:] == [("invoice_id", "bigint"), ("tills", "array<struct<by_id:variant,open:boolean>>")]
+    plain, keyed = found.orderBy("name").selectExpr("invoice_id", "tills[0].open", "to_json(tills[0].by_id)").collect()
+    assert plain == (7, True, None) and keyed[:2] == (None, False) and json.loads(keyed[2]) == by_id
+    assert "$.`tills`[].`by_id`" in caplog.text
+
+
+def test_ids_among_the_members_of_a_record_go_to_a_map(area):
+    area.add("inbox", "a.jsonl", b'{"sale_no": 7, "other_members": "own"}')
+    area.add("inbox", "b.json", json.dumps([{f"k{number}": number for number in range(3000)}] * 2).encode())
+    found = area.run(intake.load_with_inferred_schema).drop("folder", "name")
+    assert_same_rows(found.where("sale_no = 7"), [("own", 7, [])])
+    entries = found.select(F.explode("other_members_2")).selectExpr("key", "int(value)")
+    assert_same_rows(entries, [(f"k{number}", number) for number in range(3000)] * 2)
+
+
+def test_names_are_counted_per_path_and_ids_within_ids_stay_whole(spark):
+    users = {user: {f"{user}{number}": number for number in range(3)} for user in "uv"}
+    record = {"till": {"a": 1, "b": 2, "c": 3}, "users": users}
+    df = spark.range(1).select(F.parse_json(F.lit(json.dumps(record))).alias("record"))
+    assert "variant" not in flatten_variants(df, "record", max_members=3).schema.simpleString()
+    narrow = flatten_variants(df, "record", max_members=3, max_fields=5)
+    assert dict(narrow.dtypes) == {
+        "till": "struct<a:bigint,b:bigint,c:bigint>",
+        "users": "struct<u:struct<u0:bigint,u1:bigint,u2:bigint>,v:variant>",
+    }
+    assert json.loads(narrow.selectExpr("to_json(struct(*))").first()[0]) == record
