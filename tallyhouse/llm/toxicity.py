@@ -25,9 +25,6 @@ MAX_EXAMPLES = 30_000
 FOLDS = 3
 THRESHOLD = 0.5
 
-# The strongest cues are taken, up to so many, and up to so many pairs of a cue and an example that has it.
-MAX_CUES, MAX_CUE_USES = 8192, 1_000_000
-
 # The lengths in bytes of the word beginnings that count as features, so that inflected forms share one.
 _STEM_BYTES = (4, 5, 7)
 
@@ -102,6 +99,8 @@ def train_chain(
     `categories` names 0/1 columns of `labels` in the order of the chain, or gives expressions over those and `text`.
     An example counts only if it has an id and all its labels. Where labels repeat, 1 wins. A category without any
     positive example, as with an empty table, gets probability 0.
+
+    Every cue of the examples is used, so memory and time grow with the pairs of a cue and an example that has it.
     """
     if not isinstance(categories, dict):
         categories = {name: column(name) for name in categories}
@@ -111,13 +110,15 @@ def train_chain(
     targets = pc.list_flatten(table["targets"]).to_numpy().reshape(-1, len(categories))
     cues, allowed = _choose_cues(examples, fold, targets, folds)
 
-    wanted = docs.sparkSession.createDataFrame(pa.table({"hash": cues, "cue": np.arange(len(cues))}))
+    wanted = docs.sparkSession.createDataFrame(pa.table({"hash": cues, "cue": np.arange(len(cues), dtype=np.int32)}))
     present = examples.select("doc_id", F.inline("features")).join(F.broadcast(wanted), "hash")
-    present = present.drop("hash").toArrow().sort_by([("doc_id", "ascending"), ("cue", "ascending")])
+    by_example = present.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("cue", "strength"))).alias("own"))
+    uses = by_example.select("doc_id", "own.cue", "own.strength").toArrow().sort_by("doc_id")
+    rows = np.searchsorted(table["doc_id"].to_numpy(), uses["doc_id"].to_numpy())
     features = Features(
-        np.searchsorted(table["doc_id"].to_numpy(), present["doc_id"].to_numpy()),
-        present["cue"].to_numpy(),
-        present["strength"].to_numpy(),
+        np.repeat(rows, pc.list_value_length(uses["cue"]).to_numpy()),
+        pc.list_flatten(uses["cue"]).to_numpy(),
+        pc.list_flatten(uses["strength"]).to_numpy(),
         pc.list_flatten(table["style"]).to_numpy().reshape(-1, _STYLE_MEASURES),
     )
     links = {}
@@ -215,10 +216,9 @@ def _choose_cues(examples: DataFrame, fold: np.ndarray, targets: np.ndarray, fol
         return F.expr(f"if({yes} > {total} * {max(rate, _LEAST_PRECISION)}D, {' + '.join(terms)}, 0D)")
 
     scores = F.array(*[evidence(category, held_out) for category in categories for held_out in range(folds + 1)])
-    uses = sum(F.col(f"all_{part}") for part in range(folds)).alias("uses")
-    scored = counts.select("hash", uses, scores.alias("evidence")).withColumn("best", F.array_max("evidence"))
-    best = scored.where(F.col("best") >= _LEAST_EVIDENCE).orderBy(F.desc("best"), "hash").limit(MAX_CUES).toArrow()
-    best = best.filter(np.cumsum(best["uses"].to_numpy()) <= MAX_CUE_USES)
+    scored = counts.select("hash", scores.alias("evidence")).withColumn("best", F.array_max("evidence"))
+    best = scored.where(F.col("best") >= _LEAST_EVIDENCE).toArrow()
+    best = best.sort_by([("best", "descending"), ("hash", "ascending")])
     evidence_by_model = pc.list_flatten(best["evidence"]).to_numpy().reshape(-1, len(categories), folds + 1)
     return best["hash"].to_numpy(), evidence_by_model.transpose(1, 2, 0) >= _LEAST_EVIDENCE
 

@@ -49,6 +49,18 @@ def test_each_category_is_told_apart(spark, chain):
     assert (chain.links["toxic"].dense_weights[-2:] > 1).all()
 
 
+@pytest.mark.parametrize("spam_words, spam_docs", [(9000, 20), (4000, 260)])
+def test_a_large_spam_vocabulary_crowds_out_no_cue(spark, spam_words, spam_docs):
+    # The spam and the abusive word are made up for the test.
+    spam = " ".join(f"{number:04}" for number in range(spam_words))
+    texts = [spam] * spam_docs + ["w1 snrk"] * 8 + ["w1 w2"] * 300
+    labels = [(doc_id, int(text == spam), int("snrk" in text)) for doc_id, text in enumerate(texts)]
+    labels = frame(spark, "doc_id bigint, spam int, toxic int", labels)
+    chain = train_chain(documents(spark, enumerate(texts)), labels, ["spam", "toxic"])
+    assert_same_rows(drop_toxic(documents(spark, [(1, "w1 snrk"), (2, "w1 w2")]), chain).select("doc_id"), [(2,)])
+    assert len(chain.cues) == spam_words + 1
+
+
 def test_later_models_learn_from_predictions_that_did_not_see_the_example(spark, monkeypatch):
     # A model that knows its training examples by heart, and nothing else.
     class Rote:
