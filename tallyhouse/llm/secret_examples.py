@@ -35,6 +35,8 @@ _ASSIGNMENTS = [
     ("{} ", ""),
     ("the {} is ", "."),
 ]
+_PASSWORD_NAMES = "password passwd passphrase DB_PASSWORD pwd".split()
+_QUOTED, _BARE = _ASSIGNMENTS[:3], _ASSIGNMENTS[3:5]
 _PATHS = ["", "", "", "web", "forum", "src/app/client.py", "lib/main.js", "notes.txt"]
 _SETTINGS_PATHS = [".env", "config/production.yml", "deploy/settings.py"]
 _EXAMPLE_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/demo.js", "README.md"]
@@ -58,7 +60,7 @@ class _Writer:
     def secret(self) -> dict:
         choose = self._random.choice
         path = choose(_PATHS + _SETTINGS_PATHS * 2 + _EXAMPLE_PATHS[:1])
-        match choose(["issued", "issued", "named", "named", "named", "password", "url"]):
+        match choose(["issued", "issued", "named", "named", "named", "password", "password", "phrase", "phrase", "url"]):
             case "issued":
                 value, (before, after) = self._issued_key(), choose([self._assigned(_SECRET_NAMES), ("", "")])
             case "named":
@@ -66,6 +68,10 @@ class _Writer:
                 before, after = choose([self._assigned(_SECRET_NAMES)] * 5 + [("Authorization: Bearer ", "")])
             case "password":
                 value, (before, after) = self._password(), self._assigned(_SECRET_NAMES)
+            case "phrase":
+                words = self._random.choices(self._words, k=choose([1, 1, 2, 3, 4, 5, 6]))
+                names = _PASSWORD_NAMES + _SECRET_NAMES * (len(words) > 2)
+                value, (before, after) = " ".join(words), self._assigned(names, _QUOTED)
             case _:
                 value, before, after = self._password(), f"postgres://{choose(self._words)}:", "@db.example.com/main"
         return self._finding(value, before, after, path, True)
@@ -74,7 +80,7 @@ class _Writer:
         choose = self._random.choice
         path = choose(_PATHS + _SETTINGS_PATHS + _EXAMPLE_PATHS)
         before, after = choose([self._assigned(_HARMLESS_NAMES), self._assigned(self._other_names), ("", "")])
-        match choose(["digest", "digest", "number", "identifier", "placeholder", "placeholder", "address"]):
+        match choose(["digest", "digest", "number", "identifier", "placeholder", "placeholder", "plain", "address"]):
             case "digest":
                 value = self._random_token()
             case "number":
@@ -83,6 +89,10 @@ class _Writer:
                 value = self._identifier()
             case "placeholder":
                 value, (before, after) = self._placeholder(), self._assigned(_SECRET_NAMES)
+            case "plain":
+                constant = choose(["None", "null", "true", "False", "str", "0", "1", self._text(string.digits, 1, 2)])
+                value = choose([constant, choose(self._words)]) + choose(["", "", ",", ".", ")"])
+                before, after = self._assigned(_SECRET_NAMES, _BARE)
             case _:
                 value = choose([self._identifier(), f"com/{choose(self._words)}/{self._random_token()}"])
                 before, after = choose([("https://example.", ""), ("", ".png"), ("", "@example.com")])
@@ -95,8 +105,8 @@ class _Writer:
             finding = {name: text.upper() for name, text in finding.items()}
         return {**finding, "path": path, "is_secret": is_secret}
 
-    def _assigned(self, names: Sequence[str]) -> tuple[str, str]:
-        before, after = self._random.choice(_ASSIGNMENTS)
+    def _assigned(self, names: Sequence[str], forms: Sequence[tuple[str, str]] = _ASSIGNMENTS) -> tuple[str, str]:
+        before, after = self._random.choice(forms)
         return before.format(self._random.choice(names)), after
 
     def _text(self, alphabet: str, shortest: int, longest: int | None = None) -> str:
@@ -112,10 +122,16 @@ class _Writer:
             lambda: "sk_live_" + self._text(_ALPHANUMERIC, 24, 60),
             lambda: f"xoxb-{self._text(string.digits, 12)}-{self._text(_ALPHANUMERIC, 24)}",
             lambda: f"eyJ{self._text(url_safe, 33)}.eyJ{self._text(url_safe, 40, 120)}.{self._text(url_safe, 43)}",
-            lambda: f"-----BEGIN PRIVATE KEY-----\n{self._text(_ALPHANUMERIC, 64, 300)}\n-----END PRIVATE KEY-----",
+            self._private_key,
         ]
         return self._random.choice(formats)()
 
+    def _private_key(self) -> str:
+        encrypted = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{self._text(_HEX, 32).upper()}", ""]
+        label, headers = self._random.choice([("PRIVATE KEY", []), ("RSA PRIVATE KEY", encrypted)])
+        lines = [f"-----BEGIN {label}-----", *headers, self._text(_ALPHANUMERIC, 64, 300), f"-----END {label}-----"]
+        return self._random.choice(["\n", "\\n"]).join(lines)
+
     def _random_token(self) -> str:
         hexadecimal = self._text(_HEX, self._random.choice([16, 24, 32, 40, 64]))
         unique_id = str(uuid.UUID(int=self._random.getrandbits(128)))
@@ -125,7 +141,9 @@ class _Writer:
     def _password(self) -> str:
         memorable = self._random.choice(self._words).title() + self._text(string.digits, 2, 4) + self._text("!#%&", 1)
         generated = [self._text(_ALPHANUMERIC + "!#%&", 8, 20), self._text(_ALPHANUMERIC, 8, 16)]
-        return self._random.choice([memorable, *generated])
+        short = self._random.choice(self._words)[:6] + self._text(string.digits, 1, 2)
+        weak = [short, self._text(_ALPHANUMERIC, 2, 5) + self._text(string.digits, 1) + self._text(_ALPHANUMERIC, 1)]
+        return self._random.choice([memorable, *generated, *weak])
 
     def _identifier(self) -> str:
         words = self._random.choices(self._random.choice([self._words, CODE_WORDS]), k=self._random.randint(2, 4))
@@ -134,7 +152,7 @@ class _Writer:
 
     def _placeholder(self) -> str:
         name = self._random.choice(_SECRET_NAMES)
-        filler = self._random.choice("xX0*") * self._random.randint(8, 40)
+        filler = self._random.choice("xX0*") * self._random.randint(3, 40)
         forms = [f"your_{name}_here", f"<{name}-value>", f"{{{{{name}}}}}", "changeme", filler, f"ghp_{filler}"]
         forms.append("".join(self._random.choices(self._words, k=2)) + self._random.choice(["", ",", "."]))
         return self._random.choice([*forms, f"AKIA{self._text(string.ascii_uppercase, 9)}EXAMPLE", self._identifier()])

@@ -28,7 +28,7 @@ MASK = "[SECRET]"
 CONTEXT_CHARS = 48
 
 # Words and marks around a candidate that tell what it is.
-_SECRET_NAMES = "token|secret|passw(?:or)?d|pwd|pass|key|credentials?|auth(?:orization)?|bearer"
+_SECRET_NAMES = "token|secret|passw(?:or)?d|pwd|pass(?:phrase)?|key|credentials?|auth(?:orization)?|bearer"
 _HARMLESS_NAMES = r"commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|id|version|order|file|name|path|url"
 _ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN"
 _PLACEHOLDERS = r"example|sample|dummy|your|change_?me|placeholder|redacted|xxxx|\*\*\*\*|[<{]"
@@ -36,16 +36,26 @@ _EXAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme"
 _SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml|\.ini|\.properties"
 
 _TOKEN = r"[A-Za-z0-9_+/-]"
+_KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_ASSIGNED = rf"""(?i:{_SECRET_NAMES})["']?\]?[ \t]{{0,24}}(?:[=:]|:=|=>)[ \t]{{0,24}}"""
+_SCHEME = r"(?<=(?i:authorization):[ \t]{0,24})(?i:bearer|basic|digest|token) "
 CANDIDATE = "|".join(
     [
-        # A private key, whole.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
-        # After '=' or ':': any quoted value but a URL, a bare value of a telling name, and the password in a URL.
-        r"""(?<=[=:"']|[=:] )(?:(?<=[=:>]\s{0,3}["'])(?!\w++://)[^\s"']{8,}+(?=["'])"""
-        rf"""|(?<=(?i:{_SECRET_NAMES}) ?[=:] ?)[^\s"']{{8,}}+"""
-        r"|(?<=//[^\s:/@]{1,64}:)[^\s:/@]{6,}+(?=@))",
+        # A private key, whole, whatever lies between its marks.
+        rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----(?:BEGIN|END) {_KEY_LABEL}))*+-----END {_KEY_LABEL}",
+        # After '=' or ':': the value of a telling name at any length, up to its closing quote on the same line...
+        r"""(?<=[=:"'>\t]|[=:> \t] )(?:(?<=["'])(?!\w++://)(?:"""
+        rf"""(?<={_ASSIGNED}[bru]?"(?:"")?)(?:[^"\\\r\n]++|\\.)++(?=")"""
+        rf"""|(?<={_ASSIGNED}[bru]?'(?:'')?)(?:[^'\\\r\n]++|\\.|(?<!')''(?!'))++(?=')"""
+        rf"""|(?<={_ASSIGNED}["'])[^\s"']++(?<!-----BEGIN)"""
+        # ...any other long quoted value but a URL, a bare value of a telling name, and the password in a URL.
+        r"""|(?<=[=:>]\s{0,3}["'])[^\s"']{8,}+(?=["']))"""
+        rf"""|(?=[^\s"']{{8}}|[^\s"']{{0,6}}[\pL\pN])(?<={_ASSIGNED})(?!{_SCHEME}|[bru]["'])"""
+        r"""[^\s"']++(?<!-----BEGIN)"""
+        r"|(?<=:)(?<=//[^\s:/@]{1,64}:)[^\s:/@]++(?=@))",
         # A long token with a digit or a change from small to capital letters, and any dotted parts after it.
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{12}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
+        rf"(?<!{_TOKEN})(?={_TOKEN}{{12}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++(?<!-----BEGIN)"
+        rf"(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}",
     ]
 )
 
@@ -123,6 +133,8 @@ def redacted(forest: Forest, path: str = "source", threshold: float = THRESHOLD,
 def _scored(forest: Forest, path: str) -> Column:
     """The text as an array of `gap`, `value` and `probability`, the last with no value; null without a candidate."""
     pattern = sql_literal(CANDIDATE)
+    # The context reaches past the previous candidate, which may be a short one between a name and its value.
+    earlier = [f"right({part}, {CONTEXT_CHARS})" for part in ("get(cut.gaps, i - 1)", "get(cut.found, i - 1)", "gap")]
     return F.expr(f"""
         CASE WHEN text RLIKE {pattern} THEN transform(
             array(named_struct('gaps', split(text, {pattern}), 'found', regexp_extract_all(text, {pattern}, 0))),
@@ -133,7 +145,7 @@ def _scored(forest: Forest, path: str) -> Column:
                     transform(
                         array(named_struct(
                             'value', cut.found[i],
-                            'before', right(gap, {CONTEXT_CHARS}),
+                            'before', right(concat_ws('', {', '.join(earlier)}), {CONTEXT_CHARS}),
                             'after', left(cut.gaps[i + 1], {CONTEXT_CHARS}),
                             'path', coalesce(string({quoted(path)}), ''))),
                         c -> {forest.features}),
@@ -159,7 +171,7 @@ def _features(dictionary: Sequence[str]) -> str:
         share(r"(.)(?=\1)"),
         share("[0-9]"),
         holds("value", "^[0-9a-fA-F-]++$"),
-        holds("value", f"^(?:{_ISSUER_PREFIXES})"),
+        holds("value", rf"(?:^|\s|\\n)(?:{_ISSUER_PREFIXES})"),
         # Dictionary coverage: the share of four-character stretches that occur in a word.
         f"size(filter(regexp_extract_all(lower(c.value), '(?=([a-z]{{4}}))'), {in_dictionary}))"
         " / greatest(length(c.value) - 3, 1)",
@@ -170,6 +182,8 @@ def _features(dictionary: Sequence[str]) -> str:
         holds("before", rf"(?i)(?:{_SECRET_NAMES})(?: is)?\W*$|//[^\s:/@]+:$"),
         holds("before", rf"(?i)(?<![a-z])(?:{_HARMLESS_NAMES})(?: is)?\W*$"),
         holds("before", r"[=:]\W*$"),
+        holds("before", rf"""{_ASSIGNED}[bru]?["']+$"""),
+        holds("before", r"""(?i)(?:pass(?:w(?:or)?d|phrase)?|pwd)\W*[=:]\W*[bru]?["']$"""),
         holds("after", r"^(?:@|/|\.[a-z])"),
     ]
     return f"array({', '.join(features)})"
