@@ -1,91 +1,64 @@
 """Shuffling one small record per word of a corpus.
 
 As a Spark row, such a record would cost several times its size. Here all records that a chunk has for one key
-travel as a single compressed row, and Spark groups those rows as usual.
+travel as a single row, a parcel, with an array for each field. Spark groups those rows as usual.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.words import mix, runs
+from tallyhouse.llm.words import lists, runs
 from tallyhouse.runtime.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PARCELS = "address bigint, count bigint, payload binary"
-
-# A chunk is cut into at most about this many parcels, so that they stay much larger than a row's overhead.
-FAN_OUT = 16384
+# Spark has no unsigned numbers, so a hash travels as the signed number with the same bits.
+_SIGNED = {"<i4": "<i4", "<u4": "<i4", "<i8": "<i8", "<u8": "<i8"}
+_SQL_TYPES = {"<i4": "int", "<i8": "bigint"}
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets by the leading bits, which the hashes of a parcel then share and compression removes."""
+    """Buckets of equal width, by the leading bits."""
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Route:
-    """Brings together the records that have the same key. There should be about `keys` keys, of similar weight.
-
-    With more keys than `fan_out`, parcels are first addressed to a range of keys and cut finer on the way.
-    """
+    """Brings together the records that have the same key. The keys should be of similar weight."""
 
     fields: dict[str, str]
-    keys: int
-    fan_out: int = FAN_OUT
-
-    def send(self, key: np.ndarray, **values: np.ndarray | int) -> pa.RecordBatch:
-        """Rows of `PARCELS` for records that are given field by field."""
-        records = np.empty(len(key), self._record)
-        for name, value in {"key": key, **values}.items():
-            records[name] = value
-        return self._pack(records, self.fan_out)
-
-    def receive(self, parcels: DataFrame, function: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """Apply `function` to the records of each key, as a structured array in no particular order."""
-        addresses = self.fan_out
-        while addresses < self.keys:
-            parcels = self._relay(parcels, addresses)
-            addresses *= self.fan_out
-        return parcels.groupBy("address").applyInArrow(lambda group: pa.table(function(self._unpack(group))), schema)
-
-    def _relay(self, parcels: DataFrame, addresses: int) -> DataFrame:
-        # Unlike its bytes, a parcel's sender and size are the same when a task is run again.
-        sender = F.xxhash64(F.spark_partition_id(), "count")
-        laned = parcels.withColumn("lane", F.pmod(sender, F.lit(ceil(self.keys / addresses))))
-        return laned.groupBy("address", "lane").applyInArrow(
-            lambda group: pa.table(self._pack(self._unpack(group), addresses * self.fan_out)), PARCELS
-        )
 
     @property
-    def _record(self) -> np.dtype:
-        return np.dtype([("key", "<i8"), *self.fields.items()])
+    def schema(self) -> str:
+        """The columns of a parcel."""
+        arrays = [f"{name} array<{_SQL_TYPES[_SIGNED[kind]]}>" for name, kind in self.fields.items()]
+        return ", ".join(["key bigint", *arrays])
 
-    def _pack(self, records: np.ndarray, addresses: int) -> pa.RecordBatch:
-        address = records["key"] if addresses >= self.keys else bucket_of(mix(records["key"]), addresses)
-        # Records keep their order, and the nth bytes of all of them are stored together: both help compression.
-        labels = pa.array(address).dictionary_encode()
+    def send(self, key: np.ndarray, **values: np.ndarray | int) -> pa.RecordBatch:
+        """Rows of `schema` for records that are given field by field."""
+        # Small labels sort several times faster than the keys themselves.
+        labels = pa.array(key).dictionary_encode()
         order = np.argsort(labels.indices.to_numpy().astype(np.min_scalar_type(len(labels.dictionary))), kind="stable")
-        firsts, counts = runs(address[order])
-        raw = records.view(np.uint8).reshape(-1, records.itemsize)
-        payloads = [
-            pa.compress(raw.take(order[first : first + count], axis=0).T.tobytes(), "zstd", asbytes=True)
-            for first, count in zip(firsts, counts)
-        ]
-        return pa.record_batch(
-            {"address": address[order[firsts]], "count": counts, "payload": pa.array(payloads, pa.binary())}
-        )
+        firsts, counts = runs(key[order])
+        parcels = {"key": key[order[firsts]]}
+        for name, kind in self.fields.items():
+            field = np.broadcast_to(values[name], len(key))[order].astype(kind, copy=False)
+            parcels[name] = lists(counts, field.view(_SIGNED[kind]))
+        return pa.record_batch(parcels)
 
-    def _unpack(self, parcels: pa.Table) -> np.ndarray:
-        counts, width = parcels["count"].to_numpy(), self._record.itemsize
-        raw = np.empty((counts.sum(), width), np.uint8)
-        for stop, count, payload in zip(np.cumsum(counts), counts, parcels["payload"]):
-            planes = pa.decompress(payload.as_buffer(), count * width, "zstd")
-            raw[stop - count : stop] = np.frombuffer(planes, np.uint8).reshape(width, count).T
-        return raw.view(self._record).ravel()
+    def receive(self, parcels: DataFrame, function: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+        """Apply `function` to the records of each key, as a structured array in no particular order."""
+        return parcels.groupBy("key").applyInArrow(lambda group: pa.table(function(self._records(group))), schema)
+
+    def _records(self, parcels: pa.Table) -> np.ndarray:
+        fields = {name: pc.list_flatten(parcels[name]) for name in self.fields}
+        records = np.empty(len(next(iter(fields.values()))), [("key", "<i8"), *self.fields.items()])
+        records["key"] = parcels["key"][0].as_py()
+        for name, kind in self.fields.items():
+            records[name] = fields[name].to_numpy().view(kind)
+        return records

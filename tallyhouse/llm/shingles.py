@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.corpus import settle, text_bytes
 from tallyhouse.llm.memory import lean
-from tallyhouse.llm.parcels import PARCELS, Route, bucket_of
+from tallyhouse.llm.parcels import Route, bucket_of
 from tallyhouse.llm.words import CHUNK_BYTES, Words, chunks, mix, ranges, runs, window_hashes
 from tallyhouse.runtime.workers import ship_with_tasks
 
@@ -53,7 +53,7 @@ def shingle_profiles(texts: DataFrame, words: int, threshold: Fraction, chunk_by
     if words < 1:
         raise ValueError("a shingle must have a word")
     buckets = text_bytes(texts) // chunk_bytes + 1
-    by_shingle, by_chunk = Route({**_SHINGLE, "chunk": "<i8"}, buckets), Route(_SHINGLE, buckets)
+    by_shingle, by_chunk = Route({**_SHINGLE, "chunk": "<i8"}), Route(_SHINGLE)
     schema = to_arrow_schema(StructType.fromDDL(_PROFILE))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def shingle_profiles(texts: DataFrame, words: int, threshold: Fraction, chunk_by
 
     # Sorted, a task that is run again forms the same chunks.
     ordered = texts.select("doc_id", F.col("text").cast("binary")).sortWithinPartitions("doc_id")
-    answers = by_shingle.receive(ordered.mapInArrow(lean(ask), PARCELS), answer, PARCELS)
+    answers = by_shingle.receive(ordered.mapInArrow(lean(ask), by_shingle.schema), answer, by_chunk.schema)
     profiles = by_chunk.receive(
         answers, lambda records: pa.RecordBatch.from_pylist(list(_profiles(records, threshold)), schema), _PROFILE
     )

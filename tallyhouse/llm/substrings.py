@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import one_row_per_id, partitioned_by_id, settle
 from tallyhouse.llm.memory import lean
-from tallyhouse.llm.parcels import PARCELS, Route, bucket_of
+from tallyhouse.llm.parcels import Route, bucket_of
 from tallyhouse.llm.words import CHUNK_BYTES, Words, chunks, lists, mix, ranges, runs, window_hashes
 from tallyhouse.runtime.workers import ship_with_tasks
 
@@ -111,7 +111,7 @@ def _repeats(
     """
     candidates, size = _candidates(rows, survivors)
     buckets = size // chunk_bytes + 1
-    by_hash, by_document = Route({"hash": "<u8" if exact else "<u4", **_PLACE}, buckets), Route(_PLACE, buckets)
+    by_hash, by_document = Route({"hash": "<u8" if exact else "<u4", **_PLACE}), Route(_PLACE)
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
@@ -124,9 +124,9 @@ def _repeats(
         return by_document.send(bucket_of(mix(found["doc"]), buckets), doc=found["doc"], start=found["start"])
 
     # Sorted, a task that is run again forms the same chunks.
-    windows = candidates.sortWithinPartitions("doc_id").mapInArrow(lean(send_windows), PARCELS)
+    windows = candidates.sortWithinPartitions("doc_id").mapInArrow(lean(send_windows), by_hash.schema)
     spans = by_document.receive(
-        by_hash.receive(windows, compare, PARCELS),
+        by_hash.receive(windows, compare, by_document.schema),
         lambda places: _spans(places, length, shortest, reach=length if spare_first else 1),
         f"doc_id bigint, spans {_SPANS}",
     )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.corpus import one_row_per_id, running_totals, single_spaced
-from tallyhouse.llm.parcels import PARCELS, Route
+from tallyhouse.llm.parcels import Route
 from tallyhouse.llm.words import Words, chunks, window_hashes
-from tests.support import assert_same_rows, evaluate, frame
+from tests.support import assert_same_rows, evaluate, executed_plan, frame
 
 
 @given(st.lists(st.text(" \t\n\x0b\x00\xa0aé", max_size=40) | st.text("ab", min_size=7, max_size=26), max_size=8))
@@ -38,19 +38,34 @@ def test_chunks_keep_every_row_whole_and_in_order():
     assert sum(cut, []) == texts and len(cut) == 3
 
 
-@pytest.mark.parametrize("fan_out", [3, 100])
-def test_parcels_bring_each_key_together_with_or_without_relays(spark, fan_out):
-    route = Route({"value": "<i8"}, 20, fan_out)
+@pytest.mark.parametrize("keys", [20, 1000])
+def test_parcels_bring_each_key_together_in_one_shuffle(spark, keys):
+    route = Route({"value": "<i8"})
 
     def send(batches):
         for batch in batches:
-            yield route.send(batch["id"].to_numpy() % 20 - 10, value=batch["id"].to_numpy())
+            yield route.send(batch["id"].to_numpy() % keys - 10, value=batch["id"].to_numpy())
 
     def total(records):
         return pa.record_batch({"key": np.unique(records["key"]), "total": [records["value"].sum()]})
 
-    totals = route.receive(spark.range(1000).mapInArrow(send, PARCELS), total, "key bigint, total bigint")
-    assert_same_rows(totals, [(key - 10, sum(range(key, 1000, 20))) for key in range(20)])
+    totals = route.receive(spark.range(1000).mapInArrow(send, route.schema), total, "key bigint, total bigint")
+    assert executed_plan(totals).count("Exchange") == 1
+    assert_same_rows(totals, [(key - 10, sum(range(key, 1000, keys))) for key in range(keys)])
+
+
+def test_parcels_are_plain_arrays_that_keep_every_bit(spark):
+    route, hashes = Route({"whole": "<u8", "half": "<u4", "doc": "<i8"}), np.array([2**64 - 1, 5, 2**63], np.uint64)
+    sent = route.send(np.array([1, 2, 1]), whole=hashes, half=hashes, doc=-7)
+    parcels = spark.createDataFrame(pa.table(sent), route.schema)
+    assert_same_rows(parcels, [(1, [-1, -(2**63)], [-1, 0], [-7, -7]), (2, [5], [5], [-7])])
+    assert not len(route.send(np.array([], np.int64), whole=hashes[:0], half=hashes[:0], doc=-7))
+
+    def spell(records):
+        return pa.record_batch({"record": [str(record) for record in records.tolist()]})
+
+    expected = [(1, 2**64 - 1, 2**32 - 1, -7), (2, 5, 5, -7), (1, 2**63, 0, -7)]
+    assert_same_rows(route.receive(parcels, spell, "record string"), [(str(record),) for record in expected])
 
 
 def test_components_of_a_chain_and_a_star_that_span_many_blocks(spark):
