@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from tallyhouse.functions.columns import ColumnOrName, column, columns, quoted
+from tallyhouse.functions.columns import ColumnOrName, all_of, column, columns, quoted
 from tallyhouse.operators.partitioning import shuffle_partitions
+from tallyhouse.runtime.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -18,17 +19,20 @@ _SAMPLED_SHARE = 0.01
 
 _ROW_BYTES, _FIELD_BYTES = 32, 8
 
+# A key sets one bit in each word of one row of a Bloom filter. At this load about 1% of other keys pass it.
+_FILTER_WORDS, _KEYS_PER_FILTER_ROW = 8, 48
+_FILTER_ROW_BYTES = _ROW_BYTES + _FIELD_BYTES * (1 + _FILTER_WORDS)
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows are small enough to copy to every executor; never in a session that has broadcasts off.
 
     This runs `df`: Spark's own estimate is blind to compression and to rows that `explode` adds.
     """
-    settings = df.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    limit = _broadcast_limit(df)
+    if limit < 0:
         return False
     sizes = [size for field in df.schema for size in _sizes(quoted(field.name), field.dataType)]
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return (df.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(sizes)})").first()[0] or 0) <= limit
 
 
@@ -89,6 +93,30 @@ class Partners:
         copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), ["_key", "_salt"], how).drop("_key", "_salt")
 
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that may have a partner and those that cannot, so that a join need shuffle only the first.
+
+        They are told apart by a Bloom filter of about two bytes a key. It never outgrows the broadcast limit: past
+        that, more rows without a partner are counted among the first. Nothing is returned if the partners can be
+        broadcast themselves, if broadcasts are off, or if a collation lets equal keys differ in their hashes.
+        """
+        most_slots = _broadcast_limit(rows) // _FILTER_ROW_BYTES
+        if self.is_small or most_slots < 1 or "collate" in dict(self._table.dtypes)["_key"]:
+            return None
+        keyed, partners = self._keyed(rows)
+        slots = min(partners.count() // _KEYS_PER_FILTER_ROW + 1, most_slots)
+        key_hash, slot = F.xxhash64("_key").alias("_hash"), F.pmod(F.xxhash64("_hash"), F.lit(slots))
+        bits = {
+            f"_word{index}": F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * index}) & 63))")
+            for index in range(_FILTER_WORDS)
+        }
+        # The hashes are shuffled before they are combined, as one is much narrower than a row of the filter.
+        hashes = partners.select(key_hash).repartition(slot).withColumn("_slot", slot)
+        bloom = materialize(hashes.groupBy("_slot").agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()]))
+        probed = keyed.select("*", key_hash).withColumn("_slot", slot).join(F.broadcast(bloom), "_slot", "left")
+        passes = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()).eqNullSafe(True)
+        return probed.where(passes).select(*columns(rows.columns)), probed.where(~passes).select(*columns(rows.columns))
+
     def _keyed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both sides with a key of one type, without which equal keys would not hash alike."""
         key_type = rows.select(self._key).union(self._table.select("_key")).schema[0].dataType
@@ -96,6 +124,14 @@ class Partners:
         return rows.withColumn("_key", self._key.cast(key_type)), partners
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    """The most bytes that may be copied to every executor; negative in a session that has broadcasts off."""
+    settings = df.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _hot_hashes(keyed: DataFrame) -> list[int]:
     """The sample decides only where rows go, never which rows are joined."""
     sample = keyed.select(F.xxhash64("_key").alias("hash")).sample(_SAMPLED_SHARE, seed=0)

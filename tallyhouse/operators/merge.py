@@ -37,7 +37,8 @@ def upsert(
     With `version` columns a row is replaced only by a higher version, and a source row with a null key part
     is inserted only if that version of it is not there yet. The merge can then be repeated, in any order.
 
-    The target is read once whole and once for its keys. If its files are `clustered_by` columns, so is the result.
+    The target is read twice. Only the rows that the source may match are shuffled, unless the session has broadcasts
+    off. If the target's files are `clustered_by` columns, so is the result.
     """
     merge = Upsert(target, source, keys, version, null_is_key)
     return merge.existing(preserve, clustered_by).unionByName(clustered(merge.inserted, clustered_by))
@@ -59,7 +60,7 @@ class Upsert:
         null_is_key: bool = False,
         watched: Sequence[str] = (),
     ):
-        self._target, self._keys, self._watched = target, keys, watched
+        self._keys, self._watched = keys, watched
         identity = _identity(keys, () if null_is_key else version)
         can_match = F.lit(True) if null_is_key or version else _is_complete(keys)
         whole_row = F.struct(*columns(target.columns)).alias("_new")
@@ -68,7 +69,12 @@ class Upsert:
         if version:
             self._replaces &= composite_key([F.col("_new")[name] for name in version]) > composite_key(version)
 
-        held, self._hot_keys = target, None
+        self._untouched = None
+        if sifted := self._changes.sift(target):
+            candidates, self._untouched = sifted
+            target = materialize(candidates)
+
+        self._target, held, self._hot_keys = target, target, None
         if watched:
             needed = dict.fromkeys([*keys, *version, *watched])
             new_values = F.struct(*[F.col("_new")[name].alias(name) for name in needed]).alias("_new")
@@ -84,9 +90,9 @@ class Upsert:
             unknown = offered.join(F.broadcast(held.select(key).distinct()), "_identity", "anti")
         else:
             counts = held.groupBy(key).agg(F.count("*").alias("_rows"))
-            is_hot = F.col("_rows") >= HOT_ROWS
-            census = materialize(counts.join(offered, "_identity", "full").where(F.col("_new").isNotNull() | is_hot))
-            unknown = census.where(F.col("_rows").isNull())
+            is_new, is_hot = F.col("_rows").isNull(), F.col("_rows") >= HOT_ROWS
+            census = materialize(counts.join(offered, "_identity", "full").where(is_new | is_hot))
+            unknown = census.where(is_new)
             hottest = census.where(is_hot).orderBy(F.desc("_rows")).limit(HOT_SHARE)
             self._hot_keys = hottest.select("_identity.*").toDF(*keys, *(() if null_is_key else version))
         self.inserted = unknown.select("_new.*").unionByName(source.where(~can_match))
@@ -96,7 +102,8 @@ class Upsert:
         taken = [name for name in self._target.columns if name not in (*self._keys, *preserve)]
         values = {name: F.when(self._replaces, F.col("_new")[name]).otherwise(column(name)) for name in taken}
         updated = self._changes.join(self._target, "left", self._hot_keys).withColumns(values).drop("_new")
-        return updated if self._changes.is_small else clustered(updated, clustered_by)
+        placed = updated if self._changes.is_small else clustered(updated, clustered_by)
+        return placed if self._untouched is None else self._untouched.unionByName(placed)
 
     def removed(self) -> DataFrame:
         """The watched columns of the rows that are replaced, as they were."""

@@ -11,8 +11,8 @@ import hashlib
 import re
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext, suppress
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -34,7 +34,10 @@ _SOURCE_STATE = "tallyhouse.source_state"
 
 # Under the wrong mode an overwrite empties other partitions, and all threads of a session share the setting.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_overwriting = threading.Lock()
+_changing_settings = threading.Lock()
+
+# With a file open for each of its few partitions, a task need not sort and spill all its rows before it writes them.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "16"
 
 
 def open_database(spark: SparkSession, folder: str | None = None) -> str:
@@ -106,7 +109,9 @@ def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), shuff
         table_to_change(spark, name)
         return _overwrite(df, name)
     arranged = clustered(df, partition_by) if shuffle else df
-    arranged.write.saveAsTable(name, "parquet", "append", list(partition_by) or None, **_abandoned_folder(spark, name))
+    options = _abandoned_folder(spark, name)
+    with _write_settings(spark, {}) if partition_by else nullcontext():
+        arranged.write.saveAsTable(name, "parquet", "append", list(partition_by) or None, **options)
     return spark.table(name)
 
 
@@ -272,11 +277,19 @@ def _publish(spark: SparkSession, staging: str, name: str) -> None:
 
 def _insert_overwrite(rows: DataFrame, name: str, mode: str) -> DataFrame:
     spark = rows.sparkSession
-    with _overwriting, temporary_settings(spark, {_OVERWRITE_MODE: mode}):
+    with _write_settings(spark, {_OVERWRITE_MODE: mode}):
         rows.write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 
+@contextmanager
+def _write_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _changing_settings:
+        open_files = spark.conf.get(_OPEN_FILES_SETTING, None) or _OPEN_FILES
+        with temporary_settings(spark, {_OPEN_FILES_SETTING: open_files, **settings}):
+            yield
+
+
 def _table_folders(spark: SparkSession, location: str) -> list[str]:
     entries = [entry for entry in folders.subfolders(spark, location) if re.fullmatch(r"[a-z]\w*", entry)]
     for staging in (entry for entry in entries if _STAGING_MARK in entry):

@@ -133,6 +133,11 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > earlier]
 
 
+def shuffled_rows(plans: Iterable[str]) -> list[float]:
+    """How many rows each shuffle of some `recorded_plans` moved, to three digits."""
+    return [float(rows) for rows in re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([\d.E+]+)", "\n".join(plans))]
+
+
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding in a float cannot change which rows are paired."""
     exact, floats = [], []
