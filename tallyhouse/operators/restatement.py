@@ -46,4 +46,7 @@ def restatements(stored: DataFrame, removed: DataFrame, added: DataFrame, by: Se
 def restate(stored: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:
     """The stored totals with `restatements` applied. Applying them twice does no harm."""
     current = changes.select(*columns(by), *[F.col(f"new_{name}").alias(name) for name in FIGURES])
-    return Partners(changes, by).join(stored, "anti").unionByName(current.where(F.col("row_count") > 0))
+    changed = Partners(changes, by)
+    candidates, untouched = changed.sift(stored) or (stored, stored.limit(0))
+    kept = untouched.unionByName(changed.join(candidates, "anti"))
+    return kept.unionByName(current.where(F.col("row_count") > 0))

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.restatement import restate
 from tallyhouse.plans import equivalent_sql, find_jobs
 from tallyhouse.runtime.session import temporary_settings
 from tallyhouse.sources import tables
@@ -17,6 +18,7 @@ STORED_LINES = 20_000
 
 LOADS = [
     "nightly_refresh",
+    "restated_month_totals",
 ]
 
 
@@ -46,6 +48,18 @@ def test_a_load_does_not_shuffle_the_lines_that_the_feed_leaves_alone(spark, lar
     assert max(shuffled_rows(plans)) < STORED_LINES / 10
 
 
+def test_restating_does_not_shuffle_the_totals_that_stay(spark):
+    stored = spark.range(5000).selectExpr("nullif(id, 0) AS key", "1L AS row_count", "1L AS value_count", "id AS total")
+    changes = spark.range(100).selectExpr(
+        "nullif(id, 0) AS key", "id % 2 AS new_row_count", "id % 2 AS new_value_count", "-id AS new_total"
+    )
+    with temporary_settings(spark, SMALL_BROADCASTS), recorded_plans(spark) as plans:
+        totals = rows_of(restate(stored, changes, ["key"]))
+    corrected = [(key, 1, 1, -key) for key in range(1, 100, 2)]
+    assert_same_rows(totals, corrected + [(key, 1, 1, key) for key in range(100, 5000)])
+    assert max(shuffled_rows(plans)) < 500
+
+
 @pytest.mark.parametrize("null_is_key", [False, True])
 def test_an_overfull_filter_loses_no_match(spark, null_is_key):
     target = spark.range(900).selectExpr("nullif(id % 600, 7) AS key", "'old' AS value", "id AS kept")
