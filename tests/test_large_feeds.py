@@ -19,6 +19,7 @@ STORED_LINES = 20_000
 LOADS = [
     "nightly_refresh",
     "restated_month_totals",
+    "load_then_report",
 ]
 
 
