@@ -20,6 +20,7 @@ LOADS = [
     "nightly_refresh",
     "restated_month_totals",
     "load_then_report",
+    "silver_merge_preserve",
 ]
 
 
