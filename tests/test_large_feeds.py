@@ -21,6 +21,7 @@ LOADS = [
     "restated_month_totals",
     "load_then_report",
     "silver_merge_preserve",
+    "stream_silver_merge",
 ]
 
 
