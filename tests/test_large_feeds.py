@@ -22,6 +22,7 @@ LOADS = [
     "load_then_report",
     "silver_merge_preserve",
     "stream_silver_merge",
+    "silver_merge",
 ]
 
 
