@@ -7,10 +7,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
 
+# Stored facts unpack to about a hundred times their size in the aggregates and windows of a report.
+_INPUT_BYTES_PER_TASK = 4 << 20
+_MOST_TASKS = 20_000
+
 
 def together(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put each group's daily or monthly totals in one partition, so that later steps need no further shuffle."""
-    return totals.repartition(*columns(by)) if by else totals
+    """Put each group's daily or monthly totals in one partition, so that later steps need no further shuffle.
+
+    A larger input gets more partitions, not larger ones. Adaptive execution would size them by their compressed
+    bytes, which is a small part of what those steps hold in memory.
+    """
+    if not by:
+        return totals
+    spark = totals.sparkSession
+    tasks = min(_input_bytes(totals) // _INPUT_BYTES_PER_TASK, _MOST_TASKS)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return totals.repartition(*columns(by))
+    return spread(totals, by, max(tasks, shuffle_partitions(spark)))
 
 
 def spread(work: DataFrame, by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
@@ -43,3 +57,10 @@ def is_clustered(df: DataFrame, by: str) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables behind `df`, without reading them. Those whose size Spark does not know count nothing."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())]
+    return sum(size for size in sizes if size < 2**63 - 1)

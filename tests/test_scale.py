@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import inventory
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, Partners, fits_broadcast
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.partitioning import is_clustered
+from tallyhouse.operators.periods import Measure
 from tallyhouse.plans import equivalent_sql, find_jobs
 from tallyhouse.runtime.session import temporary_settings
 from tests.support import NO_BROADCAST, assert_same_rows, executed_plan, recorded_plans, rows_of, sql_rows
@@ -66,6 +68,17 @@ def test_reports_shuffle_no_more_than_they_must_and_run_no_python(spark, awkward
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("measure", [inventory.prior_backward_doh, inventory.backward_doh])
+def test_more_sales_get_more_tasks_for_their_windows(spark, measure):
+    def tasks(lines):
+        facts = spark.range(lines).selectExpr("id DIV 99 AS product", "date_from_unix_date(int(id % 99)) AS day", "id")
+        cover = measure(facts, inventory.Stock(facts, "day", "id"), Measure("day", "id", ["product"]))
+        plan = cover._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"Exchange hashpartitioning\(product#\w+, (\d+)\)", plan)[1])
+
+    assert tasks(10 << 24) == 10 * tasks(1 << 24)
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(JOBS["account_scorecard_as_of"](spark, awkward_dir))
