@@ -117,6 +117,23 @@ class Partners:
         passes = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()).eqNullSafe(True)
         return probed.where(passes).select(*columns(rows.columns)), probed.where(~passes).select(*columns(rows.columns))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Exactly the rows that have a partner, and those that have none.
+
+        Where `sift` applies, only keys are shuffled, to find the few that passed its filter by chance. The rows stay
+        where they lie for as long as those few fit a broadcast.
+        """
+        sifted = self.sift(rows)
+        if not sifted:
+            # Adaptive execution splits the skew of a join that only filters.
+            return self.join(rows, "semi", rows.limit(0)), self.join(rows, "anti", rows.limit(0))
+        candidates, others = sifted
+        keyed, partners = self._keyed(candidates)
+        strays = keyed.select("_key").distinct().join(partners.hint("merge"), "_key", "anti")
+        strays = broadcast_if_small(materialize(strays))
+        matched, unmatched = (keyed.join(strays, "_key", how).drop("_key") for how in ("anti", "semi"))
+        return matched, others.unionByName(unmatched)
+
     def _keyed(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Both sides with a key of one type, without which equal keys would not hash alike."""
         key_type = rows.select(self._key).union(self._table.select("_key")).schema[0].dataType

@@ -37,8 +37,8 @@ def upsert(
     With `version` columns a row is replaced only by a higher version, and a source row with a null key part
     is inserted only if that version of it is not there yet. The merge can then be repeated, in any order.
 
-    The target is read twice. Only the rows that the source may match are shuffled, unless the session has broadcasts
-    off. If the target's files are `clustered_by` columns, so is the result.
+    The target is read twice. Of either side, only the rows that may match are shuffled for the join, unless the
+    session has broadcasts off. If the target's files are `clustered_by` columns, so is the result.
     """
     merge = Upsert(target, source, keys, version, null_is_key)
     return merge.existing(preserve, clustered_by).unionByName(clustered(merge.inserted, clustered_by))
@@ -86,15 +86,24 @@ class Upsert:
 
         key = composite_key(identity).alias("_identity")
         offered = source.where(can_match).select(key, whole_row)
+        self._stays_in_place = self._changes.is_small
         if self._changes.is_small:
             unknown = offered.join(F.broadcast(held.select(key).distinct()), "_identity", "anti")
         else:
+            parts = [*keys, *(() if null_is_key else version)]
             counts = held.groupBy(key).agg(F.count("*").alias("_rows"))
             is_new, is_hot = F.col("_rows").isNull(), F.col("_rows") >= HOT_ROWS
-            census = materialize(counts.join(offered, "_identity", "full").where(is_new | is_hot))
-            unknown = census.where(is_new)
+            if sifted:
+                # The keys alone tell corrections from new rows, so only corrections enter the join with the target.
+                census = materialize(counts)
+                stored = Partners(census.select("_identity.*").toDF(*parts), identity)
+                corrections, new_rows = stored.split(source.where(can_match))
+                self._changes, unknown = Partners(corrections, identity, carry=[whole_row]), new_rows.select(whole_row)
+            else:
+                census = materialize(counts.join(offered, "_identity", "full").where(is_new | is_hot))
+                unknown = census.where(is_new)
             hottest = census.where(is_hot).orderBy(F.desc("_rows")).limit(HOT_SHARE)
-            self._hot_keys = hottest.select("_identity.*").toDF(*keys, *(() if null_is_key else version))
+            self._hot_keys = hottest.select("_identity.*").toDF(*parts)
         self.inserted = unknown.select("_new.*").unionByName(source.where(~can_match))
 
     def existing(self, preserve: Sequence[str] = (), clustered_by: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +111,7 @@ class Upsert:
         taken = [name for name in self._target.columns if name not in (*self._keys, *preserve)]
         values = {name: F.when(self._replaces, F.col("_new")[name]).otherwise(column(name)) for name in taken}
         updated = self._changes.join(self._target, "left", self._hot_keys).withColumns(values).drop("_new")
-        placed = updated if self._changes.is_small else clustered(updated, clustered_by)
+        placed = updated if self._stays_in_place else clustered(updated, clustered_by)
         return placed if self._untouched is None else self._untouched.unionByName(placed)
 
     def removed(self) -> DataFrame:

@@ -138,6 +138,12 @@ def shuffled_rows(plans: Iterable[str]) -> list[float]:
     return [float(rows) for rows in re.findall(r"ShuffleQueryStage \(\d+\), .*rowCount=([\d.E+]+)", "\n".join(plans))]
 
 
+def shuffled_bytes(plans: Iterable[str]) -> float:
+    """How many bytes all the shuffles of some `recorded_plans` moved, before compression."""
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w)", "\n".join(plans))
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding in a float cannot change which rows are paired."""
     exact, floats = [], []

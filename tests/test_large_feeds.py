@@ -5,15 +5,25 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, Partners
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.restatement import restate
 from tallyhouse.plans import equivalent_sql, find_jobs
 from tallyhouse.runtime.session import temporary_settings
 from tallyhouse.sources import tables
-from tests.support import assert_same_rows, frame, recorded_plans, rows_of, shuffled_rows, sql_rows, write_dataset
+from tests.support import (
+    assert_same_rows,
+    frame,
+    recorded_plans,
+    rows_of,
+    shuffled_bytes,
+    shuffled_rows,
+    sql_rows,
+    write_dataset,
+)
 
 SMALL_BROADCASTS = {BROADCAST_LIMIT_SETTING: "1000"}
+ROOM_FOR_A_FILTER = {BROADCAST_LIMIT_SETTING: "20000"}
 STORED_LINES = 20_000
 
 LOADS = [
@@ -52,6 +62,43 @@ def test_a_load_does_not_shuffle_the_lines_that_the_feed_leaves_alone(spark, lar
     assert max(shuffled_rows(plans)) < STORED_LINES / 10
 
 
+def made_up_lines(invoices, **values):
+    sale = {"line_no": 1, "date_key": 20241202, "order_type": "Rush", "created_on": datetime(2024, 12, 3)}
+    return [sale | {"invoice_id": invoice, "amount": Decimal(1)} | values for invoice in invoices]
+
+
+def made_up_feed(invoices, first_id=0, **values):
+    lines = made_up_lines(invoices, changed_at=datetime(2025, 1, 2), **values)
+    return [line | {"feed_id": number, "amount": Decimal(number)} for number, line in enumerate(lines, first_id)]
+
+
+def bytes_to_load(spark, name, folder, settings, **options):
+    """What a load shuffles, once its rows have been found right."""
+    job = find_jobs()[name]
+    with temporary_settings(spark, settings), recorded_plans(spark) as plans:
+        result = job(spark, str(folder), **options)
+    assert_same_rows(result, sql_rows(folder, equivalent_sql(job)))
+    return shuffled_bytes(plans)
+
+
+@pytest.mark.parametrize("name", ["load_then_report"])
+def test_new_lines_cost_little_more_once_they_outgrow_a_broadcast(spark, tmp_path, name):
+    write_dataset(tmp_path, "invoice_lines", made_up_lines([*range(0, 4000, 2), 0, None]))
+    write_dataset(tmp_path, "invoice_feed", made_up_feed([*range(0, 1000, 2), *range(1, 16_000, 2), 1, None]))
+    with_broadcast = bytes_to_load(spark, name, tmp_path, {})
+    assert bytes_to_load(spark, name, tmp_path, ROOM_FOR_A_FILTER) < 1.3 * with_broadcast
+
+
+@pytest.mark.parametrize("limit", [0, 150, 5000, 10**6], ids=["no filter", "overfull filter", "filter", "broadcast"])
+def test_rows_are_split_exactly_by_whether_they_have_a_partner(spark, limit):
+    rows = spark.range(6000).selectExpr("id", "nullif(id % 3000, 0) AS key")
+    partners = spark.range(0, 3290, 7).selectExpr("int(nullif(id, 0)) AS key")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        matched, unmatched = map(rows_of, Partners(partners, ["key"]).split(rows))
+    assert_same_rows(matched, [(number, number % 3000 or None) for number in range(6000) if number % 3000 % 7 == 0])
+    assert_same_rows(matched + unmatched, rows)
+
+
 def test_restating_does_not_shuffle_the_totals_that_stay(spark):
     stored = spark.range(5000).selectExpr("nullif(id, 0) AS key", "1L AS row_count", "1L AS value_count", "id AS total")
     changes = spark.range(100).selectExpr(
