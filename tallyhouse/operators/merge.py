@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_of, column, columns
@@ -145,8 +145,13 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version: Sequence[str],
 
     `flag` names a column to add that tells whether the key came in more than one version.
     """
+    identity = _identity(keys, version)
+    if version and not flag:
+        # As with the aggregate, a task shuffles one row a key. Here Spark can also leave out columns that nobody reads.
+        newest_first = Window.partitionBy(*identity).orderBy(*[part.desc() for part in columns(version)])
+        return df.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
     order = F.struct(*columns(version))
-    winners = df.groupBy(*_identity(keys, version)).agg(
+    winners = df.groupBy(*identity).agg(
         F.max_by(F.struct(*columns(df.columns)), order).alias("_row"), (F.min(order) != F.max(order)).alias("_several")
     )
     return winners.select("_row.*", *([F.col("_several").alias(flag)] if flag else []))

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, Partners
-from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.merge import latest_versions, upsert
 from tallyhouse.operators.restatement import restate
 from tallyhouse.plans import equivalent_sql, find_jobs
 from tallyhouse.runtime.session import temporary_settings
@@ -89,6 +89,26 @@ def test_new_lines_cost_little_more_once_they_outgrow_a_broadcast(spark, tmp_pat
     assert bytes_to_load(spark, name, tmp_path, ROOM_FOR_A_FILTER) < 1.3 * with_broadcast
 
 
+@pytest.mark.parametrize("name", ["silver_merge_preserve"])
+def test_feed_columns_that_the_table_lacks_are_not_shuffled(spark, tmp_path, name):
+    feed = made_up_feed([*range(200), 1, None], source_system="x" * 5000)
+    write_dataset(tmp_path, "invoice_lines", made_up_lines(range(100), memo="stored"))
+    write_dataset(tmp_path, "invoice_feed", feed)
+    assert 0 < bytes_to_load(spark, name, tmp_path, {}) < 1000 * len(feed)
+
+
+def test_the_many_versions_of_one_key_do_not_meet_in_one_task(spark):
+    versions = spark.range(9000, numPartitions=4).selectExpr("1 + id DIV 9000 AS key", "nullif(id, 5) AS version")
+    with recorded_plans(spark) as plans:
+        assert_same_rows(latest_versions(versions, ["key"], ["version"]), [(1, 8999)])
+    assert shuffled_rows(plans) == [4]
+
+
+def test_versions_compete_under_the_collation_of_their_key(spark):
+    versions = spark.range(6).selectExpr("collate(if(id % 2 = 0, 'a', 'A'), 'UTF8_LCASE') AS key", "id AS version")
+    assert_same_rows(latest_versions(versions, ["key"], ["version"]), [("A", 5)])
+
+
 @pytest.mark.parametrize("limit", [0, 150, 5000, 10**6], ids=["no filter", "overfull filter", "filter", "broadcast"])
 def test_rows_are_split_exactly_by_whether_they_have_a_partner(spark, limit):
     rows = spark.range(6000).selectExpr("id", "nullif(id % 3000, 0) AS key")
