@@ -89,6 +89,19 @@ def test_new_lines_cost_little_more_once_they_outgrow_a_broadcast(spark, tmp_pat
     assert bytes_to_load(spark, name, tmp_path, ROOM_FOR_A_FILTER) < 1.3 * with_broadcast
 
 
+def test_large_batches_with_late_and_repeated_changes_cost_little_more_than_broadcast_ones(spark, tmp_path):
+    earlier = made_up_feed([*range(0, 400, 2), *range(1, 8000, 2), None])
+    later = made_up_feed([*range(0, 400, 2), *range(7901, 16_000, 2), None], first_id=len(earlier))
+    write_dataset(tmp_path, "invoice_lines", made_up_lines([*range(0, 4000, 2), 0, None]))
+    write_dataset(tmp_path, "invoice_feed", later)
+    write_dataset(tmp_path, "invoice_feed", earlier + later[-50:])
+    with_broadcast, with_filter = (
+        bytes_to_load(spark, "stream_silver_merge", tmp_path, settings, files_per_batch=1)
+        for settings in ({}, ROOM_FOR_A_FILTER)
+    )
+    assert with_filter < 1.5 * with_broadcast
+
+
 @pytest.mark.parametrize("name", ["silver_merge_preserve"])
 def test_feed_columns_that_the_table_lacks_are_not_shuffled(spark, tmp_path, name):
     feed = made_up_feed([*range(200), 1, None], source_system="x" * 5000)
