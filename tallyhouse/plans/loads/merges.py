@@ -35,8 +35,10 @@ def silver_merge(
     check_schema(feed, "invoice_feed")
     database = open_database(spark, output_dir)
     sales, ambiguous = SalesTable.open(spark, data_dir, database, table), F.col("ambiguous")
-    with staged(latest_versions(feed, LINE_KEY, [CHANGE_NUMBER], flag="ambiguous")) as lines:
-        save_table(Partners(lines.where(ambiguous), LINE_KEY).join(feed, "semi"), f"{database}.rejected_feed")
+    unstored = set(feed.columns) - {*sales.stored().columns, *LINE_KEY, CHANGE_NUMBER}
+    with staged(latest_versions(feed.drop(*unstored), LINE_KEY, [CHANGE_NUMBER], flag="ambiguous")) as lines:
+        rejected, _ = Partners(lines.where(ambiguous), LINE_KEY).split(feed)
+        save_table(rejected, f"{database}.rejected_feed")
         return sales.merge(sales.conformed(lines.where(~ambiguous), loaded_at, CHANGE_NUMBER))
 
 

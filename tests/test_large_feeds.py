@@ -102,7 +102,7 @@ def test_large_batches_with_late_and_repeated_changes_cost_little_more_than_broa
     assert with_filter < 1.5 * with_broadcast
 
 
-@pytest.mark.parametrize("name", ["silver_merge_preserve"])
+@pytest.mark.parametrize("name", ["silver_merge_preserve", "silver_merge"])
 def test_feed_columns_that_the_table_lacks_are_not_shuffled(spark, tmp_path, name):
     feed = made_up_feed([*range(200), 1, None], source_system="x" * 5000)
     write_dataset(tmp_path, "invoice_lines", made_up_lines(range(100), memo="stored"))
@@ -110,6 +110,16 @@ def test_feed_columns_that_the_table_lacks_are_not_shuffled(spark, tmp_path, nam
     assert 0 < bytes_to_load(spark, name, tmp_path, {}) < 1000 * len(feed)
 
 
+def test_many_ambiguous_lines_are_rejected_without_shuffling_the_feed(spark, tmp_path):
+    feed = made_up_feed([*range(4000), *range(500), None, None], source_system="x" * 5000)
+    write_dataset(tmp_path, "invoice_lines", made_up_lines(range(400, 600)))
+    write_dataset(tmp_path, "invoice_feed", feed + feed[:1])
+    lake = str(tmp_path / "lake")
+    assert 0 < bytes_to_load(spark, "silver_merge", tmp_path, ROOM_FOR_A_FILTER, output_dir=lake) < 1000 * len(feed)
+    rejected = spark.table(f"{tables.open_database(spark, lake)}.rejected_feed")
+    assert_same_rows(rejected, sql_rows(tmp_path, "FROM invoice_feed WHERE invoice_id < 500"))
+
+
 def test_the_many_versions_of_one_key_do_not_meet_in_one_task(spark):
     versions = spark.range(9000, numPartitions=4).selectExpr("1 + id DIV 9000 AS key", "nullif(id, 5) AS version")
     with recorded_plans(spark) as plans:
