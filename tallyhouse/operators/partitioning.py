@@ -11,6 +11,9 @@ from tallyhouse.functions.columns import column, columns
 _INPUT_BYTES_PER_TASK = 4 << 20
 _MOST_TASKS = 20_000
 
+# Files that hold this many rows on average are not worth a shuffle of the whole table to make them fewer.
+_ROWS_PER_FILE = 100_000
+
 
 def together(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put each group's daily or monthly totals in one partition, so that later steps need no further shuffle.
@@ -50,9 +53,10 @@ def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def is_clustered(df: DataFrame, by: str) -> bool:
-    """Whether a write partitioned `by` a column would give few files as the rows lie. Reads that one column."""
-    files = df.select(F.spark_partition_id().alias("task"), column(by).alias("value")).distinct()
-    return files.select(F.count("*") <= 2 * (F.count_distinct("task") + F.count_distinct("value"))).first()[0]
+    """Whether a write partitioned `by` a column would give few or large files as the rows lie. Reads that column."""
+    files = df.select(F.spark_partition_id().alias("task"), column(by).alias("value")).groupBy("task", "value").count()
+    are_few = F.count("*") <= 2 * (F.count_distinct("task") + F.count_distinct("value"))
+    return files.select(are_few | (F.avg("count") >= _ROWS_PER_FILE)).first()[0]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

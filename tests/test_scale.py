@@ -99,6 +99,12 @@ def test_only_scattered_rows_need_a_shuffle_before_a_partitioned_write(spark):
     assert is_clustered(rows, "ordered") and not is_clustered(rows, "scattered")
 
 
+def test_scattered_rows_that_fill_large_files_need_no_shuffle(spark):
+    rows = spark.range(6_000_000, numPartitions=6).selectExpr("id % 6 AS coarse", "id % 600 AS fine")
+    assert is_clustered(rows, "coarse") and not is_clustered(rows, "fine")
+    assert is_clustered(rows.limit(0), "fine")
+
+
 @pytest.mark.parametrize(("how", "expected"), [("left", 90_000), ("inner", 60_000), ("semi", 60_000), ("anti", 30_000)])
 def test_a_hot_key_is_joined_by_many_tasks(spark, how, expected):
     rows = spark.range(90_000, numPartitions=32).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
