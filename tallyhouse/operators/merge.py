@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import all_of, column, columns
 from tallyhouse.operators.cleaning import exclude_values, exclusion_sql
 from tallyhouse.operators.duplicates import duplicate_keys
 from tallyhouse.operators.joins import HOT_SHARE, Partners, composite_key
-from tallyhouse.operators.partitioning import clustered
+from tallyhouse.operators.partitioning import clustered, compacted
 from tallyhouse.runtime.scratch import materialize
 
 Exclusions = Mapping[str, Sequence[Any]]
@@ -38,10 +38,12 @@ def upsert(
     is inserted only if that version of it is not there yet. The merge can then be repeated, in any order.
 
     The target is read twice. Of either side, only the rows that may match are shuffled for the join, unless the
-    session has broadcasts off. If the target's files are `clustered_by` columns, so is the result.
+    session has broadcasts off; with no column to preserve, only those of keys that the target repeats. If the
+    target's files are `clustered_by` columns, the result is arranged for a write partitioned by them.
     """
-    merge = Upsert(target, source, keys, version, null_is_key)
-    return merge.existing(preserve, clustered_by).unionByName(clustered(merge.inserted, clustered_by))
+    merge = Upsert(target, source, keys, version, null_is_key, settle=set(preserve).isdisjoint(target.columns))
+    joined = merge.existing(preserve, clustered_by).unionByName(clustered(merge.inserted, clustered_by))
+    return joined if merge.settled is None else joined.unionByName(compacted(merge.settled, clustered_by))
 
 
 class Upsert:
@@ -49,6 +51,9 @@ class Upsert:
 
     `inserted` holds the source rows that match nothing. With `watched` columns, the read that finds those also keeps
     what the matched rows held in them, from which `removed` and `added` tell how the table changes.
+
+    A load that preserves no column and stores all parts together may `settle` changes too many to broadcast by their
+    keys. The rows of the result that need no join are then in `settled`, and in no other part.
     """
 
     def __init__(
@@ -59,20 +64,25 @@ class Upsert:
         version: Sequence[str] = (),
         null_is_key: bool = False,
         watched: Sequence[str] = (),
+        settle: bool = False,
     ):
         self._keys, self._watched = keys, watched
         identity = _identity(keys, () if null_is_key else version)
-        can_match = F.lit(True) if null_is_key or version else _is_complete(keys)
+        can_match = _can_match(keys, version, null_is_key)
         whole_row = F.struct(*columns(target.columns)).alias("_new")
         self._changes = Partners(source.where(can_match), identity, carry=[whole_row])
         self._replaces = F.col("_new").isNotNull()
         if version:
             self._replaces &= composite_key([F.col("_new")[name] for name in version]) > composite_key(version)
 
-        self._untouched = None
+        self._untouched = self.settled = None
+        self._stays_in_place = self._changes.is_small
         if sifted := self._changes.sift(target):
             candidates, self._untouched = sifted
             target = materialize(candidates)
+            if settle:
+                self.settled, target, source = _settle(target, source, keys, version, null_is_key)
+                self._changes = Partners(source, identity, carry=[whole_row])
 
         self._target, held, self._hot_keys = target, target, None
         if watched:
@@ -86,7 +96,6 @@ class Upsert:
 
         key = composite_key(identity).alias("_identity")
         offered = source.where(can_match).select(key, whole_row)
-        self._stays_in_place = self._changes.is_small
         if self._changes.is_small:
             unknown = offered.join(F.broadcast(held.select(key).distinct()), "_identity", "anti")
         else:
@@ -175,10 +184,41 @@ def union_history_sql(
         {select} FROM {history} WHERE {exclusion_sql(exclusions)} AND {exclusion_sql(history_exclusions)}"""
 
 
+def _settle(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str], null_is_key: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The merged rows that need no join, and the target and source rows that still do.
+
+    Unless the target repeats a key, merging whole rows keeps either its row or the source's. Keys and versions tell
+    which, so only they are shuffled. The source mostly wins, so the rows are picked by the keys for which it does not.
+    """
+    telling = () if null_is_key else version
+    identity = _identity(keys, telling)
+    key = composite_key(identity).alias("_identity")
+    only_version = composite_key([F.max(part) for part in columns(version)])
+    held = target.groupBy(key).agg(F.count("*").alias("_rows"), only_version.alias("_old"))
+    offered = source.where(_can_match(keys, version, null_is_key)).select(key, composite_key(version).alias("_new"))
+    compared = held.join(offered.hint("merge"), "_identity", "left").withColumn("_matches", F.col("_new").isNotNull())
+
+    matches, is_single = F.col("_matches"), F.col("_rows") == 1
+    is_newer = F.col("_new") > F.col("_old") if version else F.lit(True)
+    exceptions = materialize(compared.where(~(matches & is_single & is_newer)).drop("_old", "_new"))
+    unchanged, withheld, repeated = (
+        Partners(exceptions.where(condition).select("_identity.*").toDF(*keys, *telling), identity)
+        for condition in (~matches | is_single, matches, matches & ~is_single)
+    )
+    (kept, _), (_, taken) = unchanged.split(target), withheld.split(source)
+    return kept.unionByName(taken), materialize(repeated.split(target)[0]), materialize(repeated.split(source)[0])
+
+
 def _identity(keys: Sequence[str], version: Sequence[str]) -> list[Column]:
     """What tells rows apart: the key and, where a null part makes it match nothing, the version."""
     return columns(keys) + [F.when(~_is_complete(keys), column(name)) for name in version]
 
 
+def _can_match(keys: Sequence[str], version: Sequence[str], null_is_key: bool) -> Column:
+    return F.lit(True) if null_is_key or version else _is_complete(keys)
+
+
 def _is_complete(keys: Sequence[str]) -> Column:
     return all_of(column(key).isNotNull() for key in keys)

@@ -14,6 +14,9 @@ _MOST_TASKS = 20_000
 # Files that hold this many rows on average are not worth a shuffle of the whole table to make them fewer.
 _ROWS_PER_FILE = 100_000
 
+# A task writes to this many partitions of a table at once. For more it has to sort its rows.
+OPEN_FILES = 16
+
 
 def together(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put each group's daily or monthly totals in one partition, so that later steps need no further shuffle.
@@ -52,6 +55,19 @@ def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *columns(by)) if by else df
 
 
+def compacted(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`clustered` for stored rows, without its shuffle if every task can write to all their partitions.
+
+    Neighbouring tasks are then joined until each has enough rows for large files. Reads the columns `by`.
+    """
+    if not by:
+        return df
+    rows, partitions = df.select(F.count("*"), F.count_distinct(F.struct(*columns(by)))).first()
+    if partitions > OPEN_FILES:
+        return clustered(df, by)
+    return df.coalesce(max(rows // (max(partitions, 1) * _ROWS_PER_FILE), 1))
+
+
 def is_clustered(df: DataFrame, by: str) -> bool:
     """Whether a write partitioned `by` a column would give few or large files as the rows lie. Reads that column."""
     files = df.select(F.spark_partition_id().alias("task"), column(by).alias("value")).groupBy("task", "value").count()

@@ -24,7 +24,7 @@ from tallyhouse.functions.columns import all_of, column, columns, quoted, sql_li
 from tallyhouse.operators.conform import conform_to_schema, enforce_lengths
 from tallyhouse.operators.joins import Partners
 from tallyhouse.operators.merge import repeated_keys, upsert
-from tallyhouse.operators.partitioning import clustered
+from tallyhouse.operators.partitioning import OPEN_FILES, clustered
 from tallyhouse.runtime import folders
 from tallyhouse.runtime.scratch import scratch_folder, staged
 from tallyhouse.runtime.session import temporary_settings
@@ -37,7 +37,7 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _changing_settings = threading.Lock()
 
 # With a file open for each of its few partitions, a task need not sort and spill all its rows before it writes them.
-_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "16"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def open_database(spark: SparkSession, folder: str | None = None) -> str:
@@ -285,7 +285,7 @@ def _insert_overwrite(rows: DataFrame, name: str, mode: str) -> DataFrame:
 @contextmanager
 def _write_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     with _changing_settings:
-        open_files = spark.conf.get(_OPEN_FILES_SETTING, None) or _OPEN_FILES
+        open_files = spark.conf.get(_OPEN_FILES_SETTING, None) or str(OPEN_FILES)
         with temporary_settings(spark, {_OPEN_FILES_SETTING: open_files, **settings}):
             yield
 

@@ -4,15 +4,18 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, Partners
 from tallyhouse.operators.merge import latest_versions, upsert
+from tallyhouse.operators.partitioning import OPEN_FILES, compacted
 from tallyhouse.operators.restatement import restate
 from tallyhouse.plans import equivalent_sql, find_jobs
 from tallyhouse.runtime.session import temporary_settings
 from tallyhouse.sources import tables
 from tests.support import (
     assert_same_rows,
+    executed_plan,
     frame,
     recorded_plans,
     rows_of,
@@ -102,6 +105,50 @@ def test_large_batches_with_late_and_repeated_changes_cost_little_more_than_broa
     assert with_filter < 1.5 * with_broadcast
 
 
+def test_large_batches_shuffle_their_values_only_to_pick_the_latest_versions(spark, tmp_path):
+    text = "x" * 5000
+    late = made_up_feed([*range(1000), None], order_type=text)
+    current = made_up_feed([*range(500, 1500), *range(3000, 3500), None], first_id=len(late), order_type=text)
+    deliveries = [current, late + current[-300:]]
+    write_dataset(tmp_path, "invoice_lines", made_up_lines([*range(3000), 0, 700, None], order_type="y" * len(text)))
+    for delivery in deliveries:
+        write_dataset(tmp_path, "invoice_feed", delivery)
+    shuffled = bytes_to_load(spark, "stream_silver_merge", tmp_path, ROOM_FOR_A_FILTER, files_per_batch=1)
+    assert 0 < shuffled < 1.2 * len(text) * sum(map(len, deliveries))
+
+
+@pytest.mark.parametrize("null_is_key", [False, True])
+@pytest.mark.parametrize("version", [[], ["the.day", "step"]], ids=["unversioned", "versioned"])
+def test_replacing_whole_rows_by_their_keys_gives_the_rows_of_the_join(spark, version, null_is_key):
+    def rows(ids, key, day):
+        return ids.selectExpr(
+            f"nullif({key} DIV 3, 7) AS `the.key`",
+            f"nullif({key} % 3, 2) AS line",
+            f"nullif({day}, 0) AS `the.day`",
+            f"{day} % 2 AS step",
+            f"concat('{day}', id) AS value",
+        )
+
+    target, source = rows(spark.range(900), "(id % 701)", "id % 5"), rows(spark.range(0, 800, 2), "int(id)", "id % 7")
+    arguments = {"keys": ["the.key", "line"], "version": version, "null_is_key": null_is_key, "clustered_by": ["line"]}
+    expected = upsert(target, source, **arguments)
+    for limit in ("150", "20000"):
+        with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+            merged = upsert(target, source, **arguments)
+            assert merged.dtypes == expected.dtypes
+            assert_same_rows(merged, expected)
+
+
+@pytest.mark.parametrize(("values", "shuffles"), [(3, 0), (OPEN_FILES + 1, 1)])
+def test_rows_of_few_partitions_fill_large_files_without_a_shuffle(spark, values, shuffles):
+    rows = spark.range(200_000 * values, numPartitions=20).selectExpr(f"nullif(id % {values}, 0) AS part")
+    placed = compacted(rows, ["part"])
+    files = [size for *_, size in rows_of(placed.groupBy(F.spark_partition_id(), "part").count())]
+    assert sum(files) == 200_000 * values and min(files) >= 100_000
+    assert executed_plan(placed).count("- Exchange") == shuffles
+    assert compacted(rows.limit(0), ["part"]).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["silver_merge_preserve", "silver_merge"])
 def test_feed_columns_that_the_table_lacks_are_not_shuffled(spark, tmp_path, name):
     feed = made_up_feed([*range(200), 1, None], source_system="x" * 5000)
