prior_backward_doh: add up days before shuffling them

Symptom: prior_backward_doh shuffled over two and a half times the bytes of its input.
Evidence: On 3.9 million input rows (0.04 GB) both shuffles carried a row per product and day, 2.87 and 2.81 million rows of 52 MB each, only so that selling days could be counted.
Fix: The days of a month that every 90-day window treats alike are summed to one row before the first shuffle, and their selling days are counted with bit_or and bit_count. However hot a product is, each task sends a few rows a month for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 857 -> 556 s, shuffle 1.04 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 2706 -> 1511 s, shuffle 6.32 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.01 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 586 -> 393 s, shuffle 0.88 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -18,8 +18,8 @@ from tallyhouse.functions.numbers import annual_factor, ratio
 from tallyhouse.operators.calendar import as_date
 from tallyhouse.operators.measures import span_totals
 from tallyhouse.operators.partitioning import together
-from tallyhouse.operators.periods import DailyMean, Measure, Total, period_figures
-from tallyhouse.operators.spans import Period, TrailingDays, TrailingMonths
+from tallyhouse.operators.periods import DailyMean, Measure, Total, distinct_days, period_figures, stretch_start
+from tallyhouse.operators.spans import Period, Span, TrailingDays, TrailingMonths
 
 LOOKBACK_DAYS = 90
 GROWTH_YEARS = 2
@@ -57,12 +57,13 @@ def prior_backward_doh(fact: DataFrame, stock: Stock, m: Measure, days: int = LO
 
     `average_as_written` has no stock in it and goes back a year twice: it is a mean of sales two years ago.
     """
+    span = TrailingDays(days, back=12)
     figures = _figures(
-        _with_year_ago(_ledger(_sales(fact, m), stock, m), "_sales", m),
+        _with_year_ago(_ledger(_sales(fact, m), stock, m), "_sales", m, span),
         replace(m, is_daily=True),
         inventory=Total(Period(back=12), "_stock"),
-        daily_sales=DailyMean(TrailingDays(days, back=12)),
-        average_as_written=DailyMean(TrailingDays(days, back=12), "_year_ago"),
+        daily_sales=DailyMean(span, days="_days"),
+        average_as_written=DailyMean(span, "_year_ago", days="_days"),
     )
     return figures.withColumn("doh", ratio("inventory", "daily_sales"))
 
@@ -163,25 +164,45 @@ def _ledger(sales: DataFrame, stock: Stock, m: Measure) -> DataFrame:
     return sales.unionByName(counts, allowMissingColumns=True)
 
 
-def _with_year_ago(ledger: DataFrame, value: str, m: Measure) -> DataFrame:
+def _with_year_ago(ledger: DataFrame, value: str, m: Measure, span: Span | None = None) -> DataFrame:
     """Enter each day's `value` again, as `_year_ago`, on the days that look back to it.
 
-    Those are none for February 29, and two for the February 28 before a leap year.
+    Those are none for February 29, and two for the February 28 before a leap year. Given the `span` that will be
+    averaged, a row stands for a whole stretch, in which `_days` days have a value.
     """
     day, entry = F.col("_date"), F.col("_entry")
-    daily = ledger.groupBy(*columns(m.by), day).agg(
-        F.sum(value).alias(value), F.sum("_stock").alias("_stock"), F.max("_shown").alias("_shown")
+    start = _stretch_in_both_years(day, m, span) if span else day
+    daily = ledger.groupBy(*columns(m.by), start.alias("_date")).agg(
+        F.sum(value).alias(value),
+        F.sum("_stock").alias("_stock"),
+        F.max("_shown").alias("_shown"),
+        distinct_days(day, value).alias("_days"),
     )
     next_year = F.add_months(day, 12)
     entries = together(daily, m.by).withColumn("_entry", F.explode(F.array(day, next_year, next_year + 1)))
     return entries.where((entry == day) | (F.add_months(entry, -12) == day)).select(
         *columns(m.by),
         entry.alias("_date"),
+        "_days",
         F.when(entry != day, F.col(value)).alias("_year_ago"),
         *[F.when(entry == day, F.col(name)).alias(name) for name in (value, "_stock", "_shown")],
     )
 
 
+def _stretch_in_both_years(day: Column, m: Measure, span: Span) -> Column:
+    """`stretch_start` for days that are entered again a year later. One entered twice or not at all stays alone."""
+    next_year = F.add_months(day, 12)
+    return F.greatest(
+        stretch_start(day, m, [span]),
+        F.add_months(stretch_start(next_year, m, [span]), -12),
+        F.when(_is_leap_day(day) | _is_leap_day(next_year + 1), day),
+    )
+
+
+def _is_leap_day(day: Column) -> Column:
+    return (F.month(day) == 2) & (F.day(day) == 29)
+
+
 def _figures(ledger: DataFrame, m: Measure, **figures: Total | DailyMean) -> DataFrame:
     return period_figures(ledger, replace(m, date="_date", value="_sales", periods_with=F.col("_shown")), figures)
 

@@ -6,9 +6,11 @@ windows with no more rows than the calendar has days. Any number of figures cost
 a single as-of date.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date as Date
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,10 +67,14 @@ class Total:
 
 @dataclass(frozen=True)
 class DailyMean:
-    """The mean of a column's daily sums over a span. Days without a value do not count."""
+    """The mean of a column's daily sums over a span. Days without a value do not count.
+
+    days: for an `is_daily` fact that is added up by `stretch_start`, the column with each row's `distinct_days`.
+    """
 
     span: Span
     value: str | None = None
+    days: str | None = None
 
 
 Figures = Mapping[str, Total | DailyMean]
@@ -84,6 +90,7 @@ def period_figures(fact: DataFrame, m: Measure, figures: Figures) -> DataFrame:
         as_date(fact, m.date).alias(_DAY),
         (F.lit(True) if m.periods_with is None else m.periods_with).alias(_REPORTED),
         *[column(source).alias(alias) for source, alias in aliases.items()],
+        *columns(dict.fromkeys(mean.days for mean in _means(figures).values() if mean.days)),
     ).where(F.col(_DAY).isNotNull())
 
     if m.as_of:
@@ -98,6 +105,29 @@ def period_figures(fact: DataFrame, m: Measure, figures: Figures) -> DataFrame:
     return periods.select(*columns(m.by), start.alias("period_start"), anchor.alias("anchor"), *columns(figures))
 
 
+def stretch_start(day: Column, m: Measure, spans: Iterable[Span]) -> Column:
+    """The first day of `day`'s stretch: the days around it, within its month, that each span holds all or none of.
+
+    A stretch can be added up to one row under that date. If the spans are not totalled in frames of months,
+    every day is a stretch of its own.
+    """
+    timeline = Timeline(columns(m.by), day, F.col(_PERIOD), m.grain)
+    frames = [span.frames(timeline) for span in spans]
+    if m.as_of or m.grain == "day" or not all(frames):
+        return day
+    cuts = [F.when(since <= day, since) for _, since in chain(*frames) if since is not None]
+    return reduce(F.greatest, cuts, F.trunc(day, "month"))
+
+
+def distinct_days(day: Column, value: str) -> Column:
+    """For rows of one month, the number of different days on which `value` is not null.
+
+    It takes one bit per day of the month, where `count_distinct` would shuffle a row per day.
+    """
+    bit = F.call_function("shiftleft", F.lit(1), F.day(day) - 1)
+    return F.bit_count(F.bit_or(F.when(column(value).isNotNull(), bit)))
+
+
 def _at_one_date(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
     """With one anchor every span is a constant range, and a conditional aggregate does it all."""
     day, anchor = F.col(_DAY), date_literal(m.as_of)
@@ -128,14 +158,15 @@ def _over_frames(rows: DataFrame, m: Measure, figures: Figures, frames: Mapping[
     per_period, windowed = {_REPORTED: F.max(_REPORTED)}, {}
     for name, figure in figures.items():
         totals, day_counts = [], []
-        for window, only_days in frames[figure.span]:
+        for window, since in frames[figure.span]:
             part, value = figure.value, F.col(figure.value)
-            if only_days is not None:
-                part, value = f"_part{len(per_period)}", F.when(only_days, value)
+            if since is not None:
+                part, value = f"_part{len(per_period)}", F.when(F.col(_DAY) >= since, value)
             per_period[part] = F.sum(value)
             totals.append(F.col(part) if figure.span == Period() else F.sum(part).over(window))
             if isinstance(figure, DailyMean):
-                per_period[f"{part}_days"] = F.count(value)
+                counted = F.sum(F.when(value.isNotNull(), column(figure.days))) if figure.days else F.count(value)
+                per_period[f"{part}_days"] = counted
                 day_counts.append(F.sum(f"{part}_days").over(window))
         windowed[name] = ratio(add_present(totals), add_present(day_counts)) if day_counts else add_present(totals)
 
@@ -227,5 +258,9 @@ def _values(figures: Figures) -> list[str]:
     return list(dict.fromkeys(figure.value for figure in figures.values()))
 
 
+def _means(figures: Figures) -> dict[str, DailyMean]:
+    return {name: figure for name, figure in figures.items() if isinstance(figure, DailyMean)}
+
+
 def _needs_days(m: Measure, figures: Figures) -> bool:
     return not m.is_daily and any(isinstance(figure, DailyMean) for figure in figures.values())

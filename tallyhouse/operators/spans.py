@@ -16,10 +16,10 @@ from tallyhouse.functions.dates import month_from_number, month_number, shift_mo
 
 
 class Frame(NamedTuple):
-    """A window over numbered periods and, unless all of their days count, the test for those that do."""
+    """A window over numbered periods and, unless all of their days count, the first day that does."""
 
     window: WindowSpec
-    only_days: Column | None = None
+    since: Column | None = None
 
 
 class Timeline(NamedTuple):
@@ -103,8 +103,8 @@ class TrailingDays(Span):
         whole, day = self.length // 31, timeline.day
         frames = TrailingMonths(whole, self.back).frames(timeline) if whole else []
         for lag in range(whole, (self.length - 1) // 28 + 1):
-            reached = F.datediff(F.last_day(F.add_months(day, lag)), day) < self.length
-            frames.append(Frame(timeline.between(-lag - self.back, -lag - self.back), reached))
+            since = F.last_day(F.add_months(day, lag)) - (self.length - 1)
+            frames.append(Frame(timeline.between(-lag - self.back, -lag - self.back), since))
         return frames
 
 
