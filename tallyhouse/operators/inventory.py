prior_backward_doh: leave out sales too recent to matter

Symptom: prior_backward_doh shuffled and windowed the latest year of sales, although every stock month looks back a year.
Evidence: On 3.9 million input rows (0.04 GB) those sales were 0.39 of the 2.95 million shuffled rows and reached no result.
Fix: Sales are filtered at the scan by the latest stock date, a single value that costs one more read of the stock table's date column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 857 -> 556 s, shuffle 1.04 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 2706 -> 1511 s, shuffle 6.32 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.01 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 586 -> 393 s, shuffle 0.88 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.numbers import annual_factor, ratio
-from tallyhouse.operators.calendar import as_date
+from tallyhouse.operators.calendar import as_date, date_bounds
 from tallyhouse.operators.measures import span_totals
 from tallyhouse.operators.partitioning import together
 from tallyhouse.operators.periods import DailyMean, Measure, Total, distinct_days, period_figures, stretch_start
@@ -58,8 +58,11 @@ def prior_backward_doh(fact: DataFrame, stock: Stock, m: Measure, days: int = LO
     `average_as_written` has no stock in it and goes back a year twice: it is a mean of sales two years ago.
     """
     span = TrailingDays(days, back=12)
+    # Every period looks back a year, so sales in the twelve months up to the latest count, or later, reach none.
+    last_needed = date_bounds(stock.counts, stock.date).select(F.last_day(F.add_months("last_date", -12))).scalar()
+    sales = _sales(fact, m).where(F.col("_date") <= last_needed)
     figures = _figures(
-        _with_year_ago(_ledger(_sales(fact, m), stock, m), "_sales", m, span),
+        _with_year_ago(_ledger(sales, stock, m), "_sales", m, span),
         replace(m, is_daily=True),
         inventory=Total(Period(back=12), "_stock"),
         daily_sales=DailyMean(span, days="_days"),

@@ -81,3 +81,12 @@ def test_last_years_cover_without_sales_or_without_stock(spark):
 def test_last_years_cover_shuffles_a_few_rows_a_month(spark):
     result = cover(spark, inventory.prior_backward_doh, one_on_each(EVERY_DAY), one_on_each(MONTH_ENDS))
     assert largest_shuffle(result) <= 4 * len(MONTH_ENDS)
+
+
+def test_last_years_cover_shuffles_no_sales_that_are_too_recent(spark):
+    needed = [("steady", date(2024, 2, 29), Decimal(4))]
+    too_recent = one_on_each(days(date(2024, 3, 1), EVERY_DAY[-1]))
+    counts = one_on_each([date(2024, 2, 1), date(2025, 2, 1)])
+    result = cover(spark, inventory.prior_backward_doh, needed + too_recent, counts).select("anchor", "doh")
+    assert largest_shuffle(result) <= len(needed + counts)
+    assert_same_rows(result, [(date(2024, 2, 29), None), (date(2025, 2, 28), 0.25)])
