moving_average_sales: add up days before shuffling them

Symptom: moving_average_sales wrote over twice its input to shuffles and read over three times as much back.
Evidence: On 3 million lines (0.03 GB) both shuffles carried 2.35 million product-days, 39 and 37 MB, and the calendar bounds read the first one again.
Fix: Monthly daily means now sum the days that no window tells apart to one row, with a count of its selling days, before the first shuffle. backward_doh and inventory_cover_report share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 441 s, shuffle 0.75 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 145 MB; at 6 GB of input CPU 1942 -> 1426 s, shuffle 4.59 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 441 -> 408 s, shuffle 0.64 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 145 MB.

@@ -155,6 +155,13 @@ def _at_one_date(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
 
 def _over_frames(rows: DataFrame, m: Measure, figures: Figures, frames: Mapping[Span, list[Frame]]) -> DataFrame:
     """Aggregate to periods, then add those up in each span's window frames."""
+    if _needs_days(m, figures):
+        if m.grain == "month":
+            means = {name: replace(mean, days=f"{mean.value}_days") for name, mean in _means(figures).items()}
+            figures = {**figures, **means}
+        days, m = _with_calendar(_daily_totals(rows, m, figures), F.col(_DAY), m)
+        rows = together(days, m.by)
+
     per_period, windowed = {_REPORTED: F.max(_REPORTED)}, {}
     for name, figure in figures.items():
         totals, day_counts = [], []
@@ -170,9 +177,6 @@ def _over_frames(rows: DataFrame, m: Measure, figures: Figures, frames: Mapping[
                 day_counts.append(F.sum(f"{part}_days").over(window))
         windowed[name] = ratio(add_present(totals), add_present(day_counts)) if day_counts else add_present(totals)
 
-    if _needs_days(m, figures):
-        days, m = _with_calendar(_daily_totals(rows, m, figures), F.col(_DAY), m)
-        rows = together(days, m.by)
     periods = rows.groupBy(*columns(m.by), _period_number(F.col(_DAY), m).alias(_PERIOD)).agg(*named(per_period))
     if m.periods_with is None:
         periods = _with_every_period(*_with_calendar(periods, _period_bounds(m)[0], m))
@@ -224,8 +228,12 @@ def _from_running_totals(rows: DataFrame, m: Measure, figures: Figures) -> DataF
 
 
 def _daily_totals(rows: DataFrame, m: Measure, figures: Figures) -> DataFrame:
-    sums = [F.sum(value).alias(value) for value in _values(figures)]
-    return rows.groupBy(*columns(m.by), _DAY).agg(F.max(_REPORTED).alias(_REPORTED), *sums)
+    """One row per group and day, or per stretch of days that no figure tells apart."""
+    day = F.col(_DAY)
+    start = stretch_start(day, m, [figure.span for figure in figures.values()])
+    sums = {value: F.sum(value) for value in _values(figures)}
+    counts = {mean.days: distinct_days(day, mean.value) for mean in _means(figures).values() if mean.days}
+    return rows.groupBy(*columns(m.by), start.alias(_DAY)).agg(F.max(_REPORTED).alias(_REPORTED), *named(sums | counts))
 
 
 def _with_calendar(totals: DataFrame, day: Column, m: Measure) -> tuple[DataFrame, Measure]:

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.operators import inventory
+from tallyhouse.operators import inventory, measures
 from tallyhouse.operators.inventory import Stock
 from tallyhouse.operators.periods import Measure
 from tests.by_hand import DAY, Series, back, days, divide, mean, month_end, months_earlier
@@ -90,3 +90,24 @@ def test_last_years_cover_shuffles_no_sales_that_are_too_recent(spark):
     result = cover(spark, inventory.prior_backward_doh, needed + too_recent, counts).select("anchor", "doh")
     assert largest_shuffle(result) <= len(needed + counts)
     assert_same_rows(result, [(date(2024, 2, 29), None), (date(2025, 2, 28), 0.25)])
+
+
+@pytest.mark.parametrize("length", LENGTHS)
+def test_moving_averages_count_each_selling_day_once(spark, length):
+    expected = []
+    for product in {row[0] for row in SALES}:
+        sales = series_of(SALES, product)
+        for end in MONTH_ENDS:
+            means = [mean(map(sales.on, window)) for window in (days(back(end, 2) + DAY, end), last_days(end, length))]
+            expected.append((product, end.replace(day=1), end, *means, sales.between(end.replace(day=1), end)))
+    assert_same_rows(measures.moving_average(frame(spark, SCHEMA, SALES), BY_PRODUCT, days=length), expected)
+
+
+@pytest.mark.parametrize("sales", [[], one_on_each([None])])
+def test_moving_averages_without_dated_sales(spark, sales):
+    assert rows_of(measures.moving_average(frame(spark, SCHEMA, sales), BY_PRODUCT)) == []
+
+
+def test_moving_averages_shuffle_a_few_rows_a_month(spark):
+    result = measures.moving_average(frame(spark, SCHEMA, one_on_each(EVERY_DAY)), BY_PRODUCT)
+    assert largest_shuffle(result) <= 4 * len(MONTH_ENDS)
