@@ -43,9 +43,14 @@ def last_days(end, length):
     return days(end - (length - 1) * DAY, end)
 
 
+def table(spark, rows):
+    """Each task shuffles sums of its own, so their number must not depend on the machine's cores."""
+    return frame(spark, SCHEMA, rows).coalesce(4)
+
+
 def cover(spark, measure, sales=SALES, counts=COUNTS, length=90):
-    stock = Stock(frame(spark, SCHEMA, counts), "day", "amount")
-    return measure(frame(spark, SCHEMA, sales), stock, BY_PRODUCT, length)
+    stock = Stock(table(spark, counts), "day", "amount")
+    return measure(table(spark, sales), stock, BY_PRODUCT, length)
 
 
 def largest_shuffle(result):
@@ -100,14 +105,37 @@ def test_moving_averages_count_each_selling_day_once(spark, length):
         for end in MONTH_ENDS:
             means = [mean(map(sales.on, window)) for window in (days(back(end, 2) + DAY, end), last_days(end, length))]
             expected.append((product, end.replace(day=1), end, *means, sales.between(end.replace(day=1), end)))
-    assert_same_rows(measures.moving_average(frame(spark, SCHEMA, SALES), BY_PRODUCT, days=length), expected)
+    assert_same_rows(measures.moving_average(table(spark, SALES), BY_PRODUCT, days=length), expected)
 
 
 @pytest.mark.parametrize("sales", [[], one_on_each([None])])
 def test_moving_averages_without_dated_sales(spark, sales):
-    assert rows_of(measures.moving_average(frame(spark, SCHEMA, sales), BY_PRODUCT)) == []
+    assert rows_of(measures.moving_average(table(spark, sales), BY_PRODUCT)) == []
 
 
 def test_moving_averages_shuffle_a_few_rows_a_month(spark):
-    result = measures.moving_average(frame(spark, SCHEMA, one_on_each(EVERY_DAY)), BY_PRODUCT)
+    result = measures.moving_average(table(spark, one_on_each(EVERY_DAY)), BY_PRODUCT)
     assert largest_shuffle(result) <= 4 * len(MONTH_ENDS)
+
+
+@pytest.mark.parametrize("length", LENGTHS)
+def test_backward_cover_counts_each_selling_day_once(spark, length):
+    expected = []
+    for product in COUNTED:
+        sales, counts = series_of(SALES, product), series_of(COUNTS, product)
+        for end in MONTH_ENDS:
+            held, pace = counts.between(end.replace(day=1), end), mean(map(sales.on, last_days(end, length)))
+            expected.append((product, end, held, pace, sales.between(end.replace(day=1), end), divide(held, pace)))
+    result = cover(spark, inventory.backward_doh, length=length)
+    assert_same_rows(result.select("product", "anchor", "inventory", "daily_sales", "sales", "doh"), expected)
+
+
+def test_backward_cover_without_sales_or_without_stock(spark):
+    assert rows_of(cover(spark, inventory.backward_doh, counts=[])) == []
+    unsold = cover(spark, inventory.backward_doh, sales=[]).select("doh", "doh_as_written")
+    assert rows_of(unsold) == [(None, None)] * len(COUNTED) * len(MONTH_ENDS)
+
+
+def test_backward_cover_shuffles_a_few_rows_a_month_of_a_hot_product(spark):
+    result = cover(spark, inventory.backward_doh, one_on_each(sorted(EVERY_DAY * 20)), one_on_each(EVERY_DAY))
+    assert largest_shuffle(result) <= 8 * len(MONTH_ENDS)
